@@ -44,7 +44,9 @@ def grid_of(table: Column) -> Column:
 
 def _reader(open_tables: Column, ended: Column) -> Column:
     """The state of reading a page: the open tables, innermost first, and those that ended."""
-    return F.struct(F.array_compact(open_tables).alias("open"), F.array_compact(ended).alias("ended"))
+    return F.struct(
+        F.array_compact(open_tables).alias("open"), F.array_compact(ended).alias("ended")
+    )
 
 
 def _read_piece(reader: Column, piece: Column) -> Column:

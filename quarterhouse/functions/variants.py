@@ -1,12 +1,11 @@
-"""JSON text as VARIANT values, parsed strictly and without losing digits."""
+"""JSON text as VARIANT values, parsed strictly and without losing digits.
 
-from functools import cache
+The two parsers are SQL text, so that views in the catalog can use them as well.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quarterhouse.functions.evaluation import let
-
 _MAX_DECIMAL_DIGITS = 38
 
 # Spark keeps a number as a double if it has an exponent or does not fit a decimal.
@@ -16,41 +15,38 @@ _IS_DOUBLE = rf"\A(?={_DOUBLE})[-0-9.]++(?:[eE][-+]?0*[0-9]{{1,3}})?\z"
 _TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"|[-0-9][-+0-9.eE]*+|[^-"0-9]++'
 
 
-@cache
-def parse_strictly(text: str) -> Column:
+def strict_parse_sql(text: str) -> str:
     """The one JSON value in a text column; null if it is malformed or repeats a key.
 
     Spark's parser stops after the first value and overlooks whatever follows it, such as a
     second answer or an error page. So the text is parsed as the first element of a list whose
     second is the text's hash, which the parser reaches only if nothing stands between them.
     """
-    seal = F.xxhash64(text).cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    return let(
-        sealed,
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "string") == seal,
-            F.try_variant_get(pair, "$[0]", "variant"),
-        ),
-    )
+    seal = f"string(xxhash64({text}))"
+    return f"""
+        transform(
+            array(try_parse_json('[' || {text} || ',' || {seal} || ']')),
+            pair -> if(try_variant_get(pair, '$[1]', 'string') = {seal},
+                       try_variant_get(pair, '$[0]'), NULL))[0]
+    """
 
 
-@cache
-def parse_exactly(text: str) -> Column:
-    """Like ``parse_strictly``, and every number reads back as text in plain notation.
+def exact_parse_sql(text: str) -> str:
+    """Like ``strict_parse_sql``, and every number reads back as text in plain notation.
 
     A double would read back as ``1.2E7`` or with digits lost. The rare text that holds such a
     number is parsed a second time with the number written out.
     """
-    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    written_out = F.array_join(F.transform(tokens, _write_out), "")
-    return let(
-        parse_strictly(text),
-        lambda value: F.when(
-            F.isnotnull(value) & F.regexp_like(text, F.lit(_MAY_HOLD_DOUBLE)),
-            F.try_parse_json(written_out),
-        ).otherwise(value),
-    )
+    tokens = f"""
+        transform(regexp_extract_all({text}, r'{_TOKEN}', 0),
+                  token -> if(token RLIKE r'{_IS_DOUBLE}', {_written_out("token")}, token))
+    """
+    return f"""
+        transform(
+            array({strict_parse_sql(text)}),
+            parsed -> if(parsed IS NOT NULL AND {text} RLIKE r'{_MAY_HOLD_DOUBLE}',
+                         try_parse_json(array_join({tokens}, '')), parsed))[0]
+    """
 
 
 def member(value: Column | str, *keys: str, as_type: str = "variant") -> Column:
@@ -64,15 +60,13 @@ def members(value: Column | str, *keys: str) -> Column:
     return member(value, *keys, as_type="map<string,variant>")
 
 
-def _write_out(token: Column) -> Column:
+def _written_out(number: str) -> str:
     """Move a number's point by its exponent. Numbers too long for a decimal become strings."""
-    digits = F.regexp_replace(token, r"[-.]|[eE].*", "")
-    exponent = F.zeroifnull(F.regexp_extract(token, "[eE](.*)", 1).try_cast("int"))
-    point = F.length(F.regexp_extract(token, "[0-9]+", 0)) + exponent
-    margin = F.abs(exponent)
-    zeros = F.repeat(F.lit("0"), margin)
-    padded = F.overlay(F.concat(zeros, digits, zeros), F.lit("."), margin + point + 1, 0)
-    trimmed = F.regexp_replace(padded, r"\A0+(?=[0-9])|\.?0*\z", "")
-    plain = F.concat(F.regexp_extract(token, r"\A-?", 0), trimmed)
-    fitted = F.regexp_replace(plain, f".{{{_MAX_DECIMAL_DIGITS + 1},}}", '"$0"')
-    return F.when(F.regexp_like(token, F.lit(_IS_DOUBLE)), fitted).otherwise(token)
+    sign = f"regexp_extract({number}, '^-?', 0)"
+    digits = f"regexp_replace({number}, '[-.]|[eE].*', '')"
+    exponent = f"coalesce(try_cast(regexp_extract({number}, '[eE](.*)') AS int), 0)"
+    zeros = f"repeat('0', abs({exponent}))"
+    point = f"abs({exponent}) + length(regexp_extract({number}, '[0-9]+', 0)) + {exponent}"
+    padded = f"overlay({zeros} || {digits} || {zeros}, '.', {point} + 1, 0)"
+    plain = f"{sign} || regexp_replace({padded}, '^0+(?=[0-9])|[.]?0*$', '')"
+    return f"""regexp_replace({plain}, '.{{{_MAX_DECIMAL_DIGITS + 1},}}', '"$0"')"""

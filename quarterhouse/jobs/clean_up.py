@@ -20,17 +20,17 @@ def copy_needed_objects(
     lines: DataFrame,
 ) -> DataFrame:
     """Write ``kept_<table>`` for each input and ``left_out_objects``, and return all decisions."""
-    judged = {
-        ("stored_documents", "ticker"): retention.judge_documents(documents, lines),
-        ("observation_files", "file_path"): retention.judge_observation_files(observation_files),
-        ("document_files", "file_path"): retention.judge_document_files(document_files, lines),
+    marked = {
+        ("stored_documents", "ticker"): retention.mark_documents(documents, lines),
+        ("observation_files", "file_path"): retention.mark_observation_files(observation_files),
+        ("document_files", "file_path"): retention.mark_document_files(document_files, lines),
     }
     is_kept = F.col("decision") == retention.KEEP
     copies = [
         partial(warehouse.replace, f"kept_{table}", rows.where(is_kept).drop("decision"))
-        for (table, _), rows in judged.items()
+        for (table, _), rows in marked.items()
     ]
-    dropped = [_listing(rows.where(~is_kept), *source) for source, rows in judged.items()]
+    dropped = [_listing(rows.where(~is_kept), *source) for source, rows in marked.items()]
     *kept, left_out = run_together(
         warehouse.spark,
         *copies,
@@ -38,7 +38,7 @@ def copy_needed_objects(
     )
     copied = [
         _listing(rows.withColumn("decision", F.lit(retention.KEEP)), *source)
-        for source, rows in zip(judged, kept)
+        for source, rows in zip(marked, kept)
     ]
     return reduce(DataFrame.union, copied, left_out)
 

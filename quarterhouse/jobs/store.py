@@ -8,8 +8,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterhouse.functions.periods import night_of
 from quarterhouse.concurrency import run_together
+from quarterhouse.functions.document_parts import DOCUMENT
+from quarterhouse.functions.periods import night_of
+from quarterhouse.functions.variants import exact_parse_sql
 from quarterhouse.operators import versions
 from quarterhouse.operators.documents import parse_documents
 from quarterhouse.operators.history import replay_nights
@@ -71,14 +73,13 @@ def merge_usable_answers(warehouse: Warehouse, responses: DataFrame) -> DataFram
 
 
 def refresh_staging(warehouse: Warehouse) -> DataFrame:
-    """Bring ``document_staging``, the store in parsed form, up to date and return it.
+    """Publish ``document_staging``, the store with each body parsed as ``value``, and return it.
 
-    Only documents whose version it lacks are parsed.
+    It is a view: parsing the text again costs less than writing and reading parsed values.
     """
-    changed = read_store(warehouse)
-    if warehouse.exists(STAGING):
-        changed = versions.other_than_stored(changed, warehouse.read(STAGING))
-    return warehouse.upsert(STAGING, parse_documents(changed).drop("body"), key=["ticker"])
+    columns = f"* EXCEPT (body), {exact_parse_sql('body')} AS {DOCUMENT}"
+    warehouse.create_view(STAGING, f"SELECT {columns} FROM {warehouse.catalog_name(STORE)}")
+    return parse_documents(read_store(warehouse)).drop("body")
 
 
 def catch_up(warehouse: Warehouse, observations: DataFrame, responses: DataFrame) -> DataFrame:
@@ -91,7 +92,8 @@ def catch_up(warehouse: Warehouse, observations: DataFrame, responses: DataFrame
         log = warehouse.read(CATCH_UP_LOG)
         _land_logged(warehouse, log, responses)
         last_logged = log.select(F.max("night")).scalar()
-        observations = observations.where(F.isnull(last_logged) | (night_of("load_date") > last_logged))
+        is_pending = F.isnull(last_logged) | (night_of("load_date") > last_logged)
+        observations = observations.where(is_pending)
     nights = replay_nights(observations, read_store(warehouse), responses)
     log = warehouse.append(CATCH_UP_LOG, nights)
     _land_logged(warehouse, log, responses)

@@ -13,36 +13,52 @@ _CATEGORIES = ["market", "sector", "month"]
 # Hashing bounds the model's size, however many categories the watch list has.
 _FEATURES = 512
 _RIDGE = 0.1
+# Lags this many interquartile ranges from the median are accidents of scraping, not habits.
+_FENCE = 3
 
 
 def predict_lags(lags: DataFrame, lines: DataFrame) -> DataFrame:
     """Predict the latest lag of each ticker that has two or more, from all other lags.
 
     A regression gives the usual lag for the market, sector and month. To that is added how far
-    the ticker's own earlier lags lay from it, damped while there are few of them.
+    the ticker's own earlier lags lay from it, damped while there are few of them. No period is
+    predicted to appear before the one that precedes it.
     """
     # A ticker has at most one lag per calendar month.
     ticker = Window.partitionBy("ticker")
     held_out = (F.count("*").over(ticker) > 1) & (F.col("period") == F.max("period").over(ticker))
     examples = checkpoint(
-        lags.join(first_listing(lines, "market", "sector"), "ticker", "left").withColumns(
-            {"month": F.month("period").cast("string"), "held_out": held_out}
-        )
+        lags.join(first_listing(lines, "market", "sector"), "ticker", "left")
+        .withColumns({"month": F.month("period").cast("string"), "held_out": held_out})
+        .withColumn("known_lag", F.expr("if(held_out, NULL, lag_days)"))
     )
-    baseline = examples.where("NOT held_out").agg(F.avg("lag_days")).first()[0]
-    examples = examples.withColumn("baseline_days", F.lit(baseline).cast("double"))
-    if baseline is None:
-        scored = examples.withColumn("prediction", F.col("baseline_days"))
-    else:
-        hasher = FeatureHasher(numFeatures=_FEATURES, inputCols=_CATEGORIES, outputCol="features")
-        hashed = hasher.transform(examples)
-        regression = LinearRegression(labelCol="lag_days", regParam=_RIDGE, solver="normal")
-        scored = regression.fit(hashed.where("NOT held_out")).transform(hashed)
-
-    residual = F.expr("if(held_out, NULL, lag_days - prediction)")
-    own_habit = F.sum(residual).over(ticker) / (F.count(residual).over(ticker) + 1)
+    residual = F.expr("typical_lag - prediction")
+    own_habit = F.zeroifnull(F.sum(residual).over(ticker)) / (F.count(residual).over(ticker) + 1)
+    last_appeared = F.max(F.date_add(F.last_day("period"), "known_lag")).over(ticker)
+    earliest = F.datediff(last_appeared, F.last_day("period"))
     return (
-        scored.withColumn("predicted_days", F.col("prediction") + own_habit)
+        _with_usual_lag(examples)
+        .withColumn("predicted_days", F.greatest(F.col("prediction") + own_habit, earliest))
         .where("held_out")
         .select("ticker", "period", "lag_days", "baseline_days", "predicted_days")
     )
+
+
+def _with_usual_lag(examples: DataFrame) -> DataFrame:
+    """Add the mean of the known lags, those of them that are typical, and a fit to those."""
+    mean, quartiles = examples.agg(
+        F.avg("known_lag"), F.percentile_approx("known_lag", [0.25, 0.5, 0.75])
+    ).first()
+    if mean is None:
+        unknown = F.lit(None).cast("double")
+        return examples.withColumns(
+            dict.fromkeys(["baseline_days", "typical_lag", "prediction"], unknown)
+        )
+    low, median, high = quartiles
+    typical = F.expr(f"if(abs(known_lag - {median}) <= {_FENCE * (high - low)}, known_lag, NULL)")
+    hasher = FeatureHasher(numFeatures=_FEATURES, inputCols=_CATEGORIES, outputCol="features")
+    hashed = hasher.transform(examples).withColumns(
+        {"baseline_days": F.lit(mean), "typical_lag": typical}
+    )
+    regression = LinearRegression(labelCol="typical_lag", regParam=_RIDGE, solver="normal")
+    return regression.fit(hashed.where("typical_lag IS NOT NULL")).transform(hashed)

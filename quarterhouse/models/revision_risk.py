@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterhouse.concurrency import run_together
-from quarterhouse.operators.documents import figures
-from quarterhouse.operators.history import newest_valid_answers
+from quarterhouse.functions import document_parts as parts
+from quarterhouse.layout import QUARTERLY
+from quarterhouse.operators.history import side_by_side, with_newer_answer
 from quarterhouse.sources.scratch import checkpoint
 
 FOLDS = 5
@@ -17,9 +18,9 @@ FOLDS = 5
 # Whether the quarter was marked preliminary, how old it was when it was stored, and how long
 # the vendor has had since to revise it. Days count in steps of half a doubling.
 _FEATURES = {
-    "is_preliminary": "int(preliminary <=> 1)",
-    "age": "floor(2 * log2(1 + greatest(datediff(fetched_at, period), 0)))",
-    "wait": "floor(2 * log2(1 + datediff(answered_at, fetched_at)))",
+    "is_preliminary": "int(get(old.flags, old_idx) <=> 1)",
+    "age": "floor(2 * log2(1 + greatest(datediff(stored_at, period), 0)))",
+    "wait": "floor(2 * log2(1 + datediff(fetched_at, stored_at)))",
 }
 _RIDGE = 1e-4
 _TOLERANCE = 1e-4
@@ -32,16 +33,18 @@ def score_revisions(stored: DataFrame, responses: DataFrame) -> DataFrame:
     The features are coarse, so the examples are counted once by their values, and the
     regressions iterate over that small table.
     """
-    answered = figures(newest_valid_answers(stored, responses), ["revenue"]).selectExpr(
-        "ticker", "period", "revenue AS new_revenue", "fetched_at AS answered_at"
+    revenues = side_by_side(
+        with_newer_answer(stored, responses),
+        [QUARTERLY],
+        flags=parts.flags,
+        revenue=partial(parts.amounts, metric="revenue"),
     )
     examples = checkpoint(
-        figures(stored, ["revenue"])
-        .join(answered, ["ticker", "period"])
+        revenues.selectExpr("*", "inline(shared_rows)")
         .selectExpr(
             "ticker",
             "period",
-            "revenue != new_revenue AS revised",
+            "get(old.revenue, old_idx) != get(new.revenue, new_idx) AS revised",
             f"int(pmod(xxhash64(ticker), {FOLDS})) AS fold",
             *[f"{feature} AS {name}" for name, feature in _FEATURES.items()],
         )

@@ -9,42 +9,25 @@ Two things are learned about each metric, from all tickers:
   does not follow its companion as it stands, but does so when moved by one period.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from quarterhouse.functions import document_parts as parts
-from quarterhouse.functions.evaluation import with_computed
 from quarterhouse.functions.numbers import is_number
 from quarterhouse.layout import METRICS
-from quarterhouse.operators.documents import by_frequency, by_series, parse_documents
+from quarterhouse.models.series_evidence import COMPANIONS, EVIDENCE, measure_series
+from quarterhouse.operators.documents import by_frequency, parse_documents
+from quarterhouse.operators.skew import salted_lookup
 from quarterhouse.sources.scratch import checkpoint
 
-COMPANIONS = (
-    "revenue",
-    "cost_of_sales",
-    "net_income",
-    "operating_income",
-    "total_assets",
-    "total_liabilities",
-    "market_cap",
-    "closing_price",
-)
+_METRIC = ("frequency", "section", "metric")
 
-_METRIC = ["frequency", "section", "metric"]
-
-# Spikes are in powers of ten. A slip lies this near to a multiple of three, and is this many
-# times the spike that 95% of the metric's spikes in that direction stay below.
-_SLIP_TOLERANCE = 0.5
-_SLIP_RARITY = 3.0
-_SMALLEST_USUAL_SPIKE = 0.05
-
-# Agreement is 1 if two series always move the same way, and -1 if they never do.
-_MIN_MOVES = 8
-_FOLLOWS = 0.8
-_DOES_NOT_FOLLOW = 0.2
-
-_MIN_EXAMPLES = 10
-_MAX_BROADCAST_METRICS = 100_000
+_MIN_SAMPLES = 10
+# A slip is at least this many times its metric's mean spike.
+_SLIP_RARITY = 15
+# A companion has at least this mean agreement.
+_CLOSE_AGREEMENT = 0.8
 
 
 def flag_suspect_figures(documents: DataFrame) -> DataFrame:
@@ -53,121 +36,78 @@ def flag_suspect_figures(documents: DataFrame) -> DataFrame:
     A ``unit_slip`` has its ``period``, its ``figure``, the ``expected`` figure and, as its score,
     how many times the usual spike it is. A ``misaligned`` series has its ``companion``, the
     ``shift`` in periods by which its figures stand too late (negative: too early) and, as its
-    score, the agreement that moving it gains.
+    score, the agreement that moving it gains. Of such a pair, either may be the one at fault.
+
+    One pass over the documents gathers both the sums to learn from and the few candidates.
     """
-    series = _series(documents)
-    habits = checkpoint(learn_habits(series))
-    if habits.count() <= _MAX_BROADCAST_METRICS:
-        habits = F.broadcast(habits)
-    findings = f"inline(concat({_slips()}, {_misalignments()}))"
+    evidence = checkpoint(
+        _panels(documents)
+        .mapInArrow(measure_series, from_arrow_schema(EVIDENCE))
+        .withColumn("habit", F.struct(*_METRIC, "trait"))
+    )
+    habits = _learn_habits(evidence.where("ticker IS NULL"))
+    candidates = evidence.where("ticker IS NOT NULL")
     return (
-        series.join(habits, _METRIC)
-        .withColumn("guide", F.expr("guides[companion]"))
-        .selectExpr("ticker", *_METRIC, findings)
+        salted_lookup(candidates, habits, "habit", spread_by="ticker", how="inner")
+        .selectExpr(
+            "ticker",
+            *_METRIC,
+            "if(companion IS NULL, 'unit_slip', 'misaligned') AS suspicion",
+            "period",
+            "figure",
+            "figure / pow(1000, rint(total / 3)) AS expected",
+            "companion",
+            "shift",
+            "if(companion IS NULL, abs(total) / usual, total) AS score",
+        )
+        .where(f"companion IS NOT NULL OR score >= {_SLIP_RARITY}")
     )
 
 
-def learn_habits(series: DataFrame) -> DataFrame:
-    """Per metric: its ``usual_rise``, its ``usual_drop`` and, if it has one, its ``companion``."""
-    samples = f"""
-        inline(concat(
-            transform(spikes, s -> struct(if(s.spike > 0, 'rise', 'drop') AS trait,
-                                          abs(s.spike) AS sample)),
-            transform(map_entries(guides), g -> struct(g.key AS trait,
-                if(g.key = metric, NULL, {_agreement("moves", "g.value")}) AS sample))))
-    """
-    is_companion = f"trait NOT IN ('rise', 'drop') AND usual[0] >= {_FOLLOWS}"
+def _learn_habits(sums: DataFrame) -> DataFrame:
+    """Each metric's ``usual`` rise and drop, and its usual agreement with its ``companion``."""
+    keys = F.map_from_arrays(
+        F.lit(list(COMPANIONS)), F.lit([METRICS[name].key for name in COMPANIONS])
+    )
+    closest_first = Window.partitionBy(*_METRIC).orderBy(
+        F.isnull("companion"), F.desc("usual"), "trait"
+    )
     return (
-        series.selectExpr(*_METRIC, samples)
-        .where("sample IS NOT NULL")
-        .groupBy(*_METRIC, "trait", F.expr("floor(sample * 100) / 100 AS sample"))
-        .count()
-        .groupBy(*_METRIC, "trait")
-        .agg(F.expr("percentile(sample, array(0.5, 0.95), count) AS usual"), F.sum("count").alias("n"))
-        .where(f"n >= {_MIN_EXAMPLES}")
-        .groupBy(*_METRIC)
-        .agg(
-            F.expr("max(usual[1]) FILTER (WHERE trait = 'rise') AS usual_rise"),
-            F.expr("max(usual[1]) FILTER (WHERE trait = 'drop') AS usual_drop"),
-            F.expr(f"max_by(trait, (usual[0], n, trait)) FILTER (WHERE {is_companion}) AS companion"),
-        )
+        sums.groupBy("habit", *_METRIC, "trait")
+        .agg(F.sum("total").alias("total"), F.sum("samples").alias("samples"))
+        .withColumns({"usual": F.try_divide("total", "samples"), "companion": keys[F.col("trait")]})
+        .where(f"samples >= {_MIN_SAMPLES} AND NOT companion <=> metric")
+        .withColumn("place", F.row_number().over(closest_first))
+        .where(f"companion IS NULL OR (place = 1 AND usual >= {_CLOSE_AGREEMENT})")
+        .select("habit", "usual", "companion")
     )
 
 
-def _series(documents: DataFrame) -> DataFrame:
-    """One row per series, with its ``spikes``, its ``moves`` and those of possible companions."""
-
-    def in_period_order(cells):
-        def number(idx):
-            return F.when(is_number(F.get(cells, idx)), F.get(cells, idx).cast("double"))
+def _panels(documents: DataFrame) -> DataFrame:
+    """One row per document and frequency, with all its series as numbers in order of period."""
+    companions = F.lit(["/".join(METRICS[name]) for name in COMPANIONS])
 
-        return F.transform(F.map_values("dated"), number)
+    def series_of(section: Column) -> Column:
+        def described(metric: Column) -> Column:
+            cells = F.transform("positions", lambda idx: F.get(metric["value"], idx))
+            full_name = F.concat_ws("/", section["key"], metric["key"])
+            return F.struct(
+                section["key"].alias("section"),
+                metric["key"].alias("metric"),
+                F.array_position(companions, full_name).alias("companion"),
+                F.transform(cells, _to_double).alias("figures"),
+            )
 
-    def moves(values):
-        return F.transform(values, lambda value, place: F.signum(F.get(values, place + 1) - value))
+        return F.transform(F.map_entries(section["value"]), described)
 
-    found = by_frequency(parse_documents(documents), dated=parts.dated_rows, sections=parts.sections)
-    known = [METRICS[name] for name in COMPANIONS]
-    known_cells = F.array(*[F.col("sections")[section][key] for section, key in known])
-    guides = F.map_from_arrays(
-        F.lit([metric.key for metric in known]),
-        F.transform(F.transform(known_cells, in_period_order), moves),
-    )
-    numbers = with_computed(
-        by_series(with_computed(found, guides=guides)), series=in_period_order("series")
+    series = F.flatten(F.array_compact(F.transform(F.map_entries("sections"), series_of)))
+    return (
+        by_frequency(parse_documents(documents), dated=parts.dated_rows, sections=parts.sections)
+        .where("size(dated) > 2")
+        .withColumns({"periods": F.map_keys("dated"), "positions": F.map_values("dated")})
+        .select("ticker", "frequency", "periods", series.alias("series"))
     )
-    points = """
-        filter(zip_with(map_keys(dated), series, (period, figure) ->
-                   struct(period, figure, log10(abs(figure)) AS size)),
-               point -> point.size IS NOT NULL)
-    """
-    # A spike is the distance to the nearer neighbour, if both lie on the same side. The first
-    # and last figure take the two neighbours that they have.
-    before = "get(points, if(place = 0, 2, place - 1)).size"
-    after = "get(points, if(place = size(points) - 1, place - 2, place + 1)).size"
-    spikes = f"""
-        filter(transform(points, (p, place) -> struct(p.period, p.figure,
-                   p.size - greatest(least({before}, {after}),
-                                     least(greatest({before}, {after}), p.size)) AS spike)),
-               s -> s.spike != 0 AND size(points) > 2)
-    """
-    return with_computed(
-        numbers.withColumn("points", F.expr(points)), spikes=F.expr(spikes), moves=moves("series")
-    ).select("ticker", *_METRIC, "spikes", "moves", "guides")
-
-
-def _agreement(moves: str, guide: str, shift: str = "0") -> str:
-    """How well two series move together; null if they share too few moves."""
-    return f"""
-        aggregate(
-            transform({moves}, (move, place) -> coalesce(move * get({guide}, place - {shift}), 0)),
-            array(0D, 0D), (sums, both) -> array(sums[0] + both, sums[1] + abs(both)),
-            sums -> if(sums[1] >= {_MIN_MOVES}, sums[0] / sums[1], NULL))
-    """
 
 
-def _slips() -> str:
-    power = "3 * rint(s.spike / 3)"
-    score = f"""
-        abs(s.spike) / greatest(if(s.spike > 0, usual_rise, usual_drop), {_SMALLEST_USUAL_SPIKE})
-    """
-    return f"""
-        transform(
-            filter(spikes, s -> {power} != 0 AND abs(s.spike - {power}) <= {_SLIP_TOLERANCE}
-                                AND {score} >= {_SLIP_RARITY}),
-            s -> struct('unit_slip' AS suspicion, s.period, s.figure,
-                        s.figure / pow(10, {power}) AS expected, string(NULL) AS companion,
-                        int(NULL) AS shift, {score} AS score))
-    """
-
-
-def _misalignments() -> str:
-    as_it_stands, moved = _agreement("moves", "guide"), _agreement("moves", "guide", "shift")
-    return f"""
-        transform(
-            filter(if({as_it_stands} <= {_DOES_NOT_FOLLOW}, array(-1, 1), array()),
-                   shift -> {moved} >= {_FOLLOWS}),
-            shift -> struct('misaligned' AS suspicion, date(NULL) AS period, double(NULL) AS figure,
-                            double(NULL) AS expected, companion, shift,
-                            {moved} - {as_it_stands} AS score))
-    """
+def _to_double(cell: Column) -> Column:
+    return F.when(is_number(cell), cell).cast("double")

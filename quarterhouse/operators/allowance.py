@@ -49,9 +49,8 @@ def backlog_schedule(
     queue = ranked(_with_months_behind(listed).select("ticker", "months_behind"), _urgency())
     # A month has at most ``allowance`` places, so they lie in two blocks of that size at most.
     # Joining on the block avoids comparing every ticker with every month.
-    months = _call_months(queue, first_night, allowance).withColumn(
-        "block", F.expr(f"explode(sequence(first_place DIV {allowance}, last_place DIV {allowance}))")
-    )
+    blocks = F.expr(f"explode(sequence(first_place DIV {allowance}, last_place DIV {allowance}))")
+    months = _call_months(queue, first_night, allowance).withColumn("block", blocks)
     return (
         queue.withColumn("block", F.expr(f"place DIV {allowance}"))
         .join(months, "block")
@@ -93,7 +92,7 @@ def with_month_to_date(
 
 
 def call_outcomes(responses: DataFrame, stored: DataFrame) -> DataFrame:
-    """Judge each call by what it added to the ticker's earlier versions.
+    """Classify each call by what it added to the ticker's earlier versions.
 
     Bodies are reduced to their latest quarter and a SHA-256 digest before anything is shuffled.
     """

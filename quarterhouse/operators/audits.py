@@ -39,9 +39,10 @@ def load_violations(
     )
     is_label = F.expr(f"section = '' AND metric = '{LABELS}'")
     is_flag = F.expr(f"section = '' AND metric = '{FLAGS}'")
+    is_quarterly = F.col("frequency") == QUARTERLY
     checks = {
         "label_too_long": is_label & (F.length("bad_text") > max_label),
-        "label_not_date": is_label & (F.col("frequency") == QUARTERLY) & ~is_fiscal_label("bad_text"),
+        "label_not_date": is_label & is_quarterly & ~is_fiscal_label("bad_text"),
         "bad_flag": is_flag & F.isnull(to_flag("bad_text")),
         "value_too_long": F.col("section") != "",
     }
@@ -49,7 +50,8 @@ def load_violations(
     return (
         texts.withColumn("problem", F.explode(problems))
         .where("problem IS NOT NULL")
-        .selectExpr("ticker", "frequency", "idx", "section", "metric AS field", "problem", "bad_text")
+        .withColumnRenamed("metric", "field")
+        .select("ticker", "frequency", "idx", "section", "field", "problem", "bad_text")
     )
 
 

@@ -15,7 +15,7 @@ from quarterhouse.functions.document_parts import DOCUMENT
 from quarterhouse.functions.evaluation import with_computed
 from quarterhouse.functions.numbers import to_amount, to_flag
 from quarterhouse.functions.periods import parse_fiscal_period
-from quarterhouse.functions.variants import members, parse_exactly, parse_strictly
+from quarterhouse.functions.variants import exact_parse_sql, members, strict_parse_sql
 from quarterhouse.layout import ANNUAL, FREQUENCIES, LABELS, QUARTERLY, ROOT
 
 
@@ -25,8 +25,8 @@ def parse_documents(documents: DataFrame, read_figures: bool = True) -> DataFram
     Work that looks only at keys, lengths and period labels can skip the search for numbers that
     need writing out, with ``read_figures=False``.
     """
-    parse = parse_exactly if read_figures else parse_strictly
-    return with_computed(documents, **{DOCUMENT: parse("body")})
+    parse = exact_parse_sql if read_figures else strict_parse_sql
+    return with_computed(documents, **{DOCUMENT: F.expr(parse("body"))})
 
 
 def with_latest_quarter(documents: DataFrame, name: str = "held") -> DataFrame:
@@ -52,18 +52,24 @@ def with_document_state(parsed: DataFrame) -> DataFrame:
     )
 
 
+def frequency_parts(
+    frequencies: Sequence[str] = FREQUENCIES, **wanted: Callable[[str], Column]
+) -> Column:
+    """An array with one struct per ``frequency``, holding the ``wanted`` parts of it."""
+
+    def found(frequency: str) -> Column:
+        values = [part(frequency).alias(name) for name, part in wanted.items()]
+        return F.struct(F.lit(frequency).alias("frequency"), *values)
+
+    return F.array(*map(found, frequencies))
+
+
 def by_frequency(
     parsed: DataFrame, frequencies: Sequence[str] = FREQUENCIES, **wanted: Callable[[str], Column]
 ) -> DataFrame:
-    """One row per document and ``frequency``, with the ``wanted`` parts of that frequency."""
+    """One row per document and ``frequency``, with the ``wanted`` parts in place of the body."""
     kept = [name for name in parsed.columns if name not in (DOCUMENT, "body")]
-    names = ["frequency", *wanted]
-
-    def found(frequency: str) -> Column:
-        values = [F.lit(frequency), *[part(frequency) for part in wanted.values()]]
-        return F.struct(*[value.alias(name) for name, value in zip(names, values)])
-
-    return parsed.select(*kept, F.inline(F.array(*map(found, frequencies))))
+    return parsed.select(*kept, F.inline(frequency_parts(frequencies, **wanted)))
 
 
 def by_series(frequencies: DataFrame) -> DataFrame:
@@ -116,15 +122,15 @@ def statement_facts(documents: DataFrame) -> DataFrame:
     )
 
 
-def dated_amounts(documents: DataFrame, frequencies: Sequence[str] = FREQUENCIES) -> DataFrame:
-    """One row per dated row and metric whose cell is a number."""
+def dated_cells(documents: DataFrame, frequencies: Sequence[str] = FREQUENCIES) -> DataFrame:
+    """One row per dated row and metric of its document, with its ``cell_text``."""
     found = by_frequency(
         parse_documents(documents), frequencies, dated=parts.dated_rows, sections=parts.sections
     )
-    cells = by_series(found).selectExpr("*", "explode(dated) AS (period, idx)")
     return (
-        with_computed(cells, amount=to_amount(F.get("series", "idx")))
-        .where("amount IS NOT NULL")
+        by_series(found)
+        .selectExpr("*", "explode(dated) AS (period, idx)")
+        .withColumn("cell_text", F.get("series", "idx"))
         .drop("dated", "series", "idx")
     )
 

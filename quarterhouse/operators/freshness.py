@@ -70,6 +70,7 @@ def stuck_tickers(observations: DataFrame, stored: DataFrame, responses: DataFra
         "ticker", "struct(fetched_at, held, valid) AS answer"
     )
     calls = responses.groupBy("ticker").agg(F.count_distinct("response_id").alias("calls"))
+    landed = "coalesce(answer.fetched_at >= fetched_at, answer IS NOT NULL)"
     reason = """
         CASE WHEN NOT landed THEN 'nothing_landed'
              WHEN NOT answer.valid THEN 'invalid_json'
@@ -78,7 +79,7 @@ def stuck_tickers(observations: DataFrame, stored: DataFrame, responses: DataFra
     """
     return (
         listed.join(answers, "ticker", "left")
-        .withColumn("landed", F.expr("coalesce(answer.fetched_at >= fetched_at, isnotnull(answer))"))
+        .withColumn("landed", F.expr(landed))
         .withColumn("held", F.expr("if(landed, answer.held, held)"))
         .where(is_due(F.col("published"), F.col("held")))
         .join(calls, "ticker", "left")

@@ -31,7 +31,11 @@ PANEL_METRICS = (
 TRAILING_METRICS = ("revenue", "net_income", "free_cash_flow")
 
 # The metrics of ``latest_fundamentals``, and the column for the period that each was found in.
-_LAST_KNOWN = {"revenue": "revenue_period", "total_assets": "assets_period", "market_cap": "cap_period"}
+_LAST_KNOWN = {
+    "revenue": "revenue_period",
+    "total_assets": "assets_period",
+    "market_cap": "cap_period",
+}
 
 
 def quarterly_panel(documents: DataFrame, metrics: Sequence[str] = PANEL_METRICS) -> DataFrame:
@@ -87,12 +91,12 @@ def year_over_year_growth(documents: DataFrame, section: str = INCOME) -> DataFr
         dated=parts.dated_rows,
         metrics=partial(parts.section, name=section),
     )
-    pairs = F.expr(
-        """transform(map_entries(dated), row -> struct(
-               row.key AS period, row.value AS idx, dated[add_months(row.key, -12)] AS prior_idx))"""
-    )
+    pairs = """
+        transform(map_entries(dated), row -> struct(
+            row.key AS period, row.value AS idx, dated[add_months(row.key, -12)] AS prior_idx))
+    """
     cells = (
-        with_computed(found, pairs=pairs)
+        with_computed(found, pairs=F.expr(pairs))
         .selectExpr("*", "explode(metrics) AS (metric, series)")
         .selectExpr("*", "inline(pairs)")
         .where("prior_idx IS NOT NULL")
@@ -136,5 +140,6 @@ def sector_value_screen(lines: DataFrame, documents: DataFrame, places: int = 10
     return (
         order.where(F.col("place") <= places)
         .join(medians, "sector")
-        .selectExpr("sector", "int(place) AS place", "ticker", "period", "pe_ratio", "sector_median")
+        .withColumn("place", F.col("place").cast("int"))
+        .select("sector", "place", "ticker", "period", "pe_ratio", "sector_median")
     )

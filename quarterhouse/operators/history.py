@@ -4,6 +4,7 @@ A ticker may have any number of versions. They are reduced to one per night or m
 window sees them, or, where every version matters, cut into segments.
 """
 
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,10 +14,11 @@ from quarterhouse.functions import document_parts as parts
 from quarterhouse.functions.evaluation import with_computed
 from quarterhouse.functions.numbers import to_amount
 from quarterhouse.functions.periods import month_of, night_of
-from quarterhouse.layout import INCOME, QUARTERLY
+from quarterhouse.layout import FREQUENCIES, INCOME, QUARTERLY
 from quarterhouse.operators import versions
 from quarterhouse.operators.documents import (
     by_frequency,
+    frequency_parts,
     latest_figures,
     parse_documents,
     with_latest_quarter,
@@ -29,66 +31,64 @@ from quarterhouse.operators.versions import VERSION_ORDER
 _FIGURE = ("ticker", "period", "metric")
 
 
-def newest_valid_answers(stored: DataFrame, responses: DataFrame) -> DataFrame:
-    """For each stored ticker, its newest valid answer unless the stored document is newer."""
+def with_newer_answer(stored: DataFrame, responses: DataFrame) -> DataFrame:
+    """The stored documents that a valid answer has followed, with the newest as ``answer``."""
     parsed = parse_documents(versions.answers(responses), read_figures=False)
     valid = parsed.where(F.isnotnull(parts.DOCUMENT)).drop(parts.DOCUMENT)
-    return (
-        versions.newest(valid)
-        .join(stored.selectExpr("ticker", "fetched_at AS stored_at"), "ticker")
-        .where("fetched_at >= stored_at")
-        .drop("stored_at")
+    newest = versions.newest(valid).select(
+        "ticker", F.struct(*VERSION_ORDER, "body").alias("answer")
     )
+    return stored.join(newest, "ticker").where("answer.fetched_at >= fetched_at")
 
 
 def restated_values(stored: DataFrame, responses: DataFrame) -> DataFrame:
-    """The stored numbers that the ticker's newest valid answer gives differently.
-
-    The two documents are joined, and their cells are matched by period within the joined row.
-    """
-
-    def split(documents: DataFrame, **wanted) -> DataFrame:
-        return by_frequency(parse_documents(documents.drop("fetched_at")), **wanted)
-
-    old = split(
-        stored.select("ticker", "body"),
-        old_dated=parts.dated_rows,
-        old_flags=parts.flags,
-        old_sections=parts.sections,
-    )
-    new = split(
-        newest_valid_answers(stored, responses),
-        new_dated=parts.dated_rows,
-        new_sections=parts.sections,
-    )
-    shared_rows = F.expr(
-        """transform(map_entries(old_dated), row -> struct(
-               row.key AS period, row.value AS old_idx, new_dated[row.key] AS new_idx))"""
-    )
+    """The stored numbers that the ticker's newest valid answer gives differently."""
+    changed = with_newer_answer(stored, responses).where("body != answer.body")
     metrics = (
-        with_computed(old.join(new, ["ticker", "frequency"]), shared_rows=shared_rows)
-        .selectExpr("*", "explode(old_sections) AS (section, metrics)")
+        side_by_side(changed, flags=parts.flags, sections=parts.sections)
+        .selectExpr("*", "explode(old.sections) AS (section, metrics)")
         .selectExpr("*", "explode(metrics) AS (metric, old_series)")
     )
     return (
-        with_computed(metrics, new_series=F.expr("new_sections[section][metric]"))
+        with_computed(metrics, new_series=F.expr("new.sections[section][metric]"))
         .selectExpr("*", "inline(shared_rows)")
         .where("get(old_series, old_idx) != get(new_series, new_idx)")
         .select(
             "ticker",
-            "frequency",
+            "old.frequency",
             "section",
             "metric",
             "period",
             to_amount(F.get("old_series", "old_idx")).alias("old_amount"),
             to_amount(F.get("new_series", "new_idx")).alias("new_amount"),
-            F.get("old_flags", "old_idx").alias("old_preliminary"),
+            F.get("old.flags", "old_idx").alias("old_preliminary"),
             "response_id",
         )
         .where("old_amount != new_amount")
     )
 
 
+def side_by_side(
+    answered: DataFrame, frequencies: Sequence[str] = FREQUENCIES, **wanted: Callable[[str], Column]
+) -> DataFrame:
+    """Per frequency, the ``wanted`` parts of a document and its answer, as ``old`` and ``new``.
+
+    ``shared_rows`` gives each period's position in both, so cells are matched without a join.
+    """
+    found = frequency_parts(frequencies, dated=parts.dated_rows, **wanted)
+    old = with_computed(parse_documents(answered), old=found).selectExpr(
+        "ticker", "old", "fetched_at AS stored_at", "answer.*"
+    )
+    both = with_computed(parse_documents(old), new=found).selectExpr(
+        "ticker", "stored_at", *VERSION_ORDER, "inline(arrays_zip(old, new))"
+    )
+    shared_rows = """
+        transform(array_intersect(map_keys(old.dated), map_keys(new.dated)), period ->
+            struct(period, old.dated[period] AS old_idx, new.dated[period] AS new_idx))
+    """
+    return with_computed(both, shared_rows=F.expr(shared_rows))
+
+
 def value_history(stored: DataFrame, responses: DataFrame, section: str = INCOME) -> DataFrame:
     """Every value that each quarterly figure has had, with the span in which it was known.
 
@@ -146,7 +146,7 @@ def statements_as_of(stored: DataFrame, responses: DataFrame) -> DataFrame:
 def freshness_history(
     observations: DataFrame, stored: DataFrame, responses: DataFrame
 ) -> DataFrame:
-    """For each night that a ticker was scraped: what was held as it began, and if a load was due."""
+    """Per ticker and scraped night: what was held as the night began, and if a load was due."""
     nights = _with_newest_version(
         published_by_night(observations),
         versions.all_versions(stored, responses),

@@ -45,9 +45,8 @@ def recover_series(pages: DataFrame, rules: Sequence[RepairRule]) -> DataFrame:
     return (
         with_computed(series, frequency=F.expr(_FREQUENCY))
         .selectExpr("*", "posexplode(periods) AS (col_idx, period)")
-        .selectExpr(
-            "*", "grid[top][col_idx] AS date_label", "get(get(grid, top + 1), col_idx) AS value_text"
-        )
+        .withColumn("date_label", F.expr("grid[top][col_idx]"))
+        .withColumn("value_text", F.expr("get(get(grid, top + 1), col_idx)"))
         .where("period IS NOT NULL OR (col_idx > 0 AND date_label IS NOT NULL)")
         .select(
             "fetch_id",

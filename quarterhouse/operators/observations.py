@@ -23,11 +23,6 @@ def with_period(observations: DataFrame) -> DataFrame:
     )
 
 
-def dated(observations: DataFrame) -> DataFrame:
-    """The observations that have a ticker and a period."""
-    return with_period(observations).where("period IS NOT NULL")
-
-
 def latest_published(observations: DataFrame) -> DataFrame:
     """Each ticker's newest period by date, not by text, where ``Sep23`` would beat ``Dec23``."""
     return (
@@ -52,11 +47,15 @@ def published_by_night(observations: DataFrame) -> DataFrame:
 
 def compact_history(observations: DataFrame) -> DataFrame:
     """One row per ticker and period: when it was first and last seen, and its last value."""
-    sightings = dated(observations).selectExpr(
-        *HISTORY_KEY, "load_date AS first_seen", "load_date AS last_seen", "shares_outstanding"
+    # A page shows the same text night after night. Those rows combine in a hash aggregation,
+    # which leaves few for the sort that the greatest of a struct needs.
+    texts = observations.groupBy("ticker", "date_label", "shares_outstanding").agg(
+        F.expr("min(load_date) AS first_seen"), F.expr("max(load_date) AS last_seen")
     )
     return (
-        sightings.groupBy(*HISTORY_KEY)
+        with_period(texts)
+        .where("period IS NOT NULL")
+        .groupBy(*HISTORY_KEY)
         .agg(
             F.expr("min(first_seen) AS first_seen"),
             F.expr("max(struct(last_seen, shares_outstanding)) AS last"),

@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterhouse.functions import document_parts as parts
-from quarterhouse.functions.numbers import AMOUNT, PLACEHOLDERS, to_amount
+from quarterhouse.functions.numbers import AMOUNT, PLACEHOLDERS, is_number, to_amount
 from quarterhouse.layout import QUARTERLY
-from quarterhouse.operators.documents import by_frequency, by_series, dated_amounts, parse_documents
+from quarterhouse.operators.documents import by_frequency, by_series, dated_cells, parse_documents
 from quarterhouse.sources.scratch import checkpoint
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 # An estimate's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 1000
+_DIGITS_IN_A_DOUBLE = 15
 
 
 def fill_profile(documents: DataFrame) -> DataFrame:
@@ -69,33 +70,38 @@ def metric_quantiles(documents: DataFrame, quantiles: Mapping[str, float] = QUAN
     The sketch works on doubles. Should a figure have more digits than a double holds, a second
     pass over the documents puts them back.
     """
-    group = ["section", "metric", "period"]
-    amounts = dated_amounts(documents, [QUARTERLY])
-    # Below a billion, six decimals make fifteen digits at most, which a double always holds.
-    too_precise = f"abs(amount) >= 1000000000 AND amount != cast(double(amount) AS {AMOUNT})"
-    sketch = F.percentile_approx(
-        F.col("amount").cast("double"), list(quantiles.values()), _QUANTILE_ACCURACY
+    group = ["period", "metric", "section"]
+    numbers = (
+        dated_cells(documents, [QUARTERLY])
+        .where(is_number("cell_text"))
+        .selectExpr(
+            *group,
+            "double(cell_text) AS estimate",
+            f"if(length(cell_text) > {_DIGITS_IN_A_DOUBLE}, cell_text, NULL) AS long_text",
+        )
     )
+    sketch = F.percentile_approx("estimate", list(quantiles.values()), _QUANTILE_ACCURACY)
     estimates = checkpoint(
-        amounts.groupBy(*group).agg(
+        numbers.groupBy(*group).agg(
             F.count("*").alias("value_count"),
-            sketch.alias("nearest"),
-            F.expr(f"any({too_precise}) AS lossy"),
+            F.count("long_text").alias("long_count"),
+            sketch.alias("estimates"),
         )
     )
-    values = {name: F.get("nearest", place).cast(AMOUNT) for place, name in enumerate(quantiles)}
-    result = estimates.withColumns(values)
-    if not estimates.where("lossy").isEmpty():
+    result = estimates.withColumns(
+        {name: F.get("estimates", place).cast(AMOUNT) for place, name in enumerate(quantiles)}
+    )
+    if not estimates.where("long_count > 0").isEmpty():
         originals = checkpoint(
-            amounts.where(too_precise)
-            .groupBy(*group, F.expr("double(amount) AS estimate"))
-            .agg(F.min("amount").alias("original"))
+            numbers.where("long_text IS NOT NULL")
+            .groupBy(*group, "estimate")
+            .agg(F.min(to_amount("long_text")).alias("original"))
         )
         for place, name in enumerate(quantiles):
             result = (
-                result.withColumn("estimate", F.get("nearest", place))
+                result.withColumn("estimate", F.get("estimates", place))
                 .join(originals, [*group, "estimate"], "left")
                 .withColumn(name, F.coalesce("original", name))
                 .drop("original")
             )
-    return result.select(*group, "value_count", *quantiles)
+    return result.select("section", "metric", "period", "value_count", *quantiles)

@@ -13,21 +13,21 @@ from quarterhouse.functions.periods import night_of
 KEEP = "keep"
 
 
-def judge_documents(documents: DataFrame, lines: DataFrame) -> DataFrame:
+def mark_documents(documents: DataFrame, lines: DataFrame) -> DataFrame:
     """A document is ``unlisted`` if no line of the watch list has exactly its ticker."""
     watched = lines.select("ticker").distinct().withColumn("decision", F.lit(KEEP))
     return documents.join(watched, "ticker", "left").fillna({"decision": "unlisted"})
 
 
-def judge_document_files(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """A file is ``stray`` if it is not named like a document, and otherwise judged as one."""
+def mark_document_files(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """A file is ``stray`` if it is not named like a document, and otherwise marked as one."""
     is_document = is_document_file("file_path")
     named = files.where(is_document).withColumn("ticker", ticker_from_file_name("file_path"))
     strays = files.where(~is_document).withColumn("decision", F.lit("stray"))
-    return judge_documents(named, lines).drop("ticker").unionByName(strays)
+    return mark_documents(named, lines).drop("ticker").unionByName(strays)
 
 
-def judge_observation_files(files: DataFrame) -> DataFrame:
+def mark_observation_files(files: DataFrame) -> DataFrame:
     """A file is ``stray`` if the scraper did not name it, or from an ``old_run``."""
     is_scraped = is_observation_file("file_path")
     decision = (

@@ -180,7 +180,8 @@ def ticker_summary(tables: Mapping[Statement, DataFrame]) -> DataFrame:
     measured = []
     for statement, table in tables.items():
         rows, cells = _by_position(table)
-        filled = f"size(array_compact(array({', '.join(cells.values())}))) AS filled"
+        present = ", ".join(["false", *[f"{cell} IS NOT NULL" for cell in cells.values()]])
+        filled = f"size(array_remove(array({present}), false)) AS filled"
         measured.append(
             rows.selectExpr(f"'{statement.table}' AS table_name", "ticker", "fiscal_year", filled)
         )

@@ -65,12 +65,12 @@ def newest_files(files: DataFrame) -> DataFrame:
 
 def newer_than_stored(candidates: DataFrame, store: DataFrame) -> DataFrame:
     """The candidates, one per ticker, that come after what the store holds for their ticker."""
-    return _compare_with_store(candidates, ">", store)
-
-
-def other_than_stored(candidates: DataFrame, store: DataFrame) -> DataFrame:
-    """The candidates, one per ticker, that are not the version that the store holds."""
-    return _compare_with_store(candidates, "!=", store)
+    held = store.selectExpr("ticker", f"{_VERSION} AS held_version")
+    return (
+        candidates.join(held, "ticker", "left")
+        .where(f"held_version IS NULL OR {_VERSION} > held_version")
+        .drop("held_version")
+    )
 
 
 def vet_answers(responses: DataFrame) -> DataFrame:
@@ -85,8 +85,8 @@ def vet_answers(responses: DataFrame) -> DataFrame:
     """
     # Usable answers compete for one place per ticker, while each refused one has its own.
     place = "if(held IS NULL, response_id, NULL) AS place"
-    judged = with_latest_quarter(answers(responses)).selectExpr(*STORE_COLUMNS, reason, place)
-    return newest(judged, key=["ticker", "place"]).drop("place")
+    marked = with_latest_quarter(answers(responses)).selectExpr(*STORE_COLUMNS, reason, place)
+    return newest(marked, key=["ticker", "place"]).drop("place")
 
 
 def better_than_stored(usable: DataFrame, store: DataFrame) -> DataFrame:
@@ -116,12 +116,3 @@ def store_origins(store: DataFrame, refused: DataFrame) -> DataFrame:
     )
     refusals = refused.groupBy("ticker").agg(F.count("*").alias("refused"))
     return held.join(refusals, "ticker", "full").fillna({"origin": "none", "refused": 0})
-
-
-def _compare_with_store(candidates: DataFrame, comparison: str, store: DataFrame) -> DataFrame:
-    held = store.selectExpr("ticker", f"{_VERSION} AS held_version")
-    return (
-        candidates.join(held, "ticker", "left")
-        .where(f"held_version IS NULL OR {_VERSION} {comparison} held_version")
-        .drop("held_version")
-    )

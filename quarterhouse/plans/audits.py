@@ -41,7 +41,8 @@ def document_path_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def annual_quarterly_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual revenue, income and cash flow against the sums of their four quarters."""
-    return reconciliation.annual_against_quarters(STORED_DOCUMENTS.read_for_parsing(spark, data_dir))
+    stored = STORED_DOCUMENTS.read_for_parsing(spark, data_dir)
+    return reconciliation.annual_against_quarters(stored)
 
 
 def balance_sheet_check(spark: SparkSession, data_dir: str) -> DataFrame:

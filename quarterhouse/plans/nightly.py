@@ -21,7 +21,7 @@ def nightly_refresh(
     warehouse = warehouse or Warehouse.scratch(spark)
     store.seed_store(warehouse, STORED_DOCUMENTS.read_for_parsing(spark, data_dir))
     summary = ticker_summary(_run(warehouse, data_dir))
-    origins = store.read_store(warehouse).selectExpr("ticker", "response_id IS NOT NULL AS reloaded")
+    origins = store.read_store(warehouse).withColumn("reloaded", F.isnotnull("response_id"))
     return summary.join(origins, "ticker").select(
         "table_name", "ticker", "reloaded", "row_count", "filled", "latest_period"
     )

@@ -14,8 +14,8 @@ def stage_observation_files(
 ) -> DataFrame:
     """Land the scraper's CSV files and stage their good records; bad ones are quarantined."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    staged = staging.stage_observations(warehouse, OBSERVATION_FILES.read_for_parsing(spark, data_dir))
-    return staged.select("file_name", *OBSERVATION_COLUMNS)
+    files = OBSERVATION_FILES.read_for_parsing(spark, data_dir)
+    return staging.stage_observations(warehouse, files).select("file_name", *OBSERVATION_COLUMNS)
 
 
 def union_observation_batches(

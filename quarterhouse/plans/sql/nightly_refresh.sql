@@ -1,4 +1,4 @@
-WITH listed AS (
+WITH listed AS MATERIALIZED (
     SELECT ticker
     FROM scraped_periods
     LEFT JOIN latest_held_period USING (ticker)

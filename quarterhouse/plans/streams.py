@@ -25,7 +25,8 @@ def stream_statement_load(
     """Keep the store and the twelve tables current as answers arrive; show quarterly income."""
     warehouse = warehouse or Warehouse.scratch(spark)
     store.seed_store(warehouse, STORED_DOCUMENTS.read_for_parsing(spark, data_dir))
-    loading.start_statement_load(warehouse, API_RESPONSES.stream(spark, data_dir)).awaitTermination()
+    responses = API_RESPONSES.stream(spark, data_dir)
+    loading.start_statement_load(warehouse, responses).awaitTermination()
     shown = {"revenue": "Revenue", "net_income": "Net Income", "tax_expense": "Tax Expense"}
     return select_metrics(warehouse.read(QUARTERLY_INCOME.table), shown)
 
@@ -36,7 +37,8 @@ def stream_work_list(
     """Keep the work list current as observations arrive, with since when each ticker is due."""
     warehouse = warehouse or Warehouse.scratch(spark)
     held = held_in_documents(STORED_DOCUMENTS.read_for_parsing(spark, data_dir))
-    loading.start_work_list(warehouse, OBSERVATIONS.stream(spark, data_dir), held).awaitTermination()
+    observations = OBSERVATIONS.stream(spark, data_dir)
+    loading.start_work_list(warehouse, observations, held).awaitTermination()
     return warehouse.read(loading.DUE_TICKERS)
 
 

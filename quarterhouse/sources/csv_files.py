@@ -1,6 +1,6 @@
 """The scraper's CSV files: the ticker file that it reads and the observations that it writes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterhouse import settings
@@ -31,7 +31,6 @@ _TIME = (
     r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
 )
 _RECORD = rf'\A(?:{_FIELD},){{3}}("?){_TIME}\1\z'
-_RECORD_SCHEMA = ", ".join(f"{name} string" for name in OBSERVATION_COLUMNS)
 
 
 def write_ticker_csv(lines: DataFrame, path: str) -> None:
@@ -63,9 +62,10 @@ class ObservationFolder:
     def replace(self, observations: DataFrame, metric: str = settings.SCRAPED_METRIC) -> DataFrame:
         """Write a run as files headed ``Ticker,Date,<metric>,LoadDate``, and read it back."""
         run = self._folder / f"{_RUN}{max(self._folder.numbered_children(_RUN), default=0) + 1}"
-        headed = observations.select(*OBSERVATION_COLUMNS).toDF("Ticker", "Date", metric, "LoadDate")
         (
-            headed.write.options(**_OBSERVATION_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
+            observations.select(*OBSERVATION_COLUMNS)
+            .toDF("Ticker", "Date", metric, "LoadDate")
+            .write.options(**_OBSERVATION_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
             .option("mapreduce.output.basename", settings.OBSERVATION_FILE_PREFIX)
             .csv(str(run))
         )
@@ -99,11 +99,12 @@ def parse_observation_files(files: DataFrame) -> DataFrame:
         .select(*kept, F.posexplode(F.split("body", r"\r?\n")).alias("line_idx", "line"))
         .where("line_idx > 0 AND line != ''")
     )
-    fields = F.when(F.col("line").rlike(_RECORD), F.from_csv("line", _RECORD_SCHEMA, _DIALECT))
+    fields = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(f"({_FIELD}),"))
+    values = F.struct(*[_unquoted(f"fields[{place}]") for place in range(4)])
     return (
-        with_computed(lines, file_name=base_name("file_path"), fields=fields)
-        .select(*kept, "file_name", "line_idx", "line", "fields.*")
-        .withColumn("load_date", F.expr("try_cast(load_date AS timestamp_ntz)"))
+        with_computed(lines, fields=F.when(F.regexp_like("line", F.lit(_RECORD)), fields))
+        .withColumn("record", values.try_cast(f"struct<{OBSERVATIONS.schema}>"))
+        .select(*kept, base_name("file_path").alias("file_name"), "line_idx", "line", "record.*")
         .withColumn("good", F.isnotnull("load_date"))
     )
 
@@ -116,3 +117,9 @@ def good_records(records: DataFrame) -> DataFrame:
 def bad_records(records: DataFrame) -> DataFrame:
     """The parsed records that are no observation, as they stand in their files."""
     return records.where("NOT good").drop(*OBSERVATION_COLUMNS, "good")
+
+
+def _unquoted(field: str) -> Column:
+    """A field's value; null if it is empty."""
+    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return F.expr(f"""nullif(if(startswith({field}, '"'), {inner}, {field}), '')""")

@@ -15,7 +15,10 @@ from quarterhouse.sources.filesystem import Location
 from quarterhouse.sources.warehouse import Warehouse
 
 _ESCAPED_SLASH = "%2F"
-_GZIP = ".gz"
+_TASK_BYTES = 16 << 20
+
+# Spark skips files of zero bytes, so an empty one lands as a byte that no UTF-8 text contains.
+_EMPTY = b"\xff"
 
 # Names that Spark hides, and endings for which it would decompress the file.
 _HIDDEN_START = re.compile(r"\A[._]")
@@ -50,11 +53,14 @@ class LandingZone:
             catalog.createTable(
                 self.table, str(self.folder), "text", wholetext="true", recursiveFileLookup="true"
             )
-        return self._spark.table(self.table).select(
+        # Spark would start a task for every few dozen files, however small they are.
+        tasks = max(self._spark.sparkContext.defaultParallelism, self.folder.size() // _TASK_BYTES)
+        files = self._spark.table(self.table).select(
             _original_path(F.col("_metadata.file_path")).alias("file_path"),
             F.to_timestamp_ntz("_metadata.file_modification_time").alias("modified_at"),
-            F.col("value").alias("body"),
+            F.replace("value", F.lit(_EMPTY).cast("string")).alias("body"),
         )
+        return files.coalesce(tasks)
 
 
 def landed_path(file_path: str) -> str:
@@ -74,7 +80,7 @@ def _escape(name: str) -> str:
 def _original_path(uri: Column) -> Column:
     """The inverse of ``landed_path``. A name that was never encoded is taken as it is."""
     landed = F.regexp_extract(_unescape(uri), rf"(?<=/)(?:[^/]*{_ESCAPED_SLASH}/)?[^/]*\z", 0)
-    joined = F.regexp_replace(landed, rf"/|{re.escape(_GZIP)}\z", "")
+    joined = F.replace(landed, F.lit("/"))
     return F.coalesce(_unescape(joined), joined)
 
 
@@ -88,16 +94,13 @@ def _write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator
     existing = {folder}
     for batch in batches:
         for file_path, body in zip(batch["file_path"].to_pylist(), batch["body"]):
-            content = body.as_buffer()
-            # Spark skips files of zero bytes, so an empty one is compressed to be seen at all.
-            ending, compression = ("", None) if content.size else (_GZIP, "gzip")
-            target = f"{folder}/{landed_path(file_path)}{ending}"
+            target = f"{folder}/{landed_path(file_path)}"
             parent = target.rpartition("/")[0]
             if parent not in existing:
                 system.create_dir(parent)
                 existing.add(parent)
             draft = f"{parent}/.{uuid.uuid4().hex}"
-            with system.open_output_stream(draft, compression=compression) as stream:
-                stream.write(content)
+            with system.open_output_stream(draft, compression=None) as stream:
+                stream.write(body.as_buffer() or _EMPTY)
             system.move(draft, target)
         yield batch.select(["file_path"])

@@ -29,6 +29,8 @@ _COMMIT_FILE = "_commit.json"
 # layer only when they have reached this share of its size. Small batches thus stay cheap.
 _MAX_CHANGE_LAYERS = 8
 _MAX_CHANGED_SHARE = 0.25
+# Up to this many changed rows, readers broadcast their keys and do not shuffle the table.
+_MAX_BROADCAST_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -39,11 +41,34 @@ class _Commit:
     columns: list[dict]
     key: list[str] = field(default_factory=list)
     batch_id: int | None = None
+    few_changes: bool = False
 
     @property
     def schema(self) -> StructType:
         return StructType.fromJson({"fields": self.columns})
 
+    def last_word_sql(self) -> str:
+        """The rows of ``{layers}`` whose key no later one of ``{changes}`` has."""
+        key = [_quoted(name) for name in self.key]
+        return f"""
+            SELECT {"/*+ BROADCAST(changed) */" if self.few_changes else ""} held.*
+            FROM {{layers}} AS held
+            ANTI JOIN (
+                SELECT {", ".join(key)}, max({_LAYER}) AS {_LAYER} FROM {{changes}} GROUP BY ALL
+            ) AS changed
+            ON {" AND ".join(f"held.{name} = changed.{name}" for name in key)}
+                AND held.{_LAYER} < changed.{_LAYER}
+        """
+
+    def current_rows_sql(self) -> str:
+        """The table's rows, selected from ``{layers}`` and ``{changes}``."""
+        if not self.key:
+            return f"SELECT * EXCEPT ({_LAYER}) FROM {{layers}}"
+        return f"""
+            SELECT * EXCEPT ({_LAYER}, {_REMOVED}) FROM ({self.last_word_sql()})
+            WHERE {_REMOVED} IS NOT TRUE
+        """
+
 
 class Warehouse:
     """The tables under one folder, published as views in one catalog database."""
@@ -123,13 +148,20 @@ class Warehouse:
             changes = changes.unionByName(markers, allowMissingColumns=True)
         layers = [*before.layers, self._write_layer(table, changes)]
         batch_id = before.batch_id if batch_id is None else batch_id
-        after = _Commit(layers, before.columns + added, list(key), batch_id)
-        return self._commit(table, self._compacted(table, after))
+        after = self._compacted(table, _Commit(layers, before.columns + added, list(key), batch_id))
+        if after.key:
+            changed_rows = self._scan(table, after, after.layers[1:]).count()
+            after = replace(after, few_changes=changed_rows <= _MAX_BROADCAST_ROWS)
+        return self._commit(table, after)
 
     def append(self, table: str, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add rows, all or none, and return the table afterwards."""
         return self.upsert(table, rows, key=(), batch_id=batch_id)
 
+    def create_view(self, name: str, select: str) -> None:
+        """Put a query into the catalog under a name, in place of any earlier one."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(name)} AS {select}")
+
     def tables(self) -> list[str]:
         return sorted(name for name in self.root.child_names() if self.exists(name))
 
@@ -152,7 +184,8 @@ class Warehouse:
 
     def _path(self, table: str, layers: Sequence[int]) -> str:
         numbers = ",".join(map(str, layers))
-        return f"{self.root}/{table}/{_LAYER}=" + (numbers if len(layers) == 1 else f"{{{numbers}}}")
+        pattern = numbers if len(layers) == 1 else "{" + numbers + "}"
+        return f"{self.root}/{table}/{_LAYER}={pattern}"
 
     def _commit_file(self, table: str, layer: int) -> Location:
         return Location(self.spark, f"{self._path(table, [layer])}/{_COMMIT_FILE}")
@@ -184,17 +217,17 @@ class Warehouse:
         if not commit.key:
             return layers.drop(_LAYER)
         changes = self._scan(table, commit, commit.layers[1:])
-        return self.spark.sql(_current_rows_sql(commit.key), layers=layers, changes=changes)
+        return self.spark.sql(commit.current_rows_sql(), layers=layers, changes=changes)
 
     def _publish(self, table: str, commit: _Commit) -> None:
         def scan(layers: Sequence[int]) -> str:
             options = f"basePath = {_text(self.root / table)}, mergeSchema = {len(layers) > 1}"
             return f"parquet.{_quoted(self._path(table, layers))} WITH ({options})"
 
-        select = _current_rows_sql(commit.key).format(
+        select = commit.current_rows_sql().format(
             layers=scan(commit.layers), changes=scan(commit.layers[1:])
         )
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(table)} AS {select}")
+        self.create_view(table, select)
 
     def _compacted(self, table: str, commit: _Commit) -> _Commit:
         first, *changed = commit.layers
@@ -206,31 +239,11 @@ class Warehouse:
             return replace(commit, layers=[whole], key=[])
         changes = self._scan(table, commit, changed)
         if commit.key:
-            changes = self.spark.sql(_last_word_sql(commit.key), layers=changes, changes=changes)
+            changes = self.spark.sql(commit.last_word_sql(), layers=changes, changes=changes)
         merged = self._write_layer(table, changes.drop(_LAYER))
         return replace(commit, layers=[first, merged])
 
 
-def _last_word_sql(key: Sequence[str]) -> str:
-    """The rows of ``{layers}`` whose key no later one of ``{changes}`` has."""
-    names = ", ".join(map(_quoted, key))
-    same_key = " AND ".join(f"held.{name} = changed.{name}" for name in map(_quoted, key))
-    return f"""
-        SELECT held.* FROM {{layers}} AS held
-        ANTI JOIN (SELECT {names}, max({_LAYER}) AS {_LAYER} FROM {{changes}} GROUP BY {names})
-            AS changed ON {same_key} AND held.{_LAYER} < changed.{_LAYER}
-    """
-
-
-def _current_rows_sql(key: Sequence[str]) -> str:
-    if not key:
-        return f"SELECT * EXCEPT ({_LAYER}) FROM {{layers}}"
-    return f"""
-        SELECT * EXCEPT ({_LAYER}, {_REMOVED}) FROM ({_last_word_sql(key)})
-        WHERE {_REMOVED} IS NOT TRUE
-    """
-
-
 def _columns(rows: DataFrame) -> list[dict]:
     return rows.schema.jsonValue()["fields"]
 
