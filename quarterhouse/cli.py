@@ -2,9 +2,10 @@
 
 import argparse
 import inspect
+import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -41,8 +42,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="quarterhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    pairs = {"action": "append", "default": [], "type": _setting, "metavar": "KEY=VALUE"}
 
-    def add(name: str, command) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable[..., None]) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
         return added
@@ -52,6 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run_query)
     run.add_argument("query", choices=QUERIES, metavar="QUERY", help="a name from `list`")
     run.add_argument("--output", help="a new folder to write the whole result to, as Parquet")
+    run.add_argument("--option", help="an argument of the query, as text or JSON", **pairs)
 
     scrape_pages = add("scrape", _scrape)
     scrape_pages.add_argument("output_folder")
@@ -66,16 +69,17 @@ def _parser() -> argparse.ArgumentParser:
     tables = add("tables", _list_tables)
     tables.add_argument("--unused", action="store_true", help="list folders that can be expired")
 
+    sql = add("sql", _run_sql)
+    sql.add_argument("statement")
+
     for command in (run, scrape_pages, build):
         command.add_argument("--data", required=True, help="the folder of the input tables")
-    for command in (run, scrape_pages, build, tables):
+    for command in (run, scrape_pages, build, tables, sql):
         command.add_argument(
             "--warehouse", required=command is not run, help="the folder of the written tables"
         )
         command.add_argument("--database", default="quarterhouse", help="their catalog database")
-        command.add_argument(
-            "--conf", action="append", default=[], type=_setting, metavar="KEY=VALUE"
-        )
+        command.add_argument("--conf", help="a Spark setting", **pairs)
     return parser
 
 
@@ -86,6 +90,13 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _json_or_text(value: str) -> object:
+    try:
+        return json.loads(value)
+    except json.JSONDecodeError:
+        return value
+
+
 def _list_queries() -> None:
     """List the queries."""
     for group in GROUPS:
@@ -96,8 +107,14 @@ def _list_queries() -> None:
 
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a query, such as nightly_refresh, and show the first rows of its result."""
-    query, options = QUERIES[args.query], {}
-    if args.warehouse and "warehouse" in inspect.signature(query).parameters:
+    query = QUERIES[args.query]
+    accepted = list(inspect.signature(query).parameters)[2:]
+    options = {name: _json_or_text(value) for name, value in args.option}
+    if args.warehouse:
+        options["warehouse"] = args.warehouse
+    if refused := sorted(options.keys() - accepted):
+        raise SystemExit(f"{args.query} takes no {', '.join(refused)}")
+    if args.warehouse:
         options["warehouse"] = Warehouse(spark, args.warehouse, args.database)
     result = query(spark, args.data, **options)
     if args.output:
@@ -140,3 +157,11 @@ def _list_tables(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse, args.database)
     for line in warehouse.unused_folders() if args.unused else warehouse.tables():
         print(line)
+
+
+def _run_sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Query the tables of a warehouse by name with Spark SQL."""
+    Warehouse(spark, args.warehouse, args.database).publish()
+    session = spark.newSession()
+    session.catalog.setCurrentDatabase(args.database)
+    session.sql(args.statement).show(truncate=40)

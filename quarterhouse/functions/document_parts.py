@@ -16,7 +16,7 @@ from quarterhouse.functions.evaluation import let
 from quarterhouse.functions.numbers import to_amount, to_flag
 from quarterhouse.functions.periods import is_fiscal_label, parse_fiscal_period
 from quarterhouse.functions.variants import member
-from quarterhouse.layout import FLAGS, LABELS, METRICS, QUARTERLY, ROOT, SECTIONS
+from quarterhouse.layout import FLAGS, LABELS, METRICS, QUARTERLY, ROOT, SECTIONS, SEGMENTS
 
 DOCUMENT = "value"
 
@@ -112,3 +112,8 @@ def sections(frequency: str, series_type: str = TEXTS) -> Column:
 def section_shapes(frequency: str) -> Column:
     """Like ``sections``, for when only the keys and the lengths of the series matter."""
     return sections(frequency, LENGTH_ONLY)
+
+
+def segments(frequency: str) -> Column:
+    """A map from each business segment's name to its metrics; null if there are no segments."""
+    return member(DOCUMENT, ROOT, frequency, SEGMENTS, as_type=f"map<string,map<string,{TEXTS}>>")

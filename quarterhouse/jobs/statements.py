@@ -54,11 +54,10 @@ def build_tables(
             rows = flatten_statement(split, statement, name_columns(keys[statement]))
             return warehouse.replace(statement.table, rows)
 
-        invalid = split.where("NOT valid").select("ticker")
         *tables, _ = run_together(
             warehouse.spark,
             *[partial(build, statement) for statement in statements],
-            partial(warehouse.replace, INVALID_DOCUMENTS, invalid),
+            partial(warehouse.replace, INVALID_DOCUMENTS, _invalid(split)),
         )
     return dict(zip(statements, tables))
 
@@ -113,7 +112,11 @@ def load_changes(warehouse: Warehouse, parsed: DataFrame) -> Tables:
             rows = flatten_statement(split, statement, columns)
             return warehouse.upsert(statement.table, rows, key=["ticker"], cleared=split)
 
-        tables = run_together(warehouse.spark, *[partial(load, each) for each in STATEMENTS])
+        *tables, _ = run_together(
+            warehouse.spark,
+            *[partial(load, statement) for statement in STATEMENTS],
+            partial(warehouse.upsert, INVALID_DOCUMENTS, _invalid(split), ["ticker"], split),
+        )
     return dict(zip(STATEMENTS, tables))
 
 
@@ -125,3 +128,7 @@ def check_load(warehouse: Warehouse, documents: DataFrame, strict: bool = False)
             f"{violations.count()} violations, see {warehouse.catalog_name(LOAD_VIOLATIONS)}"
         )
     return violations
+
+
+def _invalid(split: DataFrame) -> DataFrame:
+    return split.where("NOT valid").select("ticker")

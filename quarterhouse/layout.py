@@ -29,6 +29,9 @@ VALUATION = "valuation_and_quality"
 RATIOS = "valuation_ratios"
 SECTIONS = (BALANCE_SHEET, CASH_FLOW, INCOME, PER_SHARE, VALUATION, RATIOS)
 
+# Beside its sections a frequency may have this object, with one section per business segment.
+SEGMENTS = "segment_figures"
+
 
 class Statement(NamedTuple):
     """One section of one frequency, which flattens into one wide table."""

@@ -20,6 +20,7 @@ from quarterhouse.models.series_evidence import COMPANIONS, EVIDENCE, measure_se
 from quarterhouse.operators.documents import by_frequency, parse_documents
 from quarterhouse.operators.skew import salted_lookup
 from quarterhouse.sources.scratch import checkpoint
+from quarterhouse.tasks import map_batches
 
 _METRIC = ("frequency", "section", "metric")
 
@@ -40,11 +41,8 @@ def flag_suspect_figures(documents: DataFrame) -> DataFrame:
 
     One pass over the documents gathers both the sums to learn from and the few candidates.
     """
-    evidence = checkpoint(
-        _panels(documents)
-        .mapInArrow(measure_series, from_arrow_schema(EVIDENCE))
-        .withColumn("habit", F.struct(*_METRIC, "trait"))
-    )
+    measured = map_batches(_panels(documents), measure_series, from_arrow_schema(EVIDENCE))
+    evidence = checkpoint(measured).withColumn("habit", F.struct(*_METRIC, "trait"))
     habits = _learn_habits(evidence.where("ticker IS NULL"))
     candidates = evidence.where("ticker IS NOT NULL")
     return (

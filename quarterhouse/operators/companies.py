@@ -38,6 +38,14 @@ def same_company_groups(documents: DataFrame) -> DataFrame:
     )
 
 
+def share_calls(listed: DataFrame, groups: DataFrame) -> DataFrame:
+    """Give each listed ticker a ``call_ticker``: the first listed ticker of the same company."""
+    grouped = listed.join(groups, "ticker", "left").selectExpr(
+        "ticker", "coalesce(group_ticker, ticker) AS company"
+    )
+    return with_group_minimum(grouped, ["company"], "ticker", "call_ticker").drop("company")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """Turn links from a ``node`` to a smaller ``parent`` into links to each component's least.
 

@@ -15,7 +15,7 @@ from quarterhouse.functions.document_parts import DOCUMENT
 from quarterhouse.functions.evaluation import with_computed
 from quarterhouse.functions.numbers import to_amount, to_flag
 from quarterhouse.functions.periods import parse_fiscal_period
-from quarterhouse.functions.variants import exact_parse_sql, members, strict_parse_sql
+from quarterhouse.functions.variants import exact_parse_sql, member, members, strict_parse_sql
 from quarterhouse.layout import ANNUAL, FREQUENCIES, LABELS, QUARTERLY, ROOT
 
 
@@ -52,6 +52,20 @@ def with_document_state(parsed: DataFrame) -> DataFrame:
     )
 
 
+def flatten_object(parsed: DataFrame, *keys: str) -> DataFrame:
+    """One row per member of the object at a path, with its ``key`` and, as ``value``, its value.
+
+    This and ``flatten_array`` reach content that no table loads. They can be chained.
+    """
+    return _expand(parsed, F.explode(members(DOCUMENT, *keys)).alias("key", DOCUMENT))
+
+
+def flatten_array(parsed: DataFrame, *keys: str) -> DataFrame:
+    """One row per element of the array at a path, with its position ``idx`` and its ``text``."""
+    texts = member(DOCUMENT, *keys, as_type=parts.TEXTS)
+    return _expand(parsed, F.posexplode(texts).alias("idx", "text"))
+
+
 def frequency_parts(
     frequencies: Sequence[str] = FREQUENCIES, **wanted: Callable[[str], Column]
 ) -> Column:
@@ -68,8 +82,7 @@ def by_frequency(
     parsed: DataFrame, frequencies: Sequence[str] = FREQUENCIES, **wanted: Callable[[str], Column]
 ) -> DataFrame:
     """One row per document and ``frequency``, with the ``wanted`` parts in place of the body."""
-    kept = [name for name in parsed.columns if name not in (DOCUMENT, "body")]
-    return parsed.select(*kept, F.inline(frequency_parts(frequencies, **wanted)))
+    return _expand(parsed, F.inline(frequency_parts(frequencies, **wanted)))
 
 
 def by_series(frequencies: DataFrame) -> DataFrame:
@@ -96,13 +109,12 @@ def period_axis(documents: DataFrame) -> DataFrame:
     )
 
 
-def statement_facts(documents: DataFrame) -> DataFrame:
+def statement_facts(
+    documents: DataFrame, sections: Callable[[str], Column] = parts.sections
+) -> DataFrame:
     """Every non-null cell as a row, so that metrics can come and go without a change of schema."""
     frequencies = by_frequency(
-        parse_documents(documents),
-        periods=parts.periods,
-        flags=parts.flags,
-        sections=parts.sections,
+        parse_documents(documents), periods=parts.periods, flags=parts.flags, sections=sections
     )
     return (
         by_series(frequencies)
@@ -122,6 +134,11 @@ def statement_facts(documents: DataFrame) -> DataFrame:
     )
 
 
+def segment_facts(documents: DataFrame) -> DataFrame:
+    """Like ``statement_facts``, for the figures that some documents give per business segment."""
+    return statement_facts(documents, parts.segments).withColumnRenamed("section", "segment")
+
+
 def dated_cells(documents: DataFrame, frequencies: Sequence[str] = FREQUENCIES) -> DataFrame:
     """One row per dated row and metric of its document, with its ``cell_text``."""
     found = by_frequency(
@@ -147,6 +164,12 @@ def latest_figures(documents: DataFrame, metrics: Sequence[str]) -> DataFrame:
     return _figures(documents, metrics, [QUARTERLY], "inline(slice(map_entries(dated), -1, 1))")
 
 
+def _expand(parsed: DataFrame, generator: Column) -> DataFrame:
+    """Put generated rows in place of the document."""
+    kept = [name for name in parsed.columns if name not in (DOCUMENT, "body")]
+    return parsed.select(*kept, generator)
+
+
 def _figures(
     documents: DataFrame, metrics: Sequence[str], frequencies: Sequence[str], chosen_rows: str
 ) -> DataFrame:

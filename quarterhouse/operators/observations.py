@@ -7,8 +7,9 @@ with an aggregation that combines rows before they are shuffled.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterhouse.functions.periods import night_of, parse_month_label
+from quarterhouse.functions.periods import months_apart, night_of, parse_month_label
 from quarterhouse.operators.skew import with_earlier_maxima
+from quarterhouse.sources.scratch import checkpoint
 
 HISTORY_KEY = ("ticker", "period")
 
@@ -114,6 +115,54 @@ def publication_lag(observations: DataFrame) -> DataFrame:
     )
 
 
+def expected_publications(observations: DataFrame) -> DataFrame:
+    """Each ticker's next period, the night on which to expect it, and whether it is overdue.
+
+    The period lies as far ahead as the last two lie apart. The wait is the ticker's last lag,
+    or the mean of all tickers' last lags if it has shown none.
+    """
+    # The set is bounded: month labels span a hundred years.
+    shown = (
+        with_period(observations)
+        .groupBy("ticker")
+        .agg(
+            F.expr("sort_array(collect_set(period), false) AS periods"),
+            night_of(F.max("load_date")).alias("last_scraped"),
+        )
+        .where("size(periods) > 0")
+        .withColumn("published", F.get("periods", 0))
+    )
+    last_lag = F.expr("max_by(lag_days, period) AS lag")
+    lags = checkpoint(publication_lag(observations).groupBy("ticker").agg(last_lag))
+    step = F.coalesce(months_apart("published", F.get("periods", 1)), F.lit(3))
+    wait = F.coalesce("lag", lags.selectExpr("int(floor(avg(lag)))").scalar())
+    return (
+        shown.join(lags, "ticker", "left")
+        .withColumn("next_period", F.add_months("published", step))
+        .withColumn("expected_on", F.date_add(F.last_day("next_period"), wait))
+        .withColumn("overdue", F.expr("(last_scraped > expected_on) IS TRUE"))
+        .select("ticker", "published", "next_period", "expected_on", "overdue")
+    )
+
+
+def unscraped_tickers(observations: DataFrame, lines: DataFrame, nights: int = 30) -> DataFrame:
+    """Watched tickers whose page gave no period in the last ``nights`` nights, or ever.
+
+    The work list cannot tell that they are behind, so their statements age unnoticed.
+    """
+    last_dated = night_of(F.expr("max(load_date) FILTER (WHERE period IS NOT NULL)"))
+    seen = with_period(observations).groupBy("ticker").agg(last_dated.alias("last_night"))
+    latest_night = observations.select(night_of(F.max("load_date"))).scalar()
+    return (
+        lines.where("ticker != ''")
+        .select("ticker")
+        .distinct()
+        .join(seen, "ticker", "left")
+        .withColumn("nights_since", F.datediff(latest_night, "last_night"))
+        .where(f"nights_since IS NULL OR nights_since >= {nights}")
+    )
+
+
 def nightly_sketches(observations: DataFrame) -> DataFrame:
     """Per night: its rows, and a HyperLogLog sketch of its tickers that merges with others."""
     # A sketch skips empty text, so it is fed the ticker's hash.

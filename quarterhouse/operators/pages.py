@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from quarterhouse.functions import markup
 from quarterhouse.functions.evaluation import let, with_computed
 from quarterhouse.functions.numbers import to_share_count
-from quarterhouse.functions.periods import parse_month_label
-from quarterhouse.layout import FREQUENCIES
+from quarterhouse.functions.periods import night_of, parse_month_label
+from quarterhouse.layout import FREQUENCIES, QUARTERLY
+from quarterhouse.settings import RECENT_PERIODS
 
 SUCCEEDED = "http_status <=> 200"
 
@@ -91,8 +92,26 @@ def period_series(tables: DataFrame) -> DataFrame:
     )
 
 
+def layouts_by_night(pages: DataFrame, rules: Sequence[RepairRule]) -> DataFrame:
+    """Count each night's pages by the repairs that they needed and the tables that they had.
+
+    ``layout`` gives the data rows of each table, so a sound page has ``2,2``.
+    """
+    sizes = F.transform(markup.tables_of("html"), lambda table: F.size(markup.data_rows(table)))
+    layout = F.array_join(sizes.cast("array<string>"), ",")
+    return (
+        repair_html(pages.where(SUCCEEDED).where("html IS NOT NULL"), rules)
+        .withColumns({"night": night_of("fetched_at"), "layout": layout})
+        .groupBy("night", "layout", "replacements")
+        .agg(F.count("*").alias("pages"), F.min("fetch_id").alias("first_fetch_id"))
+    )
+
+
 def with_recent_pairs(
-    pages: DataFrame, rules: Sequence[RepairRule], frequency: str, count: int
+    pages: DataFrame,
+    rules: Sequence[RepairRule],
+    frequency: str = QUARTERLY,
+    count: int = RECENT_PERIODS,
 ) -> DataFrame:
     """Replace each page's markup by ``pairs``: the last ``count`` labels and values of a table.
 

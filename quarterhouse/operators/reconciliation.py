@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterhouse.functions import document_parts as parts
@@ -16,6 +16,9 @@ from quarterhouse.operators.observations import with_period
 
 FLOW_METRICS = ("revenue", "net_income", "operating_cash_flow")
 
+# Pages show two decimals, so the ratios of one split differ by up to this factor.
+_SAME_RATIO = 1.02
+
 
 def annual_against_quarters(
     documents: DataFrame, metrics: Sequence[str] = FLOW_METRICS
@@ -90,6 +93,29 @@ def shares_against_pages(observations: DataFrame, documents: DataFrame) -> DataF
     )
 
 
+def share_splits(compared: DataFrame, least_factor: float = 1.2) -> DataFrame:
+    """The tickers whose last scrape shows every stored share count multiplied by one ``factor``.
+
+    Issuing shares changes new quarters only. A split restates the old ones too, and with them
+    all per-share figures of the stored document. ``compared`` is from ``shares_against_pages``.
+    """
+    last_scrape = F.max("seen_at").over(Window.partitionBy("ticker"))
+    return (
+        compared.withColumn("last_scrape", last_scrape)
+        .where("seen_at = last_scrape AND page_shares > 0 AND held_shares > 0")
+        .withColumn("ratio", F.expr("double(page_shares) / double(held_shares)"))
+        .groupBy("ticker", "seen_at")
+        .agg(
+            F.expr("count(*) AS quarters"),
+            F.expr("double(sum(page_shares)) / double(sum(held_shares)) AS factor"),
+            F.expr("max(ratio) / min(ratio) AS spread"),
+        )
+        .where(f"quarters > 1 AND spread <= {_SAME_RATIO}")
+        .where(f"greatest(factor, 1 / factor) >= {least_factor}")
+        .drop("spread")
+    )
+
+
 def missing_quarters(documents: DataFrame) -> DataFrame:
     """The quarters absent between two that a ticker holds, with those two neighbours."""
     parsed = parse_documents(documents, read_figures=False)

@@ -126,6 +126,13 @@ def flatten_statement(
     )
 
 
+def statement_table(parsed: DataFrame, statement: Statement) -> DataFrame:
+    """One wide table straight from parsed documents. Finding its columns is a pass of its own."""
+    split = split_sections(parsed, [statement])
+    keys = collect_keys(split, [statement])[statement]
+    return flatten_statement(split, statement, name_columns(keys))
+
+
 def select_metrics(table: DataFrame, metrics: Mapping[str, str]) -> DataFrame:
     """A fixed view of a statement table: the given keys under plain names, null if never found."""
     rows, cells = _by_position(table)

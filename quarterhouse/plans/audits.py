@@ -57,6 +57,11 @@ def shares_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def share_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickers whose shares have split since their document was stored, with the factor."""
+    return reconciliation.share_splits(shares_reconciliation(spark, data_dir))
+
+
 def missing_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaps inside each ticker's history, which comparing the newest periods cannot see."""
     return reconciliation.missing_quarters(STORED_DOCUMENTS.read_for_parsing(spark, data_dir))

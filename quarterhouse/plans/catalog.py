@@ -15,6 +15,7 @@ from quarterhouse.plans import (
     predictions,
     scraping,
     statements,
+    steps,
     streams,
     work_list,
 )
@@ -30,6 +31,7 @@ GROUPS = (
     analytics,
     predictions,
     streams,
+    steps,
 )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterhouse.jobs import staging
 from quarterhouse.operators import observations
 from quarterhouse.sources.csv_files import OBSERVATION_COLUMNS
-from quarterhouse.sources.inputs import OBSERVATION_FILES, OBSERVATIONS
+from quarterhouse.sources.inputs import OBSERVATION_FILES, OBSERVATIONS, TICKER_LIST
 from quarterhouse.sources.warehouse import Warehouse
 
 
@@ -51,6 +51,18 @@ def publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return observations.publication_lag(OBSERVATIONS.read(spark, data_dir))
 
 
+def expected_publications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each ticker's next period should appear, so that scrapes go where news is due."""
+    return observations.expected_publications(OBSERVATIONS.read(spark, data_dir))
+
+
+def unscraped_tickers(spark: SparkSession, data_dir: str, nights: int = 30) -> DataFrame:
+    """Watched tickers that the scraper has lost sight of, and the work list with it."""
+    return observations.unscraped_tickers(
+        OBSERVATIONS.read(spark, data_dir), TICKER_LIST.read(spark, data_dir), nights
+    )
+
+
 def approx_ticker_coverage(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

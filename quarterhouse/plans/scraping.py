@@ -9,6 +9,7 @@ from quarterhouse.jobs.nightly import OBSERVATION_FOLDER
 from quarterhouse.layout import ANNUAL
 from quarterhouse.operators import pages, scrape
 from quarterhouse.operators.irregular_pages import recover_series
+from quarterhouse.settings import SCRAPER_WORKERS
 from quarterhouse.sources.csv_files import write_ticker_csv
 from quarterhouse.sources.inputs import OBSERVATION_FILES, REPAIR_RULES, TICKER_LIST, TICKER_PAGES
 from quarterhouse.sources.warehouse import Warehouse
@@ -20,9 +21,9 @@ def read_crawl(spark: SparkSession, folder: str) -> tuple[DataFrame, list[pages.
     return TICKER_PAGES.read_for_parsing(spark, folder), rules
 
 
-def ticker_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+def ticker_chunks(spark: SparkSession, data_dir: str, workers: int = SCRAPER_WORKERS) -> DataFrame:
     """The watch list in contiguous chunks, one for each of the scraper's workers."""
-    return scrape.assign_chunks(TICKER_LIST.read(spark, data_dir))
+    return scrape.assign_chunks(TICKER_LIST.read(spark, data_dir), workers)
 
 
 def lookup_ticker_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +55,11 @@ def parse_irregular_page_tables(spark: SparkSession, data_dir: str) -> DataFrame
     return recover_series(*read_crawl(spark, data_dir))
 
 
+def page_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each night's pages by their tables and repairs, to notice when the markup changes."""
+    return pages.layouts_by_night(*read_crawl(spark, data_dir))
+
+
 def scrape_observations(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -4,7 +4,7 @@ WITH table_rows AS (
         SELECT *, regexp_extract_all(
                    table_html, '(?is)<tr(?:[\s/][^>]*)?>(.*?)</tr(?:[\s/][^>]*)?>', 1
                ) AS found
-        FROM page_tables
+        FROM extract_html_tables
     )
 ),
 data_rows AS (

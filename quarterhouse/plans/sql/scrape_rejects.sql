@@ -1,19 +1,10 @@
-WITH row_counts AS (
-    SELECT fetch_id, max(row_idx) + 1 AS data_rows
-    FROM page_table_cells
-    WHERE table_idx = 1
-    GROUP BY fetch_id
-)
 SELECT line_no, listed.ticker,
-       CASE WHEN url IS NULL THEN 'no_ticker'
+       CASE WHEN attempts IS NULL THEN 'no_ticker'
             WHEN attempts = 0 THEN 'never_fetched'
             WHEN fetch_id IS NULL THEN 'fetch_failed'
-            WHEN fetch_id NOT IN (SELECT fetch_id FROM page_tables WHERE table_idx = 1)
-                THEN 'no_table'
-            WHEN data_rows IS DISTINCT FROM 2 THEN 'wrong_row_count'
-            ELSE 'no_periods' END AS reason,
+            ELSE fault END AS reason,
        fetch_id
 FROM ticker_list AS listed
 LEFT JOIN lookup_ticker_pages USING (line_no)
-LEFT JOIN row_counts USING (fetch_id)
-ANTI JOIN (SELECT fetch_id FROM page_pairs WHERE table_idx = 1) USING (fetch_id)
+LEFT JOIN filter_parsable_pages USING (fetch_id)
+WHERE reason IS NOT NULL

@@ -1 +1,3 @@
-SELECT * EXCLUDE (file_path) FROM observation_records WHERE load_date IS NOT NULL
+SELECT file_name, ticker, date_label, shares_outstanding, load_date
+FROM observation_records
+WHERE load_date IS NOT NULL

@@ -31,6 +31,15 @@ def statement_facts(
     return warehouse.replace("statement_facts", facts)
 
 
+def segment_facts(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Write the figures per business segment, which are paid for but in none of the tables."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    facts = documents.segment_facts(STORED_DOCUMENTS.read_for_parsing(spark, data_dir))
+    return warehouse.replace("segment_facts", facts)
+
+
 def build_statement_tables(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Streams, each run until it has worked off the files that have arrived."""
+"""Streams. Each works off the files that have arrived, or keeps running ``every`` so often."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,30 +20,30 @@ from quarterhouse.streaming import call_monitors, loading, scraper_monitors
 
 
 def stream_statement_load(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the store and the twelve tables current as answers arrive; show quarterly income."""
     warehouse = warehouse or Warehouse.scratch(spark)
     store.seed_store(warehouse, STORED_DOCUMENTS.read_for_parsing(spark, data_dir))
     responses = API_RESPONSES.stream(spark, data_dir)
-    loading.start_statement_load(warehouse, responses).awaitTermination()
+    loading.start_statement_load(warehouse, responses, every=every).awaitTermination()
     shown = {"revenue": "Revenue", "net_income": "Net Income", "tax_expense": "Tax Expense"}
     return select_metrics(warehouse.read(QUARTERLY_INCOME.table), shown)
 
 
 def stream_work_list(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep the work list current as observations arrive, with since when each ticker is due."""
     warehouse = warehouse or Warehouse.scratch(spark)
     held = held_in_documents(STORED_DOCUMENTS.read_for_parsing(spark, data_dir))
     observations = OBSERVATIONS.stream(spark, data_dir)
-    loading.start_work_list(warehouse, observations, held).awaitTermination()
+    loading.start_work_list(warehouse, observations, held, every=every).awaitTermination()
     return warehouse.read(loading.DUE_TICKERS)
 
 
 def stream_page_observations(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
     """Read pages as the crawler delivers them, and keep each quarter's latest share count."""
     warehouse = warehouse or Warehouse.scratch(spark)
@@ -52,46 +52,50 @@ def stream_page_observations(
         TICKER_PAGES.stream(spark, data_dir),
         TICKER_LIST.read(spark, data_dir),
         collect_rules(REPAIR_RULES.read(spark, data_dir)),
+        every=every,
     ).awaitTermination()
     return warehouse.read(loading.PAGE_OBSERVATIONS)
 
 
 def stream_scrape_progress(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
     """Count hour by hour how many observations arrive, repeat and cannot be used."""
     warehouse = warehouse or Warehouse.scratch(spark)
     observations = OBSERVATIONS.stream(spark, data_dir)
-    scraper_monitors.start_scrape_progress(warehouse, observations).awaitTermination()
+    scraper_monitors.start_scrape_progress(warehouse, observations, every=every).awaitTermination()
     return warehouse.read(scraper_monitors.SCRAPE_PROGRESS)
 
 
 def stream_fetch_attempts(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
     """Group arriving fetches into visits, and flag those that used all attempts in vain."""
     warehouse = warehouse or Warehouse.scratch(spark)
     pages = TICKER_PAGES.stream(spark, data_dir)
-    scraper_monitors.start_fetch_visits(warehouse, pages).awaitTermination()
+    scraper_monitors.start_fetch_visits(warehouse, pages, every=every).awaitTermination()
     return warehouse.read(scraper_monitors.FETCH_VISITS)
 
 
 def stream_quota_meter(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
     """Meter API calls as they happen, with each day's running total against the allowance."""
     warehouse = warehouse or Warehouse.scratch(spark)
     responses = API_RESPONSES.stream(spark, data_dir)
-    call_monitors.start_quota_meter(warehouse, responses).awaitTermination()
+    call_monitors.start_quota_meter(warehouse, responses, every=every).awaitTermination()
     return warehouse.read(call_monitors.QUOTA_METER)
 
 
 def stream_call_confirmation(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, every: str | None = None
 ) -> DataFrame:
     """Match answers with the same night's scrapes, to confirm that calls brought the period."""
     warehouse = warehouse or Warehouse.scratch(spark)
     call_monitors.start_call_confirmation(
-        warehouse, API_RESPONSES.stream(spark, data_dir), OBSERVATIONS.stream(spark, data_dir)
+        warehouse,
+        API_RESPONSES.stream(spark, data_dir),
+        OBSERVATIONS.stream(spark, data_dir),
+        every=every,
     ).awaitTermination()
     return warehouse.read(call_monitors.CALL_CONFIRMATIONS)

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterhouse.jobs.nightly import held_periods
 from quarterhouse.jobs.statements import build_missing_tables
 from quarterhouse.layout import QUARTERLY_INCOME
-from quarterhouse.operators import allowance, freshness, history
+from quarterhouse.operators import allowance, companies, freshness, history
 from quarterhouse.operators.documents import parse_documents
+from quarterhouse.settings import MONTHLY_ALLOWANCE
 from quarterhouse.sources.inputs import API_RESPONSES, OBSERVATIONS, STORED_DOCUMENTS
 from quarterhouse.sources.warehouse import Warehouse
 
@@ -69,20 +70,32 @@ def api_request_plan(
     return warehouse.replace("api_request_plan", plan)
 
 
-def budgeted_work_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def budgeted_work_list(
+    spark: SparkSession, data_dir: str, calls: int = MONTHLY_ALLOWANCE
+) -> DataFrame:
     """As much of the work list as one month's allowance pays for, most urgent first."""
-    return allowance.most_urgent(_listed(spark, data_dir))
+    return allowance.most_urgent(_listed(spark, data_dir), calls)
 
 
-def backlog_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+def backlog_schedule(
+    spark: SparkSession, data_dir: str, calls: int = MONTHLY_ALLOWANCE
+) -> DataFrame:
     """The whole work list spread over the coming nights, within each month's allowance."""
     first_night = allowance.next_night(OBSERVATIONS.read(spark, data_dir))
-    return allowance.backlog_schedule(_listed(spark, data_dir), first_night)
+    return allowance.backlog_schedule(_listed(spark, data_dir), first_night, calls)
+
 
+def shared_call_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work list with one call per company, and the ticker whose answer serves each other."""
+    groups = companies.same_company_groups(STORED_DOCUMENTS.read_for_parsing(spark, data_dir))
+    return companies.share_calls(_listed(spark, data_dir), groups)
 
-def api_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def api_quota_usage(
+    spark: SparkSession, data_dir: str, calls: int = MONTHLY_ALLOWANCE
+) -> DataFrame:
     """API calls per month against the allowance, and when it ran out."""
-    return allowance.monthly_usage(API_RESPONSES.read(spark, data_dir))
+    return allowance.monthly_usage(API_RESPONSES.read(spark, data_dir), calls)
 
 
 def api_call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

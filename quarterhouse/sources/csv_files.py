@@ -30,7 +30,14 @@ _TIME = (
     r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} "
     r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6})?"
 )
-_RECORD = rf'\A(?:{_FIELD},){{3}}("?){_TIME}\1\z'
+_FIELDS = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_FAULT = rf"""
+    CASE WHEN line NOT RLIKE r'{_FIELDS}' THEN 'bad_quoting'
+         WHEN size(fields) != 4 THEN 'wrong_field_count'
+         WHEN fields[3] = 'LoadDate' THEN 'repeated_header'
+         WHEN fields[3] NOT RLIKE r'\A"?{_TIME}"?\z' OR record.load_date IS NULL THEN 'bad_time'
+    END
+"""
 
 
 def write_ticker_csv(lines: DataFrame, path: str) -> None:
@@ -89,9 +96,9 @@ class ObservationFolder:
 def parse_observation_files(files: DataFrame) -> DataFrame:
     """One row per record of the files named ``fundamental*.csv``, good or bad.
 
-    Every line but the header and empty ones is a record. A ``good`` one has four fields, the
-    last a real time; a bad one keeps only its ``line``. Records are cut at line ends first, so
-    that a quote left open by a killed scraper cannot swallow the lines after it.
+    Every line but the header and empty ones is a record. A good one has four fields, the last a
+    real time; any other has a ``fault``. Records are cut at line ends first, so that a quote
+    left open by a killed scraper cannot swallow the lines after it.
     """
     kept = [name for name in files.columns if name != "body"]
     lines = (
@@ -100,23 +107,23 @@ def parse_observation_files(files: DataFrame) -> DataFrame:
         .where("line_idx > 0 AND line != ''")
     )
     fields = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(f"({_FIELD}),"))
-    values = F.struct(*[_unquoted(f"fields[{place}]") for place in range(4)])
-    return (
-        with_computed(lines, fields=F.when(F.regexp_like("line", F.lit(_RECORD)), fields))
-        .withColumn("record", values.try_cast(f"struct<{OBSERVATIONS.schema}>"))
-        .select(*kept, base_name("file_path").alias("file_name"), "line_idx", "line", "record.*")
-        .withColumn("good", F.isnotnull("load_date"))
+    values = F.struct(*[_unquoted(f"get(fields, {place})") for place in range(4)])
+    typed = with_computed(lines, fields=fields).withColumn(
+        "record", values.try_cast(f"struct<{OBSERVATIONS.schema}>")
+    )
+    return with_computed(typed, file_name=base_name("file_path"), fault=F.expr(_FAULT)).select(
+        *kept, "file_name", "line_idx", "line", "record.*", "fault"
     )
 
 
 def good_records(records: DataFrame) -> DataFrame:
     """The observations among parsed records, with the file that each came from."""
-    return records.where("good").drop("line_idx", "line", "good")
+    return records.where("fault IS NULL").drop("line_idx", "line", "fault")
 
 
 def bad_records(records: DataFrame) -> DataFrame:
     """The parsed records that are no observation, as they stand in their files."""
-    return records.where("NOT good").drop(*OBSERVATION_COLUMNS, "good")
+    return records.where("fault IS NOT NULL").drop(*OBSERVATION_COLUMNS)
 
 
 def _unquoted(field: str) -> Column:

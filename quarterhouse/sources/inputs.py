@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterhouse.sources.filesystem import Location
 
 # Spark gives a scan task at least 4 MB. That is too coarse for a small table of compressed
-# documents or pages, where 256 kB already takes longer to parse than a task takes to start.
+# documents or pages, where 64 kB already takes longer to parse than a task takes to start.
 _SMALLEST_SCAN_TASK = 4 << 20
-_SMALLEST_PARSE_TASK = 256 << 10
+_SMALLEST_PARSE_TASK = 64 << 10
 
 MAX_BYTES_PER_BATCH = 64 << 30
 

@@ -3,7 +3,6 @@
 import re
 import uuid
 from collections.abc import Iterator
-from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarterhouse.sources.filesystem import Location
 from quarterhouse.sources.warehouse import Warehouse
+from quarterhouse.tasks import map_batches
 
 _ESCAPED_SLASH = "%2F"
 _TASK_BYTES = 16 << 20
@@ -39,8 +39,8 @@ class LandingZone:
         Names are percent-encoded where a file system or Spark could not take them.
         """
         self.folder.make_folder()
-        write = partial(_write_files, self.folder.uri())
-        written = files.select("file_path", "body").mapInArrow(write, "file_path string")
+        contents = files.select("file_path", "body")
+        written = map_batches(contents, _write_files, "file_path string", uri=self.folder.uri())
         written.write.format("noop").mode("append").save()
 
     def refresh(self) -> DataFrame:
@@ -88,9 +88,9 @@ def _unescape(text: Column) -> Column:
     return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _write_files(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     """Write under a hidden name, then rename: a lost or repeated task leaves no partial file."""
-    system, folder = pyarrow.fs.FileSystem.from_uri(folder_uri)
+    system, folder = pyarrow.fs.FileSystem.from_uri(uri)
     existing = {folder}
     for batch in batches:
         for file_path, body in zip(batch["file_path"].to_pylist(), batch["body"]):

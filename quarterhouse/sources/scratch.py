@@ -34,6 +34,16 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Hold a micro-batch's rows for several uses. Joins with them then know their true size."""
+    rows.persist().count()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 @contextmanager
 def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
     """Hold wide rows as Parquet while several writes each read some of their columns."""

@@ -176,19 +176,17 @@ class Warehouse:
         for table in self.tables():
             live = self._last_commit(table).layers
             older = [layer for layer in self._layers(table) if layer < live[-1]]
-            unused += [self._path(table, [layer]) for layer in older if layer not in live]
+            unused += [self._path(table, layer) for layer in older if layer not in live]
         return unused
 
     def _layers(self, table: str) -> list[int]:
         return (self.root / table).numbered_children(f"{_LAYER}=")
 
-    def _path(self, table: str, layers: Sequence[int]) -> str:
-        numbers = ",".join(map(str, layers))
-        pattern = numbers if len(layers) == 1 else "{" + numbers + "}"
-        return f"{self.root}/{table}/{_LAYER}={pattern}"
+    def _path(self, table: str, layer: int | str) -> str:
+        return f"{self.root}/{table}/{_LAYER}={layer}"
 
     def _commit_file(self, table: str, layer: int) -> Location:
-        return Location(self.spark, f"{self._path(table, [layer])}/{_COMMIT_FILE}")
+        return Location(self.spark, f"{self._path(table, layer)}/{_COMMIT_FILE}")
 
     def _last_commit(self, table: str) -> _Commit | None:
         for layer in reversed(self._layers(table)):
@@ -199,7 +197,7 @@ class Warehouse:
 
     def _write_layer(self, table: str, rows: DataFrame) -> int:
         layer = max(self._layers(table), default=0) + 1
-        rows.write.parquet(self._path(table, [layer]))
+        rows.write.parquet(self._path(table, layer))
         return layer
 
     def _commit(self, table: str, commit: _Commit) -> DataFrame:
@@ -210,7 +208,7 @@ class Warehouse:
     def _scan(self, table: str, commit: _Commit, layers: Sequence[int]) -> DataFrame:
         schema = commit.schema.add(_REMOVED, "boolean") if commit.key else commit.schema
         reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
-        return reader.parquet(self._path(table, layers))
+        return reader.parquet(*[self._path(table, layer) for layer in layers])
 
     def _rows(self, table: str, commit: _Commit) -> DataFrame:
         layers = self._scan(table, commit, commit.layers)
@@ -221,8 +219,10 @@ class Warehouse:
 
     def _publish(self, table: str, commit: _Commit) -> None:
         def scan(layers: Sequence[int]) -> str:
-            options = f"basePath = {_text(self.root / table)}, mergeSchema = {len(layers) > 1}"
-            return f"parquet.{_quoted(self._path(table, layers))} WITH ({options})"
+            several = len(layers) != 1
+            pattern = "{" + ",".join(map(str, layers)) + "}" if several else layers[0]
+            options = f"basePath = {_text(self.root / table)}, mergeSchema = {several}"
+            return f"parquet.{_quoted(self._path(table, pattern))} WITH ({options})"
 
         select = commit.current_rows_sql().format(
             layers=scan(commit.layers), changes=scan(commit.layers[1:])
@@ -233,7 +233,7 @@ class Warehouse:
         first, *changed = commit.layers
         if len(changed) <= _MAX_CHANGE_LAYERS:
             return commit
-        sizes = [Location(self.spark, self._path(table, [layer])).size() for layer in commit.layers]
+        sizes = [Location(self.spark, self._path(table, layer)).size() for layer in commit.layers]
         if sum(sizes[1:]) > _MAX_CHANGED_SHARE * sizes[0]:
             whole = self._write_layer(table, self._rows(table, commit))
             return replace(commit, layers=[whole], key=[])

@@ -3,7 +3,7 @@
 Late rows count however late they are, so no stream has a watermark. The result never depends on
 the order of arrival or on how rows fall into micro-batches.
 
-Each ``start_...`` function returns the running query. Without an ``interval`` it works off what
-has arrived and stops; with one, such as ``"5 minutes"``, it keeps running. Started again on the
-same warehouse, it resumes where it stopped.
+Each ``start_...`` function returns the running query. By default it works off what has arrived
+and stops; with ``every="5 minutes"`` it keeps running. Started again on the same warehouse, it
+resumes where it stopped.
 """

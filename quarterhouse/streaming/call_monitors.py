@@ -30,7 +30,7 @@ def start_quota_meter(
     warehouse: Warehouse,
     responses: DataFrame,
     allowance: int = settings.MONTHLY_ALLOWANCE,
-    interval: str | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep ``quota_meter``: each day's calls and the month's running total.
 
@@ -46,11 +46,11 @@ def start_quota_meter(
     def write_batch(days: DataFrame, _batch_id: int) -> None:
         warehouse.replace(QUOTA_METER, with_month_to_date(days.repartition(1), allowance))
 
-    return start_stream(warehouse, QUOTA_METER, daily, write_batch, interval, "complete")
+    return start_stream(warehouse, QUOTA_METER, daily, write_batch, every, "complete")
 
 
 def start_call_confirmation(
-    warehouse: Warehouse, responses: DataFrame, observations: DataFrame, interval: str | None = None
+    warehouse: Warehouse, responses: DataFrame, observations: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``call_confirmations``: whether a night's calls delivered what the page announced.
 
@@ -80,4 +80,4 @@ def start_call_confirmation(
         called = changed.where("calls > 0").withColumn("verdict", F.expr(_VERDICT))
         warehouse.upsert(CALL_CONFIRMATIONS, called, key=["ticker", "night"])
 
-    return start_stream(warehouse, CALL_CONFIRMATIONS, nights, write_batch, interval, "update")
+    return start_stream(warehouse, CALL_CONFIRMATIONS, nights, write_batch, every, "update")

@@ -11,14 +11,13 @@ from quarterhouse import settings
 from quarterhouse.functions.periods import parse_month_label
 from quarterhouse.jobs import store
 from quarterhouse.jobs.statements import build_missing_tables, load_changes
-from quarterhouse.layout import QUARTERLY
 from quarterhouse.operators import versions
 from quarterhouse.operators.documents import parse_documents
 from quarterhouse.operators.freshness import is_due
 from quarterhouse.operators.observations import with_period
 from quarterhouse.operators.pages import SUCCEEDED, RepairRule, with_recent_pairs
 from quarterhouse.operators.scrape import with_page_url
-from quarterhouse.sources.scratch import checkpoint, scratch_table
+from quarterhouse.sources.scratch import cached, checkpoint, scratch_table
 from quarterhouse.sources.warehouse import Warehouse
 from quarterhouse.streaming.sinks import merge_batch, start_stream
 
@@ -33,7 +32,7 @@ def start_page_observations(
     lines: DataFrame,
     rules: Sequence[RepairRule],
     url_template: str = settings.PAGE_URL_TEMPLATE,
-    interval: str | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep ``page_observations``: each ticker's share count per quarter, from its latest page.
 
@@ -42,32 +41,32 @@ def start_page_observations(
     """
     watched = with_page_url(lines.select("ticker").distinct(), url_template)
     key, order = ["ticker", "period"], ["fetched_at", "fetch_id"]
+    latest = partial(versions.newest, key=key, order=order)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        read = checkpoint(
-            with_recent_pairs(batch.where(SUCCEEDED), rules, QUARTERLY, settings.RECENT_PERIODS)
-        )
-        if not warehouse.has_batch(PAGE_QUARANTINE, batch_id):
-            unusable = read.where("fault IS NOT NULL").select("url", *order, "fault")
-            warehouse.append(PAGE_QUARANTINE, unusable, batch_id)
+    def shown_on(read_pages: DataFrame) -> DataFrame:
         pairs = (
-            read.selectExpr("url", *order, "posexplode(pairs) AS (pos, pair)")
+            read_pages.selectExpr("url", *order, "posexplode(pairs) AS (pos, pair)")
             .withColumn("period", parse_month_label("pair.date_label"))
             .where("period IS NOT NULL")
         )
-        shown = (
+        return (
             versions.newest(pairs, ["url", "period"], [*order, "pos"])
             .join(watched, "url")
             .select(*key, "pair.shares_outstanding", "fetch_id", "fetched_at")
         )
-        latest = partial(versions.newest, key=key, order=order)
-        merge_batch(warehouse, PAGE_OBSERVATIONS, shown, key, latest, batch_id)
 
-    return start_stream(warehouse, PAGE_OBSERVATIONS, pages, write_batch, interval)
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        with cached(with_recent_pairs(batch.where(SUCCEEDED), rules)) as read:
+            if not warehouse.has_batch(PAGE_QUARANTINE, batch_id):
+                unusable = read.where("fault IS NOT NULL").select("url", *order, "fault")
+                warehouse.append(PAGE_QUARANTINE, unusable, batch_id)
+            merge_batch(warehouse, PAGE_OBSERVATIONS, shown_on(read), key, latest, batch_id)
+
+    return start_stream(warehouse, PAGE_OBSERVATIONS, pages, write_batch, every)
 
 
 def start_work_list(
-    warehouse: Warehouse, observations: DataFrame, held: DataFrame, interval: str | None = None
+    warehouse: Warehouse, observations: DataFrame, held: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``due_tickers``: the work list, with the time since which each ticker has been due.
 
@@ -92,11 +91,11 @@ def start_work_list(
         )
         merge_batch(warehouse, DUE_TICKERS, triggers, ["ticker"], per_ticker, batch_id)
 
-    return start_stream(warehouse, DUE_TICKERS, observations, write_batch, interval)
+    return start_stream(warehouse, DUE_TICKERS, observations, write_batch, every)
 
 
 def start_statement_load(
-    warehouse: Warehouse, responses: DataFrame, interval: str | None = None
+    warehouse: Warehouse, responses: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep the document store and the twelve statement tables at each ticker's newest version.
 
@@ -113,4 +112,4 @@ def start_statement_load(
                 load_changes(warehouse, parse_documents(changed))
                 store.put_documents(warehouse, changed)
 
-    return start_stream(warehouse, "statement_load", responses, write_batch, interval)
+    return start_stream(warehouse, "statement_load", responses, write_batch, every)

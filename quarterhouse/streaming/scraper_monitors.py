@@ -22,7 +22,7 @@ _HOUR = "timestampadd(HOUR, hour(load_date), cast(date(load_date) AS timestamp_n
 
 
 def start_scrape_progress(
-    warehouse: Warehouse, observations: DataFrame, interval: str | None = None
+    warehouse: Warehouse, observations: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``scrape_progress``: per hour, the rows received, distinct and unusable.
 
@@ -44,11 +44,11 @@ def start_scrape_progress(
         hourly = _hourly_counts(warehouse.read(RECEIVED_ROWS).where(touched))
         warehouse.upsert(SCRAPE_PROGRESS, hourly, key=["hour_start"])
 
-    return start_stream(warehouse, SCRAPE_PROGRESS, observations, write_batch, interval)
+    return start_stream(warehouse, SCRAPE_PROGRESS, observations, write_batch, every)
 
 
 def start_fetch_visits(
-    warehouse: Warehouse, pages: DataFrame, interval: str | None = None
+    warehouse: Warehouse, pages: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``fetch_visits``: each visit to an address, and whether it gave up.
 
@@ -59,7 +59,7 @@ def start_fetch_visits(
         merge_batch(warehouse, FETCH_VISITS, visit_pieces(batch), ["url"], join_visits, batch_id)
 
     fetches = pages.select("url", "fetched_at", "http_status")
-    return start_stream(warehouse, FETCH_VISITS, fetches, write_batch, interval)
+    return start_stream(warehouse, FETCH_VISITS, fetches, write_batch, every)
 
 
 def _mark_new(rows: DataFrame, log: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quarterhouse.sources.scratch import checkpoint
+from quarterhouse.sources.scratch import cached
 from quarterhouse.sources.warehouse import Warehouse
 
 
@@ -14,11 +14,11 @@ def start_stream(
     name: str,
     rows: DataFrame,
     write_batch: Callable[[DataFrame, int], None],
-    interval: str | None,
+    every: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a stream. Its checkpoint lies beside its tables, so that batch ids always match."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.foreachBatch(write_batch)
         .outputMode(output_mode)
@@ -44,9 +44,9 @@ def merge_batch(
     """
     if warehouse.has_batch(table, batch_id):
         return
-    merged = combine(updates)
-    if warehouse.exists(table):
-        merged = checkpoint(merged)
-        touched = warehouse.read(table).join(merged.select(*key).distinct(), list(key), "left_semi")
-        merged = combine(touched.unionByName(merged))
-    warehouse.upsert(table, merged, key, batch_id=batch_id)
+    if not warehouse.exists(table):
+        warehouse.replace(table, combine(updates), batch_id)
+        return
+    with cached(combine(updates)) as new:
+        touched = warehouse.read(table).join(new.select(*key).distinct(), list(key), "left_semi")
+        warehouse.upsert(table, combine(touched.unionByName(new)), key, batch_id=batch_id)

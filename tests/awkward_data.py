@@ -10,7 +10,7 @@ from pathlib import Path
 
 from quarterhouse.layout import FREQUENCIES, USUAL_METRICS
 from quarterhouse.sources import inputs
-from tests.helpers import add_file, html_table
+from tests.helpers import add_file, document, html_table
 
 HOT = "HOT"
 TICKERS = [
@@ -50,6 +50,11 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> None:
         inputs.API_RESPONSES: maker.with_copies(maker.responses()),
         inputs.DOCUMENT_FILES: maker.document_files(),
     }
+    doubled = datetime(2024, 5, 31, 23)
+    tables[inputs.OBSERVATIONS] += [("SPLIT", label, "8", doubled) for label in ("Sep23", "Dec23")]
+    shares = {"Shares Outstanding (EOP)": [4, 4.01]}
+    before_split = document(["2023-09", "2023-12"], per_share_data_array=shares)
+    tables[inputs.STORED_DOCUMENTS].append(("SPLIT", datetime(2024, 2, 1), before_split))
     for table, rows in tables.items():
         maker.shuffle(rows)
         add_file(folder, table, rows[::2])
@@ -77,9 +82,9 @@ class _Maker(random.Random):
 
     def lines(self) -> list[tuple]:
         sectors = ["energy", "energy", "retail", "", None]
-        return [
+        return [(400, "NEVER SEEN", None, None, None)] + [
             (line_no, self.mostly(self.ticker(), [None], 0.05), None, "north", self.choice(sectors))
-            for line_no in self.sample(range(-20, 400), 91)
+            for line_no in self.sample(range(-20, 400), 90)
         ]
 
     def fetches(self) -> list[tuple]:
@@ -144,7 +149,7 @@ class _Maker(random.Random):
         return [(ticker, self.time(), self.choice(bodies)) for ticker in TICKERS[:-6]]
 
     def responses(self) -> list[tuple]:
-        bodies = [None, *[self.body() for _ in range(25)]]
+        bodies = [None, '{"error": "busy"}', *[self.body() for _ in range(25)]]
         return [
             (number, self.ticker(), self.time(), self.status(), self.choice(bodies))
             for number in range(-10, 140)
@@ -175,7 +180,7 @@ class _Maker(random.Random):
         content = {
             "Fiscal Year": self.mostly(labels, [labels[::-1], labels[::-1], "2023-12"]),
             "Preliminary": self.series(len(labels), [0, 0, 0, 1], _ODD_FLAGS),
-            "segments": {"Revenue": ["1"]},
+            "segment_figures": self.mostly(None, [{"North": {"Revenue": ["1", 2]}, "South": 5}]),
         }
         for section, usual in USUAL_METRICS.items():
             keys = [*usual.values(), *self.mostly([], [self.sample(_ODD_KEYS, 2)])]

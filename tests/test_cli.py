@@ -9,7 +9,7 @@ from quarterhouse.plans.catalog import QUERIES
 @pytest.fixture
 def run(spark, awkward_dir, tmp_path):
     def run_command(*arguments):
-        data = [] if arguments[0] == "tables" else ["--data", awkward_dir]
+        data = [] if arguments[0] in ("tables", "sql") else ["--data", awkward_dir]
         place = ["--warehouse", str(tmp_path / "warehouse"), "--database", tmp_path.name]
         return main([*map(str, arguments), *data, *place])
 
@@ -27,6 +27,16 @@ def test_run_writes_its_tables_and_its_result(spark, run, tmp_path, capsys):
     assert run("tables") == 0
     assert capsys.readouterr().out.split() == ["api_request_plan"]
     assert "/API_KEY/" in spark.read.parquet(str(tmp_path / "plan")).first().request_url
+    assert run("sql", "SELECT object_key FROM api_request_plan WHERE ticker = 'T15'") == 0
+    assert "documents/T15.json" in capsys.readouterr().out
+
+
+def test_options_reach_the_query_and_unknown_ones_are_refused(spark, awkward_dir, tmp_path):
+    command = ["run", "budgeted_work_list", "--data", awkward_dir, "--output", f"{tmp_path}/out"]
+    with pytest.raises(SystemExit, match="takes no budget"):
+        main([*command, "--option", "budget=3"])
+    assert main([*command, "--option", "calls=3"]) == 0
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 3
 
 
 def test_scrape_takes_a_folder_a_ticker_file_a_metric_and_a_template(run, tmp_path, capsys):

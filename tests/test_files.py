@@ -65,8 +65,13 @@ def test_documents_are_staged_by_file_name_and_invalid_ones_quarantined(spark, w
 
 def test_every_record_is_staged_or_quarantined(spark, warehouse):
     good = [f"NA,,007,{TIME}", f'"a ""b"", c", Dec23 ,"","{TIME}.5"']
-    bad = [HEADER, " ", f'"open,Dec23,1,{TIME}', f"A,B,{TIME}", f"A,B,C,{TIME},", f"A,B,C,{TIME}."]
-    bad += ["A,B,C,2023-02-29 00:00:00", "A,B,C,2024-01-01 24:00:00", f"A,B,C,{TIME}.1234567"]
+    times = ["", f"{TIME}.", f"{TIME}.1234567", "2023-02-29 00:00:00", "2024-01-01 24:00:00"]
+    bad = {
+        HEADER: "repeated_header",
+        f'"open,Dec23,1,{TIME}': "bad_quoting",
+        **dict.fromkeys([" ", f"A,B,{TIME}", f"A,B,C,{TIME},"], "wrong_field_count"),
+        **{f"A,B,C,{time}": "bad_time" for time in times},
+    }
     body = "\r\n".join(["\ufeff" + HEADER, *bad, "", *good])
     staged = staging.stage_observations(
         warehouse, files(spark, {"x/fundamental_1.csv": body, "x/other.csv": body})
@@ -79,9 +84,9 @@ def test_every_record_is_staged_or_quarantined(spark, warehouse):
         ]
     )
     quarantine = warehouse.read(staging.OBSERVATION_QUARANTINE)
-    assert sorted(rows_of(quarantine, "file_name", "line")) == [
-        ("fundamental_1.csv", line) for line in sorted(bad)
-    ]
+    assert bag(quarantine.select("file_name", "line", "fault")) == bag(
+        ("fundamental_1.csv", *record) for record in bad.items()
+    )
 
 
 FIELD = st.tuples(st.text('a,"\\ #\t\r\x00é', max_size=5), st.booleans())

@@ -16,9 +16,7 @@ from tests.helpers import Stopped, bag, document, rows_of, stored
 
 
 def flatten(spark, bodies):
-    split = statements.split_sections(parse_documents(stored(spark, bodies)), [QUARTERLY_INCOME])
-    keys = statements.collect_keys(split, [QUARTERLY_INCOME])[QUARTERLY_INCOME]
-    return statements.flatten_statement(split, QUARTERLY_INCOME, statements.name_columns(keys))
+    return statements.statement_table(parse_documents(stored(spark, bodies)), QUARTERLY_INCOME)
 
 
 def income(label="2023-12", **cells):

@@ -71,7 +71,7 @@ def test_a_late_fetch_unites_two_visits_in_a_running_stream(spark, warehouse, tm
 
     arrive(*["2024-01-01 00:00"] * 5, *["2024-01-01 00:10"] * 4)
     pages = TICKER_PAGES.stream(spark, str(tmp_path))
-    query = scraper_monitors.start_fetch_visits(warehouse, pages, interval="1 second")
+    query = scraper_monitors.start_fetch_visits(warehouse, pages, every="1 second")
     try:
         query.processAllAvailable()
         assert warehouse.read(scraper_monitors.FETCH_VISITS).count() == 2
