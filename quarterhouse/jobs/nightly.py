@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame
 from quarterhouse import settings
 from quarterhouse.jobs import store
 from quarterhouse.jobs.scrape import scrape_watch_list
-from quarterhouse.jobs.statements import Tables, build_tables
-from quarterhouse.layout import QUARTERLY_INCOME
+from quarterhouse.jobs.statements import Tables, build_tables, load_changes
+from quarterhouse.layout import QUARTERLY_INCOME, STATEMENTS
+from quarterhouse.operators.documents import parse_documents
 from quarterhouse.operators.freshness import held_in_documents, held_in_table, work_list
 from quarterhouse.operators.pages import RepairRule
 from quarterhouse.operators.statements import EMPTY_STATEMENT
@@ -48,12 +49,15 @@ def run_night(
     responses: DataFrame,
     metric: str = settings.SCRAPED_METRIC,
     url_template: str = settings.PAGE_URL_TEMPLATE,
+    incremental: bool = False,
 ) -> Tables:
     """Run all stages in order, and return the twelve statement tables.
 
     Each stage commits its output before the next reads it, and repeating a stage does no harm.
     So a stopped run is finished by starting it again, and an empty warehouse needs no set-up.
     What went wrong stands in ``scrape_rejects``, ``failed_fetches`` and ``invalid_documents``.
+
+    Once all tables exist, ``incremental`` replaces only the listed tickers' rows in them.
     """
     _log.info("scraping pages")
     folder = warehouse.folder(OBSERVATION_FOLDER)
@@ -67,5 +71,15 @@ def run_night(
     store.fetch_listed(warehouse, listed, responses)
     parsed = store.refresh_staging(warehouse)
 
-    _log.info("building statement tables")
+    _log.info("writing statement tables")
+    if incremental and all(warehouse.exists(statement.table) for statement in STATEMENTS):
+        return _reload_listed(warehouse, listed)
     return build_tables(warehouse, parsed)
+
+
+def _reload_listed(warehouse: Warehouse, listed: DataFrame) -> Tables:
+    """The table that the work list reads comes last, so a ticker is due until all are loaded."""
+    parsed = parse_documents(store.read_store(warehouse).join(listed, "ticker", "left_semi"))
+    others = [statement for statement in STATEMENTS if statement != QUARTERLY_INCOME]
+    tables = load_changes(warehouse, parsed, others)
+    return tables | load_changes(warehouse, parsed, [QUARTERLY_INCOME])

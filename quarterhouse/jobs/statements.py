@@ -1,12 +1,14 @@
 """Building the wide statement tables, in full or for changed documents only."""
 
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarterhouse.concurrency import run_together
+from quarterhouse.jobs import store
 from quarterhouse.layout import STATEMENTS, Statement
 from quarterhouse.operators.audits import load_violations
 from quarterhouse.operators.documents import parse_documents
@@ -21,12 +23,16 @@ from quarterhouse.operators.statements import (
     name_columns,
     split_sections,
 )
+from quarterhouse.operators.versions import as_store
 from quarterhouse.sources.scratch import checkpoint, scratch_table
 from quarterhouse.sources.warehouse import Warehouse
 
 INVALID_DOCUMENTS = "invalid_documents"
 LOAD_VIOLATIONS = "load_violations"
 
+# A task that writes a table should get at least this much of the table's own section.
+_LEAST_SECTION_BYTES = 512 << 10
+
 Tables = dict[Statement, DataFrame]
 
 
@@ -46,7 +52,7 @@ def build_tables(
     read once and split by section, so that each table's write reads only its own. Tickers whose
     document is not valid go to ``invalid_documents``.
     """
-    with scratch_table(split_sections(parsed, statements)) as split:
+    with _split(parsed, statements) as split:
         if keys is None:
             keys = collect_keys(split, statements)
 
@@ -97,14 +103,16 @@ def build_from_sample(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
     )
 
 
-def load_changes(warehouse: Warehouse, parsed: DataFrame) -> Tables:
-    """Replace the given tickers' rows in all tables, with the result of a full rebuild.
+def load_changes(
+    warehouse: Warehouse, parsed: DataFrame, statements: Sequence[Statement] = STATEMENTS
+) -> Tables:
+    """Replace the given tickers' rows in the tables, with the result of a full rebuild.
 
     No other document is read and no other row is written. A document without period rows
     removes its ticker's rows. New keys add columns, and existing columns keep their names.
     """
-    with scratch_table(split_sections(parsed, STATEMENTS)) as split:
-        keys = collect_keys(split, STATEMENTS)
+    with _split(parsed, statements) as split:
+        keys = collect_keys(split, statements)
 
         def load(statement: Statement) -> DataFrame:
             table = warehouse.read(statement.table, empty_as=EMPTY_STATEMENT)
@@ -114,10 +122,21 @@ def load_changes(warehouse: Warehouse, parsed: DataFrame) -> Tables:
 
         *tables, _ = run_together(
             warehouse.spark,
-            *[partial(load, statement) for statement in STATEMENTS],
+            *[partial(load, statement) for statement in statements],
             partial(warehouse.upsert, INVALID_DOCUMENTS, _invalid(split), ["ticker"], split),
         )
-    return dict(zip(STATEMENTS, tables))
+    return dict(zip(statements, tables))
+
+
+def load_files(warehouse: Warehouse, batch: DataFrame) -> Tables:
+    """Load landed files, one per ticker and whatever their age, into all tables.
+
+    If the warehouse has a store they go there too, or the next full rebuild would undo them.
+    """
+    if warehouse.exists(store.STORE):
+        documents = as_store(batch.withColumnRenamed("modified_at", "fetched_at"))
+        store.put_documents(warehouse, documents)
+    return load_changes(warehouse, parse_documents(batch))
 
 
 def check_load(warehouse: Warehouse, documents: DataFrame, strict: bool = False) -> DataFrame:
@@ -130,5 +149,9 @@ def check_load(warehouse: Warehouse, documents: DataFrame, strict: bool = False)
     return violations
 
 
+def _split(parsed: DataFrame, statements: Sequence[Statement]) -> AbstractContextManager[DataFrame]:
+    return scratch_table(split_sections(parsed, statements), len(statements) * _LEAST_SECTION_BYTES)
+
+
 def _invalid(split: DataFrame) -> DataFrame:
     return split.where("NOT valid").select("ticker")

@@ -78,6 +78,7 @@ def refresh_staging(warehouse: Warehouse) -> DataFrame:
     It is a view: parsing the text again costs less than writing and reading parsed values.
     """
     columns = f"* EXCEPT (body), {exact_parse_sql('body')} AS {DOCUMENT}"
+    warehouse.publish([STORE])
     warehouse.create_view(STAGING, f"SELECT {columns} FROM {warehouse.catalog_name(STORE)}")
     return parse_documents(read_store(warehouse)).drop("body")
 

@@ -15,7 +15,9 @@ QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 # An estimate's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 1000
-_DIGITS_IN_A_DOUBLE = 15
+# A double holds fifteen digits: any text of that length, and six decimals below a billion.
+_SAFE_LENGTH = 15
+_SAFE_SIZE = 10**9
 
 
 def fill_profile(documents: DataFrame) -> DataFrame:
@@ -76,26 +78,27 @@ def metric_quantiles(documents: DataFrame, quantiles: Mapping[str, float] = QUAN
         .where(is_number("cell_text"))
         .selectExpr(
             *group,
-            "double(cell_text) AS estimate",
-            f"if(length(cell_text) > {_DIGITS_IN_A_DOUBLE}, cell_text, NULL) AS long_text",
+            f"if(length(cell_text) > {_SAFE_LENGTH}, cell_text::{AMOUNT}, NULL) AS amount",
+            "coalesce(double(amount), double(cell_text)) AS estimate",
+            f"if(abs(amount) >= {_SAFE_SIZE}, amount, NULL) AS original",
         )
     )
     sketch = F.percentile_approx("estimate", list(quantiles.values()), _QUANTILE_ACCURACY)
     estimates = checkpoint(
         numbers.groupBy(*group).agg(
             F.count("*").alias("value_count"),
-            F.count("long_text").alias("long_count"),
+            F.count("original").alias("too_precise"),
             sketch.alias("estimates"),
         )
     )
     result = estimates.withColumns(
         {name: F.get("estimates", place).cast(AMOUNT) for place, name in enumerate(quantiles)}
     )
-    if not estimates.where("long_count > 0").isEmpty():
+    if not estimates.where("too_precise > 0").isEmpty():
         originals = checkpoint(
-            numbers.where("long_text IS NOT NULL")
+            numbers.where("original IS NOT NULL")
             .groupBy(*group, "estimate")
-            .agg(F.min(to_amount("long_text")).alias("original"))
+            .agg(F.min("original").alias("original"))
         )
         for place, name in enumerate(quantiles):
             result = (

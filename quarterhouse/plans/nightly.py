@@ -15,12 +15,18 @@ from quarterhouse.sources.warehouse import Warehouse
 
 
 def nightly_refresh(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    incremental: bool = False,
 ) -> DataFrame:
-    """Scrape, replace stale documents and rebuild all tables; show each ticker's rows in them."""
+    """Scrape, replace stale documents and rebuild all tables; show each ticker's rows in them.
+
+    With ``incremental``, tables that exist get only the rows of the tickers that were due.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     store.seed_store(warehouse, STORED_DOCUMENTS.read_for_parsing(spark, data_dir))
-    summary = ticker_summary(_run(warehouse, data_dir))
+    summary = ticker_summary(_run(warehouse, data_dir, incremental))
     origins = store.read_store(warehouse).withColumn("reloaded", F.isnotnull("response_id"))
     return summary.join(origins, "ticker").select(
         "table_name", "ticker", "reloaded", "row_count", "filled", "latest_period"
@@ -51,7 +57,8 @@ def first_full_load(
     )
 
 
-def _run(warehouse: Warehouse, data_dir: str) -> Tables:
+def _run(warehouse: Warehouse, data_dir: str, incremental: bool = False) -> Tables:
     spark = warehouse.spark
     lines, responses = TICKER_LIST.read(spark, data_dir), API_RESPONSES.read(spark, data_dir)
-    return run_night(warehouse, lines, *read_crawl(spark, data_dir), responses)
+    pages, rules = read_crawl(spark, data_dir)
+    return run_night(warehouse, lines, pages, rules, responses, incremental=incremental)

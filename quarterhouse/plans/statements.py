@@ -63,7 +63,7 @@ def incremental_statement_load(
     warehouse = warehouse or Warehouse.scratch(spark)
     job.build_missing_tables(warehouse, _parsed(spark, data_dir))
     batch = newest_files(DOCUMENT_FILES.read(spark, data_dir))
-    tables = job.load_changes(warehouse, parse_documents(batch))
+    tables = job.load_files(warehouse, batch)
     return statements.table_cells(tables[QUARTERLY_INCOME], reloaded=batch)
 
 

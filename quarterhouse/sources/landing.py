@@ -15,14 +15,12 @@ from quarterhouse.sources.warehouse import Warehouse
 from quarterhouse.tasks import map_batches
 
 _ESCAPED_SLASH = "%2F"
-_TASK_BYTES = 16 << 20
 
 # Spark skips files of zero bytes, so an empty one lands as a byte that no UTF-8 text contains.
 _EMPTY = b"\xff"
 
-# Names that Spark hides, and endings for which it would decompress the file.
-_HIDDEN_START = re.compile(r"\A[._]")
-_CODEC_DOT = re.compile(r"\.(?=(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd|_COPYING_)\Z)", re.I)
+# The characters for which Spark would hide a file.
+_HIDING = re.compile(r"\A[._]|\.(?=_COPYING_\Z)")
 
 
 class LandingZone:
@@ -51,16 +49,15 @@ class LandingZone:
         else:
             self.folder.make_folder()
             catalog.createTable(
-                self.table, str(self.folder), "text", wholetext="true", recursiveFileLookup="true"
+                self.table, str(self.folder), "binaryFile", recursiveFileLookup="true"
             )
-        # Spark would start a task for every few dozen files, however small they are.
-        tasks = max(self._spark.sparkContext.defaultParallelism, self.folder.size() // _TASK_BYTES)
         files = self._spark.table(self.table).select(
-            _original_path(F.col("_metadata.file_path")).alias("file_path"),
-            F.to_timestamp_ntz("_metadata.file_modification_time").alias("modified_at"),
-            F.replace("value", F.lit(_EMPTY).cast("string")).alias("body"),
+            _original_path(F.col("path")).alias("file_path"),
+            F.to_timestamp_ntz("modificationTime").alias("modified_at"),
+            F.expr(f"if(content = X'{_EMPTY.hex()}', '', string(content)) AS body"),
         )
-        return files.coalesce(tasks)
+        # Spark would start a task for every few dozen files, however small they are.
+        return files.coalesce(int(self._spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def landed_path(file_path: str) -> str:
@@ -73,24 +70,19 @@ def landed_path(file_path: str) -> str:
 
 
 def _escape(name: str) -> str:
-    escaped = _CODEC_DOT.sub("%2E", quote(name, safe=" ,+()"))
-    return _HIDDEN_START.sub(lambda start: f"%{ord(start[0]):02X}", escaped)
+    return _HIDING.sub(lambda found: f"%{ord(found[0]):02X}", quote(name, safe=" ,+()"))
 
 
-def _original_path(uri: Column) -> Column:
+def _original_path(path: Column) -> Column:
     """The inverse of ``landed_path``. A name that was never encoded is taken as it is."""
-    landed = F.regexp_extract(_unescape(uri), rf"(?<=/)(?:[^/]*{_ESCAPED_SLASH}/)?[^/]*\z", 0)
+    landed = F.regexp_extract(path, rf"(?<=/)(?:[^/]*{_ESCAPED_SLASH}/)?[^/]*\z", 0)
     joined = F.replace(landed, F.lit("/"))
-    return F.coalesce(_unescape(joined), joined)
-
-
-def _unescape(text: Column) -> Column:
-    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.try_url_decode(F.replace(joined, F.lit("+"), F.lit("%2B"))), joined)
 
 
 def _write_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     """Write under a hidden name, then rename: a lost or repeated task leaves no partial file."""
-    system, folder = pyarrow.fs.FileSystem.from_uri(uri)
+    system, folder = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
     existing = {folder}
     for batch in batches:
         for file_path, body in zip(batch["file_path"].to_pylist(), batch["body"]):

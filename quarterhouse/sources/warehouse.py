@@ -13,6 +13,7 @@ Spark catalog, so other jobs and SQL users find it by name. A table has one writ
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,6 +79,9 @@ class Warehouse:
         self.root = Location(spark, root)
         self.database = database
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION {_text(self.root)}")
+        home = Location(spark, unquote(spark.catalog.getDatabase(_quoted(database)).locationUri))
+        if str(home) != str(self.root):
+            raise ValueError(f"the database {database!r} belongs to {home}; choose another name")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -106,12 +110,10 @@ class Warehouse:
 
         A table that does not exist is an error, unless ``empty_as`` gives a schema for it.
         """
-        commit = self._last_commit(table)
-        if commit is not None:
-            return self._rows(table, commit)
-        if empty_as is None:
-            raise LookupError(f"there is no table {table!r} in {self.root}")
-        return self.spark.createDataFrame([], empty_as).limit(0)
+        if empty_as is not None and not self.exists(table):
+            # The limit lets the optimizer see that there are no rows.
+            return self.spark.createDataFrame([], empty_as).limit(0)
+        return self._rows(table, self._required_commit(table))
 
     def read_or_create(self, table: str, first_rows: DataFrame) -> DataFrame:
         """The table as it is, after writing ``first_rows`` to it if it does not exist yet."""
@@ -165,10 +167,11 @@ class Warehouse:
     def tables(self) -> list[str]:
         return sorted(name for name in self.root.child_names() if self.exists(name))
 
-    def publish(self) -> None:
-        """Put all tables into the catalog, for a session that has no lasting metastore."""
-        for table in self.tables():
-            self._publish(table, self._last_commit(table))
+    def publish(self, tables: Sequence[str] | None = None) -> None:
+        """Add the tables that the catalog lacks, as it does without a lasting metastore."""
+        for table in self.tables() if tables is None else tables:
+            if not self.spark.catalog.tableExists(self.catalog_name(table)):
+                self._publish(table, self._required_commit(table))
 
     def unused_folders(self) -> list[str]:
         """Layers that no table needs any more. Expiring them is left to the storage's owner."""
@@ -195,6 +198,12 @@ class Warehouse:
                 return _Commit(**json.loads(commit_file.read_text()))
         return None
 
+    def _required_commit(self, table: str) -> _Commit:
+        commit = self._last_commit(table)
+        if commit is None:
+            raise LookupError(f"there is no table {table!r} in {self.root}")
+        return commit
+
     def _write_layer(self, table: str, rows: DataFrame) -> int:
         layer = max(self._layers(table), default=0) + 1
         rows.write.parquet(self._path(table, layer))

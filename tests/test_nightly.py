@@ -2,11 +2,13 @@
 
 import pytest
 
-from quarterhouse.jobs import nightly, scrape, store
+from quarterhouse.jobs import nightly, scrape, statements, store
 from quarterhouse.layout import QUARTERLY_INCOME, STATEMENTS
+from quarterhouse.operators.versions import newest_files
 from quarterhouse.plans.documents import catch_up_missed_nights
 from quarterhouse.sources.inputs import (
     API_RESPONSES,
+    DOCUMENT_FILES,
     OBSERVATIONS,
     STORED_DOCUMENTS,
     TICKER_PAGES,
@@ -45,7 +47,8 @@ def stop_before_commit(patch, table):
     patch.setattr(Warehouse, "_commit", stopping)
 
 
-def test_a_run_that_is_stopped_at_every_stage_still_ends_right(spark, warehouse, monkeypatch):
+@pytest.mark.parametrize("incremental", [False, True], ids=["rebuild", "incremental"])
+def test_a_run_stopped_at_every_stage_still_ends_right(spark, warehouse, monkeypatch, incremental):
     shown = html_table() + html_table(["", "Dec23"], ["Shares", 1])
     crawl = dict.fromkeys(["CURRENT", "STALE", "NEW", "UNANSWERED"], shown) | {"BROKEN": "<p>"}
     pages = [(n, f"page/{ticker}", NOW, 200, crawl[ticker]) for n, ticker in enumerate(crawl)]
@@ -53,10 +56,13 @@ def test_a_run_that_is_stopped_at_every_stage_still_ends_right(spark, warehouse,
     calls = [("CURRENT", 200, OLD), ("STALE", 200, NEW), ("NEW", 200, NEW)]
     calls += [("UNANSWERED", 503, NEW)]
     store.seed_store(warehouse, stored(spark, {"CURRENT": NEW, "STALE": OLD, "BROKEN": OLD}))
+    if incremental:
+        statements.build_tables(warehouse, store.refresh_staging(warehouse))
 
     def run():
         fetches, responses = frame(spark, TICKER_PAGES, pages), answers(spark, *calls)
-        tables = nightly.run_night(warehouse, lines, fetches, [], responses, url_template="page/%s")
+        options = {"url_template": "page/%s", "incremental": incremental}
+        tables = nightly.run_night(warehouse, lines, fetches, [], responses, **options)
         return sorted(rows_of(tables[QUARTERLY_INCOME])), bag(store.read_store(warehouse))
 
     for table in (nightly.WORK_LIST, store.STORE, STATEMENTS[-1].table):
@@ -99,6 +105,13 @@ def test_the_last_write_wins_and_merging_again_changes_nothing(spark, warehouse)
         ]
 
 
+def test_loaded_files_reach_the_store_so_that_a_rebuild_keeps_them(spark, warehouse):
+    store.seed_store(warehouse, stored(spark, {"A": OLD, "B": OLD}, fetched="2024-03-01"))
+    files = frame(spark, DOCUMENT_FILES, [("documents/A.json", NOW, NEW)])
+    statements.load_files(warehouse, newest_files(files))
+    assert dict(rows_of(store.read_store(warehouse), "ticker", "body")) == {"A": NEW, "B": OLD}
+
+
 def test_the_guard_keeps_good_statements_and_quarantines_the_rest(spark, warehouse):
     store.seed_store(warehouse, stored(spark, {"GOOD": OLD, "BAD": "{}"}, fetched="2024-03-01"))
     responses = answers(spark, ("GOOD", 200, "{"), ("BAD", 200, OLD), ("BAD", 200, "{}"))

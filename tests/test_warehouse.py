@@ -95,6 +95,11 @@ def test_another_session_finds_the_tables_by_name(spark, tmp_path):
     assert spark.table("second_catalog.numbers").count() == 3
 
 
+def test_two_warehouses_cannot_share_a_database(spark, warehouse, tmp_path):
+    with pytest.raises(ValueError, match="belongs to"):
+        Warehouse(spark, str(tmp_path / "other"), warehouse.database)
+
+
 def test_scratch_tables_lie_in_the_shared_folder_until_they_are_done_with(spark):
     with scratch_table(spark.range(3)) as table:
         file = Path(table.inputFiles()[0].removeprefix("file://"))
