@@ -9,27 +9,24 @@ from quarterhouse.settings import RUN_START_HOUR
 
 _MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
-# The twelve months in each of the eight mixes of case, the usual one first. Searching this
-# list is several times faster than a date parser, and it runs on the largest table.
-_MONTH_SPELLINGS = ",".join(
-    "".join(change(letter) for change, letter in zip(changes, month))
+# The twelve months in each of the eight mixes of case, the usual one first.
+_MONTH_NUMBERS = {
+    "".join(change(letter) for change, letter in zip(changes, name)): number
     for changes in product((str, str.swapcase), repeat=3)
-    for month in _MONTHS
-)
-_MONTH_LABEL = r"\A[A-Za-z]{3}[0-9]{2}\z"
+    for number, name in enumerate(_MONTHS, start=1)
+}
 _FISCAL_LABEL = r"\A(?!0000)[0-9]{4}-(?:0[1-9]|1[0-2])\z"
 
 
 def parse_month_label(label: Column | str, century_pivot: int = 70) -> Column:
     """The period of a page label such as ``Dec23``, in any case; null for other text.
 
-    Years from ``century_pivot`` up are 19xx, those below it 20xx.
+    Years from ``century_pivot`` up are 19xx, those below it 20xx. This runs on the largest table,
+    and two small lookups are several times faster than a date parser.
     """
-    place = F.nullif(F.find_in_set(F.substring(label, 1, 3), F.lit(_MONTH_SPELLINGS)), F.lit(0))
-    month = F.pmod(place - 1, F.lit(12)) + 1
-    since_pivot = F.pmod(F.substring(label, 4, 2).cast("int") - century_pivot, F.lit(100))
-    period = F.make_date(since_pivot + (1900 + century_pivot), month, F.lit(1))
-    return F.when(F.regexp_like(label, F.lit(_MONTH_LABEL)), period)
+    years = {f"{year:02}": year + (1900 if year >= century_pivot else 2000) for year in range(100)}
+    year = _look_up(F.substr(label, F.lit(4)), years)
+    return F.make_date(year, _look_up(F.substring(label, 1, 3), _MONTH_NUMBERS), F.lit(1))
 
 
 def is_fiscal_label(label: Column | str) -> Column:
@@ -55,3 +52,9 @@ def month_of(time: Column | str) -> Column:
 def months_apart(later: Column | str, earlier: Column | str) -> Column:
     """Calendar months from ``earlier`` to ``later``, possibly negative."""
     return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
+
+
+def _look_up(text: Column, numbers: dict[str, int]) -> Column:
+    """The number that a text stands for; null for any other text."""
+    values = F.expr(f"array(NULL, {', '.join(map(str, numbers.values()))})")
+    return F.get(values, F.find_in_set(text, F.lit(",".join(numbers))))

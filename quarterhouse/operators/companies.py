@@ -40,9 +40,8 @@ def same_company_groups(documents: DataFrame) -> DataFrame:
 
 def share_calls(listed: DataFrame, groups: DataFrame) -> DataFrame:
     """Give each listed ticker a ``call_ticker``: the first listed ticker of the same company."""
-    grouped = listed.join(groups, "ticker", "left").selectExpr(
-        "ticker", "coalesce(group_ticker, ticker) AS company"
-    )
+    company = "coalesce(group_ticker, ticker) AS company"
+    grouped = checkpoint(listed.join(groups, "ticker", "left").selectExpr("ticker", company))
     return with_group_minimum(grouped, ["company"], "ticker", "call_ticker").drop("company")
 
 

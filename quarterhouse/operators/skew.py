@@ -15,6 +15,7 @@ SEGMENT = "segment"
 
 _SALT = "salt"
 _SALTS = 4096
+_MAX_BROADCAST_ROWS = 500_000
 
 
 def salted_lookup(
@@ -31,7 +32,10 @@ def salted_lookup(
 
 
 def with_group_minimum(rows: DataFrame, key: Sequence[str], value: str, name: str) -> DataFrame:
-    """Give each row the least ``value`` of its key. A frequent key is spread by that value."""
+    """Give each row the least ``value`` of its key. A frequent key is spread by that value.
+
+    Like ``salted_lookup`` this reads ``rows`` twice, so checkpoint them if they are costly.
+    """
     salted = _with_salt(rows, value)
     least = salted.groupBy(*key, _SALT).agg(F.min(value).alias(name))
     overall = least.withColumn(name, F.min(name).over(Window.partitionBy(*key)))
@@ -97,10 +101,16 @@ def ranked(rows: DataFrame, order: Sequence[Column | str], key: Sequence[str] =
         (F.sum("size").over(group.orderBy(SEGMENT)) - F.col("last_serial")).alias("shift"),
         F.sum("size").over(group).alias("group_size"),
     )
-    # Without a key there is one offset per shuffle partition.
-    placed = numbered.join(offsets if key else F.broadcast(offsets), [*key, SEGMENT])
+    # There is one offset per shuffle partition, and one more per key.
+    offsets = _broadcast_if_small(offsets) if key else F.broadcast(offsets)
+    placed = numbered.join(offsets, [*key, SEGMENT])
     return placed.select(*rows.columns, F.expr("serial + shift AS place"), "group_size")
 
 
+def _broadcast_if_small(rows: DataFrame) -> DataFrame:
+    rows = checkpoint(rows)
+    return F.broadcast(rows) if rows.count() <= _MAX_BROADCAST_ROWS else rows
+
+
 def _with_salt(rows: DataFrame, spread_by: Column | str) -> DataFrame:
     return rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))

@@ -1,10 +1,11 @@
 """Wide statement tables: one row per period row, and one column per metric key in the data."""
 
 import hashlib
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -113,7 +114,7 @@ def flatten_statement(
 ) -> DataFrame:
     """Zip a section's parallel arrays into rows. Short series give nulls; long ones are cut."""
     labels, flags = f"{statement.frequency}_labels", f"{statement.frequency}_flags"
-    keys = F.lit(list(columns)).cast("array<string>")
+    keys = _literal(list(columns))
     series = F.transform(keys, lambda key: F.try_element_at(statement.table, key))
     arrays = [labels, flags, *[f"coalesce(series[{n}], array())" for n in range(len(columns))]]
     fields = [StructField(name, StringType(), True, {_KEY: key}) for key, name in columns.items()]
@@ -143,9 +144,7 @@ def select_metrics(table: DataFrame, metrics: Mapping[str, str]) -> DataFrame:
 def table_cells(table: DataFrame, reloaded: DataFrame) -> DataFrame:
     """One row per non-null metric cell, under its exact key, marking the ``reloaded`` tickers."""
     rows, cells = _by_position(table)
-    by_key = F.map_from_arrays(
-        F.lit(list(cells)).cast("array<string>"), F.array(*cells.values()).cast("array<string>")
-    )
+    by_key = F.map_from_arrays(_literal(list(cells)), F.expr(_cell_array(cells)))
     return (
         rows.join(reloaded.selectExpr("ticker", "true AS reloaded"), "ticker", "left")
         .select(
@@ -161,25 +160,33 @@ def table_cells(table: DataFrame, reloaded: DataFrame) -> DataFrame:
 
 def column_summary(tables: Mapping[Statement, DataFrame]) -> DataFrame:
     """Per table and metric: the table's rows, the non-null cells, and their range as text."""
-    summaries = []
+    # All cells go through one aggregation, by the number of their column. An aggregate per
+    # column would take longer to compile than to run.
+    names, numbered = [], []
     for statement, table in tables.items():
         rows, cells = _by_position(table)
-        measures = ", ".join(f"struct(count({c}), min({c}), max({c}))" for c in cells.values())
-        by_key = F.map_from_arrays(
-            F.lit(list(cells)).cast("array<string>"),
-            F.expr(f"array({measures})").cast(
-                "array<struct<filled: bigint, min_text: string, max_text: string>>"
-            ),
-        )
-        measured = rows.agg(
-            F.count("*").alias("row_count"), F.explode(by_key).alias("metric", "measures")
-        )
-        summaries.append(
-            measured.selectExpr(
-                f"'{statement.table}' AS table_name", "metric", "row_count", "measures.*"
-            )
+        packed = rows.selectExpr(str(len(names)), _cell_array(cells))
+        numbered.append(packed.toDF("first_no", "cells"))
+        names += [[statement.table, key] for key in cells]
+    measures = (
+        reduce(DataFrame.union, numbered)
+        .selectExpr("first_no", "posexplode(cells) AS (place, cell)")
+        .groupBy(F.expr("first_no + place AS column_no"))
+        .agg(
+            F.expr("count(*) AS row_count"),
+            F.expr("count(cell) AS filled"),
+            F.expr("min(cell) AS min_text"),
+            F.expr("max(cell) AS max_text"),
         )
-    return reduce(DataFrame.union, summaries)
+    )
+    return (
+        measures.sparkSession.range(1)
+        .select(F.posexplode(_literal(names, "array<array<string>>")).alias("column_no", "name"))
+        .selectExpr("column_no", "name[0] AS table_name", "name[1] AS metric")
+        .join(measures, "column_no", "left")
+        .fillna({"row_count": 0, "filled": 0})
+        .drop("column_no")
+    )
 
 
 def ticker_summary(tables: Mapping[Statement, DataFrame]) -> DataFrame:
@@ -209,5 +216,14 @@ def _by_position(table: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     return table.toDF("ticker", "fiscal_year", "preliminary", *cells.values()), cells
 
 
+def _cell_array(cells: Mapping[str, str]) -> str:
+    return f"array({', '.join(cells.values())})::array<string>"
+
+
+def _literal(values: list, as_type: str = "array<string>") -> Column:
+    """A list as a constant. ``lit`` would make a JVM call for each of up to thousands of keys."""
+    return F.from_json(F.lit(json.dumps(values)), as_type)
+
+
 def _folded(name: str) -> str:
     return name.upper().casefold().replace("\N{COMBINING DOT ABOVE}", "")

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 _DEFAULTS = {
     "spark.app.name": "quarterhouse",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every column expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Streams keep their state for good, so it belongs on disk and not on the heap.

@@ -93,6 +93,14 @@ def test_hundreds_of_keys_make_hundreds_of_columns(spark):
     tables = {QUARTERLY_INCOME: flatten(spark, {"A": income(**cells)})}
     assert rows_of(tables[QUARTERLY_INCOME]) == [("A", "2023-12", 0, *cells.values())]
     assert rows_of(statements.ticker_summary(tables), "filled") == [(400,)]
+    assert dict(rows_of(statements.column_summary(tables), "metric", "max_text")) == cells
+
+
+def test_a_table_without_rows_still_has_its_columns_summarised(spark):
+    table = flatten(spark, {"A": document([], income_statement={"Revenue": ["1"]})})
+    assert rows_of(statements.column_summary({QUARTERLY_INCOME: table})) == [
+        (QUARTERLY_INCOME.table, "Revenue", 0, 0, None, None)
+    ]
 
 
 def test_too_many_keys_fail_instead_of_being_dropped(spark, monkeypatch):
