@@ -10,13 +10,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from quarterhouse import settings
-from quarterhouse.jobs import scrape, statements, store
+from quarterhouse.jobs import scrape, statements
 from quarterhouse.layout import STATEMENTS
 from quarterhouse.operators.documents import parse_documents
 from quarterhouse.plans.catalog import GROUPS, QUERIES, queries_in
-from quarterhouse.plans.scraping import read_crawl
+from quarterhouse.plans.reading import read_crawl, read_documents
 from quarterhouse.session import get_session
-from quarterhouse.sources.inputs import STORED_DOCUMENTS
 from quarterhouse.sources.warehouse import Warehouse
 
 _STATEMENTS = {statement.table: statement for statement in STATEMENTS}
@@ -141,9 +140,7 @@ def _scrape(spark: SparkSession, args: argparse.Namespace) -> None:
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild all statement tables, or chosen ones, from the document store."""
     warehouse = Warehouse(spark, args.warehouse, args.database)
-    if not warehouse.exists(store.STORE):
-        store.seed_store(warehouse, STORED_DOCUMENTS.read_for_parsing(spark, args.data))
-    documents = store.read_store(warehouse)
+    documents = read_documents(spark, args.data, warehouse)
     if args.strict:
         statements.check_load(warehouse, documents, strict=True)
     chosen = [_STATEMENTS[table] for table in dict.fromkeys(args.table or _STATEMENTS)]

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from quarterhouse.concurrency import run_together
 from quarterhouse.functions.addresses import is_document_file, ticker_from_file_name
-from quarterhouse.functions.document_parts import DOCUMENT
 from quarterhouse.operators.documents import parse_documents, with_document_state
 from quarterhouse.operators.observations import HISTORY_KEY, compact_history, history_changes
 from quarterhouse.sources.csv_files import (
@@ -17,7 +16,7 @@ from quarterhouse.sources.csv_files import (
     parse_observation_files,
 )
 from quarterhouse.sources.landing import LandingZone
-from quarterhouse.sources.scratch import checkpoint
+from quarterhouse.sources.scratch import cached, checkpoint
 from quarterhouse.sources.warehouse import Warehouse
 
 OBSERVATION_LANDING = "observation_landing"
@@ -36,12 +35,13 @@ def stage_observations(warehouse: Warehouse, new_files: DataFrame | None = None)
     Every record ends up in ``observation_staging``, which is returned, or in
     ``observation_quarantine``.
     """
-    records = parse_observation_files(_land(warehouse, OBSERVATION_LANDING, new_files))
-    staged, _ = run_together(
-        warehouse.spark,
-        partial(warehouse.replace, OBSERVATION_STAGING, good_records(records)),
-        partial(warehouse.replace, OBSERVATION_QUARANTINE, bad_records(records)),
-    )
+    files = _land(warehouse, OBSERVATION_LANDING, new_files)
+    with cached(parse_observation_files(files)) as records:
+        staged, _ = run_together(
+            warehouse.spark,
+            partial(warehouse.replace, OBSERVATION_STAGING, good_records(records)),
+            partial(warehouse.replace, OBSERVATION_QUARANTINE, bad_records(records)),
+        )
     return staged
 
 
@@ -62,13 +62,13 @@ def stage_documents(warehouse: Warehouse, new_files: DataFrame | None = None) ->
             }
         )
     )
-    parsed = parse_documents(files)
-    invalid = parsed.where(F.isnull(DOCUMENT)).drop(DOCUMENT)
-    staged, _ = run_together(
-        warehouse.spark,
-        partial(warehouse.replace, DOCUMENT_FILE_STAGING, with_document_state(parsed).drop("body")),
-        partial(warehouse.replace, DOCUMENT_FILE_QUARANTINE, invalid),
-    )
+    with cached(with_document_state(parse_documents(files))) as parsed:
+        invalid = parsed.where("state = 'invalid'").select(*files.columns)
+        staged, _ = run_together(
+            warehouse.spark,
+            partial(warehouse.replace, DOCUMENT_FILE_STAGING, parsed.drop("body")),
+            partial(warehouse.replace, DOCUMENT_FILE_QUARANTINE, invalid),
+        )
     return staged
 
 

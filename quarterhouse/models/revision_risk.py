@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarterhouse.concurrency import run_together
 from quarterhouse.functions import document_parts as parts
 from quarterhouse.layout import QUARTERLY
-from quarterhouse.operators.history import side_by_side, with_newer_answer
+from quarterhouse.operators.restatements import side_by_side, with_newer_answer
 from quarterhouse.sources.scratch import checkpoint
 
 FOLDS = 5

@@ -138,6 +138,8 @@ def path_census(documents: DataFrame) -> DataFrame:
         nodes = pending.withColumn("kind", F.lit(None).cast("string"))
         for _ in range(_LEVELS_PER_PASS):
             nodes = _open_nodes(nodes)
+        # Walked nodes are counted by path. A pending one has no kind yet, and is kept in a
+        # group of its own, so a list never holds more than one node.
         groups = checkpoint(
             nodes.groupBy("json_path", "kind", "depth", F.expr("if(kind IS NULL, ticker, NULL)"))
             .agg(

@@ -10,12 +10,7 @@ from quarterhouse.functions import document_parts as parts
 from quarterhouse.functions.evaluation import with_computed
 from quarterhouse.functions.numbers import AMOUNT, to_amount
 from quarterhouse.layout import INCOME, QUARTERLY
-from quarterhouse.operators.documents import (
-    by_frequency,
-    figures,
-    latest_figures,
-    parse_documents,
-)
+from quarterhouse.operators.documents import by_frequency, figures, latest_figures, parse_documents
 from quarterhouse.operators.skew import ranked
 
 PANEL_METRICS = (

@@ -1,123 +1,19 @@
-"""What was known when: restatements, spans of values, and the state at past moments.
+"""What was held at past moments: at the start of each night, and at the end of each month.
 
 A ticker may have any number of versions. They are reduced to one per night or month before a
-window sees them, or, where every version matters, cut into segments.
+window sees them.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from quarterhouse.functions import document_parts as parts
-from quarterhouse.functions.evaluation import with_computed
-from quarterhouse.functions.numbers import to_amount
 from quarterhouse.functions.periods import month_of, night_of
-from quarterhouse.layout import FREQUENCIES, INCOME, QUARTERLY
 from quarterhouse.operators import versions
-from quarterhouse.operators.documents import (
-    by_frequency,
-    frequency_parts,
-    latest_figures,
-    parse_documents,
-    with_latest_quarter,
-)
+from quarterhouse.operators.documents import latest_figures, with_latest_quarter
 from quarterhouse.operators.freshness import is_due
 from quarterhouse.operators.observations import published_by_night
-from quarterhouse.operators.skew import SEGMENT, at_segment_edges, in_segments
 from quarterhouse.operators.versions import VERSION_ORDER
 
-_FIGURE = ("ticker", "period", "metric")
-
-
-def with_newer_answer(stored: DataFrame, responses: DataFrame) -> DataFrame:
-    """The stored documents that a valid answer has followed, with the newest as ``answer``."""
-    parsed = parse_documents(versions.answers(responses), read_figures=False)
-    valid = parsed.where(F.isnotnull(parts.DOCUMENT)).drop(parts.DOCUMENT)
-    newest = versions.newest(valid).select(
-        "ticker", F.struct(*VERSION_ORDER, "body").alias("answer")
-    )
-    return stored.join(newest, "ticker").where("answer.fetched_at >= fetched_at")
-
-
-def restated_values(stored: DataFrame, responses: DataFrame) -> DataFrame:
-    """The stored numbers that the ticker's newest valid answer gives differently."""
-    changed = with_newer_answer(stored, responses).where("body != answer.body")
-    metrics = (
-        side_by_side(changed, flags=parts.flags, sections=parts.sections)
-        .selectExpr("*", "explode(old.sections) AS (section, metrics)")
-        .selectExpr("*", "explode(metrics) AS (metric, old_series)")
-    )
-    return (
-        with_computed(metrics, new_series=F.expr("new.sections[section][metric]"))
-        .selectExpr("*", "inline(shared_rows)")
-        .where("get(old_series, old_idx) != get(new_series, new_idx)")
-        .select(
-            "ticker",
-            "old.frequency",
-            "section",
-            "metric",
-            "period",
-            to_amount(F.get("old_series", "old_idx")).alias("old_amount"),
-            to_amount(F.get("new_series", "new_idx")).alias("new_amount"),
-            F.get("old.flags", "old_idx").alias("old_preliminary"),
-            "response_id",
-        )
-        .where("old_amount != new_amount")
-    )
-
-
-def side_by_side(
-    answered: DataFrame, frequencies: Sequence[str] = FREQUENCIES, **wanted: Callable[[str], Column]
-) -> DataFrame:
-    """Per frequency, the ``wanted`` parts of a document and its answer, as ``old`` and ``new``.
-
-    ``shared_rows`` gives each period's position in both, so cells are matched without a join.
-    """
-    found = frequency_parts(frequencies, dated=parts.dated_rows, **wanted)
-    old = with_computed(parse_documents(answered), old=found).selectExpr(
-        "ticker", "old", "fetched_at AS stored_at", "answer.*"
-    )
-    both = with_computed(parse_documents(old), new=found).selectExpr(
-        "ticker", "stored_at", *VERSION_ORDER, "inline(arrays_zip(old, new))"
-    )
-    shared_rows = """
-        transform(array_intersect(map_keys(old.dated), map_keys(new.dated)), period ->
-            struct(period, old.dated[period] AS old_idx, new.dated[period] AS new_idx))
-    """
-    return with_computed(both, shared_rows=F.expr(shared_rows))
-
-
-def value_history(stored: DataFrame, responses: DataFrame, section: str = INCOME) -> DataFrame:
-    """Every value that each quarterly figure has had, with the span in which it was known.
-
-    Runs of equal values are found within segments of each ticker's versions. The few tickers
-    that span segments then have their runs stitched together.
-    """
-    found = by_frequency(
-        parse_documents(versions.all_versions(stored, responses)),
-        [QUARTERLY],
-        dated=parts.dated_rows,
-        metrics=partial(parts.section, name=section),
-    )
-    # Shuffled once before it is sampled for ranges, so that documents are not parsed twice.
-    distinct = found.drop("frequency").dropDuplicates(["ticker", *VERSION_ORDER])
-    segments = in_segments(distinct, "ticker", *VERSION_ORDER)
-    stitches = _stitches(_runs(at_segment_edges(segments, "ticker")))
-    return (
-        _runs(segments)
-        .join(stitches, [*_FIGURE, SEGMENT], "left")
-        .where("run > 1 OR continued IS NOT TRUE")
-        .selectExpr(
-            *_FIGURE,
-            "int(run + coalesce(runs_before, 0)) AS revision",
-            "amount",
-            "valid_from",
-            "coalesce(valid_to, next_start) AS valid_to",
-        )
-    )
-
 
 def statements_as_of(stored: DataFrame, responses: DataFrame) -> DataFrame:
     """Each ticker's latest quarter as it was known at the end of each month that had a call."""
@@ -202,7 +98,7 @@ def _version() -> Column:
     return F.struct(*VERSION_ORDER, "held")
 
 
-def _ticker_timeline(time: str) -> Window:
+def _ticker_timeline(time: str) -> WindowSpec:
     return Window.partitionBy("ticker").orderBy(time)
 
 
@@ -220,52 +116,3 @@ def _with_newest_version(nights: DataFrame, documents: DataFrame, known_from: Co
         .where("scraped")
         .drop("scraped")
     )
-
-
-def _runs(segments: DataFrame) -> DataFrame:
-    """The runs of equal numbers of each figure within each segment, numbered from 1."""
-    cells = segments.selectExpr("*", "explode(metrics) AS (metric, series)").selectExpr(
-        "*", "explode(dated) AS (period, idx)"
-    )
-    in_order = Window.partitionBy(*_FIGURE, SEGMENT).orderBy(*VERSION_ORDER)
-    return (
-        with_computed(cells, amount=to_amount(F.get("series", "idx")))
-        .where("amount IS NOT NULL")
-        .withColumn("previous", F.lag("amount").over(in_order))
-        .where("NOT amount <=> previous")
-        .select(
-            *_FIGURE,
-            SEGMENT,
-            "amount",
-            F.row_number().over(in_order).alias("run"),
-            F.col("fetched_at").alias("valid_from"),
-            F.lead("fetched_at").over(in_order).alias("valid_to"),
-        )
-    )
-
-
-def _stitches(runs: DataFrame) -> DataFrame:
-    """How a figure's runs in one segment tie in with those in its other segments.
-
-    ``continued`` says that the first run carries on the last of the segment before,
-    ``runs_before`` is what to add to the run numbers, and ``next_start`` ends the last run.
-    """
-    in_order = Window.partitionBy(*_FIGURE).orderBy(SEGMENT)
-    later = Window.partitionBy(*_FIGURE).orderBy(F.desc(SEGMENT))
-    summaries = runs.groupBy(*_FIGURE, SEGMENT).agg(
-        F.expr("count(*) AS runs"),
-        F.expr("min_by(amount, run) AS first_amount"),
-        F.expr("max_by(amount, run) AS last_amount"),
-        F.expr("min(valid_from) AS first_start"),
-        F.expr("min(valid_from) FILTER (WHERE run > 1) AS second_start"),
-    )
-    continued = F.equal_null("first_amount", F.lag("last_amount").over(in_order))
-    new_runs = F.expr("runs - int(continued)")
-    new_start = F.expr("if(continued, second_start, first_start)")
-    return summaries.withColumn("continued", continued).select(
-        *_FIGURE,
-        SEGMENT,
-        "continued",
-        (F.sum(new_runs).over(in_order) - F.col("runs")).alias("runs_before"),
-        F.min(new_start).over(later.rowsBetween(Window.unboundedPreceding, -1)).alias("next_start"),
-    )

@@ -1,5 +1,6 @@
 """Ready-to-run queries: functions of a session and a data folder that return a DataFrame.
 
-Those that write take a ``warehouse`` as well. Without one they run in a new, empty warehouse in
-the cluster's shared folder.
+Most take a ``warehouse`` as well. They write their tables there, and read the documents from its
+store once it has one. Without a warehouse they read ``stored_documents``, and write to a new,
+empty one in the cluster's shared folder.
 """

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterhouse.operators import companies, fundamentals, history, profiles
+from quarterhouse.operators import companies, fundamentals, history, profiles, restatements
+from quarterhouse.operators.value_history import value_history
+from quarterhouse.plans.reading import read_documents
 from quarterhouse.sources.inputs import API_RESPONSES, STORED_DOCUMENTS, TICKER_LIST
 from quarterhouse.sources.warehouse import Warehouse
 
@@ -12,47 +14,63 @@ def quarterly_panel(
 ) -> DataFrame:
     """Write one typed row per ticker and quarter, with the key figures of all six sections."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    panel = fundamentals.quarterly_panel(STORED_DOCUMENTS.read_for_parsing(spark, data_dir))
+    panel = fundamentals.quarterly_panel(read_documents(spark, data_dir, warehouse))
     return warehouse.replace("quarterly_panel", panel)
 
 
-def latest_fundamentals(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_fundamentals(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each watched ticker's last known revenue, assets and market value."""
     return fundamentals.latest_fundamentals(
-        TICKER_LIST.read(spark, data_dir), STORED_DOCUMENTS.read_for_parsing(spark, data_dir)
+        TICKER_LIST.read(spark, data_dir), read_documents(spark, data_dir, warehouse)
     )
 
 
-def trailing_twelve_months(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_twelve_months(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Revenue, net income and free cash flow over the year that ends at each quarter."""
-    return fundamentals.trailing_twelve_months(STORED_DOCUMENTS.read_for_parsing(spark, data_dir))
+    return fundamentals.trailing_twelve_months(read_documents(spark, data_dir, warehouse))
 
 
-def year_over_year_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_over_year_growth(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Every income statement figure against the same period a year earlier."""
-    return fundamentals.year_over_year_growth(STORED_DOCUMENTS.read_for_parsing(spark, data_dir))
+    return fundamentals.year_over_year_growth(read_documents(spark, data_dir, warehouse))
 
 
-def sector_value_screen(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_value_screen(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The ten cheapest stocks of each sector by their latest price-earnings ratio."""
     return fundamentals.sector_value_screen(
-        TICKER_LIST.read(spark, data_dir), STORED_DOCUMENTS.read_for_parsing(spark, data_dir)
+        TICKER_LIST.read(spark, data_dir), read_documents(spark, data_dir, warehouse)
     )
 
 
-def approx_metric_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_metric_quantiles(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The spread of every quarterly metric across tickers, as benchmarks and plausible limits."""
-    return profiles.metric_quantiles(STORED_DOCUMENTS.read_for_parsing(spark, data_dir))
+    return profiles.metric_quantiles(read_documents(spark, data_dir, warehouse))
 
 
-def same_company_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def same_company_groups(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Groups of tickers with the same company's statements, which one call could serve."""
-    return companies.same_company_groups(STORED_DOCUMENTS.read_for_parsing(spark, data_dir))
+    return companies.same_company_groups(read_documents(spark, data_dir, warehouse))
 
 
-def restated_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def restated_values(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Held figures that a newer answer has changed, which the work list cannot notice."""
-    return history.restated_values(*_versions(spark, data_dir))
+    return restatements.restated_values(
+        read_documents(spark, data_dir, warehouse), API_RESPONSES.read_for_parsing(spark, data_dir)
+    )
 
 
 def statement_value_history(
@@ -60,7 +78,7 @@ def statement_value_history(
 ) -> DataFrame:
     """Write every value that each quarterly income figure has had, and when it was valid."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    spans = history.value_history(*_versions(spark, data_dir))
+    spans = value_history(*_versions(spark, data_dir))
     return warehouse.replace("statement_value_history", spans)
 
 

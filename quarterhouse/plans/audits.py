@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarterhouse.jobs.statements import check_load
 from quarterhouse.operators import audits, profiles, reconciliation
-from quarterhouse.sources.inputs import API_RESPONSES, OBSERVATIONS, STORED_DOCUMENTS
+from quarterhouse.plans.reading import read_documents
+from quarterhouse.sources.inputs import API_RESPONSES, OBSERVATIONS
 from quarterhouse.sources.warehouse import Warehouse
 
 
@@ -15,18 +16,22 @@ def strict_load_check(
 
     With ``strict``, fail if there is any.
     """
-    stored = STORED_DOCUMENTS.read_for_parsing(spark, data_dir)
+    stored = read_documents(spark, data_dir, warehouse)
     return check_load(warehouse or Warehouse.scratch(spark), stored, strict)
 
 
-def series_alignment_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_alignment_audit(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Series that are shorter or longer than their labels, which flattening pads or cuts."""
-    return audits.misaligned_series(STORED_DOCUMENTS.read_for_parsing(spark, data_dir))
+    return audits.misaligned_series(read_documents(spark, data_dir, warehouse))
 
 
-def metric_fill_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_fill_profile(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Per statement column: its numbers, placeholders, other texts and nulls, and its range."""
-    return profiles.fill_profile(STORED_DOCUMENTS.read_for_parsing(spark, data_dir))
+    return profiles.fill_profile(read_documents(spark, data_dir, warehouse))
 
 
 def metric_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,34 +39,45 @@ def metric_key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.key_drift(API_RESPONSES.read_for_parsing(spark, data_dir))
 
 
-def document_path_census(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_path_census(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Every JSON path in the store at any depth, including content that no table loads."""
-    return audits.path_census(STORED_DOCUMENTS.read_for_parsing(spark, data_dir))
+    return audits.path_census(read_documents(spark, data_dir, warehouse))
 
 
-def annual_quarterly_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def annual_quarterly_reconciliation(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Annual revenue, income and cash flow against the sums of their four quarters."""
-    stored = STORED_DOCUMENTS.read_for_parsing(spark, data_dir)
-    return reconciliation.annual_against_quarters(stored)
+    return reconciliation.annual_against_quarters(read_documents(spark, data_dir, warehouse))
 
 
-def balance_sheet_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def balance_sheet_check(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Balance sheets whose assets differ from liabilities plus equity."""
-    return reconciliation.unbalanced_sheets(STORED_DOCUMENTS.read_for_parsing(spark, data_dir))
+    return reconciliation.unbalanced_sheets(read_documents(spark, data_dir, warehouse))
 
 
-def shares_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def shares_reconciliation(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Scraped share counts against stored ones, which reveals splits that call for a reload."""
     return reconciliation.shares_against_pages(
-        OBSERVATIONS.read(spark, data_dir), STORED_DOCUMENTS.read_for_parsing(spark, data_dir)
+        OBSERVATIONS.read(spark, data_dir), read_documents(spark, data_dir, warehouse)
     )
 
 
-def share_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+def share_splits(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Tickers whose shares have split since their document was stored, with the factor."""
-    return reconciliation.share_splits(shares_reconciliation(spark, data_dir))
+    return reconciliation.share_splits(shares_reconciliation(spark, data_dir, warehouse))
 
 
-def missing_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
+def missing_quarters(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Gaps inside each ticker's history, which comparing the newest periods cannot see."""
-    return reconciliation.missing_quarters(STORED_DOCUMENTS.read_for_parsing(spark, data_dir))
+    return reconciliation.missing_quarters(read_documents(spark, data_dir, warehouse))

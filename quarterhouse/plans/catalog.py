@@ -36,13 +36,13 @@ GROUPS = (
 
 
 def queries_in(group: ModuleType) -> dict[str, Callable[..., DataFrame]]:
-    """A module's public functions that take a data folder."""
+    """The public functions that a module defines."""
     return {
         name: function
         for name, function in vars(group).items()
         if inspect.isfunction(function)
+        and function.__module__ == group.__name__
         and not name.startswith("_")
-        and "data_dir" in inspect.signature(function).parameters
     }
 
 

@@ -9,7 +9,7 @@ from quarterhouse.jobs.statements import Tables
 from quarterhouse.layout import ANNUAL, INCOME, QUARTERLY_INCOME, Statement
 from quarterhouse.operators.freshness import held_in_table, is_due
 from quarterhouse.operators.statements import ticker_summary
-from quarterhouse.plans.scraping import read_crawl
+from quarterhouse.plans.reading import read_crawl
 from quarterhouse.sources.inputs import API_RESPONSES, STORED_DOCUMENTS, TICKER_LIST
 from quarterhouse.sources.warehouse import Warehouse
 

@@ -8,7 +8,9 @@ from quarterhouse.models.publication_lag import predict_lags
 from quarterhouse.models.revenue_forecast import forecast_revenue
 from quarterhouse.models.revision_risk import score_revisions
 from quarterhouse.operators.observations import publication_lag
+from quarterhouse.plans.reading import read_documents
 from quarterhouse.sources.inputs import API_RESPONSES, OBSERVATIONS, STORED_DOCUMENTS, TICKER_LIST
+from quarterhouse.sources.warehouse import Warehouse
 
 
 def predict_publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,9 +19,11 @@ def predict_publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_lags(lags, TICKER_LIST.read(spark, data_dir))
 
 
-def forecast_quarterly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_quarterly_revenue(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Forecast each ticker's latest quarterly revenue from the quarters before it."""
-    return forecast_revenue(STORED_DOCUMENTS.read_for_parsing(spark, data_dir))
+    return forecast_revenue(read_documents(spark, data_dir, warehouse))
 
 
 def predict_revised_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,11 +34,15 @@ def predict_revised_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def cluster_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_peer_groups(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Eight peer groups of companies, by margin, debt load and asset turnover."""
-    return cluster_peers(STORED_DOCUMENTS.read_for_parsing(spark, data_dir))
+    return cluster_peers(read_documents(spark, data_dir, warehouse))
 
 
-def flag_suspect_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_suspect_figures(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Figures that look like unit slips, and series that look shifted by a period."""
-    return suspect_figures.flag_suspect_figures(STORED_DOCUMENTS.read_for_parsing(spark, data_dir))
+    return suspect_figures.flag_suspect_figures(read_documents(spark, data_dir, warehouse))

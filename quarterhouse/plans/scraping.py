@@ -9,18 +9,13 @@ from quarterhouse.jobs.nightly import OBSERVATION_FOLDER
 from quarterhouse.layout import ANNUAL
 from quarterhouse.operators import pages, scrape
 from quarterhouse.operators.irregular_pages import recover_series
+from quarterhouse.plans.reading import read_crawl
 from quarterhouse.settings import SCRAPER_WORKERS
 from quarterhouse.sources.csv_files import write_ticker_csv
-from quarterhouse.sources.inputs import OBSERVATION_FILES, REPAIR_RULES, TICKER_LIST, TICKER_PAGES
+from quarterhouse.sources.inputs import OBSERVATION_FILES, TICKER_LIST, TICKER_PAGES
 from quarterhouse.sources.warehouse import Warehouse
 
 
-def read_crawl(spark: SparkSession, folder: str) -> tuple[DataFrame, list[pages.RepairRule]]:
-    """The crawled pages, and the rules that mend them."""
-    rules = pages.collect_rules(REPAIR_RULES.read(spark, folder))
-    return TICKER_PAGES.read_for_parsing(spark, folder), rules
-
-
 def ticker_chunks(spark: SparkSession, data_dir: str, workers: int = SCRAPER_WORKERS) -> DataFrame:
     """The watch list in contiguous chunks, one for each of the scraper's workers."""
     return scrape.assign_chunks(TICKER_LIST.read(spark, data_dir), workers)

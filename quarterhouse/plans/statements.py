@@ -6,20 +6,24 @@ from quarterhouse import layout
 from quarterhouse.jobs import statements as job
 from quarterhouse.layout import QUARTERLY_INCOME, Statement
 from quarterhouse.operators import documents, statements
-from quarterhouse.operators.documents import parse_documents
 from quarterhouse.operators.versions import newest_files
-from quarterhouse.sources.inputs import DOCUMENT_FILES, STORED_DOCUMENTS
+from quarterhouse.plans.reading import read_documents, read_parsed
+from quarterhouse.sources.inputs import DOCUMENT_FILES
 from quarterhouse.sources.warehouse import Warehouse
 
 
-def discover_metric_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def discover_metric_keys(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The metric keys of every section: the columns that the statement tables will have."""
-    return statements.discover_metric_keys(STORED_DOCUMENTS.read_for_parsing(spark, data_dir))
+    return statements.discover_metric_keys(read_documents(spark, data_dir, warehouse))
 
 
-def period_axis(spark: SparkSession, data_dir: str) -> DataFrame:
+def period_axis(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each document's period labels paired with its preliminary flags: the tables' rows."""
-    return documents.period_axis(STORED_DOCUMENTS.read_for_parsing(spark, data_dir))
+    return documents.period_axis(read_documents(spark, data_dir, warehouse))
 
 
 def statement_facts(
@@ -27,7 +31,7 @@ def statement_facts(
 ) -> DataFrame:
     """Write all cells as one long, typed table whose schema never changes."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    facts = documents.statement_facts(STORED_DOCUMENTS.read_for_parsing(spark, data_dir))
+    facts = documents.statement_facts(read_documents(spark, data_dir, warehouse))
     return warehouse.replace("statement_facts", facts)
 
 
@@ -36,7 +40,7 @@ def segment_facts(
 ) -> DataFrame:
     """Write the figures per business segment, which are paid for but in none of the tables."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    facts = documents.segment_facts(STORED_DOCUMENTS.read_for_parsing(spark, data_dir))
+    facts = documents.segment_facts(read_documents(spark, data_dir, warehouse))
     return warehouse.replace("segment_facts", facts)
 
 
@@ -44,7 +48,8 @@ def build_statement_tables(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Rebuild all twelve statement tables, and summarise each of their metric columns."""
-    tables = job.build_tables(warehouse or Warehouse.scratch(spark), _parsed(spark, data_dir))
+    warehouse = warehouse or Warehouse.scratch(spark)
+    tables = job.build_tables(warehouse, read_parsed(spark, data_dir, warehouse))
     return statements.column_summary(tables)
 
 
@@ -52,7 +57,7 @@ def build_with_sampled_schema(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Build the tables with one document's keys as columns, and count the cells that this loses."""
-    stored = STORED_DOCUMENTS.read_for_parsing(spark, data_dir)
+    stored = read_documents(spark, data_dir, warehouse)
     return job.build_from_sample(warehouse or Warehouse.scratch(spark), stored)
 
 
@@ -61,7 +66,7 @@ def incremental_statement_load(
 ) -> DataFrame:
     """Load newly landed files into the twelve tables, and show the quarterly income cells."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    job.build_missing_tables(warehouse, _parsed(spark, data_dir))
+    job.build_missing_tables(warehouse, read_parsed(spark, data_dir, warehouse))
     batch = newest_files(DOCUMENT_FILES.read(spark, data_dir))
     tables = job.load_files(warehouse, batch)
     return statements.table_cells(tables[QUARTERLY_INCOME], reloaded=batch)
@@ -151,13 +156,9 @@ def quarterly_valuation_ratios(
     return _rebuild(spark, data_dir, warehouse, Statement(layout.QUARTERLY, layout.RATIOS))
 
 
-def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_documents(STORED_DOCUMENTS.read_for_parsing(spark, data_dir))
-
-
 def _rebuild(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None, statement: Statement
 ) -> DataFrame:
     warehouse = warehouse or Warehouse.scratch(spark)
-    tables = job.build_tables(warehouse, _parsed(spark, data_dir), [statement])
+    tables = job.build_tables(warehouse, read_parsed(spark, data_dir, warehouse), [statement])
     return statements.select_metrics(tables[statement], layout.USUAL_METRICS[statement.section])

@@ -8,16 +8,11 @@ from quarterhouse.functions import numbers, periods
 from quarterhouse.functions.document_parts import DOCUMENT
 from quarterhouse.functions.variants import member
 from quarterhouse.layout import FLAGS, INCOME, LABELS, QUARTERLY, ROOT, Statement
-from quarterhouse.operators import freshness, pages, statements, versions
+from quarterhouse.operators import pages, statements, versions
 from quarterhouse.operators.documents import flatten_array, flatten_object, parse_documents
-from quarterhouse.plans.scraping import read_crawl
+from quarterhouse.plans.reading import read_crawl, read_parsed, read_work_list
 from quarterhouse.sources.csv_files import ObservationFolder, parse_observation_files
-from quarterhouse.sources.inputs import (
-    API_RESPONSES,
-    OBSERVATION_FILES,
-    OBSERVATIONS,
-    STORED_DOCUMENTS,
-)
+from quarterhouse.sources.inputs import API_RESPONSES, OBSERVATION_FILES, OBSERVATIONS
 from quarterhouse.sources.warehouse import Warehouse
 
 
@@ -54,22 +49,27 @@ def parse_month_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.withColumn("period", periods.parse_month_label("date_label"))
 
 
-def parse_fiscal_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_fiscal_period(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each quarterly label in the documents, how often, and the period that it is read as."""
-    labels = lateral_flatten_array(spark, data_dir).groupBy("text").count()
+    labels = lateral_flatten_array(spark, data_dir, warehouse).groupBy("text").count()
     return labels.withColumn("period", periods.parse_fiscal_period("text"))
 
 
-def cast_preliminary_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+def cast_preliminary_flag(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Each quarterly flag in the documents, how often, and the integer that it is read as."""
-    flags = lateral_flatten_array(spark, data_dir, (ROOT, QUARTERLY, FLAGS)).groupBy("text").count()
-    return flags.withColumn("preliminary", numbers.to_flag("text"))
+    flags = lateral_flatten_array(spark, data_dir, warehouse, (ROOT, QUARTERLY, FLAGS))
+    return flags.groupBy("text").count().withColumn("preliminary", numbers.to_flag("text"))
 
 
-def lookup_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_documents(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The answer that a fetch would take for each work-list ticker, without touching the store."""
-    held = freshness.held_in_documents(STORED_DOCUMENTS.read_for_parsing(spark, data_dir))
-    listed = freshness.work_list(OBSERVATIONS.read(spark, data_dir), held)
+    listed = read_work_list(spark, data_dir, warehouse)
     return versions.newest_answers(API_RESPONSES.read(spark, data_dir), listed)
 
 
@@ -84,25 +84,32 @@ def json_path_extract(
 
 
 def lateral_flatten_array(
-    spark: SparkSession, data_dir: str, path: Sequence[str] = (ROOT, QUARTERLY, LABELS)
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    path: Sequence[str] = (ROOT, QUARTERLY, LABELS),
 ) -> DataFrame:
     """The elements of an array of each stored document; by default all quarterly labels."""
-    return flatten_array(_parsed(spark, data_dir), *path)
+    return flatten_array(read_parsed(spark, data_dir, warehouse), *path)
 
 
 def lateral_flatten_object(
-    spark: SparkSession, data_dir: str, path: Sequence[str] = (ROOT, QUARTERLY, INCOME)
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    path: Sequence[str] = (ROOT, QUARTERLY, INCOME),
 ) -> DataFrame:
     """The elements of all arrays in an object, also those that the tables cut off."""
-    return flatten_array(flatten_object(_parsed(spark, data_dir), *path))
+    return flatten_array(flatten_object(read_parsed(spark, data_dir, warehouse), *path))
 
 
 def flatten_statement(
-    spark: SparkSession, data_dir: str, frequency: str = QUARTERLY, section: str = INCOME
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    frequency: str = QUARTERLY,
+    section: str = INCOME,
 ) -> DataFrame:
     """A statement table with all its discovered columns, without writing it."""
-    return statements.statement_table(_parsed(spark, data_dir), Statement(frequency, section))
-
-
-def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_documents(STORED_DOCUMENTS.read_for_parsing(spark, data_dir).drop("fetched_at"))
+    parsed = read_parsed(spark, data_dir, warehouse)
+    return statements.statement_table(parsed, Statement(frequency, section))

@@ -7,6 +7,7 @@ from quarterhouse.layout import QUARTERLY_INCOME
 from quarterhouse.operators.freshness import held_in_documents
 from quarterhouse.operators.pages import collect_rules
 from quarterhouse.operators.statements import select_metrics
+from quarterhouse.plans.reading import read_documents
 from quarterhouse.sources.inputs import (
     API_RESPONSES,
     OBSERVATIONS,
@@ -36,7 +37,7 @@ def stream_work_list(
 ) -> DataFrame:
     """Keep the work list current as observations arrive, with since when each ticker is due."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    held = held_in_documents(STORED_DOCUMENTS.read_for_parsing(spark, data_dir))
+    held = held_in_documents(read_documents(spark, data_dir, warehouse))
     observations = OBSERVATIONS.stream(spark, data_dir)
     loading.start_work_list(warehouse, observations, held, every=every).awaitTermination()
     return warehouse.read(loading.DUE_TICKERS)

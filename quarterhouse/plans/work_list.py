@@ -6,7 +6,7 @@ from quarterhouse.jobs.nightly import held_periods
 from quarterhouse.jobs.statements import build_missing_tables
 from quarterhouse.layout import QUARTERLY_INCOME
 from quarterhouse.operators import allowance, companies, freshness, history
-from quarterhouse.operators.documents import parse_documents
+from quarterhouse.plans.reading import read_documents, read_parsed, read_work_list
 from quarterhouse.settings import MONTHLY_ALLOWANCE
 from quarterhouse.sources.inputs import API_RESPONSES, OBSERVATIONS, STORED_DOCUMENTS
 from quarterhouse.sources.warehouse import Warehouse
@@ -20,20 +20,24 @@ def tickers_needing_load(
     Held periods come from the quarterly income statement, which is built first if it is missing.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    parsed = parse_documents(STORED_DOCUMENTS.read_for_parsing(spark, data_dir))
-    build_missing_tables(warehouse, parsed, [QUARTERLY_INCOME])
+    build_missing_tables(warehouse, read_parsed(spark, data_dir, warehouse), [QUARTERLY_INCOME])
     listed = freshness.work_list(OBSERVATIONS.read(spark, data_dir), held_periods(warehouse))
     return listed.select("ticker")
 
 
-def latest_held_period(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_held_period(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The newest period and the number of rows that each ticker has in the quarterly tables."""
-    return freshness.quarterly_holdings(STORED_DOCUMENTS.read_for_parsing(spark, data_dir))
+    return freshness.quarterly_holdings(read_documents(spark, data_dir, warehouse))
 
 
-def freshness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def freshness_report(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Published against held periods for every known ticker, with how far behind it is."""
-    return freshness.freshness_report(OBSERVATIONS.read(spark, data_dir), _held(spark, data_dir))
+    held = freshness.held_in_documents(read_documents(spark, data_dir, warehouse))
+    return freshness.freshness_report(OBSERVATIONS.read(spark, data_dir), held)
 
 
 def freshness_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,19 +49,23 @@ def freshness_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stuck_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
+def stuck_tickers(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Tickers that stay on the work list after their fetch, and why."""
     return freshness.stuck_tickers(
         OBSERVATIONS.read(spark, data_dir),
-        STORED_DOCUMENTS.read_for_parsing(spark, data_dir),
+        read_documents(spark, data_dir, warehouse),
         API_RESPONSES.read(spark, data_dir),
     )
 
 
-def preliminary_reload_list(spark: SparkSession, data_dir: str) -> DataFrame:
+def preliminary_reload_list(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Tickers that hold preliminary figures which the work list would never reload."""
     return freshness.preliminary_reloads(
-        OBSERVATIONS.read(spark, data_dir), STORED_DOCUMENTS.read_for_parsing(spark, data_dir)
+        OBSERVATIONS.read(spark, data_dir), read_documents(spark, data_dir, warehouse)
     )
 
 
@@ -66,29 +74,39 @@ def api_request_plan(
 ) -> DataFrame:
     """Write the fetcher's plan: an address without the API key, and a destination, per ticker."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    plan = allowance.request_plan(_listed(spark, data_dir), STORED_DOCUMENTS.read(spark, data_dir))
+    listed = read_work_list(spark, data_dir, warehouse)
+    plan = allowance.request_plan(listed, read_documents(spark, data_dir, warehouse))
     return warehouse.replace("api_request_plan", plan)
 
 
 def budgeted_work_list(
-    spark: SparkSession, data_dir: str, calls: int = MONTHLY_ALLOWANCE
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    calls: int = MONTHLY_ALLOWANCE,
 ) -> DataFrame:
     """As much of the work list as one month's allowance pays for, most urgent first."""
-    return allowance.most_urgent(_listed(spark, data_dir), calls)
+    return allowance.most_urgent(read_work_list(spark, data_dir, warehouse), calls)
 
 
 def backlog_schedule(
-    spark: SparkSession, data_dir: str, calls: int = MONTHLY_ALLOWANCE
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    calls: int = MONTHLY_ALLOWANCE,
 ) -> DataFrame:
     """The whole work list spread over the coming nights, within each month's allowance."""
     first_night = allowance.next_night(OBSERVATIONS.read(spark, data_dir))
-    return allowance.backlog_schedule(_listed(spark, data_dir), first_night, calls)
+    listed = read_work_list(spark, data_dir, warehouse)
+    return allowance.backlog_schedule(listed, first_night, calls)
 
 
-def shared_call_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The work list with one call per company, and the ticker whose answer serves each other."""
-    groups = companies.same_company_groups(STORED_DOCUMENTS.read_for_parsing(spark, data_dir))
-    return companies.share_calls(_listed(spark, data_dir), groups)
+def shared_call_plan(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """The work list with one call per company: for each ticker, whose answer serves it."""
+    groups = companies.same_company_groups(read_documents(spark, data_dir, warehouse))
+    return companies.share_calls(read_work_list(spark, data_dir, warehouse), groups)
 
 
 def api_quota_usage(
@@ -104,11 +122,3 @@ def api_call_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         API_RESPONSES.read_for_parsing(spark, data_dir),
         STORED_DOCUMENTS.read_for_parsing(spark, data_dir),
     )
-
-
-def _held(spark: SparkSession, data_dir: str) -> DataFrame:
-    return freshness.held_in_documents(STORED_DOCUMENTS.read_for_parsing(spark, data_dir))
-
-
-def _listed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return freshness.work_list(OBSERVATIONS.read(spark, data_dir), _held(spark, data_dir))

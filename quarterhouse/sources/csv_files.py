@@ -21,10 +21,13 @@ _OBSERVATION_DIALECT = {
 }
 # A file whose values may hold line breaks is read by one task, so files are kept this small.
 _ROWS_PER_FILE = 1_000_000
+# Lines are dealt out in blocks, so that one very long file is parsed by many tasks.
+_LINES_PER_BLOCK = 10_000
 
 _RUN = "run_"
 _COMPLETE = "_complete"
 
+# A field is quoted, with inner quotes doubled, or else runs to the next comma.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 _TIME = (
     r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} "
@@ -105,6 +108,7 @@ def parse_observation_files(files: DataFrame) -> DataFrame:
         files.where(is_observation_file("file_path"))
         .select(*kept, F.posexplode(F.split("body", r"\r?\n")).alias("line_idx", "line"))
         .where("line_idx > 0 AND line != ''")
+        .repartition("file_path", F.expr(f"line_idx DIV {_LINES_PER_BLOCK}"))
     )
     fields = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(f"({_FIELD}),"))
     values = F.struct(*[_unquoted(f"get(fields, {place})") for place in range(4)])

@@ -39,7 +39,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Hold a micro-batch's rows for several uses. Joins with them then know their true size."""
+    """Hold newly arrived rows for several uses. Joins with them then know their true size."""
     rows.persist().count()
     try:
         yield rows

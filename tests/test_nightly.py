@@ -6,6 +6,7 @@ from quarterhouse.jobs import nightly, scrape, statements, store
 from quarterhouse.layout import QUARTERLY_INCOME, STATEMENTS
 from quarterhouse.operators.versions import newest_files
 from quarterhouse.plans.documents import catch_up_missed_nights
+from quarterhouse.plans.work_list import latest_held_period
 from quarterhouse.sources.inputs import (
     API_RESPONSES,
     DOCUMENT_FILES,
@@ -112,6 +113,12 @@ def test_loaded_files_reach_the_store_so_that_a_rebuild_keeps_them(spark, wareho
     assert dict(rows_of(store.read_store(warehouse), "ticker", "body")) == {"A": NEW, "B": OLD}
 
 
+def test_queries_read_the_warehouses_store_once_it_has_one(spark, warehouse, awkward_dir):
+    assert latest_held_period(spark, awkward_dir, warehouse).count() > 1
+    store.merge_answers(warehouse, answers(spark, ("A", 200, NEW)))
+    assert rows_of(latest_held_period(spark, awkward_dir, warehouse), "ticker") == [("A",)]
+
+
 def test_the_guard_keeps_good_statements_and_quarantines_the_rest(spark, warehouse):
     store.seed_store(warehouse, stored(spark, {"GOOD": OLD, "BAD": "{}"}, fetched="2024-03-01"))
     responses = answers(spark, ("GOOD", 200, "{"), ("BAD", 200, OLD), ("BAD", 200, "{}"))
