@@ -30,9 +30,11 @@ def forecast_revenue(documents: DataFrame) -> DataFrame:
     part of a surprise is undone in the following quarter.
     """
     assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
-    examples = assembler.transform(checkpoint(_examples(documents)))
-    training = examples.where("NOT held_out AND step IS NOT NULL")
-    held_out = examples.where("held_out")
+    examples = checkpoint(_examples(documents))
+    # A company that is listed under many tickers counts once.
+    known = examples.where("NOT held_out AND step IS NOT NULL").drop("ticker").distinct()
+    training = assembler.transform(checkpoint(known))
+    held_out = assembler.transform(examples.where("held_out"))
     if training.isEmpty():
         scored = held_out.withColumn("prediction", F.lit(0.0))
     else:

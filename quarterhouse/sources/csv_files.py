@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from quarterhouse import settings
 from quarterhouse.functions.addresses import base_name, is_observation_file
@@ -25,6 +26,7 @@ _ROWS_PER_FILE = 1_000_000
 _LINES_PER_BLOCK = 10_000
 
 _RUN = "run_"
+# Written last, and holds the name of the run's metric.
 _COMPLETE = "_complete"
 
 # A field is quoted, with inner quotes doubled, or else runs to the next comma.
@@ -74,26 +76,33 @@ class ObservationFolder:
         run = self._folder / f"{_RUN}{max(self._folder.numbered_children(_RUN), default=0) + 1}"
         (
             observations.select(*OBSERVATION_COLUMNS)
-            .toDF("Ticker", "Date", metric, "LoadDate")
+            .toDF(*_header(metric))
             .write.options(**_OBSERVATION_DIALECT, maxRecordsPerFile=_ROWS_PER_FILE)
             .option("mapreduce.output.basename", settings.OBSERVATION_FILE_PREFIX)
             .csv(str(run))
         )
-        (run / _COMPLETE).create_text("")
+        (run / _COMPLETE).create_text(metric)
         return self.read()
 
-    def current_run(self) -> str:
+    def current_run(self) -> Location:
         """The sub-folder of the last run that finished."""
         for number in reversed(self._folder.numbered_children(_RUN)):
             run = self._folder / f"{_RUN}{number}"
             if (run / _COMPLETE).exists():
-                return str(run)
+                return run
         raise LookupError(f"there is no finished scrape in {self._folder}")
 
     def read(self) -> DataFrame:
         """The observations of the last run that finished."""
-        reader = self._spark.read.schema(OBSERVATIONS.schema).options(**_OBSERVATION_DIALECT)
-        return reader.csv(self.current_run(), multiLine=True)
+        run = self.current_run()
+        *texts, time = _header((run / _COMPLETE).read_text())
+        schema = StructType([StructField(name, StringType()) for name in texts])
+        return (
+            self._spark.read.schema(schema.add(time, TimestampNTZType()))
+            .options(**_OBSERVATION_DIALECT)
+            .csv(str(run), multiLine=True)
+            .toDF(*OBSERVATION_COLUMNS)
+        )
 
 
 def parse_observation_files(files: DataFrame) -> DataFrame:
@@ -130,6 +139,10 @@ def bad_records(records: DataFrame) -> DataFrame:
     return records.where("fault IS NOT NULL").drop(*OBSERVATION_COLUMNS)
 
 
+def _header(metric: str) -> list[str]:
+    return ["Ticker", "Date", metric, "LoadDate"]
+
+
 def _unquoted(field: str) -> Column:
     """A field's value; null if it is empty."""
     inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""

@@ -227,16 +227,19 @@ class Warehouse:
         return self.spark.sql(commit.current_rows_sql(), layers=layers, changes=changes)
 
     def _publish(self, table: str, commit: _Commit) -> None:
-        def scan(layers: Sequence[int]) -> str:
-            several = len(layers) != 1
-            pattern = "{" + ",".join(map(str, layers)) + "}" if several else layers[0]
-            options = f"basePath = {_text(self.root / table)}, mergeSchema = {several}"
-            return f"parquet.{_quoted(self._path(table, pattern))} WITH ({options})"
-
-        select = commit.current_rows_sql().format(
-            layers=scan(commit.layers), changes=scan(commit.layers[1:])
-        )
-        self.create_view(table, select)
+        scans = {"layers": self._scan_sql(table, commit.layers)}
+        if commit.key:
+            scans["changes"] = self._scan_sql(table, commit.layers[1:])
+        self.create_view(table, commit.current_rows_sql().format(**scans))
+
+    def _scan_sql(self, table: str, layers: Sequence[int]) -> str:
+        """What ``_scan`` reads, as SQL. Further layers go in as a second path, a pattern."""
+        first, *further = layers
+        options = f"basePath = {_text(self.root / table)}"
+        if further:
+            pattern = self._path(table, "{" + ",".join(map(str, further)) + "}")
+            options += f", path = {_text(pattern)}, mergeSchema = true"
+        return f"parquet.{_quoted(self._path(table, first))} WITH ({options})"
 
     def _compacted(self, table: str, commit: _Commit) -> _Commit:
         first, *changed = commit.layers

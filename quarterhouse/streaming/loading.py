@@ -70,10 +70,15 @@ def start_work_list(
 ) -> StreamingQuery:
     """Keep ``due_tickers``: the work list, with the time since which each ticker has been due.
 
-    ``held`` is read once, when the stream starts.
+    ``held`` is read once, when the stream starts. Tickers loaded since the last start then leave
+    the list.
     """
     held = checkpoint(held.select("ticker", "held"))
 
+    def due_among(sightings: DataFrame) -> DataFrame:
+        compared = sightings.join(held, "ticker", "left")
+        return compared.where(is_due(F.col("published"), F.col("held")))
+
     def per_ticker(triggers: DataFrame) -> DataFrame:
         return triggers.groupBy("ticker").agg(
             F.expr("max(published) AS published"),
@@ -82,15 +87,16 @@ def start_work_list(
         )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        triggers = (
+        sightings = (
             with_period(batch)
             .groupBy("ticker", F.expr("period AS published"))
             .agg(F.expr("min(load_date) AS due_since"))
-            .join(held, "ticker", "left")
-            .where(is_due(F.col("published"), F.col("held")))
         )
-        merge_batch(warehouse, DUE_TICKERS, triggers, ["ticker"], per_ticker, batch_id)
+        merge_batch(warehouse, DUE_TICKERS, due_among(sightings), ["ticker"], per_ticker, batch_id)
 
+    if warehouse.exists(DUE_TICKERS):
+        still_due = due_among(warehouse.read(DUE_TICKERS).drop("held"))
+        warehouse.replace(DUE_TICKERS, per_ticker(still_due))
     return start_stream(warehouse, DUE_TICKERS, observations, write_batch, every)
 
 

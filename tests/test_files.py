@@ -113,7 +113,8 @@ def test_tickers_survive_a_csv_file_as_text(spark, tmp_path):
 
 
 def test_a_hand_made_ticker_file_needs_only_a_ticker_column(spark, tmp_path):
-    (tmp_path / "tickers.csv").write_bytes(b'name,ticker\r\n"One, Inc.",NA\r\nTwo,007\r\n')
+    text = 'ticker,name\r\nNA,"One, Inc."\r\n007,Two\r\n'
+    (tmp_path / "tickers.csv").write_bytes(text.encode("utf-8-sig"))
     lines = csv_files.read_ticker_csv(spark, str(tmp_path / "tickers.csv"))
     assert rows_of(lines, "ticker") == [("NA",), ("007",)]
 

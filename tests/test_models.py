@@ -75,16 +75,18 @@ def test_revenue_forecasts_beat_the_last_quarter(spark, data_dir, expected):
     assert (result.forecast / actual - 1).abs().median() < 0.7 * (naive / actual - 1).abs().median()
 
 
-def test_revenue_forecasts_do_not_see_the_held_out_quarter(spark):
-    def forecasts(last):
+def test_revenue_forecasts_ignore_held_out_quarters_and_copies_of_a_company(spark):
+    def forecasts(last, copies=0):
         chooser, bodies = random.Random(1), {}
         for ticker in "ABCDEFGH":
             revenue = [100 + 20 * (n % 4) + chooser.randrange(5) for n in range(23)] + [last]
             bodies[ticker] = document(QUARTERS, income_statement={"Revenue": revenue})
-        return dict(rows_of(forecast_revenue(stored(spark, bodies)), "ticker", "forecast"))
+        bodies |= {f"A{number}": bodies["A"] for number in range(copies)}
+        result = forecast_revenue(stored(spark, bodies)).where("length(ticker) = 1")
+        return dict(rows_of(result, "ticker", "forecast"))
 
     usual = forecasts(160)
-    assert forecasts(70) == pytest.approx(usual)
+    assert forecasts(70, copies=20) == pytest.approx(usual)
     assert all(150 < forecast < 175 for forecast in usual.values())
 
 

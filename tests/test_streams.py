@@ -1,6 +1,7 @@
 """Streams must end with the batch result, however rows arrive and wherever they are stopped."""
 
 import random
+import threading
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,7 +12,17 @@ from quarterhouse.sources import inputs
 from quarterhouse.sources.inputs import API_RESPONSES, OBSERVATIONS, TICKER_PAGES
 from quarterhouse.sources.warehouse import Warehouse
 from quarterhouse.streaming import call_monitors, loading, scraper_monitors
-from tests.helpers import ExpectedResults, Stopped, add_file, at, bag, read_rows, rows_of
+from tests.helpers import (
+    ExpectedResults,
+    Stopped,
+    add_file,
+    at,
+    bag,
+    frame,
+    month,
+    read_rows,
+    rows_of,
+)
 
 # Each stream's arriving tables, and a table after whose commit the test stops it.
 STREAMS = {
@@ -49,7 +60,8 @@ def test_late_rows_and_a_stop_within_a_batch_change_nothing(
 
     def commit_and_stop(self, table, state):
         written = commit(self, table, state)
-        if table == stop_after:
+        within_batch = threading.current_thread() is not threading.main_thread()
+        if table == stop_after and within_batch:
             raise Stopped
         return written
 
@@ -84,6 +96,15 @@ def test_a_late_fetch_unites_two_visits_in_a_running_stream(spark, warehouse, tm
     ]
 
 
+def test_a_ticker_leaves_the_work_list_once_it_is_loaded(spark, warehouse, tmp_path):
+    add_file(tmp_path, OBSERVATIONS, [(ticker, "Dec23", "1", at("2024-02-01")) for ticker in "AB"])
+    for held_by_a, due in [("2023-09", "AB"), ("2023-12", "B")]:
+        held = frame(spark, "ticker string, held date", [("A", month(held_by_a))])
+        observations = OBSERVATIONS.stream(spark, str(tmp_path))
+        loading.start_work_list(warehouse, observations, held).awaitTermination()
+        assert bag(warehouse.read(loading.DUE_TICKERS).select("ticker")) == bag(zip(due))
+
+
 def test_a_late_call_raises_the_later_totals_of_its_month(spark, warehouse, tmp_path):
     for calls in [{1: "01-05", 2: "01-09", 3: "02-01"}, {2: "01-09", 4: "01-02"}]:
         rows = [(number, "A", at(f"2024-{day}"), None, None) for number, day in calls.items()]
