@@ -9,22 +9,24 @@ from quarterhouse.functions.addresses import (
     ticker_from_file_name,
 )
 from quarterhouse.functions.periods import night_of
+from quarterhouse.operators.skew import salted_lookup
 
 KEEP = "keep"
+_UNLISTED = {"decision": "unlisted"}
 
 
 def mark_documents(documents: DataFrame, lines: DataFrame) -> DataFrame:
     """A document is ``unlisted`` if no line of the watch list has exactly its ticker."""
-    watched = lines.select("ticker").distinct().withColumn("decision", F.lit(KEEP))
-    return documents.join(watched, "ticker", "left").fillna({"decision": "unlisted"})
+    return documents.join(_watched(lines), "ticker", "left").fillna(_UNLISTED)
 
 
 def mark_document_files(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """A file is ``stray`` if it is not named like a document, and otherwise marked as one."""
+    """A file is ``stray`` if it is not named like a document, or else marked by its ticker."""
     is_document = is_document_file("file_path")
     named = files.where(is_document).withColumn("ticker", ticker_from_file_name("file_path"))
     strays = files.where(~is_document).withColumn("decision", F.lit("stray"))
-    return mark_documents(named, lines).drop("ticker").unionByName(strays)
+    marked = salted_lookup(named, _watched(lines), "ticker", spread_by="file_path")
+    return marked.fillna(_UNLISTED).drop("ticker").unionByName(strays)
 
 
 def mark_observation_files(files: DataFrame) -> DataFrame:
@@ -41,3 +43,7 @@ def mark_observation_files(files: DataFrame) -> DataFrame:
 def last_night(files: DataFrame) -> Column:
     """The night in which the newest of the files was written."""
     return files.select(night_of(F.max("modified_at"))).scalar()
+
+
+def _watched(lines: DataFrame) -> DataFrame:
+    return lines.select("ticker").distinct().withColumn("decision", F.lit(KEEP))

@@ -111,8 +111,9 @@ def start_statement_load(
     build_missing_tables(warehouse, parse_documents(store.read_store(warehouse)))
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        latest = versions.newest_answers(batch)
-        changes = versions.newer_than_stored(latest, store.read_store(warehouse))
+        # For a small batch this narrows the store while scanning it, before any shuffle.
+        held = store.read_store(warehouse).join(batch.select("ticker").distinct(), "ticker", "semi")
+        changes = versions.newer_than_stored(versions.newest_answers(batch), held)
         with scratch_table(changes) as changed:
             if not changed.isEmpty():
                 load_changes(warehouse, parse_documents(changed))

@@ -2,8 +2,9 @@
 
 import calendar
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,8 +12,9 @@ from pyspark.sql import functions as F
 from quarterhouse.operators import allowance, skew
 from quarterhouse.operators.companies import connected_components
 from quarterhouse.operators.scrape import assign_chunks
+from quarterhouse.operators.value_history import value_history
 from quarterhouse.sources.inputs import API_RESPONSES
-from tests.helpers import at, bag, frame, month, rows_of
+from tests.helpers import at, bag, document, frame, month, rows_of, stored
 
 SCHEMA = "key string, id bigint, value bigint"
 
@@ -52,6 +54,27 @@ def test_segments_split_the_hot_key(cluster_like, rows):
     assert max(bag(segments.select(skew.SEGMENT)).values()) < 0.3 * len(rows)
 
 
+@pytest.mark.parametrize("change_rate", [0.005, 0.3])
+def test_runs_of_values_are_stitched_across_segments(cluster_like, rows, change_rate):
+    chooser, amount, calls, seen = random.Random(8), 1, [], defaultdict(list)
+    for ticker, number, value in rows:
+        amount = 3 - amount if chooser.random() < change_rate else amount
+        time = at("2024-01-01") + timedelta(days=number // 200, seconds=number // 7)
+        cell = "N/A" if value is None else f"{amount}.{'0' * (1 + number % 2)}"
+        body = document(["2023-12"], income_statement={"Revenue": [cell]})
+        calls.append((number, ticker, time, 200, body))
+        if value is not None:
+            seen[ticker].append((amount, time))
+    expected = []
+    for ticker, values in seen.items():
+        runs = [next(run) for _, run in groupby(values, key=lambda value: value[0])]
+        ends = [start for _, start in runs[1:]] + [None]
+        expected += [(ticker, n, *run, end) for n, (run, end) in enumerate(zip(runs, ends), 1)]
+
+    spans = value_history(stored(cluster_like, {}), frame(cluster_like, API_RESPONSES, calls * 2))
+    assert bag(spans.drop("period", "metric")) == bag(expected)
+
+
 def test_ranks_within_keys(cluster_like, rows):
     ranked = skew.ranked(frame(cluster_like, SCHEMA, rows), [F.desc("id")], key=["key"])
     sizes = Counter(key for key, _, _ in rows)
