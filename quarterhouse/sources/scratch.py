@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterhouse.sources.filesystem import Location
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-_MAX_TASKS = 2**31 - 1
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,14 +50,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def scratch_table(rows: DataFrame, least_task_bytes: int = 1 << 16) -> Iterator[DataFrame]:
     """Hold wide rows as Parquet while several writes each read some of their columns.
 
-    Small files are read together, so that they do not become as many tasks and output files.
+    A table too small to occupy the cores is read by few tasks, which then write few files.
     """
     spark = rows.sparkSession
     path = new_scratch_path(spark)
     try:
         rows.write.parquet(path)
-        tasks = min(1 + Location(spark, path).size() // least_task_bytes, _MAX_TASKS)
-        yield spark.read.schema(rows.schema).parquet(path).coalesce(tasks)
+        table = spark.read.schema(rows.schema).parquet(path)
+        tasks = 1 + Location(spark, path).size() // least_task_bytes
+        yield table.coalesce(tasks) if tasks < spark.sparkContext.defaultParallelism else table
     finally:
         made_here = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)

@@ -30,7 +30,8 @@ _COMMIT_FILE = "_commit.json"
 # layer only when they have reached this share of its size. Small batches thus stay cheap.
 _MAX_CHANGE_LAYERS = 8
 _MAX_CHANGED_SHARE = 0.25
-# Up to this many changed rows, readers broadcast their keys and do not shuffle the table.
+# While the changes stay within either limit, readers broadcast their keys and shuffle no table.
+_MAX_BROADCAST_BYTES = 4 << 20
 _MAX_BROADCAST_ROWS = 2_000_000
 
 
@@ -151,10 +152,7 @@ class Warehouse:
         layers = [*before.layers, self._write_layer(table, changes)]
         batch_id = before.batch_id if batch_id is None else batch_id
         after = self._compacted(table, _Commit(layers, before.columns + added, list(key), batch_id))
-        if after.key:
-            changed_rows = self._scan(table, after, after.layers[1:]).count()
-            after = replace(after, few_changes=changed_rows <= _MAX_BROADCAST_ROWS)
-        return self._commit(table, after)
+        return self._commit(table, replace(after, few_changes=self._has_few_changes(table, after)))
 
     def append(self, table: str, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Add rows, all or none, and return the table afterwards."""
@@ -241,12 +239,21 @@ class Warehouse:
             options += f", path = {_text(pattern)}, mergeSchema = true"
         return f"parquet.{_quoted(self._path(table, first))} WITH ({options})"
 
+    def _size(self, table: str, layers: Sequence[int]) -> int:
+        return sum(Location(self.spark, self._path(table, layer)).size() for layer in layers)
+
+    def _has_few_changes(self, table: str, commit: _Commit) -> bool:
+        changed = commit.layers[1:]
+        return bool(commit.key) and (
+            self._size(table, changed) <= _MAX_BROADCAST_BYTES
+            or self._scan(table, commit, changed).count() <= _MAX_BROADCAST_ROWS
+        )
+
     def _compacted(self, table: str, commit: _Commit) -> _Commit:
         first, *changed = commit.layers
         if len(changed) <= _MAX_CHANGE_LAYERS:
             return commit
-        sizes = [Location(self.spark, self._path(table, layer)).size() for layer in commit.layers]
-        if sum(sizes[1:]) > _MAX_CHANGED_SHARE * sizes[0]:
+        if self._size(table, changed) > _MAX_CHANGED_SHARE * self._size(table, [first]):
             whole = self._write_layer(table, self._rows(table, commit))
             return replace(commit, layers=[whole], key=[])
         changes = self._scan(table, commit, changed)

@@ -71,6 +71,7 @@ def test_compaction_keeps_the_content(spark, warehouse, monkeypatch, changed_sha
 
 
 def test_changed_keys_are_broadcast_only_while_they_are_few(cluster_like, tmp_path, monkeypatch):
+    monkeypatch.setattr(layers, "_MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(layers, "_MAX_BROADCAST_ROWS", 3)
     warehouse = Warehouse(cluster_like, str(tmp_path), tmp_path.name)
     warehouse.replace("numbers", cluster_like.range(10))
