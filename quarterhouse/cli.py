@@ -96,6 +96,10 @@ def _json_or_text(value: str) -> object:
         return value
 
 
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.database)
+
+
 def _list_queries() -> None:
     """List the queries."""
     for group in GROUPS:
@@ -110,11 +114,9 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     accepted = list(inspect.signature(query).parameters)[2:]
     options = {name: _json_or_text(value) for name, value in args.option}
     if args.warehouse:
-        options["warehouse"] = args.warehouse
+        options["warehouse"] = _warehouse(spark, args)
     if refused := sorted(options.keys() - accepted):
         raise SystemExit(f"{args.query} takes no {', '.join(refused)}")
-    if args.warehouse:
-        options["warehouse"] = Warehouse(spark, args.warehouse, args.database)
     result = query(spark, args.data, **options)
     if args.output:
         result.write.parquet(args.output)
@@ -124,7 +126,7 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _scrape(spark: SparkSession, args: argparse.Namespace) -> None:
     """Scrape the tickers of a CSV file from the crawled pages into CSV files."""
-    warehouse = Warehouse(spark, args.warehouse, args.database)
+    warehouse = _warehouse(spark, args)
     observations = scrape.scrape(
         warehouse,
         *read_crawl(spark, args.data),
@@ -139,7 +141,7 @@ def _scrape(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rebuild all statement tables, or chosen ones, from the document store."""
-    warehouse = Warehouse(spark, args.warehouse, args.database)
+    warehouse = _warehouse(spark, args)
     documents = read_documents(spark, args.data, warehouse)
     if args.strict:
         statements.check_load(warehouse, documents, strict=True)
@@ -151,14 +153,14 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _list_tables(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the tables of a warehouse."""
-    warehouse = Warehouse(spark, args.warehouse, args.database)
+    warehouse = _warehouse(spark, args)
     for line in warehouse.unused_folders() if args.unused else warehouse.tables():
         print(line)
 
 
 def _run_sql(spark: SparkSession, args: argparse.Namespace) -> None:
     """Query the tables of a warehouse by name with Spark SQL."""
-    Warehouse(spark, args.warehouse, args.database).publish()
+    _warehouse(spark, args).publish()
     session = spark.newSession()
     session.catalog.setCurrentDatabase(args.database)
     session.sql(args.statement).show(truncate=40)

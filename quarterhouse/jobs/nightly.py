@@ -57,7 +57,8 @@ def run_night(
     So a stopped run is finished by starting it again, and an empty warehouse needs no set-up.
     What went wrong stands in ``scrape_rejects``, ``failed_fetches`` and ``invalid_documents``.
 
-    Once all tables exist, ``incremental`` replaces only the listed tickers' rows in them.
+    Once all tables exist, ``incremental`` replaces only the listed tickers' rows in them. That
+    presumes that the last build finished, and that no other job has changed the store since.
     """
     _log.info("scraping pages")
     folder = warehouse.folder(OBSERVATION_FOLDER)

@@ -1,6 +1,7 @@
 """The document store: one API answer per ticker, verbatim.
 
-Every merge writes only the documents that change, and changes nothing when it is repeated.
+Every merge writes only the documents that change, and changes nothing when it is repeated. The
+statement tables follow at their next build.
 """
 
 from functools import partial

@@ -18,6 +18,12 @@ _SALTS = 4096
 _MAX_BROADCAST_ROWS = 500_000
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Compute and count narrow rows. A join broadcasts them if they are few, or else shuffles."""
+    rows = checkpoint(rows)
+    return F.broadcast(rows) if rows.count() <= _MAX_BROADCAST_ROWS else rows
+
+
 def salted_lookup(
     rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str, how: str = "left"
 ) -> DataFrame:
@@ -102,15 +108,10 @@ def ranked(rows: DataFrame, order: Sequence[Column | str], key: Sequence[str] =
         F.sum("size").over(group).alias("group_size"),
     )
     # There is one offset per shuffle partition, and one more per key.
-    offsets = _broadcast_if_small(offsets) if key else F.broadcast(offsets)
+    offsets = broadcast_if_small(offsets) if key else F.broadcast(offsets)
     placed = numbered.join(offsets, [*key, SEGMENT])
     return placed.select(*rows.columns, F.expr("serial + shift AS place"), "group_size")
 
 
-def _broadcast_if_small(rows: DataFrame) -> DataFrame:
-    rows = checkpoint(rows)
-    return F.broadcast(rows) if rows.count() <= _MAX_BROADCAST_ROWS else rows
-
-
 def _with_salt(rows: DataFrame, spread_by: Column | str) -> DataFrame:
     return rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))

@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -24,13 +25,11 @@ _FIXED_FIELDS = (
 )
 EMPTY_STATEMENT = StructType(list(_FIXED_FIELDS))
 
+_PLAIN_FIXED_NAMES = ("ticker", "fiscal_year", "preliminary")
 _RESERVED_NAMES = (*EMPTY_STATEMENT.names, "_layer", "_removed")
 # The column metadata that holds a metric's exact key, which a clash may keep out of its name.
 _KEY = "metric"
 
-# For each table, the column name of each metric key.
-Columns = Mapping[Statement, Mapping[str, str]]
-
 
 def discover_metric_keys(documents: DataFrame) -> DataFrame:
     """Each section's keys, with the number of documents that have them, and have them as arrays."""
@@ -138,7 +137,19 @@ def select_metrics(table: DataFrame, metrics: Mapping[str, str]) -> DataFrame:
     """A fixed view of a statement table: the given keys under plain names, null if never found."""
     rows, cells = _by_position(table)
     chosen = [f"{cells.get(key, 'string(NULL)')} AS {name}" for name, key in metrics.items()]
-    return rows.selectExpr("ticker", "fiscal_year", "preliminary", *chosen)
+    return rows.selectExpr(*_PLAIN_FIXED_NAMES, *chosen)
+
+
+def with_plain_names(table: DataFrame) -> DataFrame:
+    """All columns of a statement table under lower-case names that need no quoting."""
+    names = list(_PLAIN_FIXED_NAMES)
+    for column in metric_columns(table).values():
+        name = "_".join(re.findall("[a-z0-9]+", column.lower().replace("%", " pct")))
+        name = name if name[:1].isalpha() else f"metric_{name}"
+        while name in names:
+            name += "_"
+        names.append(name)
+    return table.toDF(*names)
 
 
 def table_cells(table: DataFrame, reloaded: DataFrame) -> DataFrame:
@@ -148,9 +159,7 @@ def table_cells(table: DataFrame, reloaded: DataFrame) -> DataFrame:
     return (
         rows.join(reloaded.selectExpr("ticker", "true AS reloaded"), "ticker", "left")
         .select(
-            "ticker",
-            "fiscal_year",
-            "preliminary",
+            *_PLAIN_FIXED_NAMES,
             F.explode(by_key).alias("metric", "cell_text"),
             F.isnotnull("reloaded").alias("reloaded"),
         )
@@ -213,7 +222,7 @@ def ticker_summary(tables: Mapping[Statement, DataFrame]) -> DataFrame:
 def _by_position(table: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     """The table under names that need no quoting, and the name that each metric key has there."""
     cells = {key: f"cell_{n}" for n, key in enumerate(metric_columns(table))}
-    return table.toDF("ticker", "fiscal_year", "preliminary", *cells.values()), cells
+    return table.toDF(*_PLAIN_FIXED_NAMES, *cells.values()), cells
 
 
 def _cell_array(cells: Mapping[str, str]) -> str:

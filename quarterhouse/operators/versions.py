@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarterhouse.functions.addresses import is_document_file, ticker_from_file_name
 from quarterhouse.operators.documents import with_latest_quarter
+from quarterhouse.operators.skew import broadcast_if_small
 
 STORE_SCHEMA = "ticker string, fetched_at timestamp_ntz, response_id bigint, body string"
 STORE_COLUMNS = ("ticker", "fetched_at", "response_id", "body")
@@ -65,9 +66,8 @@ def newest_files(files: DataFrame) -> DataFrame:
 
 def newer_than_stored(candidates: DataFrame, store: DataFrame) -> DataFrame:
     """The candidates, one per ticker, that come after what the store holds for their ticker."""
-    held = store.selectExpr("ticker", f"{_VERSION} AS held_version")
     return (
-        candidates.join(held, "ticker", "left")
+        _beside_stored(candidates, store)
         .where(f"held_version IS NULL OR {_VERSION} > held_version")
         .drop("held_version")
     )
@@ -90,8 +90,13 @@ def vet_answers(responses: DataFrame) -> DataFrame:
 
 
 def better_than_stored(usable: DataFrame, store: DataFrame) -> DataFrame:
-    """The usable answers that are newer than the stored document, or stand against a bad one."""
-    return newer_than_stored(usable, with_latest_quarter(store).where("held IS NOT NULL"))
+    """The usable answers that are newer than the stored document, or stand against a bad one.
+
+    A stored document is parsed only if the answer is not newer, which is rare.
+    """
+    contested = _beside_stored(usable, store).where(f"{_VERSION} <= held_version").select("ticker")
+    rivals = with_latest_quarter(store.join(broadcast_if_small(contested), "ticker", "left_semi"))
+    return usable.join(rivals.where("held IS NOT NULL"), "ticker", "left_anti")
 
 
 def store_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -116,3 +121,8 @@ def store_origins(store: DataFrame, refused: DataFrame) -> DataFrame:
     )
     refusals = refused.groupBy("ticker").agg(F.count("*").alias("refused"))
     return held.join(refusals, "ticker", "full").fillna({"origin": "none", "refused": 0})
+
+
+def _beside_stored(candidates: DataFrame, store: DataFrame) -> DataFrame:
+    held = store.selectExpr("ticker", f"{_VERSION} AS held_version")
+    return candidates.join(held, "ticker", "left")

@@ -110,6 +110,7 @@ def flatten_statement(
     frequency: str = QUARTERLY,
     section: str = INCOME,
 ) -> DataFrame:
-    """A statement table with all its discovered columns, without writing it."""
+    """A statement table with all its discovered columns, under plain names, without writing it."""
     parsed = read_parsed(spark, data_dir, warehouse)
-    return statements.statement_table(parsed, Statement(frequency, section))
+    table = statements.statement_table(parsed, Statement(frequency, section))
+    return statements.with_plain_names(table)

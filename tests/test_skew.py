@@ -14,7 +14,7 @@ from quarterhouse.operators.companies import connected_components
 from quarterhouse.operators.scrape import assign_chunks
 from quarterhouse.operators.value_history import value_history
 from quarterhouse.sources.inputs import API_RESPONSES
-from tests.helpers import at, bag, document, frame, month, rows_of, stored
+from tests.helpers import at, bag, document, frame, month, physical_plan, rows_of, stored
 
 SCHEMA = "key string, id bigint, value bigint"
 
@@ -40,6 +40,13 @@ def test_salted_lookup_equals_a_left_join_and_spreads_the_hot_key(cluster_like,
     assert largest_task_share(joined) < 0.3
 
 
+def test_rows_are_broadcast_only_if_they_are_few(cluster_like, monkeypatch):
+    monkeypatch.setattr(skew, "_MAX_BROADCAST_ROWS", 3)
+    for count, broadcast in [(3, True), (4, False)]:
+        side = skew.broadcast_if_small(cluster_like.range(count))
+        assert ("Broadcast" in physical_plan(cluster_like.range(9).join(side, "id"))) == broadcast
+
+
 def test_earlier_maxima_cross_segments(cluster_like, rows):
     def greatest_before(key, number):
         earlier = [value for k, n, value in rows if k == key and n < number and value is not None]

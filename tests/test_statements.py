@@ -11,8 +11,9 @@ from quarterhouse.jobs import statements as job
 from quarterhouse.layout import QUARTERLY_INCOME, STATEMENTS
 from quarterhouse.operators import statements
 from quarterhouse.operators.documents import parse_documents
+from quarterhouse.plans.steps import flatten_statement
 from quarterhouse.sources.warehouse import Warehouse
-from tests.helpers import Stopped, bag, document, rows_of, stored
+from tests.helpers import ExpectedResults, Stopped, bag, document, rows_of, stored
 
 
 def flatten(spark, bodies):
@@ -88,6 +89,26 @@ def test_clashing_keys_get_distinct_names_and_the_usual_one_keeps_its_own(spark,
     assert [row[names[key]] for key in odd] == odd
 
 
+def test_plain_names_are_distinct_identifiers(spark):
+    keys = ["P/E", "P-E", "Tax Rate %", "52 Weeks", "", "Fiscal_Year"]
+    table = statements.with_plain_names(flatten(spark, {"A": income(**{key: key for key in keys})}))
+    assert table.drop("ticker", "fiscal_year", "preliminary").first().asDict() == {
+        "metric_": "",
+        "metric_52_weeks": "52 Weeks",
+        "fiscal_year_": "Fiscal_Year",
+        "p_e": "P-E",
+        "p_e_": "P/E",
+        "tax_rate_pct": "Tax Rate %",
+    }
+
+
+def test_the_unwritten_table_has_the_cells_of_the_written_one(spark, data_root):
+    data_dir = str(data_root / "sf0.01")
+    expected = ExpectedResults(data_dir)["quarterly_income_statement"]
+    table = flatten_statement(spark, data_dir)
+    assert bag(table.select(*expected.columns)) == bag(expected.fetchall())
+
+
 def test_hundreds_of_keys_make_hundreds_of_columns(spark):
     cells = {f"m{number:03}": str(number) for number in range(400)}
     tables = {QUARTERLY_INCOME: flatten(spark, {"A": income(**cells)})}
