@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarterhouse.functions import document_parts as parts
@@ -18,7 +18,7 @@ MIN_QUARTERS = 6
 _SEASONS = 3
 # Revenue that grows or shrinks more than e-fold in one step is taken for a unit slip.
 _MAX_STEP = 1.0
-_FEATURES = ["season", "season_per_year", "surprise"]
+_FEATURES = ["season", "season_per_year", "surprise", "older_surprise"]
 _RIDGE = 1e-6
 
 
@@ -26,8 +26,8 @@ def forecast_revenue(documents: DataFrame) -> DataFrame:
     """Forecast the latest quarter of each ticker that has six or more, from all other quarters.
 
     One regression over all tickers learns the logarithmic step from a quarter to the next. It
-    sees the same step in the ticker's earlier years, and how unusual its last step was, since
-    part of a surprise is undone in the following quarter.
+    sees the same step in the ticker's earlier years, and how unusual its last two steps were,
+    since part of a surprise is undone in the quarters that follow.
     """
     assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
     examples = checkpoint(_examples(documents))
@@ -66,25 +66,44 @@ def _examples(documents: DataFrame) -> DataFrame:
     quarters = (
         histories.selectExpr("*", "posexplode(periods) AS (place, period)")
         .where("place > 0")
-        .selectExpr("*", "get(periods, place - 1) AS last", "get(periods, place - 2) AS before")
+        .selectExpr("*", *[f"get(periods, place - {n}) AS back_{n}" for n in range(1, 4)])
     )
-    seasons = [_step("last", "period", years) for years in range(1, _SEASONS + 1)]
-    return quarters.selectExpr(
-        "*",
-        " + ".join(f"coalesce({step}, 0)" for step in seasons) + " AS season_sum",
-        " + ".join(f"int({step} IS NOT NULL)" for step in seasons) + " AS years",
-    ).selectExpr(
+    steps = with_computed(
+        quarters,
+        step=F.expr(_step("back_1", "period")),
+        seasons=_earlier_years("back_1", "period"),
+        last_step=F.expr(_step("back_2", "back_1")),
+        last_seasons=_earlier_years("back_2", "back_1"),
+        older_step=F.expr(_step("back_3", "back_2")),
+        older_seasons=_earlier_years("back_3", "back_2"),
+    )
+    return steps.selectExpr(
         "ticker",
         "period",
         "revenues[place] AS actual",
         "revenues[place - 1] AS naive",
         f"place + 1 = size(periods) AND size(periods) >= {MIN_QUARTERS} AS held_out",
-        f"{_step('last', 'period')} AS step",
-        "season_sum / greatest(years, 1) AS season",
+        "step",
+        f"{_mean('seasons')} AS season",
         # Lets the regression trust a season less when few years show it.
-        "season / greatest(years, 1) AS season_per_year",
-        f"coalesce({_step('before', 'last')} - {_step('before', 'last', 1)}, 0) AS surprise",
-    )
+        f"try_divide(season, {_known('seasons')}) AS season_per_year",
+        f"last_step - {_mean('last_seasons')} AS surprise",
+        f"older_step - {_mean('older_seasons')} AS older_surprise",
+    ).fillna(0, _FEATURES)
+
+
+def _earlier_years(start: str, end: str) -> Column:
+    """The step between the same two quarters in each of the years before."""
+    return F.array(*[F.expr(_step(start, end, years)) for years in range(1, _SEASONS + 1)])
+
+
+def _known(steps: str) -> str:
+    return " + ".join(f"int({steps}[{n}] IS NOT NULL)" for n in range(_SEASONS))
+
+
+def _mean(steps: str) -> str:
+    total = " + ".join(f"coalesce({steps}[{n}], 0)" for n in range(_SEASONS))
+    return f"try_divide({total}, {_known(steps)})"
 
 
 def _step(start: str, end: str, years_ago: int = 0) -> str:

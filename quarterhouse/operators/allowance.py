@@ -7,7 +7,7 @@ from quarterhouse import settings
 from quarterhouse.functions.addresses import build_api_url, build_object_key
 from quarterhouse.functions.periods import month_of, months_apart, night_of
 from quarterhouse.operators.documents import with_latest_quarter
-from quarterhouse.operators.skew import ranked, with_earlier_maxima
+from quarterhouse.operators.skew import broadcast_if_small, ranked, with_earlier_maxima
 from quarterhouse.operators.versions import VERSION_ORDER
 
 _LONGEST_MONTH = 31
@@ -53,7 +53,7 @@ def backlog_schedule(
     months = _call_months(queue, first_night, allowance).withColumn("block", blocks)
     return (
         queue.withColumn("block", F.expr(f"place DIV {allowance}"))
-        .join(months, "block")
+        .join(broadcast_if_small(months), "block")
         .where("place BETWEEN first_place AND last_place")
         .selectExpr(
             "ticker",
