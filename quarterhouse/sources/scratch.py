@@ -15,14 +15,12 @@ _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get(_SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.split("[")[0] != "local":
-            raise ValueError(f"set {_SHARED_FOLDER_SETTING} to a folder that executors share")
-        folder = tempfile.mkdtemp(prefix="quarterhouse-")
+    named = spark.conf.get(_SHARED_FOLDER_SETTING, None)
     if not context.getCheckpointDir():
-        context.setCheckpointDir(folder)
-    return folder
+        if not named and context.master.split("[")[0] != "local":
+            raise ValueError(f"set {_SHARED_FOLDER_SETTING} to a folder that executors share")
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="quarterhouse-"))
+    return named or context.getCheckpointDir()
 
 
 def new_scratch_path(spark: SparkSession) -> str:

@@ -2,6 +2,7 @@
 
 import random
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -107,3 +108,11 @@ def test_scratch_tables_lie_in_the_shared_folder_until_they_are_done_with(spark)
         assert file.is_relative_to(shared_folder(spark).removeprefix("file:"))
         assert file.exists()
     assert not file.exists()
+
+
+@pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    unset = Mock(conf={}, sparkContext=Mock(master=master, getCheckpointDir=lambda: None))
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_folder(unset)
+    unset.sparkContext.setCheckpointDir.assert_not_called()
