@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quarterhouse.sources.filesystem import Location
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEAN_UP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,18 +46,41 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def scratch_table(rows: DataFrame, least_task_bytes: int = 1 << 16) -> Iterator[DataFrame]:
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new path in the shared folder. Whatever is written there is removed afterwards."""
+    path = new_scratch_path(spark)
+    try:
+        yield path
+    finally:
+        made_here = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)
+
+
+@contextmanager
+def scratch_table(
+    rows: DataFrame, least_task_bytes: int = 1 << 16, compression: str | None = None
+) -> Iterator[DataFrame]:
     """Hold wide rows as Parquet while several writes each read some of their columns.
 
     A table too small to occupy the cores is read by few tasks, which then write few files.
     """
     spark = rows.sparkSession
-    path = new_scratch_path(spark)
-    try:
-        rows.write.parquet(path)
+    with scratch_folder(spark) as path:
+        rows.write.parquet(path, compression=compression)
         table = spark.read.schema(rows.schema).parquet(path)
         tasks = 1 + Location(spark, path).size() // least_task_bytes
         yield table.coalesce(tasks) if tasks < spark.sparkContext.defaultParallelism else table
+
+
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each step's shuffle files when it ends, and not at some later time.
+
+    For jobs whose steps each save their result, so that their disk needs do not add up.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEAN_UP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEAN_UP_SETTING, "true")
+    try:
+        yield
     finally:
-        made_here = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-        made_here.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made_here, True)
+        spark.conf.set(_SHUFFLE_CLEAN_UP_SETTING, before)
