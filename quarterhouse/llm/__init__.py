@@ -3,7 +3,8 @@
 Every operator takes a DataFrame with an integer ``doc_id`` and a ``text``. These rules hold for
 all of them; each operator's docstring adds its own.
 
-- A null text is an empty text. Texts are processed whole, however long.
+- A null text is an empty text, and bytes that are not UTF-8 count as U+FFFD.
+- Texts are processed whole, however long.
 - Every row gets a result, also if its ``doc_id`` is null or occurs again.
 - Other columns are never read, whatever their names and values. Reports leave them out, and
   operators that return documents hand them back untouched.

@@ -35,6 +35,11 @@ def identity() -> list[Column]:
     ]
 
 
+def digest_of(text: Column | str) -> Column:
+    """A 128-bit ``digest``. With 64 bits, some texts of a large corpus would collide."""
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32)).alias("digest")
+
+
 def whole_row() -> Column:
     """All columns in the struct ``row``, where no working column can clash with them."""
     return F.struct("*").alias("row")
@@ -55,4 +60,4 @@ def rows_with_text(edited: DataFrame, changed: Column, text: Column) -> DataFram
 
 
 def _text(column: str = "text") -> Column:
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))

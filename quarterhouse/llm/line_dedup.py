@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from quarterhouse.functions.evaluation import with_computed
 from quarterhouse.llm import joins
-from quarterhouse.llm.corpus import IDENTITY, identity, row_text, rows_with_text, whole_row
+from quarterhouse.llm.corpus import (
+    IDENTITY,
+    digest_of,
+    identity,
+    row_text,
+    rows_with_text,
+    whole_row,
+)
 from quarterhouse.sources.scratch import scratch_table
 
 
@@ -58,11 +65,10 @@ def _without_common_lines(docs: DataFrame, min_documents: int, min_length: int)
 
 def _common_positions(rows: DataFrame, min_documents: int, min_length: int) -> DataFrame:
     """For each document that has common lines, their positions in the array ``dropped``."""
-    lines = rows.select(*IDENTITY, F.posexplode(F.split(row_text(), "\n")).alias("position", "line"))
+    each_line = F.posexplode(F.split(row_text(), "\n")).alias("position", "line")
+    lines = rows.select(*IDENTITY, each_line)
     keyed = with_computed(lines, line=line_key(F.col("line"))).where(F.length("line") >= min_length)
-    # 128 bits, since 64 would collide among the lines of a large corpus.
-    digest = F.unhex(F.substring(F.sha2("line", 256), 1, 32))
-    with scratch_table(keyed.select(*IDENTITY, "position", digest.alias("digest"))) as hashed:
+    with scratch_table(keyed.select(*IDENTITY, "position", digest_of("line"))) as hashed:
         common = (
             hashed.groupBy("digest")
             .agg(F.count_distinct(*IDENTITY).alias("documents"))
