@@ -5,17 +5,121 @@ be compared cheaply. Tokenizer files are looked for in ``tokenizer_dir``, or els
 that the environment variable ``TOKENIZER_DIR`` names.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarterhouse.llm import exact_dedup, line_dedup
-from quarterhouse.llm.corpus import DOCUMENTS
+from quarterhouse.llm import (
+    exact_dedup,
+    line_dedup,
+    near_dedup,
+    packing,
+    sentence_pieces,
+    substring_dedup,
+    token_counts,
+    token_files,
+    toxicity,
+)
+from quarterhouse.llm.corpus import DOCUMENTS, LABELS
+from quarterhouse.llm.tokenization import tokenize
+from quarterhouse.llm.word_cache import ID_TYPE
+from quarterhouse.sources.scratch import new_scratch_path
+
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+# The ids that end a document in token files and in packed sequences.
+FILE_END_ID = 2
+PACKING_END_ID = 0
+
+
+def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
+
+
+def is_held_out() -> Column:
+    """The quarter of all ids whose labels are kept for evaluation, and never learned from."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LABELS.read(spark, data_dir).where(~is_held_out())
+
+
+def token_file_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, folder: str | None = None
+) -> DataFrame:
+    """Write the corpus as Huffman-coded token files, and describe each document as read back."""
+    docs = DOCUMENTS.read_for_parsing(spark, data_dir)
+    folder = folder or new_scratch_path(spark)
+    tokenized = tokenize(docs, tokenizer_path(BYTE_TOKENIZER, tokenizer_dir), FILE_END_ID)
+    token_files.write_token_files(tokenized, folder)
+    read_back = token_files.read_token_files(spark, folder)
+    return read_back.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def common_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the lines that ten or more documents share."""
     cleaned = line_dedup.deduplicate_lines(DOCUMENTS.read_for_parsing(spark, data_dir))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
+
+
+def token_length_histogram(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each encoded length with its documents, its quantile, and the tokens left if cut there."""
+    docs = DOCUMENTS.read_for_parsing(spark, data_dir)
+    return token_counts.length_histogram(docs, tokenizer_path(BYTE_TOKENIZER, tokenizer_dir))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 100 bytes that occurred before."""
+    cut = substring_dedup.repeated_passages(DOCUMENTS.read_for_parsing(spark, data_dir))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Where each piece of each document goes in training sequences of 2,048 tokens."""
+    docs = DOCUMENTS.read_for_parsing(spark, data_dir)
+    tokenizer_file = tokenizer_path(WORD_TOKENIZER, tokenizer_dir)
+    pieces = packing.cut_into_pieces(docs, tokenizer_file, PACKING_END_ID)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def sentence_piece_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's SentencePiece ids, and the text that they decode to."""
+    docs = DOCUMENTS.read_for_parsing(spark, data_dir)
+    coded = sentence_pieces.encode_and_decode(docs, tokenizer_path(PIECE_MODEL, tokenizer_dir))
+    return coded.select(
+        "doc_id",
+        F.expr(f"length(ids) div {ID_TYPE.itemsize}").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, which share 80% of their four-word shingles."""
+    return near_dedup.near_duplicates(DOCUMENTS.read_for_parsing(spark, data_dir), shingle_words=4)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that has not seen the held-out labels."""
+    docs = DOCUMENTS.read_for_parsing(spark, data_dir)
+    model = toxicity.fit_toxicity(docs, training_labels(spark, data_dir))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
