@@ -26,7 +26,8 @@ class Fragments(NamedTuple):
 def fragments_of(data: np.ndarray, bounds: np.ndarray, window: int) -> Fragments:
     """Fragments that hold each window of the texts between ``bounds`` exactly once.
 
-    If a window occurs twice, at least two fragments have its anchor.
+    If a window occurs twice, at least two fragments have its anchor. If that is within one
+    fragment, they are not all identical.
     """
     gram = max(2 * window // 5, 1)
     longest = window - gram + 1

@@ -1,7 +1,9 @@
 """The sorted suffixes of a collection of strings, built column by column through files.
 
 This is the construction of Bauer, Cox and Rosone (2013), with the common prefixes of Cox et al.
-(2016). Round j inserts the suffix of length j of every string, so it takes one symbol from each.
+(2016). The strings stand left-aligned, and the rounds go through their columns from right to left:
+each takes one symbol from every string that reaches that far, and inserts the suffix it starts.
+
 A round is one sequential pass: it reads the previous round's file of Burrows-Wheeler symbols and
 longest common prefixes (LCP), merges the new rows in, and writes the next file. On the way it
 counts symbols and takes LCP minima, which tell where the next round's rows go. Only a chunk of
@@ -19,9 +21,9 @@ from pyarrow.fs import FileSystem
 
 from quarterhouse.llm.batches import bounds_of
 
-CHUNK_ROWS = 1 << 17
+CHUNK_ROWS = 1 << 16
 
-_SYMBOLS = 256  # 0 ends a string, and a byte b is b + 1. UTF-8 never has the byte 255.
+_SYMBOLS = 256  # 0 stands before a string, and a byte b is b + 1. UTF-8 never has the byte 255.
 _UNSEEN = -1
 
 
@@ -33,6 +35,16 @@ class _Changes(NamedTuple):
     lcp_rows: np.ndarray
     lcps: np.ndarray
 
+    def with_empty_suffixes(self, strings: np.ndarray, earlier: int) -> "_Changes":
+        """Begin some strings. Rows so far count from the end of all the empty suffixes."""
+        rows, shift = earlier + np.arange(len(strings)), earlier + len(strings)
+        return _Changes(
+            np.append(rows, self.rows + shift),
+            np.append(strings, self.strings).astype(np.int32),
+            np.append(rows, self.lcp_rows + shift),
+            np.append(np.zeros_like(rows), self.lcps),
+        )
+
 
 class RoundFiles:
     """The file of the last round and that of the current one, in a new folder under ``folder``.
@@ -76,23 +88,25 @@ class CollectionIndex:
     """The Burrows-Wheeler transform and LCP array of the UTF-8 strings between ``bounds``.
 
     A row is one suffix: the symbol before it in the low byte, and its LCP with the previous row
-    above that. Equal suffixes are in the order of their strings.
+    above that. Of equal suffixes, that of the longer string comes first, or else the earlier one.
     """
 
     def __init__(self, data: np.ndarray, bounds: np.ndarray, files: RoundFiles, min_length: int):
         """Suffixes of ``min_length`` or more can be located afterwards."""
-        self._files, self._lengths = files, np.diff(bounds)
-        self._row_type = np.dtype("<u2" if self._lengths.max() < 256 else "<u4")
+        lengths = np.diff(bounds)
+        longest = lengths.max(initial=0)
+        self._files, self._row_type = files, np.dtype("<u2" if longest < 256 else "<u4")
         self._size, self._insertions = 0, []
-        strings = np.arange(len(self._lengths))
-        changes, length = _Changes(strings, strings, strings, np.zeros_like(strings)), 0
-        while len(strings := changes.strings):
-            before = data.take(bounds[strings + 1] - length - 1, mode="clip") + 1
-            before[self._lengths[strings] == length] = 0
-            if length >= min_length:
-                self._insertions.append((length, changes.rows, strings))
+        changes, begun = _Changes(*np.empty((4, 0), np.int64)), 0
+        for column in range(longest, -1, -1) if len(lengths) else ():
+            ending_here = np.flatnonzero(lengths == column)
+            changes = changes.with_empty_suffixes(ending_here, begun)
+            begun += len(ending_here)
+            strings = changes.strings
+            if column <= longest - min_length:
+                self._insertions.append((column, changes.rows.astype(np.int32), strings))
+            before = data[bounds[strings] + column - 1] + 1 if column else np.zeros_like(strings)
             changes = self._run_round(changes, before)
-            length += 1
 
     def chunks(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The symbols and LCPs of all rows, in order."""
@@ -102,14 +116,14 @@ class CollectionIndex:
 
     def locate(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The string and the offset of these rows' suffixes, found by undoing the last rounds."""
-        strings, lengths = np.empty((2, len(rows)), np.int64)
+        strings, offsets = np.empty((2, len(rows)), np.int64)
         open_places = np.arange(len(rows))
-        for length, inserted, whose in reversed(self._insertions):
+        for column, inserted, whose in reversed(self._insertions):
             earlier = inserted.searchsorted(rows)
             hit = inserted.take(earlier, mode="clip") == rows
-            strings[open_places[hit]], lengths[open_places[hit]] = whose[earlier[hit]], length
+            strings[open_places[hit]], offsets[open_places[hit]] = whose[earlier[hit]], column
             rows, open_places = (rows - earlier)[~hit], open_places[~hit]
-        return strings, self._lengths[strings] - lengths
+        return strings, offsets
 
     def _run_round(self, changes: _Changes, symbols: np.ndarray) -> _Changes:
         self._size += len(symbols)
@@ -130,7 +144,7 @@ class CollectionIndex:
                 rows[at] = rows[at] & 0xFF | changes.lcps[changed] << 8
                 sink.write(rows)
                 scan.add(rows, is_old, places, changes.strings[new])
-        return scan.next_changes(len(self._lengths))
+        return scan.next_changes()
 
     def _read(self, source: pa.NativeFile, rows: int) -> np.ndarray:
         return np.frombuffer(source.read_buffer(rows * self._row_type.itemsize), self._row_type)
@@ -152,7 +166,7 @@ class _Scan:
         symbols = rows.astype(np.uint8)
         by_symbol = symbols.argsort(kind="stable")
         firsts = symbols.searchsorted(np.arange(_SYMBOLS, dtype=np.uint8), sorter=by_symbol)
-        counts = np.diff(firsts, append=len(rows))
+        counts = np.append(firsts[1:], len(rows)) - firsts
         present = np.flatnonzero(counts)
         to_rank = self._counts - firsts
 
@@ -181,13 +195,12 @@ class _Scan:
         self._least_since[present] = _range_minima(padded, after_last, to_the_end)
         self._counts += counts
 
-    def next_changes(self, strings: int) -> _Changes:
-        # The empty suffixes come first, one per string.
-        first_rows = bounds_of(np.append(strings, self._counts[1:]))
+    def next_changes(self) -> _Changes:
+        first_rows = bounds_of(self._counts)
 
         def by_row(found: list[tuple]) -> tuple[np.ndarray, np.ndarray]:
             symbol, rank, value = map(np.concatenate, zip(*found))
-            order = symbol.argsort(kind="stable")[len(symbol) - np.count_nonzero(symbol) :]
+            order = symbol.argsort(kind="stable")
             return (first_rows[symbol] + rank)[order], value[order]
 
         return _Changes(*by_row(self._insertions), *by_row(self._lcps))

@@ -19,6 +19,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -191,7 +192,7 @@ def _pack_anchors(batches: Batches, window: int, buckets: int) -> Batches:
         found = fragments_of(*flat_bytes(batch["text"]), window)
         chosen, anchor = _combine_anchors(found.anchor, salt=batch["content_key"][0].as_py())
         bucket = (anchor >> 32) % buckets
-        order = np.lexsort([chosen, bucket])
+        order = np.argsort(bucket << 32 | chosen)
         chosen, anchor, bucket = chosen[order], anchor[order], bucket[order]
 
         records = np.empty(len(chosen), _RECORD)
@@ -210,11 +211,8 @@ def _combine_anchors(anchors: np.ndarray, salt: int) -> tuple[np.ndarray, np.nda
     The fragments of an anchor that recurs here go out under a salted one, where they meet anyway.
     """
     order = anchors.argsort()
-    starts = run_starts(anchors[order])
-    sizes = np.diff(starts, append=len(order))
-    known = order[sizes.repeat(sizes) > 1]
-    sent_under = np.concatenate([anchors[order[starts]], anchors[known] ^ salt])
-    return np.concatenate([order[starts], known]), sent_under
+    once, known = order[run_starts(anchors[order])], order[_recurs(anchors[order])]
+    return np.append(once, known), np.append(anchors[once], anchors[known] ^ salt)
 
 
 def _repeated(batches: Batches) -> Batches:
@@ -224,8 +222,7 @@ def _repeated(batches: Batches) -> Batches:
         bucket = batch["bucket"].to_numpy().repeat(np.diff(bounds) // _RECORD.itemsize)
         anchor = (bucket << 32) + records["check"]
         order = anchor.argsort()
-        sizes = np.diff(run_starts(anchor[order]), append=len(order))
-        suspect = records[order[sizes.repeat(sizes) > 1]]
+        suspect = records[order[_recurs(anchor[order])]]
         yield pa.record_batch({name: suspect[name].copy() for name in _RECORD.names[:-1]})
 
 
@@ -260,19 +257,14 @@ def _sort_collections(batches: Batches, window: int, folder: str | None) -> Batc
     for batch in whole_groups(batches, ["anchor"], _COLLECTION_BYTES):
         numbers = batch["bytes"].dictionary_encode().indices.to_numpy()
         collection = batch.take(run_starts(np.maximum.accumulate(numbers)))
-        data, bounds = flat_bytes(collection["bytes"])
-        with RoundFiles(folder) as files:
-            index = CollectionIndex(data, bounds, files, window)
-            like_previous = np.concatenate([lcps >= window for _, lcps in index.chunks()])
-        rows = np.flatnonzero(like_previous | np.roll(like_previous, -1))
-        fragment, offset = index.locate(rows)
+        fragment, offset, groups = _equal_windows(collection, window, folder)
 
         # Windows are numbered in corpus order, with one unused number after each fragment.
-        first_window = bounds_of(np.diff(bounds) - window + 2)
+        first_window = bounds_of(pc.binary_length(collection["bytes"]).to_numpy() - window + 2)
         is_first = np.ones(first_window[-1], bool)
         shared = first_window[fragment] + offset
         is_first[first_window[1:] - 1] = is_first[shared] = False
-        is_first[np.minimum.reduceat(shared, np.flatnonzero(~like_previous[rows]))] = True
+        is_first[np.minimum.reduceat(shared, groups)] = True
 
         starts, ends = np.flatnonzero(np.diff(is_first, prepend=False)).reshape(-1, 2).T
         fragment = first_window.searchsorted(starts, "right") - 1
@@ -284,3 +276,22 @@ def _sort_collections(batches: Batches, window: int, folder: str | None) -> Batc
                 "end": (ends + shift).astype(np.int32),
             }
         )
+
+
+def _equal_windows(
+    collection: pa.RecordBatch, window: int, folder: str | None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The fragment and offset of each window that has an equal, and where each group starts."""
+    # As before, a fragment that is alone under its anchor has no window in common with any.
+    rivals = np.flatnonzero(_recurs(collection["anchor"].to_numpy()))
+    with RoundFiles(folder) as files:
+        index = CollectionIndex(*flat_bytes(collection["bytes"].take(rivals)), files, window)
+        like_previous = np.concatenate([*[lcps >= window for _, lcps in index.chunks()], [False]])
+    rows = np.flatnonzero(like_previous[:-1] | like_previous[1:])
+    rival, offset = index.locate(rows)
+    return rivals[rival], offset, np.flatnonzero(~like_previous[rows])
+
+
+def _recurs(ordered: np.ndarray) -> np.ndarray:
+    sizes = np.diff(run_starts(ordered), append=len(ordered))
+    return sizes.repeat(sizes) > 1
