@@ -170,12 +170,15 @@ class PieceModel:
     def decode(self, encoded: pa.Array) -> pa.Array:
         ids, bounds = flat_ids(encoded)
         data, offsets = flat_bytes(self._surfaces.take(ids))
+        controls = offsets[:-1][offsets[:-1] == offsets[1:]]
         texts = []
         for start, end in pairwise(offsets[bounds]):
             # The space that encoding put before the text goes again.
             if start < end and ids[offsets.searchsorted(start, "right") - 1] in self._starts_word:
                 start += 1
-            texts.append(_to_text(data[start:end].tobytes()))
+            # Bytes on either side of a control id make no character together.
+            cuts = [start, *controls[slice(*controls.searchsorted([start + 1, end]))], end]
+            texts.append("".join(_to_text(data[a:b].tobytes()) for a, b in pairwise(cuts)))
         return pa.array(texts, pa.string())
 
     def _encode_words(self, words: list[str]) -> pa.Array:
