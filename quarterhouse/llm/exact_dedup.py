@@ -8,9 +8,10 @@ The bitmap has a fixed greatest size. A corpus with more repeats than it can hol
 shuffle, but never changes the result.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarterhouse.llm import joins
 from quarterhouse.llm.corpus import texts_of, whole_row
 from quarterhouse.sources.scratch import checkpoint
 
@@ -21,7 +22,6 @@ _PROBES = 3
 _PAGE_BITS = 32768  # What bitmap_construct_agg builds. All probes of a hash fall on one page.
 _COUNTING_PAGES = 1 << 32  # The counting filter is sparse, so its empty cells cost nothing.
 _BITS_PER_SET_CELL = 8
-_SALTS = 1024
 
 
 def exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
@@ -30,18 +30,15 @@ def exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
     Of identical texts the largest id stays, and a null id only if there is no other. Exactly one
     row of each group is ``kept``, also if that row is repeated. Null and empty texts are equal.
     """
-    salt = (F.monotonically_increasing_id() % _SALTS).alias("salt")
-    hashed = checkpoint(_hashed(docs).select("*", salt))
+    # The checkpoint fixes the serial numbers, which tell repeated rows apart.
+    hashed = checkpoint(_hashed(docs).withColumn("serial", F.monotonically_increasing_id()))
     unique, suspects = split_by_repeat_filter(hashed, max_filter_bytes)
 
-    group = Window.partitionBy(_HASH)
-    groups = suspects.groupBy(_HASH, "salt").agg(
-        F.max(F.max("doc_id")).over(group).alias("keep_id"),
-        F.sum(F.count("*")).over(group).alias("group_size"),
+    groups = suspects.groupBy(_HASH).agg(
+        F.max(F.struct("doc_id", "serial")).alias("winner"), F.count("*").alias("group_size")
     )
-    place = F.row_number().over(Window.partitionBy(_HASH, "salt").orderBy(F.desc("doc_id")))
-    compared = suspects.join(groups.hint("merge"), [_HASH, "salt"]).withColumn(
-        "kept", (place == 1) & F.col("doc_id").eqNullSafe(F.col("keep_id"))
+    compared = joins.lookup(suspects, groups, _HASH, spread_by="serial", how="inner").withColumns(
+        {"keep_id": F.col("winner.doc_id"), "kept": F.col("serial") == F.col("winner.serial")}
     )
     passed = unique.withColumns(
         {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
