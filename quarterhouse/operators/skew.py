@@ -16,6 +16,7 @@ SEGMENT = "segment"
 _SALT = "salt"
 _SALTS = 4096
 _MAX_BROADCAST_ROWS = 500_000
+_MAX_BITMAP_WORDS = 1 << 22
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -24,6 +25,32 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.count() <= _MAX_BROADCAST_ROWS else rows
 
 
+def matching(
+    rows: DataFrame, wanted: DataFrame, key: Sequence[str], or_a_few_more: bool = False
+) -> DataFrame:
+    """The ``rows`` whose key is among the narrow ``wanted`` rows, picked while they are scanned.
+
+    Only the wanted range of the key's first column is read, so files in that order are mostly
+    skipped. Keys that are too many to broadcast become a bitmap of bounded size. It lets a few
+    other rows pass, which a shuffle then removes unless ``or_a_few_more`` allows them.
+    """
+    wanted, first = checkpoint(wanted.select(*key)), F.col(key[0])
+    # As text, bounds of any type pass through Python unchanged.
+    bounds = F.min(first).cast("string"), F.max(first).cast("string")
+    count, *found = wanted.agg(F.count("*"), *bounds).first()
+    low, high = (F.lit(bound).cast(wanted.schema[0].dataType) for bound in found)
+    in_range = rows.where(first.between(low, high))
+    if count <= _MAX_BROADCAST_ROWS:
+        return in_range.join(F.broadcast(wanted), list(key), "left_semi")
+
+    words, hashed = min(count // 2 + 1, _MAX_BITMAP_WORDS), f"xxhash64({', '.join(key)})"
+    word, bit = F.expr(f"pmod({hashed} >> 6, {words})"), f"shiftleft(1L, int({hashed} & 63))"
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.expr(f"bit_or({bit}) AS bits"))
+    tested = in_range.withColumn("word", word).join(F.broadcast(bitmap), "word")
+    likely = tested.where(f"bits & {bit} != 0").drop("word", "bits")
+    return likely if or_a_few_more else likely.join(wanted.distinct(), list(key))
+
+
 def salted_lookup(
     rows: DataFrame, table: DataFrame, key: str, spread_by: Column | str, how: str = "left"
 ) -> DataFrame:
