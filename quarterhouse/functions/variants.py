@@ -1,51 +1,90 @@
 """JSON text as VARIANT values, parsed strictly and without losing digits.
 
-The two parsers are SQL text, so that views in the catalog can use them as well.
+The parsers are SQL text, so that views in the catalog can use them as well.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark builds and walks values recursively, so deeper ones could overflow a task's stack.
+MAX_DEPTH = 2000
+# Spark's parser refuses keys of over 50,000 UTF-16 units, which this many characters can be.
+LONG_KEY = 25_000
+
 _MAX_DECIMAL_DIGITS = 38
+_OPTIONS = f"""map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'maxNestingDepth', '{MAX_DEPTH + 1}', 'maxNumLen', '2147483647', 'maxStringLen', '2147483647'
+)"""
 
+_STRING = r'(?s)"(?:[^"\\]++|\\.)*+"'
 # Spark keeps a number as a double if it has an exponent or does not fit a decimal.
 _DOUBLE = rf"-?[0-9][0-9.]{{0,{_MAX_DECIMAL_DIGITS - 1}}}+[0-9.eE]"
 _MAY_HOLD_DOUBLE = rf"[,:\[]\s*+{_DOUBLE}"
-_IS_DOUBLE = rf"\A(?={_DOUBLE})[-0-9.]++(?:[eE][-+]?0*[0-9]{{1,3}})?\z"
-_TOKEN = r'(?s)"(?:[^"\\]++|\\.)*+"|[-0-9][-+0-9.eE]*+|[^-"0-9]++'
+# Written out, such a number would take over a megabyte.
+_VAST_EXPONENT = r"[eE][-+]?0*+[0-9]{7}"
+_NUMBER_TOKENS = rf'{_STRING}|[-0-9][-+0-9.eE]*+|[^-"0-9]++'
+_KEY_TOKENS = rf'{_STRING}(?:[ \t\r\n]*+:)?|[^"]++|".*+'
+_IS_LONG_KEY = f"length(token) > {LONG_KEY} AND endswith(token, ':') AND startswith(token, '\"')"
+_QUOTED_TOKEN = """'"' || token || '"'"""
+_BRACKET_TOKENS = rf'[\[\]{{}}]|(?:{_STRING}|[^"\[\]{{}}]++)++'
 
 
 def strict_parse_sql(text: str) -> str:
     """The one JSON value in a text column; null if it is malformed or repeats a key.
 
-    Spark's parser stops after the first value and overlooks whatever follows it, such as a
-    second answer or an error page. So the text is parsed as the first element of a list whose
-    second is the text's hash, which the parser reaches only if nothing stands between them.
-    """
-    seal = f"string(xxhash64({text}))"
-    return f"""
-        transform(
-            array(try_parse_json('[' || {text} || ',' || {seal} || ']')),
-            pair -> if(try_variant_get(pair, '$[1]', 'string') = {seal},
-                       try_variant_get(pair, '$[0]'), NULL))[0]
+    Strings and numbers may have any length. A text that is refused is read a second time if it
+    has a very long key, with that key's SHA-256 in its place.
     """
+    key = f"from_json('[' || rtrim(':', token) || ']', 'array<string>', {_OPTIONS})[0]"
+    shortened = _rewritten(text, _KEY_TOKENS, _IS_LONG_KEY, f"""'"' || sha2({key}, 256) || '":'""")
+    return f"coalesce({_parsed(text)}, if({has_long_key_sql(text)}, {_parsed(shortened)}, NULL))"
 
 
 def exact_parse_sql(text: str) -> str:
     """Like ``strict_parse_sql``, and every number reads back as text in plain notation.
 
-    A double would read back as ``1.2E7`` or with digits lost. The rare text that holds such a
-    number is parsed a second time with the number written out.
+    A double would read back as ``1.2E7`` or with digits lost. So the rare text that holds such a
+    number is rewritten first. The number is written out, and becomes a string if it is too long
+    for a decimal. So does an array's element that is itself an array or object, or the quotes
+    around a number in it would show.
+    """
+    grammar = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?"
+    is_double = rf"token RLIKE r'\A(?={_DOUBLE}){grammar}\z'"
+    can_write_out = f"{is_double} AND token NOT RLIKE r'{_VAST_EXPONENT}'"
+    plain = _rewritten(text, _NUMBER_TOKENS, can_write_out, _written_out("token"))
+    quoted = _rewritten(_elements_as_text(plain), _NUMBER_TOKENS, is_double, _QUOTED_TOKEN)
+    return f"""
+        aggregate(
+            if({text} RLIKE r'{_MAY_HOLD_DOUBLE}', array({text}, {quoted}), array({text})),
+            0::variant,
+            (parsed, form) -> if(parsed IS NULL, NULL, {strict_parse_sql("form")}))
+    """
+
+
+def has_long_key_sql(text: str) -> str:
+    """Whether a text has a key that the parser may refuse."""
+    tokens = f"regexp_extract_all({text}, r'{_KEY_TOKENS}', 0)"
+    return f"(octet_length({text}) > {LONG_KEY} AND exists({tokens}, token -> {_IS_LONG_KEY}))"
+
+
+def reading_fault_sql(text: str, parsed: str) -> str:
+    """Why the ``parsed`` value is missing or differs from its text; null if it is all there.
+
+    With ``invalid_json`` and ``nested_too_deep`` there is no value. With ``long_key`` a key may
+    stand as its hash, and with ``vast_number`` a number keeps its exponent.
     """
-    tokens = f"""
-        transform(regexp_extract_all({text}, r'{_TOKEN}', 0),
-                  token -> if(token RLIKE r'{_IS_DOUBLE}', {_written_out("token")}, token))
+    bare = f"regexp_replace({text}, r'{_STRING}', '')"
+    depth = rf"""
+        aggregate(
+            regexp_extract_all({bare}, r'[\[\]{{}}]', 0), 0,
+            (depth, bracket) -> depth + if(bracket IN ('[', '{{') OR depth > {MAX_DEPTH}, 1, -1))
     """
     return f"""
-        transform(
-            array({strict_parse_sql(text)}),
-            parsed -> if(parsed IS NOT NULL AND {text} RLIKE r'{_MAY_HOLD_DOUBLE}',
-                         try_parse_json(array_join({tokens}, '')), parsed))[0]
+        CASE WHEN {parsed} IS NULL THEN if({depth} > {MAX_DEPTH}, 'nested_too_deep', 'invalid_json')
+             WHEN {has_long_key_sql(text)} THEN 'long_key'
+             WHEN {text} RLIKE r'{_VAST_EXPONENT}' AND {bare} RLIKE r'{_VAST_EXPONENT}'
+                 THEN 'vast_number' END
     """
 
 
@@ -60,13 +99,53 @@ def members(value: Column | str, *keys: str) -> Column:
     return member(value, *keys, as_type="map<string,variant>")
 
 
+def _parsed(text: str) -> str:
+    """Parse one whole value.
+
+    Spark's parser stops after the first value and overlooks whatever follows it, such as a
+    second answer or an error page. So the text is parsed as the first element of a list whose
+    second is the text's hash, which the parser reaches only if nothing stands between them.
+    """
+    return f"""
+        transform(array({text}), whole -> transform(
+            array(from_json('[' || whole || ',' || xxhash64(whole) || ']',
+                            'array<variant>', {_OPTIONS})),
+            pair -> if(try_cast(get(pair, 1) AS bigint) = xxhash64(whole), pair[0], NULL))[0])[0]
+    """
+
+
+def _rewritten(text: str, tokens: str, condition: str, replacement: str) -> str:
+    """The text with each ``token`` replaced that meets a condition. A null spoils the text."""
+    return f"""
+        array_join(transform(regexp_extract_all({text}, r'{tokens}', 0),
+                             token -> if({condition}, {replacement}, token)), '', '?')
+    """
+
+
+def _elements_as_text(text: str) -> str:
+    """Turn each array or object that stands in an array into a string of its compact JSON."""
+    step = """CASE WHEN token = '[' OR (token = '{' AND seen.depth > 0) THEN 1
+                   WHEN token IN (']', '}') AND seen.depth > 0 THEN -1 ELSE 0 END"""
+    compact = rf"regexp_replace(token, r'({_STRING})|\s++', '$1')"
+    written = rf"""
+        CASE WHEN seen.depth = 1 AND token IN ('[', '{{') THEN '"' || token
+             WHEN seen.depth = 2 AND token IN (']', '}}') THEN token || '"'
+             WHEN seen.depth > 1 THEN regexp_replace({compact}, r'["\\]', r'\\$0')
+             ELSE token END
+    """
+    return f"""
+        aggregate(regexp_extract_all({text}, r'{_BRACKET_TOKENS}', 0), (0 AS depth, '' AS text),
+                  (seen, token) -> (seen.depth + {step} AS depth, seen.text || {written} AS text)
+        ).text
+    """
+
+
 def _written_out(number: str) -> str:
-    """Move a number's point by its exponent. Numbers too long for a decimal become strings."""
+    """Move a number's point by its exponent."""
     sign = f"regexp_extract({number}, '^-?', 0)"
     digits = f"regexp_replace({number}, '[-.]|[eE].*', '')"
     exponent = f"coalesce(try_cast(regexp_extract({number}, '[eE](.*)') AS int), 0)"
     zeros = f"repeat('0', abs({exponent}))"
     point = f"abs({exponent}) + length(regexp_extract({number}, '[0-9]+', 0)) + {exponent}"
     padded = f"overlay({zeros} || {digits} || {zeros}, '.', {point} + 1, 0)"
-    plain = f"{sign} || regexp_replace({padded}, '^0+(?=[0-9])|[.]?0*$', '')"
-    return f"""regexp_replace({plain}, '.{{{_MAX_DECIMAL_DIGITS + 1},}}', '"$0"')"""
+    return f"{sign} || regexp_replace(rtrim('.', rtrim('0', {padded})), '^0+(?=[0-9])', '')"

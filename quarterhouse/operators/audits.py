@@ -1,21 +1,24 @@
 """Audits of the documents' shape: what flattening would pad, cut, lose or choke on."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterhouse import settings
 from quarterhouse.functions import document_parts as parts
+from quarterhouse.functions.json_paths import walk_texts
 from quarterhouse.functions.numbers import to_flag
 from quarterhouse.functions.periods import is_fiscal_label, month_of
+from quarterhouse.functions.variants import has_long_key_sql
 from quarterhouse.layout import FLAGS, LABELS, QUARTERLY
 from quarterhouse.operators import versions
 from quarterhouse.operators.documents import by_frequency, by_series, parse_documents
 from quarterhouse.sources.scratch import checkpoint
+from quarterhouse.tasks import map_batches
 
-# Statement documents end five levels down, so one pass usually walks nearly everything.
-_LEVELS_PER_PASS = 6
+# Statement documents end five levels down.
+_LEVELS_IN_PLACE = 6
 
 
 def load_violations(
@@ -125,36 +128,39 @@ def key_drift(responses: DataFrame) -> DataFrame:
 def path_census(documents: DataFrame) -> DataFrame:
     """Every JSON path through nested objects, with its kinds of value and their documents.
 
-    Each pass walks several levels and counts what it found. It keeps only the nodes that lie
-    deeper, and the next pass goes on from those until none is left.
+    The levels that statement documents have are walked in place. The rare object that lies
+    deeper, and the rare document with a key too long for Spark, are then walked as text.
     """
-    pending = (
+    as_text = has_long_key_sql("body")
+    nodes = (
         parse_documents(documents, read_figures=False)
         .where(F.isnotnull(parts.DOCUMENT))
-        .selectExpr("ticker", "'' AS json_path", "0 AS depth", f"{parts.DOCUMENT} AS node")
-    )
-    counted = []
-    while True:
-        nodes = pending.withColumn("kind", F.lit(None).cast("string"))
-        for _ in range(_LEVELS_PER_PASS):
-            nodes = _open_nodes(nodes)
-        # Walked nodes are counted by path. A pending one has no kind yet, and is kept in a
-        # group of its own, so a list never holds more than one node.
-        groups = checkpoint(
-            nodes.groupBy("json_path", "kind", "depth", F.expr("if(kind IS NULL, ticker, NULL)"))
-            .agg(
-                F.expr("count(*) AS documents"),
-                F.expr("min(ticker) AS first_ticker"),
-                F.expr("collect_list(node) AS nodes"),
-            )
-            .select("json_path", "kind", "depth", "documents", "first_ticker", "nodes")
+        .withColumn("text", F.expr(f"if({as_text}, body, NULL)"))
+        .selectExpr(
+            "ticker",
+            "text",
+            "'' AS json_path",
+            "0 AS depth",
+            f"if(text IS NULL, {parts.DOCUMENT}, NULL) AS node",
+            "string(NULL) AS kind",
         )
-        counted.append(groups.where("kind IS NOT NULL").drop("nodes"))
-        pending = groups.selectExpr(
-            "first_ticker AS ticker", "json_path", "depth", "explode(nodes) AS node"
+    )
+    for _ in range(_LEVELS_IN_PLACE):
+        nodes = _open_nodes(nodes)
+    place = ["json_path", "kind", "depth"]
+    # A node that is still to be walked has its text and no kind.
+    groups = checkpoint(
+        nodes.groupBy(*place, F.expr("coalesce(text, to_json(node)) AS text")).agg(
+            F.expr("count(*) AS documents"), F.expr("min(ticker) AS first_ticker")
         )
-        if pending.isEmpty():
-            return reduce(DataFrame.union, counted)
+    )
+    walked = groups.where("kind IS NOT NULL").drop("text")
+    deeper = map_batches(groups.where("kind IS NULL"), walk_texts, walked.schema)
+    return (
+        walked.union(deeper)
+        .groupBy(*place)
+        .agg(F.expr("sum(documents) AS documents"), F.expr("min(first_ticker) AS first_ticker"))
+    )
 
 
 def _open_nodes(nodes: DataFrame) -> DataFrame:
@@ -174,6 +180,7 @@ def _open_nodes(nodes: DataFrame) -> DataFrame:
         .selectExpr("*", f"inline({entries})")
         .selectExpr(
             "ticker",
+            "text",
             f"if(key IS NULL, json_path, json_path || {step}) AS json_path",
             "depth + int(key IS NOT NULL) AS depth",
             "value AS node",

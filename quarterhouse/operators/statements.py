@@ -12,12 +12,10 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from quarterhouse.functions import document_parts as parts
 from quarterhouse.functions.periods import parse_fiscal_period
+from quarterhouse.functions.variants import reading_fault_sql
 from quarterhouse.layout import FLAGS, LABELS, Statement
 from quarterhouse.operators.documents import by_frequency, by_series, parse_documents
 
-# Keys become columns, so they have to be collected. More than this is a broken feed.
-MAX_METRIC_COLUMNS = 20_000
-
 _FIXED_FIELDS = (
     StructField("ticker", StringType()),
     StructField(LABELS, StringType()),
@@ -52,8 +50,11 @@ def first_documents(documents: DataFrame, count: int = 1) -> DataFrame:
 
 
 def split_sections(parsed: DataFrame, statements: Sequence[Statement]) -> DataFrame:
-    """One row per document, with a column for each statement's section and each axis array."""
-    columns = {"valid": F.isnotnull(parts.DOCUMENT)}
+    """One row per document, with a column for each statement's section and each axis array.
+
+    ``reason`` tells why a document could not be read, or not in full.
+    """
+    columns = {"reason": F.expr(reading_fault_sql("body", parts.DOCUMENT))}
     for frequency in dict.fromkeys(statement.frequency for statement in statements):
         columns[f"{frequency}_labels"] = parts.labels(frequency)
         columns[f"{frequency}_flags"] = parts.flags(frequency)
@@ -63,23 +64,20 @@ def split_sections(parsed: DataFrame, statements: Sequence[Statement]) -> DataFr
 
 
 def collect_keys(split: DataFrame, statements: Sequence[Statement]) -> dict[Statement, list[str]]:
-    """The keys of all given statements in one pass, those that most documents have first."""
+    """The keys of all given statements in one pass, those that most documents have first.
+
+    They are collected because they become the tables' schemas.
+    """
     key_lists = ", ".join(f"map_keys({statement.table})" for statement in statements)
     found = (
         split.selectExpr(f"posexplode(array({key_lists})) AS (statement, keys)")
         .selectExpr("statement", "explode(keys) AS key")
         .groupBy("statement", "key")
         .count()
-        .orderBy(F.desc("count"), "key")
-        .take(MAX_METRIC_COLUMNS + 1)
+        .collect()
     )
-    if len(found) > MAX_METRIC_COLUMNS:
-        raise ValueError(
-            f"the documents have more than {MAX_METRIC_COLUMNS} metric keys, too many for wide "
-            "tables; the long table of statement_facts takes any number"
-        )
     keys = {statement: [] for statement in statements}
-    for row in found:
+    for row in sorted(found, key=lambda row: (-row["count"], row.key)):
         keys[statements[row.statement]].append(row.key)
     return keys
 

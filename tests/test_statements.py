@@ -124,17 +124,11 @@ def test_a_table_without_rows_still_has_its_columns_summarised(spark):
     ]
 
 
-def test_too_many_keys_fail_instead_of_being_dropped(spark, monkeypatch):
-    monkeypatch.setattr(statements, "MAX_METRIC_COLUMNS", 2)
-    with pytest.raises(ValueError, match="too many"):
-        flatten(spark, {"A": income(a="1", b="2", c="3")})
-
-
 def test_a_build_reports_invalid_documents_and_keeps_fixed_columns(spark, warehouse):
     parsed = parse_documents(stored(spark, {"A": document(["2023-12"]), "B": "{"}))
     [table] = job.build_tables(warehouse, parsed, [QUARTERLY_INCOME]).values()
     assert rows_of(table) == [("A", "2023-12", 0)]
-    assert rows_of(warehouse.read(job.INVALID_DOCUMENTS)) == [("B",)]
+    assert rows_of(warehouse.read(job.INVALID_DOCUMENTS)) == [("B", "invalid_json")]
     assert warehouse.tables() == [job.INVALID_DOCUMENTS, QUARTERLY_INCOME.table]
 
 
