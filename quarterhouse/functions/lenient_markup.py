@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from quarterhouse.functions.markup import cell_text, start_tag
 
-# The limit that the HTML standard puts on ``colspan``.
-_MAX_SPAN = 1000
+# The HTML standard reads any greater ``colspan`` as this.
+_MAX_COLSPAN = 1000
 
 _NOT_CONTENT = r"(?is)<!--.*?(?:-->|\z)|<(script|style)[\s>].*?(?:</\1\s*>|\z)"
 # A page that ends inside a cell may have lost some of its digits.
@@ -36,12 +36,18 @@ def grid_of(table: Column) -> Column:
     rows = F.transform(F.split(table, r"(?i)(?=</?tr[\s/>])"), _cells_across)
     grid = F.aggregate(
         F.filter(rows, lambda row: F.array_size(row) > 0),
-        F.array().cast("array<array<struct<text: string, height: int>>>"),
+        F.array().cast("array<array<struct<text: string, height: double>>>"),
         _add_row,
     )
     return F.transform(grid, lambda row: row["text"])
 
 
+def has_clamped_span(table: Column) -> Column:
+    """Whether a cell claims more columns than the standard gives it."""
+    cells = F.regexp_extract_all(table, F.lit(_CELL), 0)
+    return F.exists(cells, lambda cell: _span(cell, "colspan") > _MAX_COLSPAN)
+
+
 def _reader(open_tables: Column, ended: Column) -> Column:
     """The state of reading a page: the open tables, innermost first, and those that ended."""
     return F.struct(
@@ -68,15 +74,18 @@ def _read_piece(reader: Column, piece: Column) -> Column:
 
 def _cells_across(row: Column) -> Column:
     def copies(cell: Column) -> Column:
-        read = F.struct(cell_text(cell).alias("text"), _span(cell, "rowspan").alias("height"))
-        return F.array_repeat(read, _span(cell, "colspan"))
+        # A height of 0 stands for the rest of the table.
+        height = F.coalesce(F.nullifzero(_span(cell, "rowspan")), F.lit(float("inf")))
+        width = F.least(F.greatest(_span(cell, "colspan"), F.lit(1)), F.lit(_MAX_COLSPAN))
+        read = F.struct(cell_text(cell).alias("text"), height.alias("height"))
+        return F.array_repeat(read, width.cast("int"))
 
     return F.flatten(F.transform(F.regexp_extract_all(row, F.lit(_CELL), 0), copies))
 
 
 def _span(cell: Column, attribute: str) -> Column:
-    given = F.regexp_extract(cell, rf"""(?i)\A[^>]*?\s{attribute}\s*=\s*["']?([0-9]{{1,9}})""", 1)
-    return F.least(F.greatest(F.concat(F.lit("0"), given).cast("int"), F.lit(1)), F.lit(_MAX_SPAN))
+    given = F.regexp_extract(cell, rf"""(?i)\A[^>]*?\s{attribute}\s*=\s*["']?([0-9]+)""", 1)
+    return F.coalesce(F.nullif(given, F.lit("")).cast("double"), F.lit(1.0))
 
 
 def _add_row(grid: Column, cells: Column) -> Column:

@@ -26,12 +26,17 @@ def recover_series(pages: DataFrame, rules: Sequence[RepairRule]) -> DataFrame:
     """Read every successful fetch leniently: one row per table of periods and column.
 
     A table of periods is any that has a row of month labels, and its values are in the next
-    row. ``recovered`` marks the pairs that the strict reading of the scrape does not give.
+    row. ``recovered`` marks the pairs that the strict reading of the scrape does not give, and
+    ``span_clamped`` the tables with a ``colspan`` above 1,000, which HTML reads as 1,000.
     """
     strict = F.array(*[read_pairs(frequency)["pairs"] for frequency in FREQUENCIES])
     repaired = with_computed(repair_html(pages.where(SUCCEEDED), rules), strict=strict)
-    grids = F.transform(lenient_markup.tables_of("html"), lenient_markup.grid_of)
-    tables = repaired.select("fetch_id", "strict", F.posexplode(grids).alias("table_idx", "grid"))
+    each_table = F.posexplode(lenient_markup.tables_of("html")).alias("table_idx", "markup")
+    tables = with_computed(
+        repaired.select("fetch_id", "strict", each_table),
+        grid=lenient_markup.grid_of(F.col("markup")),
+        span_clamped=lenient_markup.has_clamped_span(F.col("markup")),
+    )
 
     has_period = F.transform(
         "grid", lambda row: F.exists(row, lambda text: F.isnotnull(parse_month_label(text)))
@@ -61,5 +66,6 @@ def recover_series(pages: DataFrame, rules: Sequence[RepairRule]) -> DataFrame:
                 f"""array_contains(strict[int(frequency = '{QUARTERLY}')],
                         struct(date_label, value_text AS shares_outstanding)) IS NOT TRUE"""
             ).alias("recovered"),
+            "span_clamped",
         )
     )

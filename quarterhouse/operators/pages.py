@@ -4,6 +4,7 @@ Pages are repaired and read in the task that scans them. Only the few cells that
 ever shuffled, never the markup.
 """
 
+import json
 import re
 from collections.abc import Sequence
 from functools import cache
@@ -21,8 +22,16 @@ from quarterhouse.settings import RECENT_PERIODS
 
 SUCCEEDED = "http_status <=> 200"
 
-# Rules are hand-written settings, and each becomes a step of the query plan.
-MAX_REPAIR_RULES = 200
+# Splitting a page at a rule's text and joining it again both replaces and counts.
+_APPLY_RULES = """
+    aggregate(rules, (html, 0L AS replacements), (page, rule) -> if(
+        contains(page.html, rule.old_text),
+        transform(array(split(page.html, rule.pattern, rule.pieces)), pieces -> (
+            array_join(pieces, rule.new_text) AS html,
+            page.replacements + size(pieces) - 1 AS replacements))[0],
+        page))
+"""
+_RULES = "array<struct<old_text: string, new_text: string, pattern: string, pieces: int>>"
 
 
 class RepairRule(NamedTuple):
@@ -35,25 +44,23 @@ class RepairRule(NamedTuple):
 
 def collect_rules(rules: DataFrame) -> list[RepairRule]:
     """A table of repair rules in the order of ``rule_no``."""
-    rows = rules.orderBy("rule_no").select(*RepairRule._fields).take(MAX_REPAIR_RULES + 1)
-    if len(rows) > MAX_REPAIR_RULES:
-        raise ValueError(f"there are more than {MAX_REPAIR_RULES} repair rules")
-    return [RepairRule(*row) for row in rows]
+    rows = rules.select("rule_no", *RepairRule._fields).collect()
+    return [RepairRule(*row[1:]) for row in sorted(rows, key=lambda row: row.rule_no)]
 
 
 def repair_html(pages: DataFrame, rules: Sequence[RepairRule]) -> DataFrame:
-    """Apply the rules to ``html``, each to the result of the last, and count ``replacements``."""
-    pages = pages.withColumn("replacements", F.lit(0).cast("bigint"))
-    for rule in rules:
-        if rule.old_text:
-            pieces = F.split("html", re.escape(rule.old_text), 2 if rule.first_only else -1)
-            pages = pages.withColumn("html", pieces).withColumns(
-                {
-                    "replacements": F.expr("replacements + array_size(html) - 1"),
-                    "html": F.array_join("html", rule.new_text),
-                }
-            )
-    return pages
+    """Apply the rules to ``html``, each to the result of the last, and count ``replacements``.
+
+    The rules are one constant that each page is folded over, so there may be any number.
+    """
+    steps = [
+        dict(rule._asdict(), pattern=re.escape(rule.old_text), pieces=2 if rule.first_only else -1)
+        for rule in rules
+        if rule.old_text
+    ]
+    with_rules = pages.withColumn("rules", F.from_json(F.lit(json.dumps(steps)), _RULES))
+    kept = [name for name in pages.columns if name != "html"]
+    return with_rules.selectExpr(*kept, f"inline(array({_APPLY_RULES}))")
 
 
 def extract_tables(pages: DataFrame, rules: Sequence[RepairRule]) -> DataFrame:

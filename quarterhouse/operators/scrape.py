@@ -9,7 +9,8 @@ from quarterhouse import settings
 from quarterhouse.functions.addresses import build_page_url
 from quarterhouse.layout import QUARTERLY
 from quarterhouse.operators.pages import SUCCEEDED, RepairRule, with_recent_pairs
-from quarterhouse.operators.skew import ranked, salted_lookup
+from quarterhouse.operators.skew import matching, ranked, salted_lookup
+from quarterhouse.sources.scratch import checkpoint
 
 
 def assign_chunks(lines: DataFrame, workers: int = settings.SCRAPER_WORKERS) -> DataFrame:
@@ -28,17 +29,13 @@ def with_page_url(lines: DataFrame, url_template: str = settings.PAGE_URL_TEMPLA
 
 
 def pick_pages(
-    lines: DataFrame,
-    fetches: DataFrame,
-    url_template: str = settings.PAGE_URL_TEMPLATE,
-    carried: Sequence[str] = (),
+    lines: DataFrame, fetches: DataFrame, url_template: str = settings.PAGE_URL_TEMPLATE
 ) -> DataFrame:
     """For each line with a ticker: its page's attempts, failures and latest successful fetch.
 
-    The fetch gives ``fetch_id``, ``fetched_at`` and the ``carried`` columns. The crawl log is
-    reduced to one row per address before it meets the list.
+    The crawl log is reduced to one row per address before it meets the list.
     """
-    fetch = F.when(F.expr(SUCCEEDED), F.struct("fetched_at", "fetch_id", *carried))
+    fetch = F.when(F.expr(SUCCEEDED), F.struct("fetched_at", "fetch_id"))
     per_url = fetches.groupBy("url").agg(
         F.count("*").alias("attempts"),
         F.count_if(~F.expr(SUCCEEDED)).alias("failures"),
@@ -51,7 +48,8 @@ def pick_pages(
         "url",
         "coalesce(attempts, 0) AS attempts",
         "coalesce(failures, 0) AS failures",
-        *[f"picked.{name}" for name in ("fetch_id", "fetched_at", *carried)],
+        "picked.fetch_id",
+        "picked.fetched_at",
     )
 
 
@@ -66,11 +64,14 @@ def scrape_lines(
     """Every line of the watch list with its recent ``pairs``, or the ``reason`` it has none.
 
     Only the latest successful fetch counts. An older page never stands in for a broken one,
-    since it would report an old period as the current one.
+    since it would report an old period as the current one. That fetch is picked without reading
+    any markup, and other pages are dropped in the scan, unparsed.
     """
-    pages = pages.withColumn("html", F.when(F.expr(SUCCEEDED), F.col("html")))
-    fetches = with_recent_pairs(pages, rules, frequency, periods)
-    looked_up = pick_pages(lines, fetches, url_template, carried=["pairs", "fault"]).selectExpr(
+    picked = checkpoint(pick_pages(lines, pages, url_template))
+    markup = pages.where(SUCCEEDED).select("fetch_id", "html")
+    needed = matching(markup, picked, ["fetch_id"], or_a_few_more=True)
+    read = with_recent_pairs(needed, rules, frequency, periods).dropDuplicates(["fetch_id"])
+    looked_up = salted_lookup(picked, read, "fetch_id", spread_by="line_no").selectExpr(
         "line_no",
         "ticker",
         "fetch_id",

@@ -3,12 +3,13 @@
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from quarterhouse.operators import pages
+from quarterhouse.operators import pages, scrape
 from quarterhouse.operators.irregular_pages import recover_series
 from quarterhouse.operators.pages import RepairRule
 from quarterhouse.plans import scraping
-from quarterhouse.sources.inputs import TICKER_PAGES
+from quarterhouse.sources.inputs import REPAIR_RULES, TICKER_PAGES
 from tests.helpers import at, bag, frame, html_table, rows_of
 
 
@@ -35,7 +36,8 @@ def test_repairs_equal_plain_string_replacement(spark, texts, rules):
 
 
 def test_many_rules_apply_in_order(spark):
-    rules = [RepairRule(f"<{n}>", f"<{n + 1}>", n % 2 == 0) for n in range(40)]
+    numbered = [(n, f"<{n}>", f"<{n + 1}>", n % 2 == 0) for n in range(2000)]
+    rules = pages.collect_rules(frame(spark, REPAIR_RULES, numbered[::-1]))
     repaired = pages.repair_html(fetched(spark, "<0>").repartition(1), rules)
     assert rows_of(repaired, "replacements", "html") == [(len(rules), f"<{len(rules)}>")]
 
@@ -97,6 +99,32 @@ def test_irregular_tables_are_recovered(recovered, fault):
     ]
 
 
+def test_a_cell_may_span_any_rows_and_too_many_columns_are_marked(spark):
+    tall = "<table><tr><td rowspan=1103>S" + "<tr><td>-" * 1100 + "<tr><td>Dec23<tr><td>7</table>"
+    wide = REGULAR.replace("<td>2", "<td colspan=99999999999>2")
+    series = recover_series(fetched(spark, tall, wide), [])
+    assert sorted(rows_of(series, "fetch_id", "col_idx", "value_text", "span_clamped")) == [
+        (0, 1, "7", False),
+        (1, 1, "1", True),
+        (1, 2, "2", True),
+    ]
+
+
+def test_a_scrape_parses_only_the_latest_page_of_each_listed_ticker(spark, monkeypatch):
+    crawl = [(n, url, at("2024-01-01"), 200, REGULAR * 2) for n, url in enumerate("AABCC")]
+    parsed, read = [], scrape.with_recent_pairs
+
+    def watched(fetches, *arguments):
+        parsed.extend(rows_of(fetches, "fetch_id"))
+        return read(fetches, *arguments)
+
+    monkeypatch.setattr(scrape, "with_recent_pairs", watched)
+    lines = frame(spark, "line_no bigint, ticker string", enumerate("ACC"))
+    scraped = scrape.scrape_lines(lines, frame(spark, TICKER_PAGES, crawl), [], "%s")
+    assert scraped.where(F.size("pairs") == 2).count() == 3
+    assert sorted(parsed) == [(1,), (4,)]
+
+
 def test_a_tables_frequency_comes_from_its_heading_or_its_months(spark):
     headed = html_table(["By year"], ["", "Mar21"], ["S", 1])
     yearly = html_table(["", "Jun21", "Jun22"], ["S", 1, 2])
