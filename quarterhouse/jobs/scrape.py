@@ -24,6 +24,7 @@ from quarterhouse.sources.csv_files import (
 from quarterhouse.sources.scratch import checkpoint
 from quarterhouse.sources.warehouse import Warehouse
 
+LATEST_OBSERVATIONS = "latest_observations"
 REJECTS = "scrape_rejects"
 
 
@@ -38,8 +39,9 @@ def scrape(
 ) -> DataFrame:
     """Scrape the tickers of a CSV file, and return the observations as read back.
 
-    The new files in ``output_folder`` replace all those of the run before. Lines that gave
-    nothing go to the table ``scrape_rejects``.
+    The files go to a new sub-folder of ``output_folder``, which takes the place of the last run's.
+    The table ``latest_observations`` always has just the current run. Lines that gave nothing go
+    to the table ``scrape_rejects``.
     """
     lines = read_ticker_csv(warehouse.spark, ticker_file)
     return scrape_watch_list(warehouse, lines, pages, rules, output_folder, metric, url_template)
@@ -94,9 +96,10 @@ def resume_scrape(
 def _write_run(
     warehouse: Warehouse, observations: DataFrame, scraped: DataFrame, folder: str, metric: str
 ) -> DataFrame:
-    written, _ = run_together(
+    written, *_ = run_together(
         warehouse.spark,
         partial(ObservationFolder(warehouse.spark, folder).replace, observations, metric),
+        partial(warehouse.replace, LATEST_OBSERVATIONS, observations.select(*OBSERVATION_COLUMNS)),
         partial(warehouse.replace, REJECTS, rejects_of(scraped)),
     )
     return written

@@ -1,5 +1,6 @@
 """Staging: landed files become validated tables, and uploads join the observation history."""
 
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -7,6 +8,8 @@ from pyspark.sql import functions as F
 
 from quarterhouse.concurrency import run_together
 from quarterhouse.functions.addresses import is_document_file, ticker_from_file_name
+from quarterhouse.functions.document_parts import DOCUMENT
+from quarterhouse.functions.variants import reading_fault_sql
 from quarterhouse.operators.documents import parse_documents, with_document_state
 from quarterhouse.operators.observations import HISTORY_KEY, compact_history, history_changes
 from quarterhouse.sources.csv_files import (
@@ -29,47 +32,41 @@ DOCUMENT_FILE_STAGING = "document_file_staging"
 DOCUMENT_FILE_QUARANTINE = "document_file_quarantine"
 
 
-def stage_observations(warehouse: Warehouse, new_files: DataFrame | None = None) -> DataFrame:
-    """Land any new CSV files, then refresh the staging table from all that have landed.
+def stage_observations(
+    warehouse: Warehouse, new_files: DataFrame | None = None, folder: str | None = None
+) -> DataFrame:
+    """Land any new CSV files, and bring the staging table up to date with the landing folder.
 
     Every record ends up in ``observation_staging``, which is returned, or in
     ``observation_quarantine``.
     """
-    files = _land(warehouse, OBSERVATION_LANDING, new_files)
-    with cached(parse_observation_files(files)) as records:
-        staged, _ = run_together(
-            warehouse.spark,
-            partial(warehouse.replace, OBSERVATION_STAGING, good_records(records)),
-            partial(warehouse.replace, OBSERVATION_QUARANTINE, bad_records(records)),
-        )
-    return staged
-
-
-def stage_documents(warehouse: Warehouse, new_files: DataFrame | None = None) -> DataFrame:
-    """Land any new JSON files, then refresh the staging table from all that have landed.
-
-    ``document_file_staging``, which is returned, has each file's ticker and parsed value. The
-    ticker comes from the file's name, never from its content. Invalid files stand there with a
-    null value, and with their text in ``document_file_quarantine``.
+    tables = {OBSERVATION_STAGING: good_records, OBSERVATION_QUARANTINE: bad_records}
+    parse = parse_observation_files
+    return _stage(warehouse, OBSERVATION_LANDING, folder, new_files, parse, tables)
+
+
+def stage_documents(
+    warehouse: Warehouse, new_files: DataFrame | None = None, folder: str | None = None
+) -> DataFrame:
+    """Land any new JSON files, and bring the staging table up to date with the landing folder.
+
+    ``document_file_staging``, which is returned, has each file's ticker, body and parsed value.
+    The ticker comes from the file's name, never from its content. Invalid files, empty ones too,
+    stand there with a null value, and in ``document_file_quarantine``.
     """
-    files = (
-        _land(warehouse, DOCUMENT_LANDING, new_files)
-        .where(is_document_file("file_path"))
-        .withColumns(
-            {
-                "ticker": ticker_from_file_name("file_path"),
-                "body_bytes": F.octet_length("body").cast("bigint"),
-            }
-        )
-    )
-    with cached(with_document_state(parse_documents(files))) as parsed:
-        invalid = parsed.where("state = 'invalid'").select(*files.columns)
-        staged, _ = run_together(
-            warehouse.spark,
-            partial(warehouse.replace, DOCUMENT_FILE_STAGING, parsed.drop("body")),
-            partial(warehouse.replace, DOCUMENT_FILE_QUARANTINE, invalid),
-        )
-    return staged
+
+    def parse(files: DataFrame) -> DataFrame:
+        named = files.where(is_document_file("file_path")).withColumnRenamed("size", "body_bytes")
+        ticker = ticker_from_file_name("file_path")
+        return with_document_state(parse_documents(named.withColumn("ticker", ticker)))
+
+    def invalid(parsed: DataFrame) -> DataFrame:
+        reason = F.expr(reading_fault_sql("body", DOCUMENT)).alias("reason")
+        refused = parsed.where("state = 'invalid'")
+        return refused.select("file_path", "modified_at", "body", "ticker", "body_bytes", reason)
+
+    tables = {DOCUMENT_FILE_STAGING: lambda parsed: parsed, DOCUMENT_FILE_QUARANTINE: invalid}
+    return _stage(warehouse, DOCUMENT_LANDING, folder, new_files, parse, tables)
 
 
 def append_uploads(warehouse: Warehouse, earlier: DataFrame, files: DataFrame) -> DataFrame:
@@ -101,8 +98,34 @@ def merge_uploads(warehouse: Warehouse, earlier: DataFrame, files: DataFrame) ->
     return merged.join(actions, list(HISTORY_KEY), "left").fillna({"action": "kept"})
 
 
-def _land(warehouse: Warehouse, name: str, new_files: DataFrame | None) -> DataFrame:
-    zone = LandingZone(warehouse, name)
+def _stage(
+    warehouse: Warehouse,
+    name: str,
+    folder: str | None,
+    new_files: DataFrame | None,
+    parse: Callable[[DataFrame], DataFrame],
+    tables: Mapping[str, Callable[[DataFrame], DataFrame]],
+) -> DataFrame:
+    """Parse the files that are new or changed, replace their rows, and return the first table.
+
+    A file that has gone loses its rows. The list of staged files is written last, so that a
+    stopped run finds the same changes again.
+    """
+    zone, ledger = LandingZone(warehouse, name, folder), f"{name}_staged"
     if new_files is not None:
         zone.land(new_files)
-    return zone.refresh()
+    files = zone.refresh()
+    changed, outdated = files.drop("body"), None
+    if warehouse.exists(ledger):
+        listed, staged = checkpoint(changed), warehouse.read(ledger)
+        changed, outdated = checkpoint(listed.subtract(staged)), checkpoint(staged.subtract(listed))
+        files = zone.read(changed)
+
+    def write(table: str, rows: DataFrame) -> DataFrame:
+        return warehouse.upsert(table, rows, key=["file_path"], cleared=outdated)
+
+    with cached(parse(files)) as parsed:
+        writes = [partial(write, table, select(parsed)) for table, select in tables.items()]
+        first, *_ = run_together(warehouse.spark, *writes)
+    write(ledger, changed)
+    return first

@@ -37,10 +37,12 @@ def scan_observation_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_observation_csv(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Export all observations in the scraper's CSV format, and read them back."""
+    """Export all observations as the scraper's CSV files, the table ``observation_export``."""
     warehouse = warehouse or Warehouse.scratch(spark)
     export = ObservationFolder(spark, warehouse.folder("observation_export"))
-    return export.replace(OBSERVATIONS.read(spark, data_dir))
+    written = export.replace(OBSERVATIONS.read(spark, data_dir))
+    export.publish(warehouse.catalog_name("observation_export"))
+    return written
 
 
 def parse_month_label(spark: SparkSession, data_dir: str) -> DataFrame:

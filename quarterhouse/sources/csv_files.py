@@ -7,7 +7,8 @@ from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZT
 from quarterhouse import settings
 from quarterhouse.functions.addresses import base_name, is_observation_file
 from quarterhouse.functions.evaluation import with_computed
-from quarterhouse.sources.filesystem import Location
+from quarterhouse.operators.skew import ranked
+from quarterhouse.sources.filesystem import Location, point_table_at
 from quarterhouse.sources.inputs import OBSERVATIONS
 
 OBSERVATION_COLUMNS = ("ticker", "date_label", "shares_outstanding", "load_date")
@@ -51,13 +52,18 @@ def write_ticker_csv(lines: DataFrame, path: str) -> None:
 
 
 def read_ticker_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The ``ticker`` column of a headed CSV file or folder, with ``line_no`` if it has one.
+    """The ``ticker`` column of a headed CSV file or folder, with its ``line_no``.
 
+    Without such a column, the records are numbered from 1 in the order of the files' names.
     Tickers are text: ``NA`` is not missing and ``007`` is not seven. Repeats are kept.
     """
     lines = spark.read.options(**_DIALECT).csv(path, header=True, multiLine=True)
-    line_no = "line_no" if "line_no" in lines.columns else "NULL"
-    return lines.selectExpr(f"try_cast({line_no} AS bigint) AS line_no", "ticker")
+    if "line_no" in lines.columns:
+        return lines.selectExpr("try_cast(line_no AS bigint) AS line_no", "ticker")
+    # One task reads a whole file, so its serial numbers ascend with the records.
+    in_file = F.monotonically_increasing_id().alias("in_file")
+    records = lines.select("ticker", "_metadata.file_path", in_file)
+    return ranked(records, ["file_path", "in_file"]).selectExpr("place AS line_no", "ticker")
 
 
 class ObservationFolder:
@@ -95,14 +101,14 @@ class ObservationFolder:
     def read(self) -> DataFrame:
         """The observations of the last run that finished."""
         run = self.current_run()
-        *texts, time = _header((run / _COMPLETE).read_text())
-        schema = StructType([StructField(name, StringType()) for name in texts])
-        return (
-            self._spark.read.schema(schema.add(time, TimestampNTZType()))
-            .options(**_OBSERVATION_DIALECT)
-            .csv(str(run), multiLine=True)
-            .toDF(*OBSERVATION_COLUMNS)
-        )
+        reader = self._spark.read.schema(_schema_of(run)).options(**_OBSERVATION_DIALECT)
+        return reader.csv(str(run), multiLine=True).toDF(*OBSERVATION_COLUMNS)
+
+    def publish(self, table: str) -> None:
+        """Make a catalog table show the files of the last run that finished, and no others."""
+        run = self.current_run()
+        options = {**_OBSERVATION_DIALECT, "multiLine": "true"}
+        point_table_at(self._spark, table, run, "csv", _schema_of(run), **options)
 
 
 def parse_observation_files(files: DataFrame) -> DataFrame:
@@ -143,6 +149,12 @@ def _header(metric: str) -> list[str]:
     return ["Ticker", "Date", metric, "LoadDate"]
 
 
+def _schema_of(run: Location) -> StructType:
+    *texts, time = _header((run / _COMPLETE).read_text())
+    schema = StructType([StructField(name, StringType()) for name in texts])
+    return schema.add(time, TimestampNTZType())
+
+
 def _unquoted(field: str) -> Column:
     """A field's value; null if it is empty."""
     inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""

@@ -1,6 +1,7 @@
 """Folder listings and small marker files, through the same file systems that Spark uses."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 
 class Location:
@@ -28,9 +29,10 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
-    def size(self) -> int:
-        """Bytes in the file, or in all files under the folder."""
-        return self._system.getContentSummary(self._path).getLength()
+    def size(self, per_file: int = 0) -> int:
+        """Bytes in the file, or in all files under the folder, with a surcharge ``per_file``."""
+        summary = self._system.getContentSummary(self._path)
+        return summary.getLength() + (per_file and per_file * summary.getFileCount())
 
     def child_names(self) -> list[str]:
         if not self.exists():
@@ -63,3 +65,19 @@ class Location:
             stream.close()
         if not self._system.rename(draft, self._path):
             raise OSError(f"could not create {self}")
+
+
+def point_table_at(
+    spark: SparkSession,
+    table: str,
+    folder: Location,
+    source: str,
+    schema: StructType | None = None,
+    **options: str,
+) -> None:
+    """Make an external table show the files that are in a folder now. No file is touched."""
+    if spark.catalog.tableExists(table):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} exists already and is no external table")
+        spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(table, str(folder), source, schema, **options)

@@ -1,4 +1,8 @@
-"""A landing zone: a folder of whole files, written by tasks and read as an external table."""
+"""A landing zone: a folder of whole files, written by tasks and read as an external table.
+
+Tasks write and list through PyArrow, which does not see the session's Hadoop settings. On an
+object store, executors need its credentials in their environment.
+"""
 
 import re
 import uuid
@@ -6,93 +10,163 @@ from collections.abc import Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterhouse.sources.filesystem import Location
+from quarterhouse.operators.skew import matching
+from quarterhouse.sources.filesystem import Location, point_table_at
+from quarterhouse.sources.scratch import checkpoint
 from quarterhouse.sources.warehouse import Warehouse
 from quarterhouse.tasks import map_batches
 
-_ESCAPED_SLASH = "%2F"
-
-# Spark skips files of zero bytes, so an empty one lands as a byte that no UTF-8 text contains.
-_EMPTY = b"\xff"
+# The endings of a folder that stands for a part of a path, and for the start of a long part.
+_SLASH = "%2F"
+_CONTINUED = "%-"
+_MAX_NAME_BYTES = 240
 
 # The characters for which Spark would hide a file.
 _HIDING = re.compile(r"\A[._]|\.(?=_COPYING_\Z)")
+# Punctuation that needs no escape. What is not ASCII does, as the JVM may run in an ASCII locale.
+_SAFE = " !#$&'()+,;=@"
+
+# A task reads about this many bytes. Opening a file counts as reading some of them.
+_BYTES_PER_TASK = 64 << 20
+_BYTES_PER_OPEN = 64 << 10
 
 
 class LandingZone:
-    """A folder in the warehouse, and the catalog table of the same name that lists its files."""
+    """A folder, by default in the warehouse, and the catalog table that lists its files."""
 
-    def __init__(self, warehouse: Warehouse, name: str):
+    def __init__(self, warehouse: Warehouse, name: str, folder: str | None = None):
         self._spark = warehouse.spark
         self.table = warehouse.catalog_name(name)
-        self.folder = Location(self._spark, warehouse.folder(name))
+        self.folder = Location(self._spark, folder or warehouse.folder(name))
+        self.folder.make_folder()
+        self._empty_files: DataFrame | None = None
 
     def land(self, files: DataFrame) -> None:
-        """Write each row's ``body``, verbatim, as the file ``file_path``, replacing any older one.
+        """Write each row's ``body``, verbatim, as the file ``file_path``, unless it is there.
 
         Names are percent-encoded where a file system or Spark could not take them.
         """
-        self.folder.make_folder()
         contents = files.select("file_path", "body")
         written = map_batches(contents, _write_files, "file_path string", uri=self.folder.uri())
         written.write.format("noop").mode("append").save()
 
     def refresh(self) -> DataFrame:
-        """List the folder anew, and return its files as ``file_path, modified_at, body``."""
-        catalog = self._spark.catalog
-        if catalog.tableExists(self.table):
-            catalog.refreshTable(self.table)
-        else:
-            self.folder.make_folder()
-            catalog.createTable(
-                self.table, str(self.folder), "binaryFile", recursiveFileLookup="true"
-            )
-        files = self._spark.table(self.table).select(
+        """List the folder anew, and return its files as ``file_path, modified_at, size, body``.
+
+        A file is opened only if its body is asked for.
+        """
+        options = {"recursiveFileLookup": "true"}
+        point_table_at(self._spark, self.table, self.folder, "binaryFile", **options)
+        self._empty_files = checkpoint(self._list_empty_files())
+        return self._files(F.lit(True))
+
+    def read(self, listed: DataFrame) -> DataFrame:
+        """Like the last ``refresh``, for some of its rows. No file older than these is opened."""
+        # The margin covers the hour that a zoneless time can be off by when clocks change.
+        oldest = F.min("modified_at").cast("timestamp") - F.expr("INTERVAL 1 HOUR")
+        since = listed.agg(F.unix_micros(oldest)).first()[0]
+        recent = self._files(F.col("modificationTime") >= F.timestamp_micros(F.lit(since or 0)))
+        return matching(recent, listed, ["file_path"])
+
+    def _files(self, condition: Column) -> DataFrame:
+        # Left alone, Spark would start a task for every few dozen files, however small they are.
+        cost = self.folder.size(per_file=_BYTES_PER_OPEN)
+        tasks = max(self._spark.sparkContext.defaultParallelism, cost // _BYTES_PER_TASK)
+        scanned = self._spark.table(self.table).where(condition).coalesce(tasks)
+        relative = F.substr("path", F.lit(len(f"{self.folder}/") + 1))
+        files = scanned.withColumn("path", relative).unionByName(self._empty_files)
+        return files.select(
             _original_path(F.col("path")).alias("file_path"),
             F.to_timestamp_ntz("modificationTime").alias("modified_at"),
-            F.expr(f"if(content = X'{_EMPTY.hex()}', '', string(content)) AS body"),
+            F.col("length").alias("size"),
+            F.col("content").cast("string").alias("body"),
+        )
+
+    def _list_empty_files(self) -> DataFrame:
+        """The files of zero bytes, which Spark's scan skips."""
+        start = self._spark.range(1, numPartitions=1)
+        found = map_batches(start, _list_empty, "path string, millis long", uri=self.folder.uri())
+        return found.selectExpr(
+            "path", "timestamp_millis(millis) AS modificationTime", "0L AS length", "X'' AS content"
         )
-        # Spark would start a task for every few dozen files, however small they are.
-        return files.coalesce(int(self._spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def landed_path(file_path: str) -> str:
-    """Where a file goes: under its own name, in a sub-folder named after the one it came from.
+    """Where a file goes, such that its full path can be read back.
 
-    The sub-folder keeps files of the same name apart, and lets the full path be read back.
+    Each part of the path is a folder, and a part that is too long for one name is several.
     """
-    source, slash, name = file_path.rpartition("/")
-    return f"{_escape(source)}{_ESCAPED_SLASH}/{_escape(name)}" if slash else _escape(name)
+    parts = [map(_unhidden, _escaped_pieces(part)) for part in file_path.split("/")]
+    return f"{_SLASH}/".join(f"{_CONTINUED}/".join(pieces) for pieces in parts)
+
 
+def _escaped_pieces(name: str) -> list[str]:
+    pieces = [""]
+    for character in name:
+        escaped = quote(character, safe=_SAFE)
+        if len(pieces[-1]) + len(escaped) > _MAX_NAME_BYTES:
+            pieces.append("")
+        pieces[-1] += escaped
+    return pieces
 
-def _escape(name: str) -> str:
-    return _HIDING.sub(lambda found: f"%{ord(found[0]):02X}", quote(name, safe=" ,+()"))
+
+def _unhidden(name: str) -> str:
+    return _HIDING.sub(lambda found: f"%{ord(found[0]):02X}", name)
 
 
 def _original_path(path: Column) -> Column:
     """The inverse of ``landed_path``. A name that was never encoded is taken as it is."""
-    landed = F.regexp_extract(path, rf"(?<=/)(?:[^/]*{_ESCAPED_SLASH}/)?[^/]*\z", 0)
-    joined = F.replace(landed, F.lit("/"))
+    joined = F.regexp_replace(path, f"{_CONTINUED}/|{_SLASH}(?=/)", "")
     return F.coalesce(F.try_url_decode(F.replace(joined, F.lit("+"), F.lit("%2B"))), joined)
 
 
+def _open(uri: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def _write_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     """Write under a hidden name, then rename: a lost or repeated task leaves no partial file."""
-    system, folder = pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+    system, folder = _open(uri)
     existing = {folder}
     for batch in batches:
         for file_path, body in zip(batch["file_path"].to_pylist(), batch["body"]):
-            target = f"{folder}/{landed_path(file_path)}"
+            target, content = f"{folder}/{landed_path(file_path)}", body.as_buffer() or b""
+            if _holds(system, target, content):
+                continue
             parent = target.rpartition("/")[0]
             if parent not in existing:
                 system.create_dir(parent)
                 existing.add(parent)
             draft = f"{parent}/.{uuid.uuid4().hex}"
             with system.open_output_stream(draft, compression=None) as stream:
-                stream.write(body.as_buffer() or _EMPTY)
+                stream.write(content)
             system.move(draft, target)
         yield batch.select(["file_path"])
+
+
+def _holds(system: FileSystem, path: str, content: pa.Buffer | bytes) -> bool:
+    if system.get_file_info(path).size != len(content):
+        return False
+    with system.open_input_stream(path, compression=None) as stream:
+        return stream.read() == bytes(content)
+
+
+def _list_empty(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    """Go through the folders one at a time, leaving out what Spark would hide."""
+    system, root = _open(uri)
+    folders = [root for _ in batches]
+    while folders:
+        listed = system.get_file_info(FileSelector(folders.pop()))
+        visible = [info for info in listed if not _HIDING.search(info.base_name)]
+        folders += [info.path for info in visible if info.type == FileType.Directory]
+        if empty := [info for info in visible if info.size == 0]:
+            yield pa.record_batch(
+                {
+                    "path": [info.path.removeprefix(f"{root}/") for info in empty],
+                    "millis": [info.mtime_ns // 10**6 for info in empty],
+                }
+            )

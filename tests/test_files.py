@@ -25,6 +25,7 @@ def files(spark, bodies):
 def test_landed_files_come_back_with_their_names_and_bodies(spark, warehouse):
     names = ["a.json", "d/a.json", "/d//a.json", "d/_a", "d/.a", "../a", "d/a:b+c %41%.json"]
     names += ["d/Å\U0001d400", "d/a.gz", "d/a.json/b", "d=1/[a]*{b}", "d/a._COPYING_"]
+    names += ["d/" + "é" * 45 + ".json", "." * 700 + "/" + "_" * 500, "/".join(["folder"] * 60)]
     bodies = {name: f"\ufeff{name}\r\n\n" for name in names} | {"d/empty": ""}
     zone = LandingZone(warehouse, "landing")
     zone.land(files(spark, bodies))
@@ -63,6 +64,39 @@ def test_documents_are_staged_by_file_name_and_invalid_ones_quarantined(spark, w
     assert sorted(rows_of(quarantine, "ticker", "body")) == [("C", "{"), ("D", "")]
 
 
+def test_empty_files_are_really_empty_and_are_found_whoever_left_them(spark, warehouse, tmp_path):
+    folder = tmp_path / "landed"
+    (folder / "night 1").mkdir(parents=True)
+    for name in ("night 1/A.json", "_SUCCESS.json", ".hidden.json"):
+        (folder / name).touch()
+    staged = staging.stage_documents(warehouse, files(spark, {"B.json": ""}), str(folder))
+    assert (folder / "B.json").read_bytes() == b""
+    assert sorted(rows_of(staged, "file_path", "body_bytes", "state")) == [
+        ("B.json", 0, "invalid"),
+        ("night 1/A.json", 0, "invalid"),
+    ]
+    assert warehouse.read(staging.DOCUMENT_FILE_QUARANTINE).count() == 2
+
+
+def test_staging_again_parses_only_new_and_changed_files(spark, warehouse, tmp_path, monkeypatch):
+    folder, parsed, parse = tmp_path / "landed", [], staging.parse_documents
+
+    def watched(documents):
+        parsed.append(sorted(ticker for (ticker,) in rows_of(documents, "ticker")))
+        return parse(documents)
+
+    monkeypatch.setattr(staging, "parse_documents", watched)
+    first = {"SAME.json": "{}", "MENDED.json": "{", "GONE.json": "{", "EMPTY.json": ""}
+    staging.stage_documents(warehouse, files(spark, first), str(folder))
+    (folder / "GONE.json").unlink()
+    second = {"SAME.json": "{}", "MENDED.json": "1", "NEW.json": "{}"}
+    staged = staging.stage_documents(warehouse, files(spark, second), str(folder))
+
+    assert parsed == [["EMPTY", "GONE", "MENDED", "SAME"], ["MENDED", "NEW"]]
+    assert bag(staged.select("ticker")) == bag(zip(["EMPTY", "MENDED", "NEW", "SAME"]))
+    assert rows_of(warehouse.read(staging.DOCUMENT_FILE_QUARANTINE), "ticker") == [("EMPTY",)]
+
+
 def test_every_record_is_staged_or_quarantined(spark, warehouse):
     good = [f"NA,,007,{TIME}", f'"a ""b"", c", Dec23 ,"","{TIME}.5"']
     times = ["", f"{TIME}.", f"{TIME}.1234567", "2023-02-29 00:00:00", "2024-01-01 24:00:00"]
@@ -116,7 +150,7 @@ def test_a_hand_made_ticker_file_needs_only_a_ticker_column(spark, tmp_path):
     text = 'ticker,name\r\nNA,"One, Inc."\r\n007,Two\r\n'
     (tmp_path / "tickers.csv").write_bytes(text.encode("utf-8-sig"))
     lines = csv_files.read_ticker_csv(spark, str(tmp_path / "tickers.csv"))
-    assert rows_of(lines, "ticker") == [("NA",), ("007",)]
+    assert sorted(rows_of(lines)) == [(1, "NA"), (2, "007")]
 
 
 def test_a_run_of_observation_files_replaces_the_one_before(spark, tmp_path):
@@ -124,12 +158,14 @@ def test_a_run_of_observation_files_replaces_the_one_before(spark, tmp_path):
     with pytest.raises(LookupError):
         folder.read()
     folder.replace(frame(spark, OBSERVATIONS, [("OLD", "Dec23", "1", at(TIME))]))
+    folder.publish(tmp_path.name)
     rows = [(ticker, None, "1,234.50", at(TIME + ".000001")) for ticker in TICKERS]
     folder.replace(frame(spark, OBSERVATIONS, rows), metric="Float (%)")
     (tmp_path / "run_3").mkdir()
     (tmp_path / "run_3" / "fundamental_0.csv").write_text(f"{HEADER}\nUNFINISHED,Dec23,1,{TIME}")
+    folder.publish(tmp_path.name)
 
-    assert bag(folder.read()) == bag(rows)
+    assert bag(folder.read()) == bag(spark.newSession().table(tmp_path.name)) == bag(rows)
     written = list((tmp_path / "run_2").glob("fundamental*.csv"))
     assert {file.read_text().splitlines()[0] for file in written} == {
         "Ticker,Date,Float (%),LoadDate"
