@@ -6,20 +6,29 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from quarterhouse import settings
-from quarterhouse.jobs import store
-from quarterhouse.jobs.scrape import scrape_watch_list
-from quarterhouse.jobs.statements import Tables, build_tables, load_changes
-from quarterhouse.layout import QUARTERLY_INCOME, STATEMENTS
-from quarterhouse.operators.documents import parse_documents
+from quarterhouse.jobs import staging, store
+from quarterhouse.jobs.scrape import LATEST_OBSERVATIONS, scrape_watch_list
+from quarterhouse.jobs.statements import (
+    StrictLoadError,
+    Tables,
+    build_tables,
+    check_load,
+    follow_store,
+)
+from quarterhouse.layout import QUARTERLY_INCOME
+from quarterhouse.operators import versions
 from quarterhouse.operators.freshness import held_in_documents, held_in_table, work_list
+from quarterhouse.operators.observations import with_period
 from quarterhouse.operators.pages import RepairRule
 from quarterhouse.operators.statements import EMPTY_STATEMENT
+from quarterhouse.sources.filesystem import Location
 from quarterhouse.sources.warehouse import Warehouse
 
 OBSERVATION_FOLDER = "observations"
-LATEST_OBSERVATIONS = "latest_observations"
 WORK_LIST = "work_list"
+UNDATED_LABELS = "undated_labels"
 
+_RUN = "run_"
 _log = logging.getLogger(__name__)
 
 
@@ -36,9 +45,18 @@ def held_periods(warehouse: Warehouse) -> DataFrame:
     return held.select("ticker", "held")
 
 
-def write_work_list(warehouse: Warehouse, observations: DataFrame) -> DataFrame:
-    """Replace ``work_list`` by the observed tickers that the warehouse is behind on."""
-    return warehouse.replace(WORK_LIST, work_list(observations, held_periods(warehouse)))
+def write_work_list(
+    warehouse: Warehouse, observations: DataFrame, run: int | None = None
+) -> DataFrame:
+    """Replace ``work_list`` by the observed tickers that the warehouse is behind on.
+
+    A ``run`` that is started again keeps what it had listed, also if that is loaded by now.
+    """
+    listed = work_list(observations, held_periods(warehouse))
+    if run is not None and warehouse.has_batch(WORK_LIST, run):
+        earlier = warehouse.read(WORK_LIST)
+        listed = earlier.unionByName(listed.join(earlier, "ticker", "left_anti"))
+    return warehouse.replace(WORK_LIST, listed, batch_id=run)
 
 
 def run_night(
@@ -50,6 +68,7 @@ def run_night(
     metric: str = settings.SCRAPED_METRIC,
     url_template: str = settings.PAGE_URL_TEMPLATE,
     incremental: bool = False,
+    strict: bool = False,
 ) -> Tables:
     """Run all stages in order, and return the twelve statement tables.
 
@@ -57,30 +76,62 @@ def run_night(
     So a stopped run is finished by starting it again, and an empty warehouse needs no set-up.
     What went wrong stands in ``scrape_rejects``, ``failed_fetches`` and ``invalid_documents``.
 
-    Once all tables exist, ``incremental`` replaces only the listed tickers' rows in them. That
-    presumes that the last build finished, and that no other job has changed the store since.
+    With ``incremental``, tables that exist get only the documents that they lack. With ``strict``,
+    a page label that names no month or a value that strict column types would refuse fails the
+    run, before the store or any statement table changes.
     """
+    finished_runs = Location(warehouse.spark, warehouse.folder("finished_nights"))
+    run = max(finished_runs.numbered_children(_RUN), default=0) + 1
+
     _log.info("scraping pages")
     folder = warehouse.folder(OBSERVATION_FOLDER)
-    scraped = scrape_watch_list(warehouse, lines, pages, rules, folder, metric, url_template)
-    observations = warehouse.replace(LATEST_OBSERVATIONS, scraped)
+    scrape_watch_list(warehouse, lines, pages, rules, folder, metric, url_template)
+    observations = warehouse.read(LATEST_OBSERVATIONS)
+    if strict:
+        _check_month_labels(warehouse, observations)
 
     _log.info("making the work list")
-    listed = write_work_list(warehouse, observations)
+    listed = write_work_list(warehouse, observations, run)
+    if strict:
+        check_load(warehouse, _store_after_fetch(warehouse, listed, responses), strict=True)
 
     _log.info("landing documents")
     store.fetch_listed(warehouse, listed, responses)
     parsed = store.refresh_staging(warehouse)
 
     _log.info("writing statement tables")
-    if incremental and all(warehouse.exists(statement.table) for statement in STATEMENTS):
-        return _reload_listed(warehouse, listed)
-    return build_tables(warehouse, parsed)
+    if incremental:
+        tables = follow_store(warehouse)
+    else:
+        tables = build_tables(warehouse, parsed, revision=store.revision(warehouse))
+    (finished_runs / f"{_RUN}{run}").create_text("")
+    return tables
+
+
+def load_landed(
+    warehouse: Warehouse, observation_folder: str | None = None, document_folder: str | None = None
+) -> DataFrame:
+    """Work from folders that a scraper and a fetcher fill, and return what is still to be fetched.
+
+    New JSON files are staged, and those newer than the stored document go into the store and the
+    twelve tables. New CSV files are staged, and all staged observations give the work list.
+    """
+    files = versions.newest_files(staging.stage_documents(warehouse, folder=document_folder))
+    landed = versions.as_store(files.withColumnRenamed("modified_at", "fetched_at"))
+    store.put_documents(warehouse, versions.newer_than_stored(landed, store.read_store(warehouse)))
+    follow_store(warehouse)
+    observations = staging.stage_observations(warehouse, folder=observation_folder)
+    return write_work_list(warehouse, observations)
+
+
+def _check_month_labels(warehouse: Warehouse, observations: DataFrame) -> None:
+    undated = with_period(observations).where("date_label IS NOT NULL AND period IS NULL")
+    if count := warehouse.replace(UNDATED_LABELS, undated.drop("period")).count():
+        table = warehouse.catalog_name(UNDATED_LABELS)
+        raise StrictLoadError(f"{count} page labels name no month, see {table}")
 
 
-def _reload_listed(warehouse: Warehouse, listed: DataFrame) -> Tables:
-    """The table that the work list reads comes last, so a ticker is due until all are loaded."""
-    parsed = parse_documents(store.read_store(warehouse).join(listed, "ticker", "left_semi"))
-    others = [statement for statement in STATEMENTS if statement != QUARTERLY_INCOME]
-    tables = load_changes(warehouse, parsed, others)
-    return tables | load_changes(warehouse, parsed, [QUARTERLY_INCOME])
+def _store_after_fetch(warehouse: Warehouse, listed: DataFrame, responses: DataFrame) -> DataFrame:
+    held = store.read_store(warehouse)
+    fetched = versions.newest_answers(responses, listed, held)
+    return held.join(fetched, "ticker", "left_anti").unionByName(fetched)

@@ -45,12 +45,15 @@ def build_tables(
     parsed: DataFrame,
     statements: Sequence[Statement] = STATEMENTS,
     keys: Mapping[Statement, Sequence[str]] | None = None,
+    revision: int | None = None,
 ) -> Tables:
     """Replace statement tables by what the parsed documents hold, and return them as written.
 
     Columns are the keys found in any document, unless ``keys`` gives them. The documents are
     read once and split by section, so that each table's write reads only its own. Tickers whose
-    document is not valid go to ``invalid_documents``.
+    document could not be read in full go to ``invalid_documents``, with the reason.
+
+    If the documents are the store's, ``revision`` says which state of it they are.
     """
     with _split(parsed, statements) as split:
         if keys is None:
@@ -58,12 +61,12 @@ def build_tables(
 
         def build(statement: Statement) -> DataFrame:
             rows = flatten_statement(split, statement, name_columns(keys[statement]))
-            return warehouse.replace(statement.table, rows)
+            return warehouse.replace(statement.table, rows, revision)
 
         *tables, _ = run_together(
             warehouse.spark,
             *[partial(build, statement) for statement in statements],
-            partial(warehouse.replace, INVALID_DOCUMENTS, _invalid(split)),
+            partial(warehouse.replace, INVALID_DOCUMENTS, _invalid(split), revision),
         )
     return dict(zip(statements, tables))
 
@@ -71,10 +74,10 @@ def build_tables(
 def build_missing_tables(
     warehouse: Warehouse, parsed: DataFrame, statements: Sequence[Statement] = STATEMENTS
 ) -> None:
-    """Build the statement tables that do not exist yet, and leave the others as they are."""
+    """Build the tables that do not exist yet from the store's documents, or from its seed."""
     missing = [statement for statement in statements if not warehouse.exists(statement.table)]
     if missing:
-        build_tables(warehouse, parsed, missing)
+        build_tables(warehouse, parsed, missing, revision=store.revision(warehouse))
 
 
 def build_from_sample(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
@@ -104,7 +107,10 @@ def build_from_sample(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
 
 
 def load_changes(
-    warehouse: Warehouse, parsed: DataFrame, statements: Sequence[Statement] = STATEMENTS
+    warehouse: Warehouse,
+    parsed: DataFrame,
+    statements: Sequence[Statement] = STATEMENTS,
+    revision: int | None = None,
 ) -> Tables:
     """Replace the given tickers' rows in the tables, with the result of a full rebuild.
 
@@ -118,25 +124,40 @@ def load_changes(
             table = warehouse.read(statement.table, empty_as=EMPTY_STATEMENT)
             columns = name_columns(keys[statement], metric_columns(table))
             rows = flatten_statement(split, statement, columns)
-            return warehouse.upsert(statement.table, rows, key=["ticker"], cleared=split)
+            return warehouse.upsert(statement.table, rows, ["ticker"], split, revision)
 
         *tables, _ = run_together(
             warehouse.spark,
             *[partial(load, statement) for statement in statements],
-            partial(warehouse.upsert, INVALID_DOCUMENTS, _invalid(split), ["ticker"], split),
+            partial(
+                warehouse.upsert, INVALID_DOCUMENTS, _invalid(split), ["ticker"], split, revision
+            ),
         )
     return dict(zip(statements, tables))
 
 
-def load_files(warehouse: Warehouse, batch: DataFrame) -> Tables:
-    """Load landed files, one per ticker and whatever their age, into all tables.
+def follow_store(warehouse: Warehouse) -> Tables:
+    """Bring all tables in step with the store, whichever jobs have written to either before.
 
-    If the warehouse has a store they go there too, or the next full rebuild would undo them.
+    Only documents stored since the tables' revision are loaded. A table that is missing, or that
+    was built from other documents, is built anew.
     """
-    if warehouse.exists(store.STORE):
-        documents = as_store(batch.withColumnRenamed("modified_at", "fetched_at"))
-        store.put_documents(warehouse, documents)
-    return load_changes(warehouse, parse_documents(batch))
+    revision = store.revision(warehouse)
+    held = {statement: warehouse.last_batch(statement.table) for statement in STATEMENTS}
+    if unknown := [statement for statement in STATEMENTS if held[statement] is None]:
+        everything = parse_documents(store.read_store(warehouse))
+        build_tables(warehouse, everything, unknown, revision=revision)
+    oldest = min({revision, warehouse.last_batch(INVALID_DOCUMENTS), *held.values()} - {None})
+    if oldest < revision:
+        changed = parse_documents(store.read_store(warehouse, after_revision=oldest))
+        return load_changes(warehouse, changed, revision=revision)
+    return {statement: warehouse.read(statement.table) for statement in STATEMENTS}
+
+
+def load_files(warehouse: Warehouse, batch: DataFrame) -> Tables:
+    """Put landed files, one per ticker and whatever their age, into the store and all tables."""
+    store.put_documents(warehouse, as_store(batch.withColumnRenamed("modified_at", "fetched_at")))
+    return follow_store(warehouse)
 
 
 def check_load(warehouse: Warehouse, documents: DataFrame, strict: bool = False) -> DataFrame:
@@ -154,4 +175,4 @@ def _split(parsed: DataFrame, statements: Sequence[Statement]) -> AbstractContex
 
 
 def _invalid(split: DataFrame) -> DataFrame:
-    return split.where("NOT valid").select("ticker")
+    return split.where("reason IS NOT NULL").select("ticker", "reason")

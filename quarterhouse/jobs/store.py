@@ -1,7 +1,8 @@
 """The document store: one API answer per ticker, verbatim.
 
-Every merge writes only the documents that change, and changes nothing when it is repeated. The
-statement tables follow at their next build.
+Every merge writes only the documents that change, and changes nothing when it is repeated.
+Writes are numbered as *revisions*. Each document bears the one that stored it, and each statement
+table the one that it reflects, so the tables can always load exactly what they lack.
 """
 
 from functools import partial
@@ -11,11 +12,11 @@ from pyspark.sql import functions as F
 
 from quarterhouse.concurrency import run_together
 from quarterhouse.functions.document_parts import DOCUMENT
-from quarterhouse.functions.periods import night_of
 from quarterhouse.functions.variants import exact_parse_sql
 from quarterhouse.operators import versions
 from quarterhouse.operators.documents import parse_documents
-from quarterhouse.operators.history import replay_nights
+from quarterhouse.operators.history import replay_nights, split_by_log
+from quarterhouse.operators.observations import published_by_night
 from quarterhouse.sources.scratch import scratch_table
 from quarterhouse.sources.warehouse import Warehouse
 
@@ -24,29 +25,40 @@ STAGING = "document_staging"
 FAILED_FETCHES = "failed_fetches"
 REFUSED_ANSWERS = "refused_answers"
 CATCH_UP_LOG = "catch_up_log"
+LATE_SIGHTINGS = "late_sightings"
 
 
-def read_store(warehouse: Warehouse) -> DataFrame:
-    """The store as it is. One that does not exist yet is empty."""
-    return warehouse.read(STORE, empty_as=versions.STORE_SCHEMA)
+def read_store(warehouse: Warehouse, after_revision: int | None = None) -> DataFrame:
+    """The store as it is, or what it has gained since a revision. A missing store is empty."""
+    stored = warehouse.read(STORE, empty_as=f"{versions.STORE_SCHEMA}, revision int")
+    if after_revision is not None:
+        stored = stored.where(F.col("revision") > after_revision)
+    return stored.select(*versions.STORE_COLUMNS)
 
 
-def seed_store(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
+def revision(warehouse: Warehouse) -> int:
+    """How often the store has been written to since it was seeded."""
+    return warehouse.last_batch(STORE) or 0
+
+
+def seed_store(warehouse: Warehouse, documents: DataFrame) -> None:
     """Start the store from documents held elsewhere. An existing store is left as it is."""
-    return warehouse.read_or_create(STORE, versions.as_store(documents))
+    warehouse.read_or_create(STORE, versions.as_store(documents).withColumn("revision", F.lit(0)))
 
 
 def put_documents(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
     """Store documents, one per ticker, in place of those held. Returns the store."""
-    return warehouse.upsert(STORE, documents.select(*versions.STORE_COLUMNS), key=["ticker"])
+    number = revision(warehouse) + 1
+    rows = documents.select(*versions.STORE_COLUMNS, F.lit(number).alias("revision"))
+    return warehouse.upsert(STORE, rows, key=["ticker"], batch_id=number).drop("revision")
 
 
 def merge_answers(
     warehouse: Warehouse, responses: DataFrame, tickers: DataFrame | None = None
 ) -> DataFrame:
     """Merge successful answers, for the given tickers or for all. The last write wins."""
-    latest = versions.newest_answers(responses, tickers)
-    return put_documents(warehouse, versions.newer_than_stored(latest, read_store(warehouse)))
+    newer = versions.newest_answers(responses, tickers, read_store(warehouse))
+    return put_documents(warehouse, newer)
 
 
 def fetch_listed(warehouse: Warehouse, work_list: DataFrame, responses: DataFrame) -> DataFrame:
@@ -81,26 +93,29 @@ def refresh_staging(warehouse: Warehouse) -> DataFrame:
     columns = f"* EXCEPT (body), {exact_parse_sql('body')} AS {DOCUMENT}"
     warehouse.publish([STORE])
     warehouse.create_view(STAGING, f"SELECT {columns} FROM {warehouse.catalog_name(STORE)}")
-    return parse_documents(read_store(warehouse)).drop("body")
+    return parse_documents(read_store(warehouse))
 
 
 def catch_up(warehouse: Warehouse, observations: DataFrame, responses: DataFrame) -> DataFrame:
     """Work off scraped nights in order, and return ``catch_up_log``: what each night loaded.
 
     The log is written before the store changes. A restart therefore first finishes what the log
-    says, and then goes on with the nights after it.
+    says, and then goes on with each ticker's nights after its last logged one. An observation
+    that comes too late for that, and would have made its ticker due, goes to ``late_sightings``.
     """
+    sightings = published_by_night(observations)
     if warehouse.exists(CATCH_UP_LOG):
         log = warehouse.read(CATCH_UP_LOG)
         _land_logged(warehouse, log, responses)
-        last_logged = log.select(F.max("night")).scalar()
-        is_pending = F.isnull(last_logged) | (night_of("load_date") > last_logged)
-        observations = observations.where(is_pending)
-    nights = replay_nights(observations, read_store(warehouse), responses)
+        sightings, late = split_by_log(sightings, log)
+        warehouse.replace(LATE_SIGHTINGS, late)
+    nights = replay_nights(sightings, read_store(warehouse), responses)
     log = warehouse.append(CATCH_UP_LOG, nights)
     _land_logged(warehouse, log, responses)
     return log
 
 
 def _land_logged(warehouse: Warehouse, log: DataFrame, responses: DataFrame) -> None:
-    merge_answers(warehouse, responses.join(log, "response_id", "left_semi"))
+    logged = responses.join(log, "response_id", "left_semi")
+    chosen = versions.winning_versions(logged, store=read_store(warehouse))
+    put_documents(warehouse, versions.with_bodies(chosen, responses))

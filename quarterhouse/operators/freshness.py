@@ -10,6 +10,7 @@ from quarterhouse.layout import LABELS, QUARTERLY
 from quarterhouse.operators import versions
 from quarterhouse.operators.documents import figures, parse_documents, with_latest_quarter
 from quarterhouse.operators.observations import latest_published
+from quarterhouse.sources.scratch import checkpoint
 
 
 def is_due(published: Column, held: Column) -> Column:
@@ -65,8 +66,8 @@ def freshness_report(observations: DataFrame, held: DataFrame) -> DataFrame:
 
 def stuck_tickers(observations: DataFrame, stored: DataFrame, responses: DataFrame) -> DataFrame:
     """The tickers that are still due after their fetch, and so cost a call every night."""
-    listed = work_list(observations, held_in_documents(versions.as_store(stored)))
-    answers = with_latest_quarter(versions.newest_answers(responses)).selectExpr(
+    listed = checkpoint(work_list(observations, held_in_documents(versions.as_store(stored))))
+    answers = with_latest_quarter(versions.newest_answers(responses, listed)).selectExpr(
         "ticker", "struct(fetched_at, held, valid) AS answer"
     )
     calls = responses.groupBy("ticker").agg(F.count_distinct("response_id").alias("calls"))

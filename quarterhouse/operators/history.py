@@ -53,7 +53,7 @@ def freshness_history(
     ).withColumn("load_due", is_due(F.col("published"), F.col("held")))
 
 
-def replay_nights(observations: DataFrame, store: DataFrame, responses: DataFrame) -> DataFrame:
+def replay_nights(sightings: DataFrame, store: DataFrame, responses: DataFrame) -> DataFrame:
     """One row per night and due ticker, had every scraped night's run taken place in order.
 
     Whether a ticker is due depends on what the nights before loaded for it, but never on
@@ -61,7 +61,7 @@ def replay_nights(observations: DataFrame, store: DataFrame, responses: DataFram
     nights. Their number is bounded by the calendar, not by the ticker's rows.
     """
     nights = _with_newest_version(
-        published_by_night(observations),
+        sightings,
         versions.answers(responses),
         known_from=night_of("fetched_at"),
     )
@@ -94,6 +94,24 @@ def replay_nights(observations: DataFrame, store: DataFrame, responses: DataFram
     )
 
 
+def split_by_log(sightings: DataFrame, log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The nights after each ticker's last logged one, and earlier ones that were due but missed."""
+    logged = log.select("ticker", "night", F.struct("night", "held_before").alias("logged"))
+    from_this_night_on = Window.partitionBy("ticker").orderBy(F.desc("night"))
+    placed = (
+        sightings.withColumn("scraped", F.lit(True))
+        .join(logged, ["ticker", "night"], "full")
+        .withColumn("next", F.min("logged").over(from_this_night_on))
+        .where("scraped AND logged IS NULL")
+    )
+    was_due = is_due(F.col("published"), F.col("next.held_before"))
+    missed = placed.where(F.isnotnull("next") & was_due)
+    return (
+        placed.where("next IS NULL").select(sightings.columns),
+        missed.selectExpr(*sightings.columns, "next.held_before AS held"),
+    )
+
+
 def _version() -> Column:
     return F.struct(*VERSION_ORDER, "held")
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarterhouse.functions.addresses import is_document_file, ticker_from_file_name
 from quarterhouse.operators.documents import with_latest_quarter
-from quarterhouse.operators.skew import broadcast_if_small
+from quarterhouse.operators.skew import broadcast_if_small, matching
 
 STORE_SCHEMA = "ticker string, fetched_at timestamp_ntz, response_id bigint, body string"
 STORE_COLUMNS = ("ticker", "fetched_at", "response_id", "body")
@@ -47,13 +47,34 @@ def newest(
     return rows.groupBy(*key).agg(last.alias("last")).select(*key, "last.*")
 
 
-def newest_answers(responses: DataFrame, tickers: DataFrame | None = None) -> DataFrame:
-    """Each ticker's latest successful answer, for the given tickers or for all.
+def newest_answers(
+    responses: DataFrame, tickers: DataFrame | None = None, store: DataFrame | None = None
+) -> DataFrame:
+    """Each ticker's latest successful answer, if it is among ``tickers`` and newer than stored.
 
-    Spark moves the choice of tickers ahead of the aggregation when their list is small.
+    The winners are chosen without their bodies, which are then fetched by ``response_id``. So no
+    body is sorted or shuffled by ticker, and a ticker with many answers stays spread.
     """
-    latest = newest(answers(responses))
-    return latest if tickers is None else latest.join(tickers, "ticker", "left_semi")
+    return with_bodies(winning_versions(responses, tickers, store), responses)
+
+
+def with_bodies(chosen: DataFrame, responses: DataFrame) -> DataFrame:
+    """The successful answers of the chosen versions, each once however often it was delivered."""
+    identity = ["response_id", "ticker", "fetched_at"]
+    found = matching(answers(responses), chosen, identity)
+    return found.dropDuplicates(identity).select(*STORE_COLUMNS)
+
+
+def winning_versions(
+    responses: DataFrame, tickers: DataFrame | None = None, store: DataFrame | None = None
+) -> DataFrame:
+    """The ticker and version of what ``newest_answers`` gives."""
+    latest = answers(responses).groupBy("ticker").agg(F.expr(f"max({_VERSION}) AS last"))
+    chosen = latest.select("ticker", "last.*")
+    if tickers is not None:
+        # Spark would move a semi join ahead of the aggregation, where one ticker has many rows.
+        chosen = chosen.join(tickers.select("ticker").distinct(), "ticker")
+    return chosen if store is None else newer_than_stored(chosen, store)
 
 
 def newest_files(files: DataFrame) -> DataFrame:

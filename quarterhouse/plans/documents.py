@@ -6,6 +6,7 @@ from quarterhouse.jobs import staging, store
 from quarterhouse.jobs.clean_up import copy_needed_objects
 from quarterhouse.jobs.nightly import write_work_list
 from quarterhouse.operators import versions
+from quarterhouse.plans.reading import read_observations
 from quarterhouse.sources.inputs import (
     API_RESPONSES,
     DOCUMENT_FILES,
@@ -35,7 +36,7 @@ def fetch_and_land_documents(
     warehouse = warehouse or Warehouse.scratch(spark)
     stored = STORED_DOCUMENTS.read(spark, data_dir)
     store.seed_store(warehouse, stored)
-    listed = write_work_list(warehouse, OBSERVATIONS.read(spark, data_dir))
+    listed = write_work_list(warehouse, read_observations(spark, data_dir, warehouse))
     landed = store.fetch_listed(warehouse, listed, API_RESPONSES.read(spark, data_dir))
     return versions.store_changes(stored, landed)
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterhouse.jobs.store import STORE
+from quarterhouse.jobs.staging import OBSERVATION_STAGING
+from quarterhouse.jobs.store import STORE, read_store
 from quarterhouse.operators.documents import parse_documents
 from quarterhouse.operators.freshness import held_in_documents, work_list
 from quarterhouse.operators.pages import RepairRule, collect_rules
@@ -19,16 +20,24 @@ def read_crawl(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[Repa
 def read_documents(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> DataFrame:
     """The documents held now: the warehouse's store once it has one, and until then its seed."""
     if warehouse and warehouse.exists(STORE):
-        return warehouse.read(STORE).drop("response_id")
+        return read_store(warehouse).drop("response_id")
     return STORED_DOCUMENTS.read_for_parsing(spark, data_dir)
 
 
 def read_parsed(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> DataFrame:
-    """The documents held now, as ``ticker`` and parsed ``value``."""
-    return parse_documents(read_documents(spark, data_dir, warehouse)).drop("fetched_at", "body")
+    """The documents held now, as ``ticker``, ``body`` and parsed ``value``."""
+    return parse_documents(read_documents(spark, data_dir, warehouse)).drop("fetched_at")
+
+
+def read_observations(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> DataFrame:
+    """The earlier scrapes' observations, and those that the warehouse has staged from files."""
+    earlier = OBSERVATIONS.read(spark, data_dir)
+    if warehouse and warehouse.exists(OBSERVATION_STAGING):
+        return earlier.union(warehouse.read(OBSERVATION_STAGING).select(earlier.columns))
+    return earlier
 
 
 def read_work_list(spark: SparkSession, data_dir: str, warehouse: Warehouse | None) -> DataFrame:
     """The observed tickers on which the documents held now are behind."""
     held = held_in_documents(read_documents(spark, data_dir, warehouse))
-    return work_list(OBSERVATIONS.read(spark, data_dir), held)
+    return work_list(read_observations(spark, data_dir, warehouse), held)

@@ -1,14 +1,18 @@
 """Flattening documents into statement tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarterhouse import layout
+from quarterhouse.concurrency import run_together
 from quarterhouse.jobs import statements as job
+from quarterhouse.jobs import store
 from quarterhouse.layout import QUARTERLY_INCOME, Statement
 from quarterhouse.operators import documents, statements
 from quarterhouse.operators.versions import newest_files
 from quarterhouse.plans.reading import read_documents, read_parsed
-from quarterhouse.sources.inputs import DOCUMENT_FILES
+from quarterhouse.sources.inputs import DOCUMENT_FILES, STORED_DOCUMENTS
 from quarterhouse.sources.warehouse import Warehouse
 
 
@@ -49,7 +53,8 @@ def build_statement_tables(
 ) -> DataFrame:
     """Rebuild all twelve statement tables, and summarise each of their metric columns."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    tables = job.build_tables(warehouse, read_parsed(spark, data_dir, warehouse))
+    parsed = read_parsed(spark, data_dir, warehouse)
+    tables = job.build_tables(warehouse, parsed, revision=store.revision(warehouse))
     return statements.column_summary(tables)
 
 
@@ -66,7 +71,11 @@ def incremental_statement_load(
 ) -> DataFrame:
     """Load newly landed files into the twelve tables, and show the quarterly income cells."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    job.build_missing_tables(warehouse, read_parsed(spark, data_dir, warehouse))
+    run_together(
+        spark,
+        partial(job.build_missing_tables, warehouse, read_parsed(spark, data_dir, warehouse)),
+        partial(store.seed_store, warehouse, STORED_DOCUMENTS.read(spark, data_dir)),
+    )
     batch = newest_files(DOCUMENT_FILES.read(spark, data_dir))
     tables = job.load_files(warehouse, batch)
     return statements.table_cells(tables[QUARTERLY_INCOME], reloaded=batch)
@@ -160,5 +169,6 @@ def _rebuild(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None, statement: Statement
 ) -> DataFrame:
     warehouse = warehouse or Warehouse.scratch(spark)
-    tables = job.build_tables(warehouse, read_parsed(spark, data_dir, warehouse), [statement])
+    parsed = read_parsed(spark, data_dir, warehouse)
+    tables = job.build_tables(warehouse, parsed, [statement], revision=store.revision(warehouse))
     return statements.select_metrics(tables[statement], layout.USUAL_METRICS[statement.section])

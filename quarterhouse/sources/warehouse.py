@@ -103,8 +103,13 @@ class Warehouse:
 
     def has_batch(self, table: str, batch_id: int) -> bool:
         """Whether a stream's micro-batch is in the table already, and must not be added again."""
+        last = self.last_batch(table)
+        return last is not None and last >= batch_id
+
+    def last_batch(self, table: str) -> int | None:
+        """The ``batch_id`` that the table was last written with, if any."""
         commit = self._last_commit(table)
-        return commit is not None and commit.batch_id is not None and commit.batch_id >= batch_id
+        return commit and commit.batch_id
 
     def read(self, table: str, empty_as: str | StructType | None = None) -> DataFrame:
         """The table as it is now; later writes do not affect the result.

@@ -10,14 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from quarterhouse import settings
 from quarterhouse.functions.periods import parse_month_label
 from quarterhouse.jobs import store
-from quarterhouse.jobs.statements import build_missing_tables, load_changes
+from quarterhouse.jobs.statements import follow_store
 from quarterhouse.operators import versions
-from quarterhouse.operators.documents import parse_documents
 from quarterhouse.operators.freshness import is_due
 from quarterhouse.operators.observations import with_period
 from quarterhouse.operators.pages import SUCCEEDED, RepairRule, with_recent_pairs
 from quarterhouse.operators.scrape import with_page_url
-from quarterhouse.sources.scratch import cached, checkpoint, scratch_table
+from quarterhouse.sources.scratch import cached, checkpoint
 from quarterhouse.sources.warehouse import Warehouse
 from quarterhouse.streaming.sinks import merge_batch, start_stream
 
@@ -105,18 +104,13 @@ def start_statement_load(
 ) -> StreamingQuery:
     """Keep the document store and the twelve statement tables at each ticker's newest version.
 
-    The store is written last. Until then a repeated batch finds the same changes and loads them
-    again, so a stop between two tables loses nothing.
+    The tables follow the store at the start and after each batch. So they also catch up with
+    what other jobs have stored, and a stop between two writes loses nothing.
     """
-    build_missing_tables(warehouse, parse_documents(store.read_store(warehouse)))
+    follow_store(warehouse)
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        # For a small batch this narrows the store while scanning it, before any shuffle.
-        held = store.read_store(warehouse).join(batch.select("ticker").distinct(), "ticker", "semi")
-        changes = versions.newer_than_stored(versions.newest_answers(batch), held)
-        with scratch_table(changes) as changed:
-            if not changed.isEmpty():
-                load_changes(warehouse, parse_documents(changed))
-                store.put_documents(warehouse, changed)
+        store.merge_answers(warehouse, batch)
+        follow_store(warehouse)
 
     return start_stream(warehouse, "statement_load", responses, write_batch, every)

@@ -4,7 +4,9 @@ import pytest
 
 from quarterhouse.jobs import nightly, scrape, statements, store
 from quarterhouse.layout import QUARTERLY_INCOME, STATEMENTS
+from quarterhouse.operators.statements import column_summary, ticker_summary
 from quarterhouse.operators.versions import newest_files
+from quarterhouse.plans.catalog import QUERIES
 from quarterhouse.plans.documents import catch_up_missed_nights
 from quarterhouse.plans.work_list import latest_held_period
 from quarterhouse.sources.inputs import (
@@ -36,6 +38,15 @@ def answers(spark, *calls):
     return frame(spark, API_RESPONSES, rows)
 
 
+def assert_equals_a_rebuild(warehouse):
+    def summaries(tables):
+        return bag(ticker_summary(tables)), bag(column_summary(tables).where("filled > 0"))
+
+    loaded = {statement: warehouse.read(statement.table) for statement in STATEMENTS}
+    rebuilt = statements.build_tables(warehouse, store.refresh_staging(warehouse))
+    assert summaries(loaded) == summaries(rebuilt)
+
+
 def stop_before_commit(patch, table):
     """Let a table's files be written, and stop the job before they count."""
     commit = Warehouse._commit
@@ -58,7 +69,7 @@ def test_a_run_stopped_at_every_stage_still_ends_right(spark, warehouse, monkeyp
     calls += [("UNANSWERED", 503, NEW)]
     store.seed_store(warehouse, stored(spark, {"CURRENT": NEW, "STALE": OLD, "BROKEN": OLD}))
     if incremental:
-        statements.build_tables(warehouse, store.refresh_staging(warehouse))
+        statements.follow_store(warehouse)
 
     def run():
         fetches, responses = frame(spark, TICKER_PAGES, pages), answers(spark, *calls)
@@ -76,6 +87,9 @@ def test_a_run_stopped_at_every_stage_still_ends_right(spark, warehouse, monkeyp
     held = {"BROKEN": "2023-09", "CURRENT": "2023-12", "NEW": "2023-12", "STALE": "2023-12"}
     assert income == [(ticker, label, 0) for ticker, label in held.items()]
     assert sorted(rows_of(warehouse.read(STATEMENTS[-1].table))) == income
+    listed = warehouse.read(nightly.WORK_LIST).select("ticker")
+    assert bag(listed) == bag(zip(["STALE", "NEW", "UNANSWERED"]))
+    assert spark.table(warehouse.catalog_name(scrape.LATEST_OBSERVATIONS)).count() == 4
     assert rows_of(warehouse.read(store.FAILED_FETCHES), "ticker") == [("UNANSWERED",)]
     assert sorted(rows_of(warehouse.read(scrape.REJECTS), "ticker", "reason")) == [
         ("BROKEN", "no_table"),
@@ -84,6 +98,7 @@ def test_a_run_stopped_at_every_stage_still_ends_right(spark, warehouse, monkeyp
     staging = spark.table(warehouse.catalog_name(store.STAGING))
     assert staging.where("value IS NOT NULL").count() == 4
     assert run() == (income, documents)
+    assert rows_of(warehouse.read(nightly.WORK_LIST), "ticker") == [("UNANSWERED",)]
 
 
 def test_with_no_table_and_no_store_every_observed_ticker_is_due(spark, warehouse):
@@ -113,6 +128,37 @@ def test_loaded_files_reach_the_store_so_that_a_rebuild_keeps_them(spark, wareho
     assert dict(rows_of(store.read_store(warehouse), "ticker", "body")) == {"A": NEW, "B": OLD}
 
 
+def test_a_stream_first_loads_what_other_jobs_have_stored(spark, warehouse, data_root):
+    data_dir = str(data_root / "sf0.001")
+    for name in ("tickers_needing_load", "fetch_and_land_documents", "stream_statement_load"):
+        result = QUERIES[name](spark, data_dir, warehouse)
+    assert bag(result) == bag(ExpectedResults(data_dir)["stream_statement_load"].fetchall())
+    assert_equals_a_rebuild(warehouse)
+
+
+def test_an_incremental_load_without_a_store_survives_a_rebuild(spark, warehouse, data_root):
+    QUERIES["incremental_statement_load"](spark, str(data_root / "sf0.001"), warehouse)
+    assert_equals_a_rebuild(warehouse)
+
+
+def test_late_observations_are_replayed_or_reported(spark, warehouse):
+    def seen(*sightings):
+        rows = [(name, label, "1", at(f"2024-02-{day} 23:30")) for name, label, day in sightings]
+        return frame(spark, OBSERVATIONS, rows)
+
+    store.seed_store(warehouse, stored(spark, {"A": OLD, "B": OLD}))
+    responses = answers(spark, ("A", 200, NEW), ("B", 200, NEW))
+    on_time = [("A", "Sep23", "02"), ("A", "Dec23", "09")]
+    store.catch_up(warehouse, seen(*on_time), responses)
+    late = [("A", "Dec23", "05"), ("B", "Dec23", "05")]
+    log = store.catch_up(warehouse, seen(*on_time, *late), responses)
+
+    assert sorted(rows_of(log.selectExpr("ticker", "day(night)"))) == [("A", 9), ("B", 5)]
+    assert set(rows_of(store.read_store(warehouse), "body")) == {(NEW,)}
+    reported = warehouse.read(store.LATE_SIGHTINGS)
+    assert rows_of(reported.selectExpr("ticker", "day(night)")) == [("A", 5)]
+
+
 def test_queries_read_the_warehouses_store_once_it_has_one(spark, warehouse, awkward_dir):
     assert latest_held_period(spark, awkward_dir, warehouse).count() > 1
     store.merge_answers(warehouse, answers(spark, ("A", 200, NEW)))

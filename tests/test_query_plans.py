@@ -5,10 +5,18 @@ import re
 import pytest
 
 from quarterhouse.layout import QUARTERLY_INCOME
-from quarterhouse.operators import audits, documents, fundamentals, reconciliation, statements
+from quarterhouse.operators import (
+    audits,
+    documents,
+    fundamentals,
+    reconciliation,
+    skew,
+    statements,
+    versions,
+)
 from quarterhouse.plans.catalog import QUERIES
-from quarterhouse.sources.inputs import STORED_DOCUMENTS
-from tests.helpers import physical_plan
+from quarterhouse.sources.inputs import API_RESPONSES, STORED_DOCUMENTS, TICKER_LIST
+from tests.helpers import ExpectedResults, bag, physical_plan
 
 
 def flatten(stored):
@@ -41,21 +49,51 @@ def shuffled_columns(result):
 )
 def test_work_within_a_document_parses_it_once_and_shuffles_nothing(spark, awkward_dir, operator):
     plan = physical_plan(operator(STORED_DOCUMENTS.read(spark, awkward_dir)))
-    assert plan.count("parseJson(concat(") == 1
+    assert sum("from_json(ArrayType(VariantType" in step for step in plan.splitlines()) == 1
     assert not re.search("Exchange|Join|Python", plan)
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["scrape_annual_observations", "freshness_report", "freshness_history", "statements_as_of"],
-)
-def test_pages_and_bodies_are_reduced_before_any_shuffle(cluster_like, awkward_dir, name):
+@pytest.mark.parametrize("broadcast_rows", [0, 1000], ids=["long list", "short list"])
+def test_pages_are_picked_in_the_scan_and_reduced_before_any_shuffle(
+    cluster_like, awkward_dir, monkeypatch, broadcast_rows
+):
+    monkeypatch.setattr(skew, "_MAX_BROADCAST_ROWS", broadcast_rows)
+    result = QUERIES["scrape_annual_observations"](cluster_like, awkward_dir)
+    assert not any("html" in columns for columns in shuffled_columns(result))
+    # The one broadcast is the measured list of picked fetches, or its bitmap.
+    assert re.findall("Cartesian|BroadcastExchange", physical_plan(result)) == ["BroadcastExchange"]
+    assert bag(result) == bag(ExpectedResults(awkward_dir)["scrape_annual_observations"].fetchall())
+
+
+@pytest.mark.parametrize("name", ["freshness_report", "freshness_history", "statements_as_of"])
+def test_bodies_are_reduced_before_any_shuffle(cluster_like, awkward_dir, name):
     result = QUERIES[name](cluster_like, awkward_dir)
     shuffled = {column for columns in shuffled_columns(result) for column in columns}
     assert shuffled and not shuffled & {"html", "body", "value"}
     assert not re.search("Cartesian|Broadcast", physical_plan(result))
 
 
+def test_answers_are_chosen_without_bodies_and_fetched_by_id(cluster_like, awkward_dir):
+    responses = API_RESPONSES.read(cluster_like, awkward_dir)
+    store = versions.as_store(STORED_DOCUMENTS.read(cluster_like, awkward_dir))
+    listed = TICKER_LIST.read(cluster_like, awkward_dir)
+
+    chosen = versions.winning_versions(responses, listed, store)
+    assert "body" not in physical_plan(chosen)
+    # Answers are combined before their first shuffle, so that a hot ticker sends a row per task.
+    assert not any("response_id" in columns for columns in shuffled_columns(chosen))
+
+    fetched = physical_plan(versions.newest_answers(responses, listed, store))
+    assert re.findall(r"hashpartitioning\((\w+)", fetched) == ["response_id"]
+    assert set(re.findall(r"Sort \[(\w+)", fetched)) <= {"response_id"}
+
+
+def test_too_many_answers_to_broadcast_give_the_same_rows(cluster_like, awkward_dir, monkeypatch):
+    monkeypatch.setattr(skew, "_MAX_BROADCAST_ROWS", 0)
+    result = QUERIES["lookup_documents"](cluster_like, awkward_dir)
+    assert bag(result) == bag(ExpectedResults(awkward_dir)["lookup_documents"].fetchall())
+
+
 def test_observations_are_pruned_and_combined_before_their_one_shuffle(spark, awkward_dir):
     result = QUERIES["latest_published_period"](spark, awkward_dir)
     assert "ReadSchema: struct<ticker:string,date_label:string>" in physical_plan(result)
