@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from quarterhouse import settings
-from quarterhouse.jobs import scrape, statements
+from quarterhouse.jobs import nightly, scrape, statements, store
 from quarterhouse.layout import STATEMENTS
 from quarterhouse.operators.documents import parse_documents
 from quarterhouse.plans.catalog import GROUPS, QUERIES, queries_in
@@ -65,6 +65,10 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--table", action="append", choices=_STATEMENTS, metavar="TABLE")
     build.add_argument("--strict", action="store_true", help="build nothing if a value is unfit")
 
+    landed = add("load-landed", _load_landed)
+    landed.add_argument("observation_folder", help="where the scraper leaves its CSV files")
+    landed.add_argument("document_folder", help="where the fetcher leaves <ticker>.json")
+
     tables = add("tables", _list_tables)
     tables.add_argument("--unused", action="store_true", help="list folders that can be expired")
 
@@ -73,7 +77,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (run, scrape_pages, build):
         command.add_argument("--data", required=True, help="the folder of the input tables")
-    for command in (run, scrape_pages, build, tables, sql):
+    for command in (run, scrape_pages, build, landed, tables, sql):
         command.add_argument(
             "--warehouse", required=command is not run, help="the folder of the written tables"
         )
@@ -146,11 +150,19 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.strict:
         statements.check_load(warehouse, documents, strict=True)
     chosen = [_STATEMENTS[table] for table in dict.fromkeys(args.table or _STATEMENTS)]
-    built = statements.build_tables(warehouse, parse_documents(documents), chosen)
+    parsed = parse_documents(documents)
+    built = statements.build_tables(warehouse, parsed, chosen, revision=store.revision(warehouse))
     for statement, table in built.items():
         print(f"{statement.table}: {table.count()} rows, {len(table.columns)} columns")
 
 
+def _load_landed(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load new files from two folders into the statement tables and the work list."""
+    warehouse = _warehouse(spark, args)
+    listed = nightly.load_landed(warehouse, args.observation_folder, args.document_folder)
+    print(f"{listed.count()} tickers need a load")
+
+
 def _list_tables(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the tables of a warehouse."""
     warehouse = _warehouse(spark, args)

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarterhouse.operators.documents import figures
+from quarterhouse.operators.documents import figures, with_latest_quarter
 from quarterhouse.operators.skew import salted_lookup, with_group_minimum
+from quarterhouse.operators.versions import answers
 from quarterhouse.sources.scratch import checkpoint
 
 # Two companies hardly ever report all three alike for the same quarter.
@@ -38,11 +39,30 @@ def same_company_groups(documents: DataFrame) -> DataFrame:
     )
 
 
-def share_calls(listed: DataFrame, groups: DataFrame) -> DataFrame:
-    """Give each listed ticker a ``call_ticker``: the first listed ticker of the same company."""
-    company = "coalesce(group_ticker, ticker) AS company"
-    grouped = checkpoint(listed.join(groups, "ticker", "left").selectExpr("ticker", company))
-    return with_group_minimum(grouped, ["company"], "ticker", "call_ticker").drop("company")
+def share_calls(listed: DataFrame, groups: DataFrame, responses: DataFrame) -> DataFrame:
+    """Give each listed ticker a ``call_ticker`` to ask for it, and a ``fallback_ticker``.
+
+    These are the two listed tickers of its company whose calls last brought statements. Those
+    whose calls never did come after them, by alphabet. A ticker on its own has no fallback.
+    """
+    usable = with_latest_quarter(answers(responses)).where("held IS NOT NULL")
+    # An interval that is the smaller the later the answer came.
+    age = F.expr("min(timestamp_ntz'1970-01-01' - fetched_at) AS age")
+    members = checkpoint(
+        listed.join(groups, "ticker", "left")
+        .join(usable.groupBy("ticker").agg(age), "ticker", "left")
+        .selectExpr(
+            "ticker",
+            "coalesce(group_ticker, ticker) AS company",
+            "struct(age IS NULL, age, ticker) AS preference",
+        )
+    )
+    called = checkpoint(with_group_minimum(members, ["company"], "preference", "called"))
+    others = called.where("ticker != called.ticker").groupBy("company")
+    fallbacks = others.agg(F.min("preference").alias("fallback"))
+    return salted_lookup(called, fallbacks, "company", spread_by="ticker").selectExpr(
+        "ticker", "called.ticker AS call_ticker", "fallback.ticker AS fallback_ticker"
+    )
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarterhouse import settings
 from quarterhouse.jobs import store
 from quarterhouse.jobs.nightly import WORK_LIST, run_night
-from quarterhouse.jobs.statements import Tables
 from quarterhouse.layout import ANNUAL, INCOME, QUARTERLY_INCOME, Statement
 from quarterhouse.operators.freshness import held_in_table, is_due
 from quarterhouse.operators.statements import ticker_summary
 from quarterhouse.plans.reading import read_crawl
+from quarterhouse.sources.csv_files import read_ticker_csv
 from quarterhouse.sources.inputs import API_RESPONSES, STORED_DOCUMENTS, TICKER_LIST
 from quarterhouse.sources.warehouse import Warehouse
 
@@ -19,14 +20,22 @@ def nightly_refresh(
     data_dir: str,
     warehouse: Warehouse | None = None,
     incremental: bool = False,
+    strict: bool = False,
+    metric: str = settings.SCRAPED_METRIC,
+    url_template: str = settings.PAGE_URL_TEMPLATE,
+    ticker_file: str | None = None,
 ) -> DataFrame:
     """Scrape, replace stale documents and rebuild all tables; show each ticker's rows in them.
 
-    With ``incremental``, tables that exist get only the rows of the tickers that were due.
+    A ``ticker_file``, a headed CSV file, takes the place of the table ``ticker_list``.
+    ``jobs.nightly.run_night`` describes the other options.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     store.seed_store(warehouse, STORED_DOCUMENTS.read_for_parsing(spark, data_dir))
-    summary = ticker_summary(_run(warehouse, data_dir, incremental))
+    tables = run_night(
+        warehouse, *_inputs(spark, data_dir, ticker_file), metric, url_template, incremental, strict
+    )
+    summary = ticker_summary(tables)
     origins = store.read_store(warehouse).withColumn("reloaded", F.isnotnull("response_id"))
     return summary.join(origins, "ticker").select(
         "table_name", "ticker", "reloaded", "row_count", "filled", "latest_period"
@@ -34,11 +43,18 @@ def nightly_refresh(
 
 
 def first_full_load(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    strict: bool = False,
+    metric: str = settings.SCRAPED_METRIC,
+    url_template: str = settings.PAGE_URL_TEMPLATE,
+    ticker_file: str | None = None,
 ) -> DataFrame:
     """Run the first night, with no store and no tables, and show which tickers are still due."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    tables = _run(warehouse, data_dir)
+    inputs = _inputs(spark, data_dir, ticker_file)
+    tables = run_night(warehouse, *inputs, metric, url_template, strict=strict)
     annual = tables[Statement(ANNUAL, INCOME)].groupBy("ticker").count()
     return (
         warehouse.read(WORK_LIST)
@@ -57,8 +73,10 @@ def first_full_load(
     )
 
 
-def _run(warehouse: Warehouse, data_dir: str, incremental: bool = False) -> Tables:
-    spark = warehouse.spark
-    lines, responses = TICKER_LIST.read(spark, data_dir), API_RESPONSES.read(spark, data_dir)
-    pages, rules = read_crawl(spark, data_dir)
-    return run_night(warehouse, lines, pages, rules, responses, incremental=incremental)
+def _inputs(spark: SparkSession, data_dir: str, ticker_file: str | None) -> tuple:
+    """The watch list, the pages, the repair rules and the API's answers."""
+    if ticker_file:
+        lines = read_ticker_csv(spark, ticker_file)
+    else:
+        lines = TICKER_LIST.read(spark, data_dir)
+    return lines, *read_crawl(spark, data_dir), API_RESPONSES.read(spark, data_dir)

@@ -6,8 +6,13 @@ from quarterhouse.jobs.nightly import held_periods
 from quarterhouse.jobs.statements import build_missing_tables
 from quarterhouse.layout import QUARTERLY_INCOME
 from quarterhouse.operators import allowance, companies, freshness, history
-from quarterhouse.plans.reading import read_documents, read_parsed, read_work_list
-from quarterhouse.settings import MONTHLY_ALLOWANCE
+from quarterhouse.plans.reading import (
+    read_documents,
+    read_observations,
+    read_parsed,
+    read_work_list,
+)
+from quarterhouse.settings import API_URL_TEMPLATE, DOCUMENT_FOLDER, MONTHLY_ALLOWANCE
 from quarterhouse.sources.inputs import API_RESPONSES, OBSERVATIONS, STORED_DOCUMENTS
 from quarterhouse.sources.warehouse import Warehouse
 
@@ -21,8 +26,8 @@ def tickers_needing_load(
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     build_missing_tables(warehouse, read_parsed(spark, data_dir, warehouse), [QUARTERLY_INCOME])
-    listed = freshness.work_list(OBSERVATIONS.read(spark, data_dir), held_periods(warehouse))
-    return listed.select("ticker")
+    observations = read_observations(spark, data_dir, warehouse)
+    return freshness.work_list(observations, held_periods(warehouse)).select("ticker")
 
 
 def latest_held_period(
@@ -37,7 +42,7 @@ def freshness_report(
 ) -> DataFrame:
     """Published against held periods for every known ticker, with how far behind it is."""
     held = freshness.held_in_documents(read_documents(spark, data_dir, warehouse))
-    return freshness.freshness_report(OBSERVATIONS.read(spark, data_dir), held)
+    return freshness.freshness_report(read_observations(spark, data_dir, warehouse), held)
 
 
 def freshness_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,12 +75,17 @@ def preliminary_reload_list(
 
 
 def api_request_plan(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    url_template: str = API_URL_TEMPLATE,
+    document_folder: str = DOCUMENT_FOLDER,
 ) -> DataFrame:
     """Write the fetcher's plan: an address without the API key, and a destination, per ticker."""
     warehouse = warehouse or Warehouse.scratch(spark)
     listed = read_work_list(spark, data_dir, warehouse)
-    plan = allowance.request_plan(listed, read_documents(spark, data_dir, warehouse))
+    stored = read_documents(spark, data_dir, warehouse)
+    plan = allowance.request_plan(listed, stored, url_template, document_folder)
     return warehouse.replace("api_request_plan", plan)
 
 
@@ -104,9 +114,10 @@ def backlog_schedule(
 def shared_call_plan(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """The work list with one call per company: for each ticker, whose answer serves it."""
+    """The work list with one call per company: whose answer serves a ticker, and whose else."""
     groups = companies.same_company_groups(read_documents(spark, data_dir, warehouse))
-    return companies.share_calls(read_work_list(spark, data_dir, warehouse), groups)
+    responses = API_RESPONSES.read_for_parsing(spark, data_dir)
+    return companies.share_calls(read_work_list(spark, data_dir, warehouse), groups, responses)
 
 
 def api_quota_usage(

@@ -3,13 +3,16 @@
 import pytest
 
 from quarterhouse.cli import main
+from quarterhouse.layout import STATEMENTS
 from quarterhouse.plans.catalog import QUERIES
+from quarterhouse.sources import inputs
+from tests.helpers import add_file, at, document, html_table, rows_of
 
 
 @pytest.fixture
 def run(spark, awkward_dir, tmp_path):
-    def run_command(*arguments):
-        data = [] if arguments[0] in ("tables", "sql") else ["--data", awkward_dir]
+    def run_command(*arguments, data_dir=awkward_dir):
+        data = ["--data", str(data_dir)] if arguments[0] in ("run", "scrape", "build") else []
         place = ["--warehouse", str(tmp_path / "warehouse"), "--database", tmp_path.name]
         return main([*map(str, arguments), *data, *place])
 
@@ -54,3 +57,57 @@ def test_build_makes_a_chosen_table_unless_strict_mode_objects(run, capsys):
     assert "annuals_balance_sheet" not in capsys.readouterr().out
     assert run("build", "--table", "annuals_balance_sheet") == 0
     assert capsys.readouterr().out.startswith("annuals_balance_sheet: ")
+
+
+def test_the_request_plan_takes_an_address_and_a_folder(run, warehouse):
+    options = ["--option", "url_template=h/%s?t=%s", "--option", "document_folder=in/"]
+    assert run("run", "api_request_plan", *options) == 0
+    plan = warehouse.read("api_request_plan").where("ticker = 'T15'")
+    assert rows_of(plan, "request_url", "object_key") == [("h/API_KEY?t=T15", "in/T15.json")]
+
+
+def test_a_night_takes_its_settings_and_a_strict_one_fails_before_loading(run, warehouse, tmp_path):
+    now, labels = at("2024-02-01 23:30"), {"GOOD": "Dec23", "UNDATED": "TTM", "LONG": "Dec23"}
+    given = {
+        inputs.TICKER_PAGES: [
+            (n, f"p/{ticker}", now, 200, html_table() + html_table(["", labels[ticker]], ["", 1]))
+            for n, ticker in enumerate(labels)
+        ],
+        inputs.API_RESPONSES: [
+            (n, ticker, now, 200, document(["2023-12"], balance_sheet={"Cash": [cell]}))
+            for n, (ticker, cell) in enumerate([("GOOD", 1), ("LONG", "x" * 21)])
+        ],
+    }
+    for table in inputs.ALL:
+        add_file(tmp_path / "data", table, given.get(table, []))
+
+    def strict_night(ticker):
+        (ticker_file := tmp_path / f"{ticker}.csv").write_text(f"ticker\n{ticker}")
+        options = ["strict=true", "metric=Float", "url_template=p/%s", f"ticker_file={ticker_file}"]
+        flags = [word for option in options for word in ("--option", option)]
+        return run("run", "nightly_refresh", *flags, data_dir=tmp_path / "data")
+
+    assert [strict_night(ticker) for ticker in labels] == [0, 1, 1]
+    for table in ("document_store", "quarterly_balance_sheet"):
+        assert rows_of(warehouse.read(table), "ticker") == [("GOOD",)]
+    assert rows_of(warehouse.read("load_violations"), "ticker") == [("LONG",)]
+    written = (tmp_path / "warehouse/files/observations/run_1").glob("*.csv")
+    assert {file.read_text().splitlines()[0] for file in written} == {"Ticker,Date,Float,LoadDate"}
+
+
+def test_folders_of_files_lead_to_the_tables_and_the_work_list(run, warehouse, tmp_path):
+    scrapes, fetches = tmp_path / "scrapes", tmp_path / "fetches"
+    scrapes.mkdir()
+    fetches.mkdir()
+    lines = [f"{ticker},Dec23,1,2024-02-01 23:00:00" for ticker in "ABC"]
+    (scrapes / "fundamental_0.csv").write_text("\n".join(["Ticker,Date,Shares,LoadDate", *lines]))
+
+    for landed, due in [({"A": "2023-12", "B": "2023-09"}, "BC"), ({"B": "2023-12"}, "C")]:
+        for ticker, label in landed.items():
+            (fetches / f"{ticker}.json").write_text(document([label]))
+        assert run("load-landed", scrapes, fetches) == 0
+        assert sorted(rows_of(warehouse.read("work_list"), "ticker")) == list(zip(due))
+
+    for statement in STATEMENTS:
+        rows = [("A", "2023-12", 0), ("B", "2023-12", 0)] * (statement.frequency == "quarterly")
+        assert sorted(rows_of(warehouse.read(statement.table))) == rows
