@@ -11,11 +11,6 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Twelve tables need more generated classes than Spark keeps, so each batch would recompile.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Streams keep their state for good, so it belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -1,6 +1,7 @@
 """Streams that watch the paid API calls.
 
-Their state is one id per call and one small row per result, so Spark's state store holds it.
+A call counts once however late it is delivered again, so all ids must be remembered. They are
+logged in tables, which only grow in storage, and the streams themselves keep no state.
 """
 
 from pyspark.sql import DataFrame
@@ -13,10 +14,12 @@ from quarterhouse.operators.allowance import with_month_to_date
 from quarterhouse.operators.documents import with_latest_quarter
 from quarterhouse.operators.observations import with_period
 from quarterhouse.sources.warehouse import Warehouse
-from quarterhouse.streaming.sinks import start_stream
+from quarterhouse.streaming.sinks import log_batch, start_stream
 
 QUOTA_METER = "quota_meter"
+METERED_CALLS = "quota_meter_calls"
 CALL_CONFIRMATIONS = "call_confirmations"
+CONFIRMATION_EVIDENCE = "call_confirmation_evidence"
 
 _VERDICT = """
     CASE WHEN announced IS NULL THEN 'unannounced'
@@ -34,19 +37,20 @@ def start_quota_meter(
 ) -> StreamingQuery:
     """Keep ``quota_meter``: each day's calls and the month's running total.
 
-    A late call raises all later totals of its month, so the table of days is written whole.
+    Only the days that a batch touches are counted again. A late call raises all later totals of
+    its month, so the table of days is written whole.
     """
-    daily = (
-        responses.selectExpr("response_id", "date(fetched_at) AS call_day")
-        .dropDuplicates(["response_id"])
-        .groupBy("call_day")
-        .agg(F.count("*").alias("calls"))
-    )
 
-    def write_batch(days: DataFrame, _batch_id: int) -> None:
-        warehouse.replace(QUOTA_METER, with_month_to_date(days.repartition(1), allowance))
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        calls = log_batch(warehouse, METERED_CALLS, batch.distinct(), ["call_day"], batch_id)
+        touched = calls.groupBy("call_day").agg(F.count_distinct("response_id").alias("calls"))
+        known = warehouse.read(QUOTA_METER, empty_as=touched.schema).select(touched.columns)
+        # A day's count only ever grows.
+        days = known.union(touched).groupBy("call_day").agg(F.max("calls").alias("calls"))
+        warehouse.replace(QUOTA_METER, with_month_to_date(days, allowance))
 
-    return start_stream(warehouse, QUOTA_METER, daily, write_batch, every, "complete")
+    calls = responses.selectExpr("date(fetched_at) AS call_day", "response_id")
+    return start_stream(warehouse, METERED_CALLS, calls, write_batch, every)
 
 
 def start_call_confirmation(
@@ -54,30 +58,28 @@ def start_call_confirmation(
 ) -> StreamingQuery:
     """Keep ``call_confirmations``: whether a night's calls delivered what the page announced.
 
-    The two streams meet in one aggregation, not in a join. Either may then come first, and the
-    state is one row per ticker and night instead of every row of both.
+    The two streams meet in one log, not in a join, so either may come first. A batch adds one
+    row per call and one per observed ticker and night.
     """
+    key = ["night", "ticker"]
+    latest = F.expr("max(announced) AS announced"), F.expr("max(delivered) AS delivered")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        evidence = batch.groupBy(*key, "response_id").agg(*latest)
+        nights = (
+            log_batch(warehouse, CONFIRMATION_EVIDENCE, evidence, key, batch_id)
+            .groupBy("ticker", "night")
+            .agg(F.count_distinct("response_id").alias("calls"), *latest)
+        )
+        called = nights.where("calls > 0").withColumn("verdict", F.expr(_VERDICT))
+        warehouse.upsert(CALL_CONFIRMATIONS, called, key=["ticker", "night"])
+
     bodies = responses.withColumn("body", F.expr("if(http_status = 200, body, NULL)"))
-    calls = (
-        with_latest_quarter(bodies, "delivered")
-        .select("ticker", night_of("fetched_at").alias("night"), "response_id", "delivered")
-        .dropDuplicates(["response_id"])
+    calls = with_latest_quarter(bodies, "delivered").select(
+        "ticker", night_of("fetched_at").alias("night"), "response_id", "delivered"
     )
     sightings = with_period(observations).select(
-        "ticker", night_of("load_date").alias("night"), "period"
+        "ticker", night_of("load_date").alias("night"), F.col("period").alias("announced")
     )
-    nights = (
-        calls.unionByName(sightings, allowMissingColumns=True)
-        .groupBy("ticker", "night")
-        .agg(
-            F.expr("count(response_id) AS calls"),
-            F.expr("max(period) AS announced"),
-            F.expr("max(delivered) AS delivered"),
-        )
-    )
-
-    def write_batch(changed: DataFrame, _batch_id: int) -> None:
-        called = changed.where("calls > 0").withColumn("verdict", F.expr(_VERDICT))
-        warehouse.upsert(CALL_CONFIRMATIONS, called, key=["ticker", "night"])
-
-    return start_stream(warehouse, CALL_CONFIRMATIONS, nights, write_batch, every, "update")
+    both = calls.unionByName(sightings, allowMissingColumns=True)
+    return start_stream(warehouse, CONFIRMATION_EVIDENCE, both, write_batch, every)

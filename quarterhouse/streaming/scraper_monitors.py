@@ -12,7 +12,7 @@ from quarterhouse.functions.periods import parse_month_label
 from quarterhouse.operators.visits import join_visits, visit_pieces
 from quarterhouse.sources.csv_files import OBSERVATION_COLUMNS
 from quarterhouse.sources.warehouse import Warehouse
-from quarterhouse.streaming.sinks import merge_batch, start_stream
+from quarterhouse.streaming.sinks import log_batch, merge_batch, start_stream
 
 SCRAPE_PROGRESS = "scrape_progress"
 RECEIVED_ROWS = "scrape_progress_rows"
@@ -26,23 +26,13 @@ def start_scrape_progress(
 ) -> StreamingQuery:
     """Keep ``scrape_progress``: per hour, the rows received, distinct and unusable.
 
-    Each batch logs its distinct rows, sorted by hour and marked if they were seen before. Only
-    the hours that it touches are read from the log; Parquet statistics skip the rest.
+    Each batch logs its distinct rows, and only the hours that it touches are counted again.
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("hour_start", F.expr(_HOUR))
-        # Bounded by the calendar: a year has 8,784 hours at most.
-        hours = batch.select("hour_start").distinct().collect()
-        literals = ", ".join(f"timestamp_ntz'{hour}'" for (hour,) in hours) or "NULL"
-        touched = F.expr(f"hour_start IN ({literals})")
-        if not warehouse.has_batch(RECEIVED_ROWS, batch_id):
-            rows = batch.groupBy("hour_start", *OBSERVATION_COLUMNS).count()
-            log = warehouse.read(RECEIVED_ROWS, empty_as=rows.withColumn("new", F.lit(True)).schema)
-            marked = _mark_new(rows, log.where(touched))
-            warehouse.append(RECEIVED_ROWS, marked.sortWithinPartitions("hour_start"), batch_id)
-        hourly = _hourly_counts(warehouse.read(RECEIVED_ROWS).where(touched))
-        warehouse.upsert(SCRAPE_PROGRESS, hourly, key=["hour_start"])
+        rows = batch.groupBy(F.expr(_HOUR).alias("hour_start"), *OBSERVATION_COLUMNS).count()
+        touched = log_batch(warehouse, RECEIVED_ROWS, rows, ["hour_start"], batch_id)
+        warehouse.upsert(SCRAPE_PROGRESS, _hourly_counts(touched), key=["hour_start"])
 
     return start_stream(warehouse, SCRAPE_PROGRESS, observations, write_batch, every)
 
@@ -62,20 +52,12 @@ def start_fetch_visits(
     return start_stream(warehouse, FETCH_VISITS, fetches, write_batch, every)
 
 
-def _mark_new(rows: DataFrame, log: DataFrame) -> DataFrame:
-    """Add ``new``: whether the log lacks the row. As parts of a struct, nulls are equal."""
-    whole_row = F.struct(*OBSERVATION_COLUMNS)
-    seen = log.where("new").select(whole_row.alias("seen"))
-    return rows.join(seen, whole_row == F.col("seen"), "left").select(
-        *rows.columns, F.isnull("seen").alias("new")
-    )
-
-
 def _hourly_counts(log: DataFrame) -> DataFrame:
+    distinct = log.groupBy("hour_start", *OBSERVATION_COLUMNS).agg(F.sum("count").alias("count"))
     unusable = F.isnull("ticker") | F.isnull(parse_month_label("date_label"))
-    return log.groupBy("hour_start").agg(
+    return distinct.groupBy("hour_start").agg(
         F.sum("count").alias("received"),
-        F.count_if("new").alias("distinct_rows"),
-        F.count_if(F.col("new") & unusable).alias("unusable_rows"),
+        F.count("*").alias("distinct_rows"),
+        F.count_if(unusable).alias("unusable_rows"),
         F.count_distinct("ticker").alias("tickers"),
     )

@@ -5,7 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quarterhouse.sources.scratch import cached
+from quarterhouse.operators.skew import matching
+from quarterhouse.sources.scratch import cached, checkpoint
 from quarterhouse.sources.warehouse import Warehouse
 
 
@@ -15,13 +16,11 @@ def start_stream(
     rows: DataFrame,
     write_batch: Callable[[DataFrame, int], None],
     every: str | None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a stream. Its checkpoint lies beside its tables, so that batch ids always match."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.foreachBatch(write_batch)
-        .outputMode(output_mode)
         .option("checkpointLocation", warehouse.folder(f"checkpoints/{name}"))
         .trigger(**trigger)
         .start()
@@ -39,14 +38,29 @@ def merge_batch(
     """Fold a micro-batch into a table that is its own state.
 
     ``combine`` reduces rows in the table's columns, and must give the same result whether it
-    sees them at once or in parts. Only the keys that the batch touches are rewritten. The batch
-    id is committed with them, so a batch that is delivered again is skipped.
+    sees them at once or in parts. Only the range of keys that the batch touches is read, and only
+    those keys are rewritten. The batch id is committed with them, so a batch that is delivered
+    again is skipped.
     """
     if warehouse.has_batch(table, batch_id):
         return
     if not warehouse.exists(table):
-        warehouse.replace(table, combine(updates), batch_id)
+        warehouse.replace(table, combine(updates).sortWithinPartitions(*key), batch_id)
         return
     with cached(combine(updates)) as new:
-        touched = warehouse.read(table).join(new.select(*key).distinct(), list(key), "left_semi")
-        warehouse.upsert(table, combine(touched.unionByName(new)), key, batch_id=batch_id)
+        merged = combine(matching(warehouse.read(table), new, key).unionByName(new))
+        warehouse.upsert(table, merged.sortWithinPartitions(*key), key, batch_id=batch_id)
+
+
+def log_batch(
+    warehouse: Warehouse, table: str, rows: DataFrame, key: Sequence[str], batch_id: int
+) -> DataFrame:
+    """Append a micro-batch to a log once, and return all logged rows of the keys that it has.
+
+    The key starts with a time. Rows are written in that order, so Parquet's statistics skip the
+    part of the log that lies outside the batch's span.
+    """
+    rows = checkpoint(rows)
+    if not warehouse.has_batch(table, batch_id):
+        warehouse.append(table, rows.sort(*key), batch_id)
+    return matching(warehouse.read(table), rows.select(*key).distinct(), key)

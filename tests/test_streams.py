@@ -110,6 +110,8 @@ def test_a_late_call_raises_the_later_totals_of_its_month(spark, warehouse, tmp_
         rows = [(number, "A", at(f"2024-{day}"), None, None) for number, day in calls.items()]
         add_file(tmp_path, API_RESPONSES, rows)
     file_by_file = API_RESPONSES.stream(spark, str(tmp_path), max_bytes_per_batch=1)
-    call_monitors.start_quota_meter(warehouse, file_by_file, allowance=2).awaitTermination()
+    query = call_monitors.start_quota_meter(warehouse, file_by_file, allowance=2)
+    query.awaitTermination()
+    assert not query.lastProgress.stateOperators
     days = sorted(rows_of(warehouse.read(call_monitors.QUOTA_METER)))
     assert [day[2:] for day in days] == [(1, False), (2, False), (3, True), (1, False)]
