@@ -38,9 +38,11 @@ EVIDENCE = pa.schema(
 _SLIP_TOLERANCE = 0.5
 # Larger spikes count as this much, so that slips do not pass for usual behaviour.
 _LARGEST_USUAL_SPIKE = 1.0
+# A year's figure lies between one and four times a quarter's: twice it, give or take this much.
+_YARDSTICK_SLACK = 0.3
 
 # Agreement is 1 if two series always move the same way, and -1 if they never do.
-_MIN_MOVES = 8
+MIN_MOVES = 8
 _FOLLOWS = 0.8
 _DOES_NOT_FOLLOW = 0.2
 
@@ -49,7 +51,8 @@ def measure_series(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Turn rows of ``ticker, frequency, periods, series`` into evidence.
 
     Each series has a ``section``, a ``metric``, its place in ``COMPANIONS`` from 1 (or 0) as
-    ``companion``, and one of its ``figures`` per period.
+    ``companion``, and one of its ``figures`` per period. One of under three figures may have a
+    ``yardstick``: its usual size, going by the other frequency.
     """
     for batch in batches:
         panel = _Panel(batch)
@@ -67,6 +70,7 @@ class _Panel:
         self.figures = series.field("figures").flatten().to_numpy(zero_copy_only=False)
         self.series = _owners(series.field("figures"))
         self.companion = series.field("companion").to_numpy()[self.series]
+        self.yardstick = series.field("yardstick").to_numpy(zero_copy_only=False)
         self.periods = batch["periods"].flatten()
         place = np.arange(len(self.series)) - np.searchsorted(self.series, self.series)
         self.period = np.searchsorted(_owners(batch["periods"]), row)[self.series] + place
@@ -109,14 +113,20 @@ def _owners(lists: pa.Array) -> np.ndarray:
 def _spike_evidence(panel: _Panel) -> Iterator[pa.RecordBatch]:
     """A spike is how far a figure's size lies outside the range of its two neighbours' sizes."""
     cells = np.flatnonzero(np.abs(panel.figures) > 0)
-    cells = cells[np.bincount(panel.series[cells])[panel.series[cells]] > 2]
     series, size = panel.series[cells], np.log10(np.abs(panel.figures[cells]))
     # The first and the last figure of a series take the two neighbours that they have.
     before = np.where(np.diff(series, prepend=-1), np.roll(size, -2), np.roll(size, 1))
     after = np.where(np.diff(series, append=-1), np.roll(size, 2), np.roll(size, -1))
-    spike = size - np.clip(size, np.minimum(before, after), np.maximum(before, after))
+    # A short series is measured by its yardstick. Without one, two figures measure each other.
+    length = np.bincount(series)[series]
+    other = np.where(length == 2, np.bincount(series, size)[series] - size, size)
+    usual = np.log10(panel.yardstick[series])
+    usual = np.where(np.isnan(usual), other, usual)
+    low = np.where(length > 2, np.minimum(before, after), usual - _YARDSTICK_SLACK)
+    high = np.where(length > 2, np.maximum(before, after), usual + _YARDSTICK_SLACK)
+    spike = size - np.clip(size, low, high)
     for trait, height in (("rise", spike), ("drop", -spike)):
-        spiked = height > 0
+        spiked = (height > 0) & (length > 2)
         yield panel.sums(trait, series[spiked], np.minimum(height[spiked], _LARGEST_USUAL_SPIKE))
         power = 3 * np.rint(height / 3)
         slips = (power > 0) & (np.abs(height - power) <= _SLIP_TOLERANCE)
@@ -137,7 +147,7 @@ def _agreement_evidence(panel: _Panel) -> Iterator[pa.RecordBatch]:
     def agreement(guide: np.ndarray) -> np.ndarray:
         both = moves * guide[panel.period]
         shared = np.bincount(panel.series, np.abs(both))
-        return np.bincount(panel.series, both) / np.where(shared >= _MIN_MOVES, shared, np.nan)
+        return np.bincount(panel.series, both) / np.where(shared >= MIN_MOVES, shared, np.nan)
 
     for number, companion in enumerate(COMPANIONS, start=1):
         # A document's last move is 0, so rolling carries nothing into the next document.

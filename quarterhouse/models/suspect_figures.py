@@ -7,6 +7,9 @@ Two things are learned about each metric, from all tickers:
   stands out by about a power of a thousand, and by far more than is usual for its metric.
 * Which well-known metric it rises and falls with: its *companion*. A series is *misaligned* if it
   does not follow its companion as it stands, but does so when moved by one period.
+
+A series of one or two figures has no neighbours to stand out from. It is measured by the same
+metric in the other frequency. ``unjudged_series`` lists what is too short even so.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -14,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quarterhouse.functions import document_parts as parts
+from quarterhouse.functions.evaluation import let
 from quarterhouse.functions.numbers import is_number
-from quarterhouse.layout import METRICS
-from quarterhouse.models.series_evidence import COMPANIONS, EVIDENCE, measure_series
+from quarterhouse.layout import ANNUAL, METRICS, QUARTERLY
+from quarterhouse.models.series_evidence import COMPANIONS, EVIDENCE, MIN_MOVES, measure_series
 from quarterhouse.operators.documents import by_frequency, parse_documents
 from quarterhouse.operators.skew import salted_lookup
 from quarterhouse.sources.scratch import checkpoint
@@ -24,7 +28,9 @@ from quarterhouse.tasks import map_batches
 
 _METRIC = ("frequency", "section", "metric")
 
+# A metric with fewer spikes than this is taken to have the rest at a size usual for any metric.
 _MIN_SAMPLES = 10
+_TYPICAL_SPIKE = 0.05
 # A slip is at least this many times its metric's mean spike.
 _SLIP_RARITY = 15
 # A companion has at least this mean agreement.
@@ -62,6 +68,16 @@ def flag_suspect_figures(documents: DataFrame) -> DataFrame:
     )
 
 
+def unjudged_series(documents: DataFrame) -> DataFrame:
+    """The series that have figures, but too few for a ``check`` of ``flag_suspect_figures``."""
+    series = _panels(documents).selectExpr("ticker", "frequency", "inline(series)")
+    checks = f"""array_compact(array(
+        if(figure_count = 1 AND yardstick IS NULL, 'unit_slip', NULL),
+        if(figure_count BETWEEN 1 AND {MIN_MOVES}, 'misaligned', NULL)))"""
+    counted = series.withColumn("figure_count", F.size(_sizes(F.col("figures"))))
+    return counted.selectExpr("ticker", *_METRIC, "figure_count", f"explode({checks}) AS check")
+
+
 def _learn_habits(sums: DataFrame) -> DataFrame:
     """Each metric's ``usual`` rise and drop, and its usual agreement with its ``companion``."""
     keys = F.map_from_arrays(
@@ -70,11 +86,15 @@ def _learn_habits(sums: DataFrame) -> DataFrame:
     closest_first = Window.partitionBy(*_METRIC).orderBy(
         F.isnull("companion"), F.desc("usual"), "trait"
     )
+    missing_samples = f"greatest({_MIN_SAMPLES} - samples, 0)"
+    usual = f"try_divide(total + assumed * {_TYPICAL_SPIKE}, samples + assumed)"
     return (
         sums.groupBy("habit", *_METRIC, "trait")
         .agg(F.sum("total").alias("total"), F.sum("samples").alias("samples"))
-        .withColumns({"usual": F.try_divide("total", "samples"), "companion": keys[F.col("trait")]})
-        .where(f"samples >= {_MIN_SAMPLES} AND NOT companion <=> metric")
+        .withColumn("companion", keys[F.col("trait")])
+        .withColumn("assumed", F.expr(f"if(companion IS NULL, {missing_samples}, 0)"))
+        .withColumn("usual", F.expr(usual))
+        .where("NOT companion <=> metric")
         .withColumn("place", F.row_number().over(closest_first))
         .where(f"companion IS NULL OR (place = 1 AND usual >= {_CLOSE_AGREEMENT})")
         .select("habit", "usual", "companion")
@@ -87,25 +107,42 @@ def _panels(documents: DataFrame) -> DataFrame:
 
     def series_of(section: Column) -> Column:
         def described(metric: Column) -> Column:
-            cells = F.transform("positions", lambda idx: F.get(metric["value"], idx))
+            figures = F.transform("positions", lambda idx: _to_double(F.get(metric["value"], idx)))
             full_name = F.concat_ws("/", section["key"], metric["key"])
-            return F.struct(
-                section["key"].alias("section"),
-                metric["key"].alias("metric"),
-                F.array_position(companions, full_name).alias("companion"),
-                F.transform(cells, _to_double).alias("figures"),
+            counterpart = F.col("other_sections")[section["key"]][metric["key"]]
+            sizes = F.sort_array(_sizes(F.transform(counterpart, _to_double)))
+            median = let(sizes, lambda found: F.get(found, F.shiftright(F.array_size(found), 1)))
+            yardstick = median * F.when(F.col("frequency") == ANNUAL, 2).otherwise(0.5)
+            return let(
+                figures,
+                lambda found: F.struct(
+                    section["key"].alias("section"),
+                    metric["key"].alias("metric"),
+                    F.array_position(companions, full_name).alias("companion"),
+                    found.alias("figures"),
+                    F.when(F.size(_sizes(found)) < 3, yardstick).alias("yardstick"),
+                ),
             )
 
         return F.transform(F.map_entries(section["value"]), described)
 
     series = F.flatten(F.array_compact(F.transform(F.map_entries("sections"), series_of)))
+    found = by_frequency(
+        parse_documents(documents),
+        dated=parts.dated_rows,
+        sections=parts.sections,
+        other_sections=lambda own: parts.sections(QUARTERLY if own == ANNUAL else ANNUAL),
+    )
     return (
-        by_frequency(parse_documents(documents), dated=parts.dated_rows, sections=parts.sections)
-        .where("size(dated) > 2")
+        found.where("size(dated) > 0")
         .withColumns({"periods": F.map_keys("dated"), "positions": F.map_values("dated")})
         .select("ticker", "frequency", "periods", series.alias("series"))
     )
 
 
+def _sizes(figures: Column) -> Column:
+    return F.filter(F.transform(figures, lambda figure: F.abs(figure)), lambda size: size > 0)
+
+
 def _to_double(cell: Column) -> Column:
     return F.when(is_number(cell), cell).cast("double")

@@ -9,6 +9,7 @@ from quarterhouse.functions import document_parts as parts
 from quarterhouse.functions.numbers import AMOUNT, PLACEHOLDERS, is_number, to_amount
 from quarterhouse.layout import QUARTERLY
 from quarterhouse.operators.documents import by_frequency, by_series, dated_cells, parse_documents
+from quarterhouse.operators.skew import matching, ranked
 from quarterhouse.sources.scratch import checkpoint
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
@@ -69,8 +70,8 @@ def filled_cells(documents: DataFrame) -> DataFrame:
 def metric_quantiles(documents: DataFrame, quantiles: Mapping[str, float] = QUANTILES) -> DataFrame:
     """Estimate quantiles of each quarterly metric per period. Each is a number that occurs.
 
-    The sketch works on doubles. Should a figure have more digits than a double holds, a second
-    pass over the documents puts them back.
+    The sketch works on doubles. A group with a figure that has more digits than a double holds
+    is ranked exactly instead, in a second pass over the documents.
     """
     group = ["period", "metric", "section"]
     numbers = (
@@ -78,6 +79,8 @@ def metric_quantiles(documents: DataFrame, quantiles: Mapping[str, float] = QUAN
         .where(is_number("cell_text"))
         .selectExpr(
             *group,
+            "ticker",
+            "cell_text",
             f"if(length(cell_text) > {_SAFE_LENGTH}, cell_text::{AMOUNT}, NULL) AS amount",
             "coalesce(double(amount), double(cell_text)) AS estimate",
             f"if(abs(amount) >= {_SAFE_SIZE}, amount, NULL) AS original",
@@ -91,20 +94,20 @@ def metric_quantiles(documents: DataFrame, quantiles: Mapping[str, float] = QUAN
             sketch.alias("estimates"),
         )
     )
-    result = estimates.withColumns(
+    result = estimates.where("too_precise = 0").withColumns(
         {name: F.get("estimates", place).cast(AMOUNT) for place, name in enumerate(quantiles)}
     )
-    if not estimates.where("too_precise > 0").isEmpty():
-        originals = checkpoint(
-            numbers.where("original IS NOT NULL")
-            .groupBy(*group, "estimate")
-            .agg(F.min("original").alias("original"))
-        )
-        for place, name in enumerate(quantiles):
-            result = (
-                result.withColumn("estimate", F.get("estimates", place))
-                .join(originals, [*group, "estimate"], "left")
-                .withColumn(name, F.coalesce("original", name))
-                .drop("original")
-            )
-    return result.select("section", "metric", "period", "value_count", *quantiles)
+    columns = ["section", "metric", "period", "value_count", *quantiles]
+    too_precise = estimates.where("too_precise > 0")
+    if too_precise.isEmpty():
+        return result.select(columns)
+    amounts = numbers.select(*group, "ticker", F.col("cell_text").cast(AMOUNT).alias("amount"))
+    places = ranked(checkpoint(matching(amounts, too_precise, group)), ["amount", "ticker"], group)
+    exact = places.groupBy(*group).agg(
+        F.count("*").alias("value_count"),
+        *[
+            F.expr(f"min(amount) FILTER (WHERE place >= {share} * group_size)").alias(name)
+            for name, share in quantiles.items()
+        ],
+    )
+    return result.select(columns).union(exact.select(columns))

@@ -42,7 +42,11 @@ def cluster_peer_groups(
 
 
 def flag_suspect_figures(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, unjudged: bool = False
 ) -> DataFrame:
-    """Figures that look like unit slips, and series that look shifted by a period."""
-    return suspect_figures.flag_suspect_figures(read_documents(spark, data_dir, warehouse))
+    """Figures that look like unit slips, and series that look shifted by a period.
+
+    With ``unjudged``, the series that are too short for either check instead.
+    """
+    report = suspect_figures.unjudged_series if unjudged else suspect_figures.flag_suspect_figures
+    return report(read_documents(spark, data_dir, warehouse))

@@ -5,6 +5,8 @@ from collections import defaultdict
 from datetime import timedelta
 from decimal import Decimal
 
+import pytest
+
 from quarterhouse.operators import observations, profiles
 from quarterhouse.plans.analytics import approx_metric_quantiles
 from quarterhouse.plans.observations import approx_ticker_coverage
@@ -34,8 +36,9 @@ def test_quantiles_are_numbers_of_their_group_at_nearly_the_right_rank(
         assert_quantiles_hold(rows_of(approx_metric_quantiles(spark, data_dir)), groups)
 
 
-def test_quantiles_keep_digits_that_a_double_cannot_hold(spark):
-    texts = [f"123456789012345.{number:06}" for number in range(0, 900_000, 3001)]
+@pytest.mark.parametrize("millionths", [range(0, 900_000, 3001), range(1, 201)])
+def test_quantiles_keep_digits_that_a_double_cannot_hold(spark, millionths):
+    texts = [f"123456789012345.{number:06}" for number in millionths]
     bodies = {text: document(["2023-12"], balance_sheet={"Cash": [text]}) for text in texts}
     [estimate] = rows_of(profiles.metric_quantiles(stored(spark, bodies)))
     assert_quantiles_hold([estimate], {estimate[:3]: map(Decimal, texts)})

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarterhouse.models.publication_lag import predict_lags
 from quarterhouse.models.revenue_forecast import forecast_revenue
 from quarterhouse.models.revision_risk import score_revisions
-from quarterhouse.models.suspect_figures import flag_suspect_figures
+from quarterhouse.models.suspect_figures import flag_suspect_figures, unjudged_series
 from quarterhouse.operators.observations import publication_lag
 from quarterhouse.plans import predictions
 from quarterhouse.plans.catalog import queries_in
@@ -157,6 +157,28 @@ def test_planted_slips_and_shifts_are_flagged_and_nothing_else(spark):
     assert rows_of(flags.where("ticker = 'T1'").selectExpr("figure / expected")) == [(1000,)]
 
 
+def test_short_series_are_judged_by_the_other_frequency_or_listed_as_unjudged(spark):
+    def body(years, quarters):
+        def part(cells):
+            axis = {"Fiscal Year": QUARTERS[: len(cells)], "Preliminary": [0] * len(cells)}
+            return axis | {"income_statement": {"Revenue": cells}}
+
+        return json.dumps({"financials": {"annuals": part(years), "quarterly": part(quarters)}})
+
+    quarters = [18, 19, 18, 20, 21, 20, 22, 21, 20]
+    # Made-up faults: the first two companies have a year that is a thousand times too large.
+    bodies = {"TWO": body([72570, 82.22], quarters), "ONE": body([79000], quarters)}
+    bodies |= {"SOUND": body([75, 82], quarters), "LONE": body([75], [])}
+
+    flags = flag_suspect_figures(stored(spark, bodies))
+
+    assert sorted(rows_of(flags, "ticker", "figure")) == [("ONE", 79000), ("TWO", 72570)]
+    assert sorted(rows_of(unjudged_series(stored(spark, bodies)), "check", "ticker")) == [
+        *[("misaligned", ticker) for ticker in sorted(bodies)],
+        ("unit_slip", "LONE"),
+    ]
+
+
 @pytest.mark.parametrize("name", queries_in(predictions))
 def test_models_cope_with_awkward_data(spark, awkward_dir, name):
     result = queries_in(predictions)[name](spark, awkward_dir).toPandas()
