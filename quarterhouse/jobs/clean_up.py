@@ -11,6 +11,8 @@ from quarterhouse.sources.warehouse import Warehouse
 
 LEFT_OUT = "left_out_objects"
 
+_MARKS = ("body_bytes", "decision")
+
 
 def copy_needed_objects(
     warehouse: Warehouse,
@@ -20,6 +22,10 @@ def copy_needed_objects(
     lines: DataFrame,
 ) -> DataFrame:
     """Write ``kept_<table>`` for each input and ``left_out_objects``, and return all decisions."""
+    # Measured before any join, so that listing what is left out moves no body.
+    documents, observation_files, document_files = map(
+        _with_size, (documents, observation_files, document_files)
+    )
     marked = {
         ("stored_documents", "ticker"): retention.mark_documents(documents, lines),
         ("observation_files", "file_path"): retention.mark_observation_files(observation_files),
@@ -27,7 +33,7 @@ def copy_needed_objects(
     }
     is_kept = F.col("decision") == retention.KEEP
     copies = [
-        partial(warehouse.replace, f"kept_{table}", rows.where(is_kept).drop("decision"))
+        partial(warehouse.replace, f"kept_{table}", rows.where(is_kept).drop(*_MARKS))
         for (table, _), rows in marked.items()
     ]
     dropped = [_listing(rows.where(~is_kept), *source) for source, rows in marked.items()]
@@ -37,16 +43,15 @@ def copy_needed_objects(
         partial(warehouse.replace, LEFT_OUT, reduce(DataFrame.union, dropped)),
     )
     copied = [
-        _listing(rows.withColumn("decision", F.lit(retention.KEEP)), *source)
+        _listing(_with_size(rows).withColumn("decision", F.lit(retention.KEEP)), *source)
         for source, rows in zip(marked, kept)
     ]
     return reduce(DataFrame.union, copied, left_out)
 
 
+def _with_size(objects: DataFrame) -> DataFrame:
+    return objects.withColumn("body_bytes", F.octet_length("body").cast("bigint"))
+
+
 def _listing(objects: DataFrame, table: str, key: str) -> DataFrame:
-    return objects.selectExpr(
-        f"'{table}' AS source_table",
-        f"{key} AS object_key",
-        "bigint(octet_length(body)) AS body_bytes",
-        "decision",
-    )
+    return objects.selectExpr(f"'{table}' AS source_table", f"{key} AS object_key", *_MARKS)

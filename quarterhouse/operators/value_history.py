@@ -49,7 +49,11 @@ def value_history(stored: DataFrame, responses: DataFrame, section: str = INCOME
 
 def _runs(segments: DataFrame) -> DataFrame:
     """The runs of equal numbers of each figure within each segment, numbered from 1."""
-    cells = segments.selectExpr("*", "explode(metrics) AS (metric, series)").selectExpr(
+    content = F.struct(F.map_entries("dated"), F.map_entries("metrics"))
+    before = F.lag(content).over(Window.partitionBy("ticker", SEGMENT).orderBy(*VERSION_ORDER))
+    # A version that repeats the one before it starts no run, so its cells are never expanded.
+    changed = segments.withColumn("repeats", F.equal_null(content, before)).where("NOT repeats")
+    cells = changed.selectExpr("*", "explode(metrics) AS (metric, series)").selectExpr(
         "*", "explode(dated) AS (period, idx)"
     )
     in_order = Window.partitionBy(*_FIGURE, SEGMENT).orderBy(*VERSION_ORDER)
