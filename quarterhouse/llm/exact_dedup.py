@@ -43,7 +43,8 @@ def exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES)
     passed = unique.withColumns(
         {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
     )
-    return passed.unionByName(compared).select("doc_id", "keep_id", "group_size", "kept", _HASH)
+    columns = ["doc_id", "keep_id", "group_size", "kept", _HASH]
+    return passed.select(columns).union(compared.select(columns))
 
 
 def drop_exact_duplicates(docs: DataFrame, max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
