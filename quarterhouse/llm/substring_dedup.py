@@ -122,8 +122,10 @@ def _suspect_runs(texts: DataFrame, window: int) -> DataFrame:
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(size // _TEXT_BYTES_PER_BUCKET, 8 * partitions)
+    # In a fixed order, a task that is run again sends every record where it went the first time.
+    ordered = texts.sortWithinPartitions(*IDENTITY)
     packed = map_in_tasks(
-        texts, _pack_anchors, "bucket long, records binary", window=window, buckets=buckets
+        ordered, _pack_anchors, "bucket long, records binary", window=window, buckets=buckets
     )
     in_buckets = packed.repartition("bucket").sortWithinPartitions("bucket")
     return map_in_tasks(in_buckets, _repeated, _RUNS)
