@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarterhouse.operators.skew import salted_lookup
+from quarterhouse.operators.skew import matching, salted_lookup
 from quarterhouse.sources.scratch import checkpoint
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -17,7 +17,17 @@ def measured(rows: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
     ``payload_bytes`` is the size of a row's arrays and strings.
     """
     rows = checkpoint(rows)
-    return F.broadcast(rows) if _is_small(rows, payload_bytes) else rows.hint("merge")
+    return F.broadcast(rows) if _is_small(rows, payload_bytes) else rows.hint("shuffle_hash")
+
+
+def pick(
+    rows: DataFrame, table: DataFrame, key: list[str], payload_bytes: Column | int = 0
+) -> DataFrame:
+    """An inner join for when few ``rows`` match. Most others are dropped before any shuffle."""
+    table = checkpoint(table)
+    if _is_small(table, payload_bytes):
+        return rows.join(F.broadcast(table), key)
+    return matching(rows, table, key, or_a_few_more=True).join(table.hint("shuffle_hash"), key)
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str) -> DataFrame:

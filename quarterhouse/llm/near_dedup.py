@@ -89,9 +89,7 @@ def _confirm(
     wanted = clustered.select(
         *IDENTITY, "node", "sketch", F.col("root").alias("group"), weight.alias("weight")
     )
-    fetched = texts.select(*IDENTITY, "text").join(
-        joins.measured(wanted, F.length("sketch")), IDENTITY
-    )
+    fetched = joins.pick(texts.select(*IDENTITY, "text"), wanted, IDENTITY, F.length("sketch"))
     # A repeated row is fetched once for each copy.
     with scratch_table(fetched.dropDuplicates(["node"])) as members:
         return link_within_groups(

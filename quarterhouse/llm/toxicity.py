@@ -138,14 +138,14 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     A family shares its smallest hash of three consecutive words.
     """
-    usable = labels.where(F.col("toxic").cast("int").isin(0, 1))
-    by_id = usable.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    usable = labels.selectExpr("bigint(doc_id)", "int(toxic)").where("toxic IN (0, 1)")
+    by_id = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
 
     def smallest_hash(words: Column) -> Column:
         triples = F.transform(words, lambda w, at: F.xxhash64(w, F.slice(words, at + 2, 2)))
         return F.array_min(triples)
 
-    labelled = texts_of(docs).join(joins.measured(by_id), "doc_id")
+    labelled = joins.pick(texts_of(docs), by_id, ["doc_id"])
     family = let(F.split("text", " "), smallest_hash).alias("family")
     return labelled.groupBy(family, "toxic").agg(F.min("text").alias("text")).drop("family")
 
