@@ -87,9 +87,20 @@ def test_numbers_are_written_out_without_quotes(cell_texts, cell):
     assert cell_texts[list(CELLS).index(cell)] == CELLS[cell]
 
 
-def test_one_document_with_very_many_keys_stops_no_build(spark, warehouse):
+@pytest.fixture
+def with_very_many_keys(spark):
     wide = document([], income_statement={f"m{number}": [] for number in range(20_001)})
-    parsed = parse_documents(stored(spark, {"WIDE": wide, "A": with_note("1")}))
-    [table] = job.build_tables(warehouse, parsed, [QUARTERLY_INCOME]).values()
+    return parse_documents(stored(spark, {"WIDE": wide, "A": with_note("1")}))
+
+
+def test_any_number_of_keys_get_columns(with_very_many_keys):
+    split = statements.split_sections(with_very_many_keys, [QUARTERLY_INCOME])
+    keys = statements.collect_keys(split, [QUARTERLY_INCOME])[QUARTERLY_INCOME]
+    assert len(statements.name_columns(keys)) == 20_002
+
+
+@pytest.mark.slow
+def test_one_document_with_very_many_keys_stops_no_build(warehouse, with_very_many_keys):
+    [table] = job.build_tables(warehouse, with_very_many_keys, [QUARTERLY_INCOME]).values()
     assert len(statements.metric_columns(table)) == 20_002
     assert rows_of(table, "ticker", "Revenue", "m20000") == [("A", "1", None)]
