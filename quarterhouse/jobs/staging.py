@@ -108,24 +108,25 @@ def _stage(
 ) -> DataFrame:
     """Parse the files that are new or changed, replace their rows, and return the first table.
 
-    A file that has gone loses its rows. The list of staged files is written last, so that a
+    A file that has gone loses its rows. The list of staged files is updated last, so that a
     stopped run finds the same changes again.
     """
     zone, ledger = LandingZone(warehouse, name, folder), f"{name}_staged"
     if new_files is not None:
         zone.land(new_files)
     files = zone.refresh()
-    changed, outdated = files.drop("body"), None
-    if warehouse.exists(ledger):
-        listed, staged = checkpoint(changed), warehouse.read(ledger)
-        changed, outdated = checkpoint(listed.subtract(staged)), checkpoint(staged.subtract(listed))
-        files = zone.read(changed)
-
-    def write(table: str, rows: DataFrame) -> DataFrame:
-        return warehouse.upsert(table, rows, key=["file_path"], cleared=outdated)
-
-    with cached(parse(files)) as parsed:
-        writes = [partial(write, table, select(parsed)) for table, select in tables.items()]
+    if not all(map(warehouse.exists, [*tables, ledger])):
+        with cached(parse(files)) as parsed:
+            contents = {table: select(parsed) for table, select in tables.items()}
+            contents[ledger] = files.drop("body")
+            writes = [partial(warehouse.replace, *content) for content in contents.items()]
+            return run_together(warehouse.spark, *writes)[0]
+
+    listed, staged = checkpoint(files.drop("body")), warehouse.read(ledger)
+    changed, outdated = checkpoint(listed.subtract(staged)), checkpoint(staged.subtract(listed))
+    upsert = partial(warehouse.upsert, key=["file_path"], cleared=outdated)
+    with cached(parse(zone.read(changed))) as parsed:
+        writes = [partial(upsert, table, select(parsed)) for table, select in tables.items()]
         first, *_ = run_together(warehouse.spark, *writes)
-    write(ledger, changed)
+    upsert(ledger, changed)
     return first
