@@ -21,7 +21,7 @@ _STRING = r'(?s)"(?:[^"\\]++|\\.)*+"'
 # Spark keeps a number as a double if it has an exponent or does not fit a decimal.
 _DOUBLE = rf"-?[0-9][0-9.]{{0,{_MAX_DECIMAL_DIGITS - 1}}}+[0-9.eE]"
 _MAY_HOLD_DOUBLE = rf"[,:\[]\s*+{_DOUBLE}"
-# Written out, such a number would take over a megabyte.
+# Written out, such a number would take over a megabyte. It reads back as it was written.
 _VAST_EXPONENT = r"[eE][-+]?0*+[0-9]{7}"
 _NUMBER_TOKENS = rf'{_STRING}|[-0-9][-+0-9.eE]*+|[^-"0-9]++'
 _KEY_TOKENS = rf'{_STRING}(?:[ \t\r\n]*+:)?|[^"]++|".*+'
@@ -72,7 +72,7 @@ def reading_fault_sql(text: str, parsed: str) -> str:
     """Why the ``parsed`` value is missing or differs from its text; null if it is all there.
 
     With ``invalid_json`` and ``nested_too_deep`` there is no value. With ``long_key`` a key may
-    stand as its hash, and with ``vast_number`` a number keeps its exponent.
+    stand as its hash.
     """
     bare = f"regexp_replace({text}, r'{_STRING}', '')"
     depth = rf"""
@@ -82,9 +82,7 @@ def reading_fault_sql(text: str, parsed: str) -> str:
     """
     return f"""
         CASE WHEN {parsed} IS NULL THEN if({depth} > {MAX_DEPTH}, 'nested_too_deep', 'invalid_json')
-             WHEN {has_long_key_sql(text)} THEN 'long_key'
-             WHEN {text} RLIKE r'{_VAST_EXPONENT}' AND {bare} RLIKE r'{_VAST_EXPONENT}'
-                 THEN 'vast_number' END
+             WHEN {has_long_key_sql(text)} THEN 'long_key' END
     """
 
 

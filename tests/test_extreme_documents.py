@@ -47,7 +47,6 @@ def test_a_vast_note_costs_no_rows_or_is_reported_for_what_it_is(spark, warehous
         **dict.fromkeys(refused, "invalid_json"),
         "TOO DEEP": "nested_too_deep",
         "KEY": "long_key",
-        "EXPONENT": "vast_number",
     }
 
 
