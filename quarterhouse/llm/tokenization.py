@@ -5,13 +5,13 @@ A document's ids travel as one binary value of little-endian unsigned 32-bit int
 
 import os
 from collections.abc import Callable
+from functools import cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quarterhouse.llm.batches import (
@@ -67,10 +67,8 @@ class TextEncoder:
 
     def __init__(self, definition: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._separating = Tokenizer.from_str(self._tokenizer.to_str())
+        self._unchanged = cache(lambda: _loaded(definition))
+        self._separating = _loaded(definition)
         self._separating.add_special_tokens([_SEPARATOR])
         self._cache = WordCache(self._encode_together)
         self.by_word = self._encode_by_word(pa.array([_PROBE])).equals(self._encode_each([_PROBE]))
@@ -83,7 +81,9 @@ class TextEncoder:
         return self._cache.encode(data, bounds, _word_cuts(data))
 
     def _encode_each(self, texts: list[str]) -> pa.Array:
-        return binary_array(*_library_ids(self._tokenizer, texts))
+        has_separator = any(_SEPARATOR in text for text in texts)
+        tokenizer = self._unchanged() if has_separator else self._separating
+        return binary_array(*_library_ids(tokenizer, texts))
 
     def _encode_together(self, words: list[str]) -> pa.Array:
         """Like ``_encode_each``, without the library's overhead per text."""
@@ -98,6 +98,13 @@ class TextEncoder:
         return binary_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
 
 
+def _loaded(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def _library_ids(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     ids = [found.ids for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
     return np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds_of(list(map(len, ids)))

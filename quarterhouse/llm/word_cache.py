@@ -10,7 +10,9 @@ from quarterhouse.llm.batches import binary_array, flat_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-_CAPACITY_BYTES = 32 << 20
+_CAPACITY_BYTES = 64 << 20
+_SLOT_BITS = 23
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
 _WORDS_PER_CALL = 4096
 
 
@@ -21,34 +23,50 @@ def flat_ids(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class WordCache:
-    """The token ids of the most recently seen words. Ids are held as the bytes of ``ID_TYPE``."""
+    """The token ids of words, as the bytes of ``ID_TYPE``. When it is full it starts afresh.
+
+    A word's hash leads to one slot, which names the entry last stored there. That entry's word is
+    always compared, so a collision costs no more than encoding the word again.
+    """
 
     def __init__(self, encode_words: Callable[[list[str]], pa.Array]):
         self._encode_words = encode_words
-        self._words = self._ids = pa.array([], pa.binary())
+        self._clear()
 
     def encode(self, data: np.ndarray, bounds: np.ndarray, is_cut: np.ndarray) -> pa.Array:
         """The ids of each text in ``data``. No token may span a position that ``is_cut``."""
+        if self._words.nbytes + self._ids.nbytes > _CAPACITY_BYTES:
+            self._clear()
         is_cut = np.append(is_cut, True)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
-        words = binary_array(data, cuts).dictionary_encode()
-        ids, word_bounds = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
+        words, slots = binary_array(data, cuts), _slots_of(data, cuts)
+        entries = self._entry_in[slots]
+        missing = pc.indices_nonzero(pc.not_equal(self._words.take(entries), words)).to_numpy()
+        entries[missing] = self._entry_in[slots[missing]] = self._add(words.take(missing))
+        ids, word_bounds = flat_bytes(self._ids.take(entries))
         return binary_array(ids, word_bounds[np.searchsorted(cuts, bounds)])
 
-    def _ids_of(self, words: pa.Array) -> pa.Array:
-        places = pc.index_in(self._words, value_set=words)
-        known = places.drop_null().to_numpy()
-        new = np.delete(np.arange(len(words)), known)
-        new_words = words.take(new).cast(pa.string())
-        found = [self._ids.filter(places.is_valid())] + [
-            self._encode_words(new_words[start : start + _WORDS_PER_CALL].to_pylist())
-            for start in range(0, len(new), _WORDS_PER_CALL)
-        ]
-        ids = pa.concat_arrays(found).take(np.argsort(np.concatenate([known, new])))
-
-        self._words = pa.concat_arrays([words, self._words.filter(places.is_null())])
-        self._ids = pa.concat_arrays([ids, self._ids.filter(places.is_null())])
-        kept = len(self._words) * _CAPACITY_BYTES // max(self._words.nbytes + self._ids.nbytes, 1)
-        self._words, self._ids = self._words[:kept], self._ids[:kept]
-        return ids
+    def _add(self, words: pa.Array) -> np.ndarray:
+        """Store the distinct ones of these words, and give each word's entry."""
+        numbered, first_entry = words.dictionary_encode(), len(self._words)
+        new = numbered.dictionary.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        starts = range(0, len(new), _WORDS_PER_CALL)
+        encoded = [self._encode_words(new[start : start + _WORDS_PER_CALL]) for start in starts]
+        self._words = pa.concat_arrays([self._words, numbered.dictionary])
+        self._ids = pa.concat_arrays([self._ids, *encoded])
+        return first_entry + numbered.indices.to_numpy()
+
+    def _clear(self) -> None:
+        # Entry 0 is the empty word, which matches none.
+        self._words = self._ids = pa.array([b""])
+        self._entry_in = np.zeros(1 << _SLOT_BITS, np.int32)
+
+
+def _slots_of(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """A hash of the first and the last eight bytes of each word."""
+    eight_from = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+    starts, last_starts = cuts[:-1], cuts[1:] - 8
+    bits_beyond = np.maximum(starts - last_starts, 0).view(np.uint64) << 3
+    both = eight_from[starts] * _MIXER + eight_from[np.maximum(starts, last_starts)] * 2
+    return ((both << bits_beyond >> bits_beyond) * _MIXER >> 64 - _SLOT_BITS).view(np.int64)
