@@ -14,7 +14,8 @@ safely on any file system and a reader can seek to a ``doc_id``.
     that has it is complete.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -51,16 +52,8 @@ def write_token_files(tokenized: DataFrame, folder: str, max_code_bits: int = 20
     """
     spark = tokenized.sparkSession
     rows = tokenized.select("doc_id", F.coalesce("ids", F.lit(b"")).alias("ids"))
-    with scratch_table(rows, compression="zstd") as saved:
-        counts = map_in_tasks(saved.select("ids"), _count_ids, "id long, count long")
-        lengths = code_lengths(_by_id(counts.groupBy("id").sum("count")), max_code_bits)
-        used = np.flatnonzero(lengths)
-        table = pa.table({"id": used, "bits": lengths[used].astype(np.int64)})
-        spark.createDataFrame(table, _CODE).coalesce(1).write.parquet(f"{folder}/code")
-
-        code = once_per_worker(spark, CanonicalCode, lengths)
+    with _coded(rows, folder, max_code_bits) as coded:
         order = [F.asc_nulls_last("doc_id"), F.xxhash64("payload")]
-        coded = map_in_tasks(saved, _encode, _CODED, code=code)
         in_order = coded.repartitionByRange(*order).sortWithinPartitions(*order)
         shards = map_in_tasks(in_order, _add_positions, f"{_CODED}, position long")
         shards.withColumn("shard", F.spark_partition_id()).write.parquet(f"{folder}/shards")
@@ -86,6 +79,23 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+@contextmanager
+def _coded(rows: DataFrame, folder: str, max_code_bits: int) -> Iterator[DataFrame]:
+    """Count the ids, write the code, and hold the coded documents, which are cheaper to sort."""
+    spark = rows.sparkSession
+    with ExitStack() as until_sorted:
+        with scratch_table(rows) as saved:
+            counts = map_in_tasks(saved.select("ids"), _count_ids, "id long, count long")
+            lengths = code_lengths(_by_id(counts.groupBy("id").sum("count")), max_code_bits)
+            code = once_per_worker(spark, CanonicalCode, lengths)
+            coded = scratch_table(map_in_tasks(saved, _encode, _CODED, code=code))
+            held = until_sorted.enter_context(coded)
+        used = np.flatnonzero(lengths)
+        table = pa.table({"id": used, "bits": lengths[used].astype(np.int64)})
+        spark.createDataFrame(table, _CODE).coalesce(1).write.parquet(f"{folder}/code")
+        yield held
+
+
 def _read_shards(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_SHARDS).parquet(f"{folder}/shards")
 
