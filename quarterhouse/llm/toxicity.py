@@ -142,8 +142,10 @@ def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
     by_id = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
 
     def smallest_hash(words: Column) -> Column:
-        triples = F.transform(words, lambda w, at: F.xxhash64(w, F.slice(words, at + 2, 2)))
-        return F.array_min(triples)
+        def of_triple(word: Column, at: Column) -> Column:
+            return F.xxhash64(word, F.get(words, at + 1), F.get(words, at + 2))
+
+        return F.array_min(F.transform(words, of_triple))
 
     labelled = joins.pick(texts_of(docs), by_id, ["doc_id"])
     family = let(F.split("text", " "), smallest_hash).alias("family")

@@ -58,6 +58,7 @@ def test_insults_are_learned_but_not_the_words_of_a_much_copied_text(as_if_large
     toxic = [f"{prose(seed, 30)} grolp {prose(1000 + seed, 30)} grolp" for seed in range(200, 220)]
     copies = [f"{prose(999, 200)} grolp grolp harmless {number}" for number in range(100)]
     rows = list(enumerate(clean + toxic + copies)) + [(None, "grolp"), (0, None)]
+    rows += [(3, "long " * 500_000)]
     labels = [(n, int(n >= 200)) for n in range(320)] + [(None, 1), (1, None), (200, 0), (2, 7)]
 
     model = toxicity.fit_toxicity(
