@@ -20,6 +20,7 @@ from quarterhouse.operators import versions
 from quarterhouse.operators.freshness import held_in_documents, held_in_table, work_list
 from quarterhouse.operators.observations import with_period
 from quarterhouse.operators.pages import RepairRule
+from quarterhouse.operators.skew import matching
 from quarterhouse.operators.statements import EMPTY_STATEMENT
 from quarterhouse.sources.filesystem import Location
 from quarterhouse.sources.warehouse import Warehouse
@@ -116,9 +117,12 @@ def load_landed(
     New JSON files are staged, and those newer than the stored document go into the store and the
     twelve tables. New CSV files are staged, and all staged observations give the work list.
     """
-    files = versions.newest_files(staging.stage_documents(warehouse, folder=document_folder))
-    landed = versions.as_store(files.withColumnRenamed("modified_at", "fetched_at"))
-    store.put_documents(warehouse, versions.newer_than_stored(landed, store.read_store(warehouse)))
+    files = staging.stage_documents(warehouse, folder=document_folder).selectExpr(
+        "file_path", "ticker", "modified_at AS fetched_at", "bigint(NULL) AS response_id", "body"
+    )
+    newest = versions.newest(files.drop("body"), order=["fetched_at", "file_path"])
+    chosen = versions.newer_than_stored(newest, store.read_store(warehouse))
+    store.put_documents(warehouse, matching(files, chosen, ["file_path"]))
     follow_store(warehouse)
     observations = staging.stage_observations(warehouse, folder=observation_folder)
     return write_work_list(warehouse, observations)

@@ -149,8 +149,9 @@ def follow_store(warehouse: Warehouse) -> Tables:
         build_tables(warehouse, everything, unknown, revision=revision)
     oldest = min({revision, warehouse.last_batch(INVALID_DOCUMENTS), *held.values()} - {None})
     if oldest < revision:
-        changed = parse_documents(store.read_store(warehouse, after_revision=oldest))
-        return load_changes(warehouse, changed, revision=revision)
+        changed = store.read_store(warehouse, after_revision=oldest)
+        if not changed.isEmpty():
+            return load_changes(warehouse, parse_documents(changed), revision=revision)
     return {statement: warehouse.read(statement.table) for statement in STATEMENTS}
 
 
