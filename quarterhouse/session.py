@@ -1,5 +1,8 @@
 """The Spark session for the command line. The library itself works with any session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
@@ -18,3 +21,14 @@ def get_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the package's defaults, which ``settings`` override."""
     conf = SparkConf().setAll(list((_DEFAULTS | (settings or {})).items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+@contextmanager
+def temporary_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change one of a session's settings for the work inside the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)

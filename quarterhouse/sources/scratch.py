@@ -3,10 +3,11 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarterhouse.session import temporary_setting
 from quarterhouse.sources.filesystem import Location
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -72,15 +73,9 @@ def scratch_table(
         yield table.coalesce(tasks) if tasks < spark.sparkContext.defaultParallelism else table
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark drop each step's shuffle files when it ends, and not at some later time.
 
     For jobs whose steps each save their result, so that their disk needs do not add up.
     """
-    before = spark.conf.get(_SHUFFLE_CLEAN_UP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEAN_UP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEAN_UP_SETTING, before)
+    return temporary_setting(spark, _SHUFFLE_CLEAN_UP_SETTING, "true")
