@@ -2,6 +2,7 @@
 
 import sys
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
 from itertools import pairwise
 from typing import TypeVar
 
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from quarterhouse.session import temporary_setting
 from quarterhouse.tasks import map_batches
 
 Batches = Iterable[pa.RecordBatch]
@@ -42,6 +44,11 @@ def column_function(
     return F.arrow_udf(on_batch, from_arrow_type(result_type))
 
 
+def in_small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Send workers 8 MB at a time. Spark's 64 MB are held several times over, outside its heap."""
+    return temporary_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", "8m")
+
+
 def once_per_worker(
     spark: SparkSession, build: Callable[..., Built], *plain_data: object
 ) -> Callable[[], Built]:

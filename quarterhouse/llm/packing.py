@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarterhouse.llm.batches import binary_array, ranges
+from quarterhouse.llm.batches import binary_array, in_small_batches, ranges
 from quarterhouse.llm.corpus import whole_row
 from quarterhouse.llm.packing_plan import Pattern, plan_sequences
 from quarterhouse.llm.tokenization import tokenize
@@ -53,7 +53,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     spark = pieces.sparkSession
     length = F.col("length").cast("long")
-    saved = checkpoint(pieces.select(length, F.xxhash64("*").alias("key"), whole_row()))
+    with in_small_batches(spark):
+        saved = checkpoint(pieces.select(length, F.xxhash64("*").alias("key"), whole_row()))
     # All wrong lengths count as 0, so that at most capacity + 1 rows are collected.
     valid_length = F.when(length.between(1, capacity), length).otherwise(0)
     histogram = dict(saved.groupBy(valid_length).count().collect())

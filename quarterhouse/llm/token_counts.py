@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarterhouse.llm.batches import in_small_batches
 from quarterhouse.llm.tokenization import tokenize
 from quarterhouse.llm.word_cache import flat_ids
 from quarterhouse.sources.scratch import checkpoint
@@ -26,7 +27,8 @@ def length_histogram(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """
     lengths = tokenize(docs, tokenizer_file, then=_lengths, schema="length long")
     histogram = lengths.groupBy("length").agg(F.count("*").alias("documents"))
-    return with_suffix_sums(checkpoint(histogram))
+    with in_small_batches(docs.sparkSession):
+        return with_suffix_sums(checkpoint(histogram))
 
 
 def with_suffix_sums(histogram: DataFrame) -> DataFrame:

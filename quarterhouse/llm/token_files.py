@@ -28,6 +28,7 @@ from quarterhouse.llm.batches import (
     binary_array,
     bounds_of,
     flat_bytes,
+    in_small_batches,
     map_in_tasks,
     once_per_worker,
     portions,
@@ -52,7 +53,7 @@ def write_token_files(tokenized: DataFrame, folder: str, max_code_bits: int = 20
     """
     spark = tokenized.sparkSession
     rows = tokenized.select("doc_id", F.coalesce("ids", F.lit(b"")).alias("ids"))
-    with _coded(rows, folder, max_code_bits) as coded:
+    with in_small_batches(spark), _coded(rows, folder, max_code_bits) as coded:
         order = [F.asc_nulls_last("doc_id"), F.xxhash64("payload")]
         in_order = coded.repartitionByRange(*order).sortWithinPartitions(*order)
         shards = map_in_tasks(in_order, _add_positions, f"{_CODED}, position long")
