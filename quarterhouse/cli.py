@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from quarterhouse import settings
-from quarterhouse.jobs import nightly, scrape, statements, store
+from quarterhouse.jobs import landed, scrape, statements, store
 from quarterhouse.layout import STATEMENTS
 from quarterhouse.operators.documents import parse_documents
 from quarterhouse.plans.catalog import GROUPS, QUERIES, queries_in
@@ -65,9 +65,11 @@ def _parser() -> argparse.ArgumentParser:
     build.add_argument("--table", action="append", choices=_STATEMENTS, metavar="TABLE")
     build.add_argument("--strict", action="store_true", help="build nothing if a value is unfit")
 
-    landed = add("load-landed", _load_landed)
-    landed.add_argument("observation_folder", help="where the scraper leaves its CSV files")
-    landed.add_argument("document_folder", help="where the fetcher leaves <ticker>.json")
+    load = add("load-landed", _load_landed)
+    load.add_argument("observation_folder", help="where the scraper leaves its CSV files")
+    load.add_argument("document_folder", help="where the fetcher leaves <ticker>.json")
+    load.add_argument("--incremental", action="store_true", help="write only changed tickers' rows")
+    load.add_argument("--keep-newer", action="store_true", help="replace only older documents")
 
     tables = add("tables", _list_tables)
     tables.add_argument("--unused", action="store_true", help="list folders that can be expired")
@@ -77,7 +79,7 @@ def _parser() -> argparse.ArgumentParser:
 
     for command in (run, scrape_pages, build):
         command.add_argument("--data", required=True, help="the folder of the input tables")
-    for command in (run, scrape_pages, build, landed, tables, sql):
+    for command in (run, scrape_pages, build, load, tables, sql):
         command.add_argument(
             "--warehouse", required=command is not run, help="the folder of the written tables"
         )
@@ -159,8 +161,10 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> None:
 def _load_landed(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load new files from two folders into the statement tables and the work list."""
     warehouse = _warehouse(spark, args)
-    listed = nightly.load_landed(warehouse, args.observation_folder, args.document_folder)
-    print(f"{listed.count()} tickers need a load")
+    landed.load_landed(
+        warehouse, args.observation_folder, args.document_folder, args.incremental, args.keep_newer
+    )
+    print(f"{warehouse.read(landed.STILL_DUE).count()} tickers still need a load")
 
 
 def _list_tables(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -2,32 +2,30 @@
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from quarterhouse import settings
-from quarterhouse.jobs import staging, store
+from quarterhouse.concurrency import run_together
+from quarterhouse.jobs import store
 from quarterhouse.jobs.scrape import LATEST_OBSERVATIONS, scrape_watch_list
-from quarterhouse.jobs.statements import (
-    StrictLoadError,
-    Tables,
-    build_tables,
-    check_load,
-    follow_store,
-)
+from quarterhouse.jobs.statements import LOAD_VIOLATIONS, StrictLoadError, Tables, write_tables
 from quarterhouse.layout import QUARTERLY_INCOME
 from quarterhouse.operators import versions
+from quarterhouse.operators.allowance import request_plan
+from quarterhouse.operators.audits import load_violations, violations_by_stage
 from quarterhouse.operators.freshness import held_in_documents, held_in_table, work_list
-from quarterhouse.operators.observations import with_period
 from quarterhouse.operators.pages import RepairRule
-from quarterhouse.operators.skew import matching
 from quarterhouse.operators.statements import EMPTY_STATEMENT
 from quarterhouse.sources.filesystem import Location
+from quarterhouse.sources.scratch import checkpoint
 from quarterhouse.sources.warehouse import Warehouse
 
 OBSERVATION_FOLDER = "observations"
 WORK_LIST = "work_list"
-UNDATED_LABELS = "undated_labels"
+REQUEST_PLAN = "api_request_plan"
+NIGHT_VIOLATIONS = "night_violations"
 
 _RUN = "run_"
 _log = logging.getLogger(__name__)
@@ -70,6 +68,8 @@ def run_night(
     url_template: str = settings.PAGE_URL_TEMPLATE,
     incremental: bool = False,
     strict: bool = False,
+    api_url_template: str = settings.API_URL_TEMPLATE,
+    document_folder: str = settings.DOCUMENT_FOLDER,
 ) -> Tables:
     """Run all stages in order, and return the twelve statement tables.
 
@@ -79,7 +79,9 @@ def run_night(
 
     With ``incremental``, tables that exist get only the documents that they lack. With ``strict``,
     a page label that names no month or a value that strict column types would refuse fails the
-    run, before the store or any statement table changes.
+    run, before the store or any statement table changes; ``night_violations`` lists them all.
+    ``api_url_template`` and ``document_folder`` shape ``api_request_plan``, which has a
+    placeholder where the API key goes.
     """
     finished_runs = Location(warehouse.spark, warehouse.folder("finished_nights"))
     run = max(finished_runs.numbered_children(_RUN), default=0) + 1
@@ -88,54 +90,44 @@ def run_night(
     folder = warehouse.folder(OBSERVATION_FOLDER)
     scrape_watch_list(warehouse, lines, pages, rules, folder, metric, url_template)
     observations = warehouse.read(LATEST_OBSERVATIONS)
-    if strict:
-        _check_month_labels(warehouse, observations)
 
     _log.info("making the work list")
-    listed = write_work_list(warehouse, observations, run)
-    if strict:
-        check_load(warehouse, _store_after_fetch(warehouse, listed, responses), strict=True)
+    listed, held = write_work_list(warehouse, observations, run), store.read_store(warehouse)
+    plan = request_plan(listed, held, api_url_template, document_folder)
+    write_plan = partial(warehouse.replace, REQUEST_PLAN, plan)
+    land = partial(store.fetch_listed, warehouse, listed, responses)
 
     _log.info("landing documents")
-    store.fetch_listed(warehouse, listed, responses)
-    parsed = store.refresh_staging(warehouse)
+    if strict:
+        write_plan()
+        before, after = _document_violations(warehouse, listed, responses)
+        found = violations_by_stage(observations, before, after, url_template, document_folder)
+        if not warehouse.replace(NIGHT_VIOLATIONS, found).isEmpty():
+            table = warehouse.catalog_name(NIGHT_VIOLATIONS)
+            raise StrictLoadError(f"unfit labels, flags or values, see {table}")
+        land()
+    else:
+        run_together(warehouse.spark, write_plan, land)
 
     _log.info("writing statement tables")
-    if incremental:
-        tables = follow_store(warehouse)
-    else:
-        tables = build_tables(warehouse, parsed, revision=store.revision(warehouse))
+    tables = write_tables(warehouse, incremental)
     (finished_runs / f"{_RUN}{run}").create_text("")
     return tables
 
 
-def load_landed(
-    warehouse: Warehouse, observation_folder: str | None = None, document_folder: str | None = None
-) -> DataFrame:
-    """Work from folders that a scraper and a fetcher fill, and return what is still to be fetched.
+def _document_violations(
+    warehouse: Warehouse, listed: DataFrame, responses: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The violations of the store as it is, and as the fetch would leave it.
 
-    New JSON files are staged, and those newer than the stored document go into the store and the
-    twelve tables. New CSV files are staged, and all staged observations give the work list.
+    Each document is parsed once. The latter ones are also written, as ``load_violations``.
     """
-    files = staging.stage_documents(warehouse, folder=document_folder).selectExpr(
-        "file_path", "ticker", "modified_at AS fetched_at", "bigint(NULL) AS response_id", "body"
-    )
-    newest = versions.newest(files.drop("body"), order=["fetched_at", "file_path"])
-    chosen = versions.newer_than_stored(newest, store.read_store(warehouse))
-    store.put_documents(warehouse, matching(files, chosen, ["file_path"]))
-    follow_store(warehouse)
-    observations = staging.stage_observations(warehouse, folder=observation_folder)
-    return write_work_list(warehouse, observations)
-
-
-def _check_month_labels(warehouse: Warehouse, observations: DataFrame) -> None:
-    undated = with_period(observations).where("date_label IS NOT NULL AND period IS NULL")
-    if count := warehouse.replace(UNDATED_LABELS, undated.drop("period")).count():
-        table = warehouse.catalog_name(UNDATED_LABELS)
-        raise StrictLoadError(f"{count} page labels name no month, see {table}")
-
-
-def _store_after_fetch(warehouse: Warehouse, listed: DataFrame, responses: DataFrame) -> DataFrame:
     held = store.read_store(warehouse)
-    fetched = versions.newest_answers(responses, listed, held)
-    return held.join(fetched, "ticker", "left_anti").unionByName(fetched)
+    before, chosen = run_together(
+        warehouse.spark,
+        partial(checkpoint, load_violations(held)),
+        partial(checkpoint, versions.winning_versions(responses, listed, held)),
+    )
+    fetched = load_violations(versions.with_bodies(chosen, responses))
+    after = before.join(chosen, "ticker", "left_anti").unionByName(fetched)
+    return before, warehouse.replace(LOAD_VIOLATIONS, after)

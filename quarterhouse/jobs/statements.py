@@ -155,6 +155,14 @@ def follow_store(warehouse: Warehouse) -> Tables:
     return {statement: warehouse.read(statement.table) for statement in STATEMENTS}
 
 
+def write_tables(warehouse: Warehouse, incremental: bool = False) -> Tables:
+    """Publish the store, and rebuild all tables from it or load only what they lack."""
+    parsed = store.refresh_staging(warehouse)
+    if incremental:
+        return follow_store(warehouse)
+    return build_tables(warehouse, parsed, revision=store.revision(warehouse))
+
+
 def load_files(warehouse: Warehouse, batch: DataFrame) -> Tables:
     """Put landed files, one per ticker and whatever their age, into the store and all tables."""
     store.put_documents(warehouse, as_store(batch.withColumnRenamed("modified_at", "fetched_at")))

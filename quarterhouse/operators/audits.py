@@ -2,11 +2,12 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarterhouse import settings
 from quarterhouse.functions import document_parts as parts
+from quarterhouse.functions.addresses import build_object_key, build_page_url
 from quarterhouse.functions.json_paths import walk_texts
 from quarterhouse.functions.numbers import to_flag
 from quarterhouse.functions.periods import is_fiscal_label, month_of
@@ -14,6 +15,7 @@ from quarterhouse.functions.variants import has_long_key_sql
 from quarterhouse.layout import FLAGS, LABELS, QUARTERLY
 from quarterhouse.operators import versions
 from quarterhouse.operators.documents import by_frequency, by_series, parse_documents
+from quarterhouse.operators.observations import with_period
 from quarterhouse.sources.scratch import checkpoint
 from quarterhouse.tasks import map_batches
 
@@ -58,6 +60,39 @@ def load_violations(
     )
 
 
+def violations_by_stage(
+    observations: DataFrame,
+    before: DataFrame,
+    after: DataFrame,
+    url_template: str = settings.PAGE_URL_TEMPLATE,
+    document_folder: str = settings.DOCUMENT_FOLDER,
+) -> DataFrame:
+    """What would fail each stage of a strict night, per ticker and problem, and where it stands.
+
+    The scrape reads the month labels of ``observations``. The work list reads the quarterly labels
+    of the store ``before`` the fetch, and the build all of it ``after``; both are given as their
+    ``load_violations``.
+    """
+
+    def stage(name: str, rows: DataFrame, source: Column) -> DataFrame:
+        counted = rows.groupBy(F.lit(name).alias("stage"), "ticker", "problem").agg(
+            F.count("*").alias("violations"), F.min("bad_text").alias("min_text")
+        )
+        return counted.withColumn("source", source)
+
+    undated = (
+        with_period(observations)
+        .where("date_label IS NOT NULL AND period IS NULL")
+        .selectExpr("ticker", "'label_not_date' AS problem", "date_label AS bad_text")
+    )
+    document = build_object_key("ticker", document_folder)
+    return (
+        stage("scrape", undated, build_page_url("ticker", url_template))
+        .union(stage("work_list", before.where("problem = 'label_not_date'"), document))
+        .union(stage("build", after, document))
+    )
+
+
 def misaligned_series(documents: DataFrame) -> DataFrame:
     """The flags and series that are not arrays of the same length as the labels."""
     found = by_frequency(

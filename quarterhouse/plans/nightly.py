@@ -1,17 +1,31 @@
 """The whole nightly run."""
 
+from contextlib import suppress
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarterhouse import settings
-from quarterhouse.jobs import store
-from quarterhouse.jobs.nightly import WORK_LIST, run_night
+from quarterhouse.concurrency import run_together
+from quarterhouse.jobs import staging, store
+from quarterhouse.jobs.landed import STILL_DUE, load_landed
+from quarterhouse.jobs.nightly import NIGHT_VIOLATIONS, WORK_LIST, held_periods, run_night
+from quarterhouse.jobs.statements import StrictLoadError, build_missing_tables
 from quarterhouse.layout import ANNUAL, INCOME, QUARTERLY_INCOME, Statement
 from quarterhouse.operators.freshness import held_in_table, is_due
+from quarterhouse.operators.observations import latest_published
 from quarterhouse.operators.statements import ticker_summary
-from quarterhouse.plans.reading import read_crawl
+from quarterhouse.plans.reading import read_crawl, read_parsed
 from quarterhouse.sources.csv_files import read_ticker_csv
-from quarterhouse.sources.inputs import API_RESPONSES, STORED_DOCUMENTS, TICKER_LIST
+from quarterhouse.sources.inputs import (
+    API_RESPONSES,
+    DOCUMENT_FILES,
+    OBSERVATION_FILES,
+    STORED_DOCUMENTS,
+    TICKER_LIST,
+)
+from quarterhouse.sources.landing import LandingZone
 from quarterhouse.sources.warehouse import Warehouse
 
 
@@ -24,6 +38,8 @@ def nightly_refresh(
     metric: str = settings.SCRAPED_METRIC,
     url_template: str = settings.PAGE_URL_TEMPLATE,
     ticker_file: str | None = None,
+    api_url_template: str = settings.API_URL_TEMPLATE,
+    document_folder: str = settings.DOCUMENT_FOLDER,
 ) -> DataFrame:
     """Scrape, replace stale documents and rebuild all tables; show each ticker's rows in them.
 
@@ -33,7 +49,14 @@ def nightly_refresh(
     warehouse = warehouse or Warehouse.scratch(spark)
     store.seed_store(warehouse, STORED_DOCUMENTS.read_for_parsing(spark, data_dir))
     tables = run_night(
-        warehouse, *_inputs(spark, data_dir, ticker_file), metric, url_template, incremental, strict
+        warehouse,
+        *_inputs(spark, data_dir, ticker_file),
+        metric=metric,
+        url_template=url_template,
+        incremental=incremental,
+        strict=strict,
+        api_url_template=api_url_template,
+        document_folder=document_folder,
     )
     summary = ticker_summary(tables)
     origins = store.read_store(warehouse).withColumn("reloaded", F.isnotnull("response_id"))
@@ -42,6 +65,93 @@ def nightly_refresh(
     )
 
 
+def strict_nightly_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    metric: str = settings.SCRAPED_METRIC,
+    url_template: str = settings.PAGE_URL_TEMPLATE,
+    ticker_file: str | None = None,
+    api_url_template: str = settings.API_URL_TEMPLATE,
+    document_folder: str = settings.DOCUMENT_FOLDER,
+) -> DataFrame:
+    """Run a night that loads nothing unless all labels, flags and values fit, and list the unfit.
+
+    There is one row per stage, ticker and problem. With any, the store and the twelve tables are
+    as they were. ``nightly_refresh`` with ``strict`` does the same, but then fails.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    with suppress(StrictLoadError):
+        nightly_refresh(
+            spark,
+            data_dir,
+            warehouse,
+            strict=True,
+            metric=metric,
+            url_template=url_template,
+            ticker_file=ticker_file,
+            api_url_template=api_url_template,
+            document_folder=document_folder,
+        )
+    return warehouse.read(NIGHT_VIOLATIONS)
+
+
+def refresh_from_staged_files(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    incremental: bool = False,
+) -> DataFrame:
+    """Land the CSV and JSON files, and go through their staging tables to all statement tables.
+
+    Shows each observed or held ticker before and after: where its document is from, its periods,
+    whether it is due, and its filled cells. ``jobs.landed.load_landed`` takes any two folders.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    scrapes = LandingZone(warehouse, staging.OBSERVATION_LANDING)
+    fetches = LandingZone(warehouse, staging.DOCUMENT_LANDING)
+    parsed = read_parsed(spark, data_dir, warehouse)
+    run_together(
+        spark,
+        partial(scrapes.land, OBSERVATION_FILES.read_for_parsing(spark, data_dir)),
+        partial(fetches.land, DOCUMENT_FILES.read_for_parsing(spark, data_dir)),
+        partial(store.seed_store, warehouse, STORED_DOCUMENTS.read_for_parsing(spark, data_dir)),
+        # No other table is read before the load writes it.
+        partial(build_missing_tables, warehouse, parsed, [QUARTERLY_INCOME]),
+    )
+    before = held_periods(warehouse)
+    times = DOCUMENT_FILES.read(spark, data_dir)
+    tables = load_landed(
+        warehouse, str(scrapes.folder), str(fetches.folder), incremental, file_times=times
+    )
+
+    def among(table: str, mark: str) -> DataFrame:
+        return warehouse.read(table).select("ticker", F.lit(True).alias(mark)).distinct()
+
+    cells = ticker_summary(tables).groupBy("ticker").agg(F.sum("filled").alias("filled"))
+    return (
+        latest_published(warehouse.read(staging.OBSERVATION_STAGING))
+        .join(among(store.STORE, "in_store"), "ticker", "full")
+        .join(among(staging.DOCUMENT_FILE_STAGING, "has_file"), "ticker", "left")
+        .join(among(WORK_LIST, "listed"), "ticker", "left")
+        .join(among(STILL_DUE, "still_listed"), "ticker", "left")
+        .join(before.toDF("ticker", "held_before"), "ticker", "left")
+        .join(held_periods(warehouse).toDF("ticker", "held_after"), "ticker", "left")
+        .join(cells, "ticker", "left")
+        .fillna({"listed": False, "still_listed": False, "filled": 0})
+        .selectExpr(
+            "ticker",
+            "CASE WHEN has_file THEN 'file' WHEN in_store THEN 'stored' ELSE 'none' END AS origin",
+            "published",
+            "held_before",
+            "held_after",
+            "listed",
+            "still_listed",
+            "filled",
+        )
+    )
+
+
 def first_full_load(
     spark: SparkSession,
     data_dir: str,
@@ -50,11 +160,20 @@ def first_full_load(
     metric: str = settings.SCRAPED_METRIC,
     url_template: str = settings.PAGE_URL_TEMPLATE,
     ticker_file: str | None = None,
+    api_url_template: str = settings.API_URL_TEMPLATE,
+    document_folder: str = settings.DOCUMENT_FOLDER,
 ) -> DataFrame:
     """Run the first night, with no store and no tables, and show which tickers are still due."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    inputs = _inputs(spark, data_dir, ticker_file)
-    tables = run_night(warehouse, *inputs, metric, url_template, strict=strict)
+    tables = run_night(
+        warehouse,
+        *_inputs(spark, data_dir, ticker_file),
+        metric=metric,
+        url_template=url_template,
+        strict=strict,
+        api_url_template=api_url_template,
+        document_folder=document_folder,
+    )
     annual = tables[Statement(ANNUAL, INCOME)].groupBy("ticker").count()
     return (
         warehouse.read(WORK_LIST)

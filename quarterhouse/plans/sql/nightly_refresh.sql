@@ -1,21 +1,9 @@
-WITH listed AS MATERIALIZED (
-    SELECT ticker
-    FROM scraped_periods
-    LEFT JOIN latest_held_period USING (ticker)
-    WHERE held IS NULL OR published > held
-),
-store AS (
-    SELECT DISTINCT ON (ticker) doc
-    FROM versions
-    WHERE source = 'stored' OR ticker IN (FROM listed)
-    ORDER BY version_no DESC
-),
-axes AS (
+WITH axes AS (
     SELECT doc, ticker, source, frequency, count(*) AS row_count, max(period) AS latest_period,
            unnest(['balance_sheet', 'cashflow_statement', 'income_statement',
                    'per_share_data_array', 'valuation_and_quality', 'valuation_ratios']) AS section
     FROM period_rows
-    SEMI JOIN store USING (doc)
+    SEMI JOIN store_after_night USING (doc)
     GROUP BY doc, ticker, source, frequency
 )
 SELECT frequency || '_' || section AS table_name, ticker, source = 'response' AS reloaded,

@@ -1,17 +1 @@
-WITH axis AS (SELECT * FROM period_rows WHERE source = 'stored')
-SELECT ticker, frequency, idx, section, metric AS field, 'value_too_long' AS problem,
-       cell_text AS bad_text
-FROM statement_facts
-WHERE length(cell_text) > 20
-UNION ALL
-SELECT ticker, frequency, idx, '', 'Fiscal Year', 'label_too_long', fiscal_year
-FROM axis
-WHERE length(fiscal_year) > 10
-UNION ALL
-SELECT ticker, frequency, idx, '', 'Fiscal Year', 'label_not_date', fiscal_year
-FROM axis
-WHERE frequency = 'quarterly' AND fiscal_year IS NOT NULL AND period IS NULL
-UNION ALL
-SELECT ticker, frequency, idx, '', 'Preliminary', 'bad_flag', flag_text
-FROM axis
-WHERE flag_text IS NOT NULL AND preliminary IS NULL
+SELECT * EXCLUDE (doc, source) FROM unfit_texts WHERE source = 'stored'

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarterhouse.jobs.nightly import held_periods
+from quarterhouse.jobs.nightly import REQUEST_PLAN, held_periods
 from quarterhouse.jobs.statements import build_missing_tables
 from quarterhouse.layout import QUARTERLY_INCOME
 from quarterhouse.operators import allowance, companies, freshness, history
@@ -86,7 +86,7 @@ def api_request_plan(
     listed = read_work_list(spark, data_dir, warehouse)
     stored = read_documents(spark, data_dir, warehouse)
     plan = allowance.request_plan(listed, stored, url_template, document_folder)
-    return warehouse.replace("api_request_plan", plan)
+    return warehouse.replace(REQUEST_PLAN, plan)
 
 
 def budgeted_work_list(

@@ -95,18 +95,21 @@ def test_a_night_takes_its_settings_and_a_strict_one_fails_before_loading(run, w
     assert {file.read_text().splitlines()[0] for file in written} == {"Ticker,Date,Float,LoadDate"}
 
 
-def test_folders_of_files_lead_to_the_tables_and_the_work_list(run, warehouse, tmp_path):
+@pytest.mark.parametrize("flags", [[], ["--incremental", "--keep-newer"]])
+def test_folders_of_files_lead_to_the_tables_and_the_work_list(run, warehouse, tmp_path, flags):
     scrapes, fetches = tmp_path / "scrapes", tmp_path / "fetches"
     scrapes.mkdir()
     fetches.mkdir()
     lines = [f"{ticker},Dec23,1,2024-02-01 23:00:00" for ticker in "ABC"]
     (scrapes / "fundamental_0.csv").write_text("\n".join(["Ticker,Date,Shares,LoadDate", *lines]))
 
-    for landed, due in [({"A": "2023-12", "B": "2023-09"}, "BC"), ({"B": "2023-12"}, "C")]:
+    loads = [({"A": "2023-12", "B": "2023-09"}, "ABC", "BC"), ({"B": "2023-12"}, "BC", "C")]
+    for landed, listed, due in loads:
         for ticker, label in landed.items():
             (fetches / f"{ticker}.json").write_text(document([label]))
-        assert run("load-landed", scrapes, fetches) == 0
-        assert sorted(rows_of(warehouse.read("work_list"), "ticker")) == list(zip(due))
+        assert run("load-landed", scrapes, fetches, *flags) == 0
+        assert sorted(rows_of(warehouse.read("work_list"), "ticker")) == list(zip(listed))
+        assert sorted(rows_of(warehouse.read("still_due"), "ticker")) == list(zip(due))
 
     for statement in STATEMENTS:
         rows = [("A", "2023-12", 0), ("B", "2023-12", 0)] * (statement.frequency == "quarterly")
