@@ -19,6 +19,9 @@ FROM observed
 FULL JOIN winners USING (ticker)
 LEFT JOIN latest_held_period USING (ticker)
 LEFT JOIN (
-    SELECT doc, max(period) AS held_after FROM period_rows WHERE frequency = 'quarterly' GROUP BY doc
+    SELECT doc, max(period) AS held_after
+    FROM period_rows
+    WHERE frequency = 'quarterly'
+    GROUP BY doc
 ) USING (doc)
 LEFT JOIN (SELECT doc, count(*) AS filled FROM cells GROUP BY doc) USING (doc)

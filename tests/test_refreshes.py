@@ -33,8 +33,9 @@ def night_inputs(tmp_path, shown, held, answered):
     def page(labels):
         return html_table() + html_table(["", *labels], ["", *[1] * len(labels)])
 
+    lines = enumerate([*shown, *shown])
     tables = {
-        inputs.TICKER_LIST: [(n, ticker, None, None, None) for n, ticker in enumerate([*shown] * 2)],
+        inputs.TICKER_LIST: [(n, ticker, None, None, None) for n, ticker in lines],
         inputs.TICKER_PAGES: [
             (n, f"p/{ticker}".replace(" ", "%20"), NOW, 200, page(shown[ticker]))
             for n, ticker in enumerate(shown)
