@@ -23,13 +23,16 @@ class Fragments(NamedTuple):
     anchor: np.ndarray
 
 
-def fragments_of(data: np.ndarray, bounds: np.ndarray, window: int) -> Fragments:
+def fragments_of(
+    data: np.ndarray, bounds: np.ndarray, window: int, anchor_percent: int = 40
+) -> Fragments:
     """Fragments that hold each window of the texts between ``bounds`` exactly once.
 
     If a window occurs twice, at least two fragments have its anchor. If that is within one
-    fragment, they are not all identical.
+    fragment, they are not all identical. An anchor spans ``anchor_percent`` of a window: longer
+    ones make more fragments, but are shared less often by windows that differ.
     """
-    gram = max(2 * window // 5, 1)
+    gram = max(window * anchor_percent // 100, 1)
     longest = window - gram + 1
     firsts, anchors = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
     for at in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):

@@ -19,12 +19,14 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 
-from quarterhouse.llm.batches import bounds_of
+from quarterhouse.llm.batches import bounds_of, run_starts
 
 CHUNK_ROWS = 1 << 16
 
 _SYMBOLS = 256  # 0 stands before a string, and a byte b is b + 1. UTF-8 never has the byte 255.
 _UNSEEN = -1
+_PLACE_BITS = 24
+_FIRST_KEYS = np.arange(_SYMBOLS, dtype=np.uint32) << _PLACE_BITS
 
 
 class _Changes(NamedTuple):
@@ -143,7 +145,7 @@ class CollectionIndex:
                 at = changes.lcp_rows[changed] - start
                 rows[at] = rows[at] & 0xFF | changes.lcps[changed] << 8
                 sink.write(rows)
-                scan.add(rows, is_old, places, changes.strings[new])
+                scan.add(rows, places, changes.strings[new])
         return scan.next_changes()
 
     def _read(self, source: pa.NativeFile, rows: int) -> np.ndarray:
@@ -160,39 +162,40 @@ class _Scan:
     def __init__(self):
         self._counts = np.zeros(_SYMBOLS, np.int64)
         self._least_since = np.full(_SYMBOLS, _UNSEEN)
+        self._places = np.arange(CHUNK_ROWS, dtype=np.uint32)
         self._insertions, self._lcps = [], []
 
-    def add(self, rows: np.ndarray, is_old: np.ndarray, new: np.ndarray, whose: np.ndarray) -> None:
-        symbols = rows.astype(np.uint8)
-        by_symbol = symbols.argsort(kind="stable")
-        firsts = symbols.searchsorted(np.arange(_SYMBOLS, dtype=np.uint8), sorter=by_symbol)
+    def add(self, rows: np.ndarray, new: np.ndarray, whose: np.ndarray) -> None:
+        # A key is a row's symbol, then its place in the chunk. The shift drops the LCP.
+        keys = rows.astype(np.uint32)
+        keys <<= _PLACE_BITS
+        keys |= self._places[: len(rows)]
+        by_symbol = rows[new].astype(np.uint8).argsort(kind="stable")
+        new_keys = keys[new[by_symbol]]
+        keys.sort()
+        firsts = keys.searchsorted(_FIRST_KEYS)
         counts = np.append(firsts[1:], len(rows)) - firsts
         present = np.flatnonzero(counts)
         to_rank = self._counts - firsts
 
-        is_new = ~is_old.take(by_symbol)
-        slots = np.flatnonzero(is_new)
-        string_at = np.empty(len(rows), np.int32)
-        string_at[new] = whose
-        symbol = symbols[at := by_symbol[slots]]
-        self._insertions.append((symbol, slots + to_rank[symbol], string_at[at]))
+        slots, symbol = keys.searchsorted(new_keys), _symbols_of(new_keys)
+        self._insertions.append((symbol, slots + to_rank.take(symbol), whose[by_symbol]))
 
         # A new suffix also changes its successor's LCP, and that may be in a later chunk.
-        is_new[slots[slots < len(rows) - 1] + 1] = is_new[firsts[present]] = True
-        slots = np.flatnonzero(is_new)
-        symbol = symbols[at := by_symbol[slots]]
+        slots = np.sort(np.concatenate([firsts[present], slots, slots[slots < len(rows) - 1] + 1]))
+        slots = slots[run_starts(slots)]
+        symbol = _symbols_of(changed := keys[slots])
         opening = slots.searchsorted(firsts[present])
-        since = by_symbol[slots - 1] + 1
+        # The ranges up to each of these rows, and from each symbol's last row to the chunk's end.
+        since = _place_after(keys[np.append(slots, (firsts + counts)[present]) - 1])
         since[opening] = 0
-        padded = np.append(rows, ~rows.dtype.type(0))
-        least = _range_minima(padded, since, at + 1)
+        until = np.append(_place_after(changed), np.full_like(present, len(rows)))
+        least = _range_minima(rows, since, until)
         least[opening] = np.minimum(least[opening], self._least_since[present])
-        self._lcps.append((symbol, slots + to_rank[symbol], least + 1))
+        self._lcps.append((symbol, slots + to_rank.take(symbol), least[: len(slots)] + 1))
 
         np.minimum(self._least_since, rows.min() >> 8, out=self._least_since)
-        after_last = by_symbol[(firsts + counts - 1)[present]] + 1
-        to_the_end = np.full_like(present, len(rows))
-        self._least_since[present] = _range_minima(padded, after_last, to_the_end)
+        self._least_since[present] = least[len(slots) :]
         self._counts += counts
 
     def next_changes(self) -> _Changes:
@@ -206,10 +209,18 @@ class _Scan:
         return _Changes(*by_row(self._insertions), *by_row(self._lcps))
 
 
+def _symbols_of(keys: np.ndarray) -> np.ndarray:
+    return (keys >> _PLACE_BITS).astype(np.uint8)
+
+
+def _place_after(keys: np.ndarray) -> np.ndarray:
+    return (keys & (1 << _PLACE_BITS) - 1).astype(np.int64) + 1
+
+
 def _range_minima(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The least LCP in each range. In descending order, ``reduceat`` skips the gaps."""
     order = np.sort(starts << 32 | np.arange(len(starts)))[::-1] & 0xFFFFFFFF
     edges = np.column_stack([starts[order], ends[order]]).ravel()
     least = np.empty(len(starts), np.int64)
-    least[order] = np.minimum.reduceat(rows, edges)[::2] >> 8
+    least[order] = np.minimum.reduceat(np.append(rows, ~rows.dtype.type(0)), edges)[::2] >> 8
     return least

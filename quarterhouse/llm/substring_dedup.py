@@ -52,6 +52,7 @@ MAX_FRAGMENTS_PER_ANCHOR = 2048
 _PORTION_BYTES = 8 << 20
 _TEXT_BYTES_PER_BUCKET = 4 << 20
 _COLLECTION_BYTES = 8 << 20
+_LONG_ANCHOR_PERCENT = 90
 _RUNS = "sort_id long, content_key long, start int, end int"
 _FRAGMENTS = "sort_id long, content_key long, start int, anchor long, bytes binary"
 _RECORD = np.dtype(
@@ -284,8 +285,7 @@ def _equal_windows(
     collection: pa.RecordBatch, window: int, folder: str | None
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The fragment and offset of each window that has an equal, and where each group starts."""
-    # As before, a fragment that is alone under its anchor has no window in common with any.
-    rivals = np.flatnonzero(_recurs(collection["anchor"].to_numpy()))
+    rivals = _rivals(collection, window)
     with RoundFiles(folder) as files:
         index = CollectionIndex(*flat_bytes(collection["bytes"].take(rivals)), files, window)
         like_previous = np.concatenate([*[lcps >= window for _, lcps in index.chunks()], [False]])
@@ -294,6 +294,19 @@ def _equal_windows(
     return rivals[rival], offset, np.flatnonzero(~like_previous[rows])
 
 
+def _rivals(collection: pa.RecordBatch, window: int) -> np.ndarray:
+    """The distinct fragments that may have a window in common.
+
+    A fragment that is alone under its anchor has none. That holds for anchors of any length, so
+    longer ones rule out the many fragments that share just a short phrase or line.
+    """
+    suspects = np.flatnonzero(_recurs(collection["anchor"].to_numpy()))
+    data, bounds = flat_bytes(collection["bytes"].take(suspects))
+    parts = fragments_of(data, bounds, window, _LONG_ANCHOR_PERCENT)
+    order = parts.anchor.argsort()
+    return suspects[np.unique(parts.text[order[_recurs(parts.anchor[order])]])]
+
+
 def _recurs(ordered: np.ndarray) -> np.ndarray:
     sizes = np.diff(run_starts(ordered), append=len(ordered))
     return sizes.repeat(sizes) > 1

@@ -68,12 +68,13 @@ def test_long_prefixes_pass_through_files_that_are_removed_afterwards(tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+@pytest.mark.parametrize("percent", [40, 90])
 @settings(max_examples=200)
 @given(STRINGS, st.integers(1, 12), st.booleans())
-def test_equal_windows_get_the_same_anchor_in_two_fragments(texts, window, in_small_steps):
+def test_equal_windows_get_the_same_anchor_in_two_fragments(percent, texts, window, in_small_steps):
     strings = [text.encode() for text in texts]
     with patch.object(anchors, "_WINDOWS_AT_ONCE", 5) if in_small_steps else nullcontext():
-        found = anchors.fragments_of(*flat_bytes(pa.array(strings)), window)
+        found = anchors.fragments_of(*flat_bytes(pa.array(strings)), window, percent)
     windows = [(n, at + k, anchor) for n, at, count, anchor in zip(*found) for k in range(count)]
     assert [row[:2] for row in windows] == [
         (n, at) for n, string in enumerate(strings) for at in range(len(string) - window + 1)
@@ -108,6 +109,21 @@ def test_periodic_texts_and_crowded_anchors_equal_brute_force(as_if_large, monke
     assert sorted(rows_of(result)) == list(by_brute_force(rows, window))
 
 
+def test_shared_phrases_are_cut_from_exactly_one_window_up(spark):
+    chooser, texts = random.Random(4), []
+    for length in range(35, 125):
+        phrase = "".join(chooser.choices("abcdefgh", k=length))
+        for letters in ("ijklmnop", "qrstuvwx"):
+            before, after = ("".join(chooser.choices(letters, k=80)) for _ in range(2))
+            texts.append(before + phrase + after)
+    rows = list(enumerate(texts))
+
+    result = sorted(rows_of(substring_dedup.repeated_passages(docs(spark, rows))))
+
+    assert result == list(by_brute_force(rows, 100))
+    assert [size - len(kept) for _, size, spans, kept in result if spans] == list(range(100, 125))
+
+
 def test_dropping_passages_keeps_all_rows_and_whole_characters(spark):
     shared = "s" + prose(8, 30)
     rows = [*odd_rows(), (8, f"{shared}é"), (9, f"to{shared}è!"), (None, prose(3, 40))]
