@@ -1,11 +1,12 @@
 """Document fingerprints that can be updated: a homomorphic hash of the multiset of paragraphs.
 
-Each paragraph, a line that is not empty, is hashed to a vector of 256 lanes. A fingerprint is the
-sum of these vectors modulo 2^16 (Bellare and Micciancio, 1997). It ignores the paragraphs' order,
+Each paragraph, a line that is not empty, is hashed to a vector of 192 lanes. A fingerprint is the
+sum of these vectors modulo 2^32 (Bellare and Micciancio, 1997). It ignores the paragraphs' order,
 and inserting or deleting one adds or subtracts its vector, without reading the rest of the text.
+No text is long enough to repeat a paragraph so often that its vectors add up to zero.
 
-Half of the lanes are uniform, which rules out accidental collisions. The others are +1 or -1, so
-that their sums are a random projection of the multiset, from which likeness can be estimated.
+A third of the lanes are uniform, which rules out accidental collisions. The others are +1 or -1,
+so that their sums are a random projection of the multiset, from which likeness can be estimated.
 """
 
 import hashlib
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 from quarterhouse.llm.batches import column_function
 from quarterhouse.llm.corpus import texts_of
 
-_LANE = np.dtype("<u2")
-_UNIFORM_LANES = 128
+_LANE = np.dtype("<u4")
+_UNIFORM_LANES = 64
 _SIGN_LANES = 128
 _HASH_BYTES = _UNIFORM_LANES * _LANE.itemsize + _SIGN_LANES // 8
 _PARAGRAPHS_AT_ONCE = 4096
@@ -36,7 +37,7 @@ _COMPARISON = pa.struct(
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """Per row: ``doc_id`` and a 512-byte ``fingerprint``, all zero if there is no paragraph."""
+    """Per row: ``doc_id`` and a 768-byte ``fingerprint``, all zero if there is no paragraph."""
     fingerprint = column_function(lambda text: _sum_of(_paragraphs(text)).tobytes(), pa.binary())
     return texts_of(docs).select("doc_id", fingerprint(_bytes("text")).alias("fingerprint"))
 
@@ -103,7 +104,7 @@ def _likeness(first: np.ndarray, second: np.ndarray) -> float:
     """The Tanimoto coefficient of the projections, which for sets estimates Jaccard's."""
     if np.array_equal(first, second):
         return 1.0
-    a, b = (lanes[_UNIFORM_LANES:].view("<i2").astype(np.int64) for lanes in (first, second))
+    a, b = (lanes[_UNIFORM_LANES:].view("<i4").astype(np.float64) for lanes in (first, second))
     return max(0.0, float(a @ b / max(a @ a + b @ b - a @ b, 1)))
 
 

@@ -21,7 +21,15 @@ def test_order_is_ignored_but_content_and_multiplicity_are_not(spark):
         spark, "a\nb", "b\n\na\n", "a\nb\nb", "a\nB", "a b", "ab", "a", ""
     )
     assert plain == reordered
-    assert len({plain, *others}) == 7 and others[-1] == bytes(512)
+    assert len({plain, *others}) == 7 and others[-1] == bytes(768)
+
+
+def test_a_paragraph_counts_however_often_it_is_repeated(spark):
+    rows = [("a\n" * (2**16 + 1), "a\n" * 2**15, "a")]
+    given = frame(spark, "text string, edited string, other string", rows)
+    compared = fingerprints.compare_revisions(given, "text", "edited", "other").first()
+    assert compared.fingerprint not in fingerprints_of(spark, "a", "")
+    assert compared.near_edited > 0.5 and compared.near_other < 0.001
 
 
 def test_an_update_equals_fingerprinting_the_edited_text(spark):
