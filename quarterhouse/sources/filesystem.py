@@ -1,5 +1,7 @@
 """Folder listings and small marker files, through the same file systems that Spark uses."""
 
+import re
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -20,8 +22,8 @@ class Location:
         return self._path.toString()
 
     def uri(self) -> str:
-        """The location as a percent-encoded URI, for libraries other than Spark."""
-        return self._path.toUri().toASCIIString()
+        """The location as a percent-encoded URI for PyArrow, which knows one scheme for S3."""
+        return re.sub("^s3[an]:", "s3:", self._path.toUri().toASCIIString())
 
     def exists(self) -> bool:
         return self._system.exists(self._path)
@@ -37,7 +39,11 @@ class Location:
     def child_names(self) -> list[str]:
         if not self.exists():
             return []
-        return [child.getPath().getName() for child in self._system.listStatus(self._path)]
+        # The names leave the JVM as one string, as a long-lived table has thousands of folders.
+        files = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        paths = files.stat2Paths(self._system.listStatus(self._path))
+        joined = getattr(self._spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in joined.split("\0") if path]
 
     def numbered_children(self, prefix: str) -> list[int]:
         """The numbers of the children named ``<prefix><number>``, in ascending order."""

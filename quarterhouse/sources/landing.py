@@ -124,13 +124,9 @@ def _original_path(path: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(joined, F.lit("+"), F.lit("%2B"))), joined)
 
 
-def _open(uri: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
-
-
 def _write_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     """Write under a hidden name, then rename: a lost or repeated task leaves no partial file."""
-    system, folder = _open(uri)
+    system, folder = FileSystem.from_uri(uri)
     existing = {folder}
     for batch in batches:
         for file_path, body in zip(batch["file_path"].to_pylist(), batch["body"]):
@@ -157,7 +153,7 @@ def _holds(system: FileSystem, path: str, content: pa.Buffer | bytes) -> bool:
 
 def _list_empty(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     """Go through the folders one at a time, leaving out what Spark would hide."""
-    system, root = _open(uri)
+    system, root = FileSystem.from_uri(uri)
     folders = [root for _ in batches]
     while folders:
         listed = system.get_file_info(FileSelector(folders.pop()))
