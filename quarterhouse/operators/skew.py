@@ -75,13 +75,14 @@ def with_group_minimum(rows: DataFrame, key: Sequence[str], value: str, name: st
     return salted.join(overall, [*key, _SALT]).drop(_SALT)
 
 
-def in_segments(rows: DataFrame, *order: Column | str) -> DataFrame:
+def in_segments(rows: DataFrame, *order: Column | str, count: int | None = None) -> DataFrame:
     """Cut rows into ranges of about equal size, numbered in order in the column ``segment``.
 
     The bounds come from a sample. The checkpoint fixes them, so that all uses of the result
-    agree, also after an executor is lost.
+    agree, also after an executor is lost. Without a ``count`` of ranges, Spark chooses one.
     """
-    return checkpoint(rows.repartitionByRange(*order).withColumn(SEGMENT, F.spark_partition_id()))
+    ranges = rows.repartitionByRange(count, *order) if count else rows.repartitionByRange(*order)
+    return checkpoint(ranges.withColumn(SEGMENT, F.spark_partition_id()))
 
 
 def at_segment_edges(segments: DataFrame, key: str) -> DataFrame:

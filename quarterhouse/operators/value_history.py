@@ -1,5 +1,6 @@
 """Every value that a figure has had, over all versions of its ticker's document."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -11,48 +12,76 @@ from quarterhouse.functions.numbers import to_amount
 from quarterhouse.layout import INCOME, QUARTERLY
 from quarterhouse.operators import versions
 from quarterhouse.operators.documents import by_frequency, parse_documents
-from quarterhouse.operators.skew import SEGMENT, at_segment_edges, in_segments
+from quarterhouse.operators.skew import SEGMENT, at_segment_edges, broadcast_if_small, in_segments
 from quarterhouse.operators.versions import VERSION_ORDER
 
 _FIGURE = ("ticker", "period", "metric")
+_STRETCH = ("ticker", SEGMENT)
+
+# Spark sizes tasks by compressed bytes, which say little about the cells that versions expand to.
+_VERSIONS_PER_SEGMENT = 10_000
+_CELLS_PER_STRETCH = 50_000
+_CELLS_PER_TASK = 500_000
 
 
 def value_history(stored: DataFrame, responses: DataFrame, section: str = INCOME) -> DataFrame:
     """Every value that each quarterly figure has had, with the span in which it was known.
 
-    Runs of equal values are found within segments of each ticker's versions. The few tickers
-    that span segments then have their runs stitched together.
+    Runs of equal values are found within *stretches*: a ticker's versions in one segment. The few
+    tickers that may span segments, or whose stretch has to be cut for its many cells, then have
+    their runs stitched together. More cells make more tasks, not larger ones.
     """
+    documents = versions.all_versions(stored, responses)
     found = by_frequency(
-        parse_documents(versions.all_versions(stored, responses)),
+        parse_documents(documents),
         [QUARTERLY],
         dated=parts.dated_rows,
         metrics=partial(parts.section, name=section),
     )
     # Shuffled once before it is sampled for ranges, so that documents are not parsed twice.
     distinct = found.drop("frequency").dropDuplicates(["ticker", *VERSION_ORDER])
-    segments = in_segments(distinct, "ticker", *VERSION_ORDER)
-    stitches = _stitches(_runs(at_segment_edges(segments, "ticker")))
+    sized = distinct.selectExpr(
+        "*", "bigint(array_size(map_keys(dated))) * array_size(map_keys(metrics)) AS cells"
+    )
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    ranges = max(cores, 1 + documents.count() // _VERSIONS_PER_SEGMENT)
+    segments = in_segments(sized, "ticker", *VERSION_ORDER, count=ranges)
+    cells = segments.agg(F.sum("cells")).first()[0] or 0
+    tasks = max(cores, 1 + cells // _CELLS_PER_TASK)
+
+    to_stitch = broadcast_if_small(_stretches_to_stitch(segments))
+    whole = _join(segments, to_stitch, _STRETCH, "left_anti")
+    cut = _cut_stretches(_changes(_join(segments, to_stitch, _STRETCH, "left_semi")))
     return (
-        _runs(segments)
-        .join(stitches, [*_FIGURE, SEGMENT], "left")
-        .where("run > 1 OR continued IS NOT TRUE")
-        .selectExpr(
-            *_FIGURE,
-            "int(run + coalesce(runs_before, 0)) AS revision",
-            "amount",
-            "valid_from",
-            "coalesce(valid_to, next_start) AS valid_to",
-        )
+        _runs(_changes(whole.repartition(tasks, *_STRETCH)))
+        .selectExpr(*_FIGURE, "run AS revision", "amount", "valid_from", "valid_to")
+        .unionByName(_stitched(_runs(cut.repartition(tasks, *_STRETCH))))
     )
 
 
-def _runs(segments: DataFrame) -> DataFrame:
-    """The runs of equal numbers of each figure within each segment, numbered from 1."""
+def _stretches_to_stitch(segments: DataFrame) -> DataFrame:
+    """The stretches that have too many cells or lie at a segment's edge, as a null ticker does."""
+    sizes = segments.groupBy(*_STRETCH).agg(F.sum("cells").alias("cells"))
+    large = sizes.where(f"cells > {_CELLS_PER_STRETCH} OR ticker IS NULL").select(*_STRETCH)
+    return at_segment_edges(segments, "ticker").select(*_STRETCH).union(large).distinct()
+
+
+def _changes(segments: DataFrame) -> DataFrame:
+    """Drop each version that repeats the one before it in its stretch, as it starts no run."""
     content = F.struct(F.map_entries("dated"), F.map_entries("metrics"))
-    before = F.lag(content).over(Window.partitionBy("ticker", SEGMENT).orderBy(*VERSION_ORDER))
-    # A version that repeats the one before it starts no run, so its cells are never expanded.
-    changed = segments.withColumn("repeats", F.equal_null(content, before)).where("NOT repeats")
+    before = F.lag(content).over(Window.partitionBy(*_STRETCH).orderBy(*VERSION_ORDER))
+    return segments.withColumn("repeats", F.equal_null(content, before)).where("NOT repeats")
+
+
+def _cut_stretches(changed: DataFrame) -> DataFrame:
+    """Number the segments more finely, starting a new one whenever a stretch is full."""
+    so_far = F.sum("cells").over(Window.partitionBy(*_STRETCH).orderBy(*VERSION_ORDER))
+    first = F.shiftleft(F.col(SEGMENT).cast("bigint"), 32)
+    return changed.withColumn(SEGMENT, first + F.floor(so_far / _CELLS_PER_STRETCH))
+
+
+def _runs(changed: DataFrame) -> DataFrame:
+    """The runs of equal numbers of each figure within each segment, numbered from 1."""
     cells = changed.selectExpr("*", "explode(metrics) AS (metric, series)").selectExpr(
         "*", "explode(dated) AS (period, idx)"
     )
@@ -73,6 +102,21 @@ def _runs(segments: DataFrame) -> DataFrame:
     )
 
 
+def _stitched(runs: DataFrame) -> DataFrame:
+    """Each figure's runs over all its segments, numbered as revisions."""
+    return (
+        _join(runs, _stitches(runs), [*_FIGURE, SEGMENT], "left")
+        .where("run > 1 OR continued IS NOT TRUE")
+        .selectExpr(
+            *_FIGURE,
+            "int(run + coalesce(runs_before, 0)) AS revision",
+            "amount",
+            "valid_from",
+            "coalesce(valid_to, next_start) AS valid_to",
+        )
+    )
+
+
 def _stitches(runs: DataFrame) -> DataFrame:
     """How a figure's runs in one segment tie in with those in its other segments.
 
@@ -98,3 +142,9 @@ def _stitches(runs: DataFrame) -> DataFrame:
         (F.sum(new_runs).over(in_order) - F.col("runs")).alias("runs_before"),
         F.min(new_start).over(later.rowsBetween(Window.unboundedPreceding, -1)).alias("next_start"),
     )
+
+
+def _join(rows: DataFrame, other: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """A join in which null keys match each other, as they do in a window."""
+    renamed = other.withColumnsRenamed({name: f"other_{name}" for name in key})
+    return rows.join(renamed, [F.expr(f"{name} <=> other_{name}") for name in key], how)
